@@ -16,6 +16,7 @@ from smogcast.functions import labels
 from smogcast.functions.timeutil import hour_floor, hours_between
 from smogcast.operators import grid as G
 from smogcast.operators.readings import SERVING, serving_hourly, valid_readings
+from smogcast.plans import sqlparts as _q
 from smogcast.sources import tables
 
 #: Default reference time for freshness: the start of 2026, UTC.
@@ -104,3 +105,49 @@ def recent_hours(spark: SparkSession, tables_dir: str, n: int = 48) -> DataFrame
 def last_n_hours(series: DataFrame, n: int) -> DataFrame:
     w = Window.partitionBy("location_id").orderBy(F.col("hour_utc").desc())
     return series.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+#: Valid readings in serving mode.
+VALID_READINGS_SQL = """
+SELECT * FROM stored_readings
+WHERE pm25_value IS NOT NULL AND NOT isnan(pm25_value) AND pm25_value >= 0 AND pm25_value <= 500"""
+
+#: Gap-free hourly serving series.
+FORECAST_READY_SERIES_SQL = "WITH " + _q.SERVING_SERIES + "\nSELECT location_id, hour_utc, pm25 FROM series"
+
+#: Latest valid hour per station with its exact rounded mean and status.
+CURRENT_AIR_QUALITY_SQL = "WITH " + _q.SERVING_READINGS + """,
+last AS (SELECT location_id, max(hour_utc) AS hour_utc FROM sv GROUP BY ALL),
+m AS (
+  SELECT location_id, hour_utc,
+    CAST(round_even(avg(CAST(CAST(v AS VARCHAR) AS DECIMAL(38, 20))), 2) AS DOUBLE) AS pm25
+  FROM sv JOIN last USING (location_id, hour_utc) GROUP BY ALL)
+SELECT location_id, hour_utc, pm25,
+  CASE WHEN pm25 <= 12 THEN 'Good' WHEN pm25 <= 35 THEN 'Moderate' ELSE 'Unhealthy' END AS status
+FROM m"""
+
+#: Freshness of each station's latest valid hour at 2026-01-01 00:00 UTC.
+STATION_FRESHNESS_SQL = "WITH " + _q.SERVING_READINGS + """,
+last AS (SELECT location_id, max(hour_utc) AS last_hour FROM sv GROUP BY ALL),
+aged AS (SELECT location_id, last_hour,
+  (epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch(last_hour)) / 3600.0 AS age_hours FROM last)
+SELECT location_id, last_hour, age_hours,
+  CASE WHEN age_hours < 1.5 THEN 'Active' WHEN age_hours < 3 THEN 'Delayed' ELSE 'Offline' END AS status
+FROM aged"""
+
+#: Observed hourly means with their six-band label.
+AQI_BAND_LABELS_SQL = "WITH " + _q.SERVING_READINGS + """,
+h AS (SELECT location_id, hour_utc, avg(v) AS pm25 FROM sv GROUP BY ALL)
+SELECT location_id, hour_utc, pm25,
+  CASE WHEN pm25 <= 50 THEN 'Good' WHEN pm25 <= 100 THEN 'Satisfactory'
+       WHEN pm25 <= 200 THEN 'Moderately polluted' WHEN pm25 <= 300 THEN 'Poor'
+       WHEN pm25 <= 400 THEN 'Very Poor' ELSE 'Severe' END AS band
+FROM h"""
+
+#: The 48 latest serving hours per station.
+RECENT_HOURS_SQL = "WITH " + _q.SERVING_SERIES + """
+SELECT location_id, hour_utc, pm25 FROM series
+QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY hour_utc DESC) <= 48"""

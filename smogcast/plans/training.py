@@ -19,6 +19,7 @@ from smogcast.operators import grid as G
 from smogcast.operators.readings import (
     TRAINING, archive_parameter, parse_archive, plausible, training_hourly)
 from smogcast.operators.profile import describe_numeric
+from smogcast.plans import sqlparts as _q
 from smogcast.sources import tables
 
 #: Readings strictly above this PM2.5 level (µg/m³) count as exceedances.
@@ -205,3 +206,80 @@ def sampling_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
               .where(F.col("_prev").isNotNull())
               .select("location_id", ((F.col("_first") - F.col("_prev")) / 1000).cast("long").alias("gap_ms")))
     return within.unionByName(across).groupBy("location_id", "gap_ms").agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+#: Dense training grid.
+HOURLY_GRID_SQL = "WITH " + _q.TRAINING_GRID + "\nSELECT location_id, hour_utc, pm25, n_readings FROM grid"
+
+#: Empty grid hours.
+MISSING_HOURS_SQL = "WITH " + _q.TRAINING_GRID + "\nSELECT location_id, hour_utc FROM grid WHERE pm25 IS NULL"
+
+#: Runs of consecutive empty grid hours.
+OUTAGE_RUNS_SQL = "WITH " + _q.TRAINING_GRID + """,
+e AS (SELECT location_id, hour_utc,
+  epoch(hour_utc) / 3600 - row_number() OVER (PARTITION BY location_id ORDER BY hour_utc) AS island
+  FROM grid WHERE pm25 IS NULL)
+SELECT location_id, min(hour_utc) AS gap_start, max(hour_utc) AS gap_end, count(*) AS hours
+FROM e GROUP BY location_id, island"""
+
+#: Grid after the fill cascade.
+GAP_FILL_CASCADE_SQL = "WITH " + _q.TRAINING_CASCADE + """
+SELECT location_id, hour_utc, filled_pm25 AS pm25, was_empty AND filled_pm25 IS NOT NULL AS filled FROM cascade"""
+
+#: Empty hours before and after the cascade, and the longest gap.
+GAP_FILL_SUMMARY_SQL = "WITH " + _q.TRAINING_CASCADE + """,
+e AS (SELECT location_id, hour_utc,
+  epoch(hour_utc) / 3600 - row_number() OVER (PARTITION BY location_id ORDER BY hour_utc) AS island
+  FROM cascade WHERE was_empty),
+runs AS (SELECT location_id, count(*) AS len FROM e GROUP BY location_id, island),
+longest AS (SELECT location_id, max(len) AS longest_gap FROM runs GROUP BY ALL)
+SELECT c.location_id, count(*) AS grid_hours, count(*) FILTER (WHERE was_empty) AS empty_before,
+  count(*) FILTER (WHERE filled_pm25 IS NULL) AS empty_after, coalesce(max(l.longest_gap), 0) AS longest_gap
+FROM cascade c LEFT JOIN longest l USING (location_id) GROUP BY c.location_id"""
+
+#: The model-ready training frame.
+TRAINING_FRAME_SQL = "WITH " + _q.TRAINING_FRAME + """
+SELECT location_id, hour_utc, pm25, lag1, is_missing, imputed, log_offset, ln(imputed + log_offset) AS y FROM frame"""
+
+#: Lag scatter data.
+LAG_FEATURES_SQL = "WITH " + _q.TRAINING_FRAME + "\nSELECT location_id, hour_utc, pm25, lag1 FROM frame"
+
+#: Trailing 168-hour mean over the cascaded grid.
+ROLLING_WEEK_MEAN_SQL = "WITH " + _q.TRAINING_CASCADE + """
+SELECT location_id, hour_utc, filled_pm25 AS pm25,
+  avg(filled_pm25) OVER (PARTITION BY location_id ORDER BY hour_utc ROWS BETWEEN 167 PRECEDING AND CURRENT ROW) AS mean_168h
+FROM cascade"""
+
+#: Half the smallest positive filled value per station.
+LOG_OFFSETS_SQL = "WITH " + _q.TRAINING_FRAME + """
+SELECT location_id, min(pm25) AS min_positive, min(pm25) / 2 AS log_offset FROM frame WHERE pm25 > 0 GROUP BY ALL"""
+
+#: Fourier regressors by observed-row position.
+FOURIER_TERMS_SQL = "WITH " + _q.TRAINING_FRAME + """,
+o AS (SELECT location_id, hour_utc, row_number() OVER (PARTITION BY location_id ORDER BY hour_utc) - 1 AS t
+      FROM frame WHERE is_missing = 0)
+SELECT location_id, hour_utc, t, sin(2 * pi() * t / 24) AS sin_24, cos(2 * pi() * t / 24) AS cos_24,
+  sin(2 * pi() * t / 168) AS sin_168, cos(2 * pi() * t / 168) AS cos_168 FROM o"""
+
+#: Training readings above 150, repeats kept.
+EXCEEDANCE_READINGS_SQL = "WITH " + _q.TRAINING_READINGS + """
+SELECT location_id, ts, sensors_id, v AS value FROM tr WHERE v > 150"""
+
+#: Statistics of exceedances per station.
+EXCEEDANCE_SUMMARY_SQL = "WITH " + _q.TRAINING_READINGS + """
+SELECT location_id, count(*) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM tr WHERE v > 150 GROUP BY ALL"""
+
+#: Distinct exceedance values with first instant and count.
+DISTINCT_EXCEEDANCE_VALUES_SQL = "WITH " + _q.TRAINING_READINGS + """
+SELECT location_id, v AS value, min(ts) AS first_ts, count(*) AS n FROM tr WHERE v > 150 GROUP BY ALL"""
+
+#: Frequency of spacings between consecutive training readings (repeats kept).
+SAMPLING_CADENCE_SQL = "WITH " + _q.TRAINING_READINGS + """,
+d AS (SELECT location_id,
+  (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY location_id ORDER BY ts)) // 1000 AS gap_ms FROM tr)
+SELECT location_id, gap_ms, count(*) AS n FROM d WHERE gap_ms IS NOT NULL GROUP BY ALL"""
