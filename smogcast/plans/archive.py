@@ -18,6 +18,7 @@ from smogcast.functions.parse import is_valid_instant, parse_decimal, parse_inst
 from smogcast.functions.timeutil import hour_floor
 from smogcast.operators.readings import (
     archive_pm25_candidates, hourly_mean, keep_first, parse_archive, value_order)
+from smogcast.plans import sqlparts as _q
 from smogcast.session import fresh_dir
 from smogcast.sources import tables
 from smogcast.sources.archive import path_month, path_year
@@ -173,3 +174,74 @@ def unify(stored: DataFrame, archive: DataFrame) -> DataFrame:
 def unified_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One PM2.5 history per station: stored rows plus archive rows not yet stored."""
     return unify(tables.stored_readings(spark, tables_dir), tables.archive_records(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COLS = "location_id, sensors_id, location, datetime, lat, lon, parameter, units, value, source_file"
+
+#: Five earliest lines of station 1203577's file for 2025-11-03.
+ARCHIVE_DAY_PREVIEW_SQL = f"""
+SELECT {_COLS} FROM archive_records
+WHERE location_id = 1203577 AND source_file LIKE '%location-1203577-20251103.csv.gz'
+ORDER BY {_q.instant('datetime')} IS NULL, {_q.instant('datetime')}, sensors_id, parameter, value
+LIMIT 5"""
+
+#: Every PM2.5 archive line.
+PARAMETER_STATION_SCAN_SQL = f"SELECT {_COLS} FROM archive_records WHERE parameter = 'pm25'"
+
+#: Lines failing validation, with the first failing reason.
+ARCHIVE_QUARANTINE_SQL = f"""
+WITH c AS (
+  SELECT {_COLS}, CASE WHEN {_q.instant('datetime')} IS NULL THEN 'bad_datetime'
+                      WHEN {_q.decimal('value')} IS NULL THEN 'bad_value' END AS reason
+  FROM archive_records)
+SELECT {_COLS}, reason FROM c WHERE reason IS NOT NULL
+UNION ALL
+SELECT {_COLS}, 'repeat' FROM (
+  SELECT {_COLS}, row_number() OVER (PARTITION BY {_COLS}) AS k FROM c WHERE reason IS NULL) WHERE k > 1"""
+
+#: Raw-table rows loaded at 2026-01-02 00:00 UTC.
+RAW_ARCHIVE_LOAD_SQL = f"""
+SELECT location_id, sensors_id, location, {_q.instant('datetime')} AS datetime, lat, lon, parameter, units, value,
+  regexp_extract(source_file, 'month=(\\d+)', 1) AS month,
+  CAST(regexp_extract(source_file, 'year=(\\d+)', 1) AS BIGINT) AS year,
+  TIMESTAMPTZ '2026-01-02 00:00:00+00' AS ingestion_datetime
+FROM archive_records WHERE {_q.instant('datetime')} IS NOT NULL"""
+
+_PARSED = f"""
+p AS (SELECT location_id, sensors_id, parameter, {_q.instant('datetime')} AS ts, {_q.decimal('value')} AS v
+      FROM archive_records),
+d AS (SELECT location_id, parameter, ts, sensors_id, v,
+        count(*) OVER (PARTITION BY location_id, parameter, ts) AS n_rows
+      FROM p WHERE ts IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY location_id, parameter, ts ORDER BY sensors_id, v NULLS LAST) = 1)"""
+
+#: One reading per station, parameter and instant.
+DEDUPE_READINGS_SQL = "WITH " + _PARSED + "\nSELECT location_id, parameter, ts, sensors_id, v AS value, n_rows FROM d"
+
+#: Hourly mean per station and parameter of the deduplicated readings.
+HOURLY_MEANS_SQL = "WITH " + _PARSED + f"""
+SELECT location_id, parameter, {_q.hour('ts')} AS hour_utc, avg(v) AS mean, count(v) AS n
+FROM d WHERE v IS NOT NULL GROUP BY ALL"""
+
+_CANDIDATES = f"""
+p AS (SELECT location_id, sensors_id, {_q.instant('datetime')} AS ts, {_q.decimal('value')} AS v
+      FROM archive_records WHERE parameter = 'pm25'),
+cand AS (SELECT location_id, ts AS captured_at_utc, v AS pm25_value FROM p WHERE ts IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY location_id, ts ORDER BY sensors_id, v NULLS LAST) = 1)"""
+
+#: Archive PM2.5 candidates whose station-time is not stored yet.
+ARCHIVE_BACKFILL_SQL = "WITH " + _CANDIDATES + """
+SELECT location_id, captured_at_utc, pm25_value FROM cand
+WHERE NOT EXISTS (SELECT 1 FROM stored_readings s
+                  WHERE s.location_id = cand.location_id AND s.captured_at_utc = cand.captured_at_utc)"""
+
+#: Stored rows plus archive rows for station-times not stored.
+UNIFIED_READINGS_SQL = "WITH " + _CANDIDATES + """
+SELECT location_id, captured_at_utc, CASE WHEN isnan(pm25_value) THEN NULL ELSE pm25_value END AS pm25_value,
+  raw_json, 'stored' AS origin FROM stored_readings
+UNION ALL
+SELECT location_id, captured_at_utc, pm25_value, NULL, 'archive' FROM cand
+WHERE NOT EXISTS (SELECT 1 FROM stored_readings s
+                  WHERE s.location_id = cand.location_id AND s.captured_at_utc = cand.captured_at_utc)"""

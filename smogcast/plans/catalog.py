@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from smogcast.functions.parse import parse_instant
 from smogcast.operators.ranking import global_row_number
+from smogcast.plans import sqlparts as _q
 from smogcast.session import fresh_dir
 from smogcast.sources import tables
 
@@ -77,3 +78,32 @@ def stations_by_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = latest_listing(tables.station_catalog(spark, tables_dir))
     rows = cur.select("id", "name", parse_instant(F.col("datetime_last.local")).alias("last_seen"))
     return global_row_number(rows, [F.col("last_seen").desc_nulls_last(), F.col("id").asc()], "recency_rank")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+#: Distinct listing rows flattened.
+STATION_FLATTEN_SQL = f"""
+SELECT id, seen_at, name, coordinates.latitude AS latitude, coordinates.longitude AS longitude,
+  provider.name AS provider, is_monitor, CAST(len(sensors) AS INTEGER) AS sensor_count,
+  {_q.instant('datetime_first.local')} AS first_seen, {_q.instant('datetime_last.local')} AS last_seen
+FROM (SELECT DISTINCT * FROM station_catalog)"""
+
+#: Latest non-null name per id.
+STATION_NAME_EXPORT_SQL = """
+SELECT id, arg_max(name, seen_at) AS name FROM station_catalog WHERE name IS NOT NULL GROUP BY id ORDER BY id"""
+
+_LATEST = """
+cur AS (SELECT * FROM station_catalog QUALIFY row_number() OVER (PARTITION BY id ORDER BY seen_at DESC) = 1)"""
+
+#: Stations whose latest position lies in the default box.
+STATIONS_IN_BOX_SQL = "WITH " + _LATEST + """
+SELECT id, name, coordinates.latitude AS latitude, coordinates.longitude AS longitude FROM cur
+WHERE coordinates IS NOT NULL AND coordinates.latitude BETWEEN -1.988126 AND 0.834931
+  AND coordinates.longitude BETWEEN 35.782471 AND 39.924316"""
+
+#: Stations ranked by last reading.
+STATIONS_BY_RECENCY_SQL = "WITH " + _LATEST + f""",
+r AS (SELECT id, name, {_q.instant('datetime_last.local')} AS last_seen FROM cur)
+SELECT id, name, last_seen, CAST(row_number() OVER (ORDER BY last_seen DESC NULLS LAST, id) AS INTEGER) AS recency_rank
+FROM r"""

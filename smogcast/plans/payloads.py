@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogcast.plans import sqlparts as _q
 from smogcast.sources import payloads as S
 from smogcast.sources import tables
 
@@ -28,3 +29,27 @@ def payload_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_payload_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each poll, the newest PM2.5 record it reported."""
     return latest_per_poll(tables.live_payloads(spark, tables_dir)).drop("raw_json")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RECORDS = f"""
+p AS (SELECT DISTINCT ON (poll_id) * FROM live_payloads),
+ok AS (SELECT poll_id, location_id, fetched_at, json_extract(body, '$.results') AS res FROM p
+       WHERE json_valid(body) AND json_type(body, '$.results') = 'ARRAY'),
+e AS (SELECT poll_id, location_id, fetched_at, res, unnest(range(CAST(json_array_length(res) AS BIGINT))) AS pos FROM ok),
+rec AS (SELECT poll_id, location_id, fetched_at, CAST(pos AS INTEGER) AS pos,
+          json_extract_string(res, '$[' || pos || '].parameter.name') AS parameter,
+          CAST(json_extract(res, '$[' || pos || '].sensorsId') AS BIGINT) AS sensors_id,
+          {_q.instant("json_extract_string(res, '$[' || pos || '].datetime.utc')")} AS utc,
+          CAST(json_extract(res, '$[' || pos || '].value') AS DOUBLE) AS value
+        FROM e)"""
+
+#: One row per record of each unique landed response.
+PAYLOAD_RECORDS_SQL = "WITH " + _RECORDS + "\nSELECT * FROM rec"
+
+#: Newest PM2.5 record of each poll.
+LATEST_PAYLOAD_READING_SQL = "WITH " + _RECORDS + """
+SELECT poll_id, location_id, fetched_at, utc AS captured_at_utc, value AS pm25_value, sensors_id FROM rec
+WHERE parameter = 'pm25' AND utc IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY utc DESC, pos) = 1"""
