@@ -17,7 +17,7 @@ def latest_per_poll(payloads: DataFrame) -> DataFrame:
     best = parsed.withColumn("_best", S.newest_matching(F.col("_body.results"))).where(F.col("_best").isNotNull())
     return best.select("poll_id", "location_id", "fetched_at", F.col("_best.utc").alias("captured_at_utc"),
                        F.col("_best.value").alias("pm25_value"), F.col("_best.sensors_id").alias("sensors_id"),
-                       F.to_json(F.col("_body.results")).alias("raw_json"))
+                       F.get_json_object("body", "$.results").alias("raw_json"))
 
 
 def payload_records(spark: SparkSession, tables_dir: str) -> DataFrame:
