@@ -182,3 +182,23 @@ def forecast_path(state: Column, phi1: Column, phi2: Column, h) -> Column:
 
     grown = F.aggregate(F.sequence(F.lit(1), hcol), state, step)
     return F.slice(grown, F.size(state) + 1, hcol)
+
+
+def coefficient_errors(G: np.ndarray, a1: float, a2: float, g: float, n: int) -> np.ndarray:
+    """Gauss-Newton standard errors of (a1, a2, g) from the Gram matrix.
+
+    The residual is c(theta)' v, so its Jacobian is dc/dtheta' v and
+    J'J = dc' G dc; the covariance is sigma2 (J'J)^-1 with sigma2 = SSR / n.
+    """
+    dc = np.array([
+        [0.0, -1.0, 0.0, 0.0, g, 0.0],
+        [0.0, 0.0, -1.0, 0.0, 0.0, g],
+        [0.0, 0.0, 0.0, -1.0, a1, a2],
+    ]).T
+    jtj = dc.T @ G @ dc
+    sigma2 = ssr(G, a1, a2, g) / n
+    try:
+        cov = np.linalg.inv(jtj) * sigma2
+    except np.linalg.LinAlgError:
+        return np.full(3, np.nan)
+    return np.sqrt(np.clip(np.diag(cov), 0, None))

@@ -299,3 +299,158 @@ def fourier_volatility_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = scaled_residuals(fitted_values(frame, registry_mean(registry)))
     terms = fourier_terms_of(frame)
     return fit_fourier_volatility(r.join(terms.drop("t"), ["location_id", "hour_utc"]))
+
+
+# ---------------------------------------------------------------- training and summaries
+
+def model_training(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
+                   trained_at: dt.datetime | None = None) -> DataFrame:
+    """Train and save per-station mean and volatility models from the archive.
+
+    The training frame is written once to the run folder (cutting its
+    lineage), the mean model is fitted on it, its scaled residuals feed
+    the EGARCH fit, and one registry row per station is appended to the
+    model store, which is returned.
+    """
+    run = target_dir or fresh_dir(spark, "model_training")
+    training_frame_of(tables.archive_records(spark, tables_dir)).write.mode("errorifexists").parquet(f"{run}/frame")
+    frame = spark.read.parquet(f"{run}/frame")
+    mean = fit_mean_model(frame)
+    mean.write.mode("errorifexists").parquet(f"{run}/mean")
+    mean = spark.read.parquet(f"{run}/mean")
+    vol = fit_volatility(scaled_residuals(fitted_values(frame, mean)))
+    stamp = F.lit(trained_at).cast("timestamp") if trained_at else F.current_timestamp()
+    rows = mean.join(vol, "location_id", "left").select(
+        F.xxhash64("location_id", stamp).alias("model_id"), "location_id", stamp.alias("trained_at"),
+        F.col("last_ts").alias("train_end"),
+        F.struct(mean["phi1"], mean["phi2"], mean["b"], mean["sigma2"], mean["log_offset"], mean["loglik"],
+                 mean["aic"], mean["n"]).alias("mean"),
+        F.when(vol["omega"].isNotNull(), F.struct(
+            vol["omega"], vol["alpha"], vol["gamma"], vol["beta"], vol["nu"], F.lit(RESID_SCALE).alias("scale"),
+            vol["loglik"], vol["aic"], vol["last_log_var"], vol["last_resid"], vol["converged"])).alias("vol"))
+    R.save_models(rows, f"{run}/models")
+    return R.load_models(spark, f"{run}/models")
+
+
+SUMMARY_SCHEMA = ("location_id bigint, model string, term string, estimate double, std_error double, "
+                  "loglik double, aic double, bic double, n bigint, jb_stat double, jb_p_value double, "
+                  "selected boolean")
+SUMMARY_COLUMNS = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
+
+
+def _jarque_bera(x: np.ndarray):
+    n = len(x)
+    if n < 3:
+        return None, None
+    c = x - x.mean()
+    m2 = float(np.mean(c ** 2))
+    if m2 <= 0:
+        return None, None
+    skew = float(np.mean(c ** 3)) / m2 ** 1.5
+    kurt = float(np.mean(c ** 4)) / m2 ** 2
+    jb = n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
+    return jb, math.exp(-jb / 2.0)
+
+
+def _hessian_se(f, x: np.ndarray) -> np.ndarray:
+    """Standard errors from a central-difference Hessian of a log-likelihood at its maximum."""
+    k = len(x)
+    h = 1e-4 * np.maximum(1.0, np.abs(x))
+    H = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            def at(di, dj):
+                y = np.array(x, dtype=float)
+                y[i] += di
+                y[j] += dj
+                return f(y)
+            val = (at(h[i], h[j]) - at(h[i], -h[j]) - at(-h[i], h[j]) + at(-h[i], -h[j])) / (4 * h[i] * h[j])
+            H[i, j] = H[j, i] = val
+    try:
+        cov = np.linalg.inv(-H)
+        return np.sqrt(np.where(np.diag(cov) > 0, np.diag(cov), np.nan))
+    except np.linalg.LinAlgError:
+        return np.full(k, np.nan)
+
+
+def _vol_rows(key: int, r: np.ndarray, design: np.ndarray) -> list[dict]:
+    n = len(r)
+    rows = []
+    fits = {"volatility": EG.fit(r), "volatility_fourier": EG.fit(r, design)}
+    aics = {}
+    for model, res in fits.items():
+        p = res["params"]
+        k = len(p)
+        aics[model] = 2 * k - 2 * res["loglik"]
+    best = min(aics, key=aics.get)
+    for model, res in fits.items():
+        p = res["params"]
+        k = len(p)
+        des = design if model == "volatility_fourier" else None
+        se = _hessian_se(lambda x: EG.loglik(r, x, des), p)
+        offsets = des @ p[5:] if des is not None else None
+        lns2 = EG.filter_log_var(r, p[0], p[1], p[2], p[3], offsets)
+        jb, jbp = _jarque_bera(r / np.exp(0.5 * lns2))
+        terms = list(EG.PARAM_NAMES) + (["delta_sin_24", "delta_cos_24", "delta_sin_168", "delta_cos_168"]
+                                        if des is not None else [])
+        for term, est, s in zip(terms, p, se):
+            rows.append({"location_id": key, "model": model, "term": term, "estimate": float(est),
+                         "std_error": float(s), "loglik": res["loglik"], "aic": aics[model],
+                         "bic": k * math.log(n) - 2 * res["loglik"], "n": n, "jb_stat": jb, "jb_p_value": jbp,
+                         "selected": model == best})
+    return rows
+
+
+def summary_of(archive: DataFrame, registry: DataFrame) -> DataFrame:
+    """Coefficients with standard errors, likelihood, AIC, BIC and Jarque-Bera per station and model.
+
+    The mean model is the station's latest saved one, with Gauss-Newton
+    errors from its Gram matrix on the training frame.  Both volatility
+    models (plain and with Fourier terms) are fitted to the scaled
+    residuals; ``selected`` marks the lower-AIC one.
+    """
+    frame = training_frame_of(archive)
+    saved = registry_mean(registry)
+    with_y = frame.join(saved.select("location_id", F.col("log_offset").alias("_off")), "location_id") \
+        .withColumn("y", F.ln(F.col("imputed") + F.col("_off")))
+    grams = MM.mean_model_gram(with_y).join(saved.select("location_id", "phi1", "phi2", "b"), "location_id")
+
+    def mean_rows(batches):
+        for pdf in batches:
+            out = []
+            for _, row in pdf.iterrows():
+                n = int(row["n"])
+                if n < 3:
+                    continue
+                G = MM.gram_from_row(row)
+                a1, a2, g = float(row["phi1"]), float(row["phi2"]), float(row["b"])
+                s = MM.ssr(G, a1, a2, g)
+                se = MM.coefficient_errors(G, a1, a2, g, n)
+                ll = MM.gaussian_loglik(s, n) if s > 0 else float("nan")
+                for term, est, e in zip(("phi1", "phi2", "b"), (a1, a2, g), se):
+                    out.append({"location_id": int(row["location_id"]), "model": "mean", "term": term,
+                                "estimate": est, "std_error": float(e), "loglik": ll, "aic": 8 - 2 * ll,
+                                "bic": 4 * math.log(n) - 2 * ll, "n": n, "jb_stat": None, "jb_p_value": None,
+                                "selected": True})
+            yield pd.DataFrame(out, columns=SUMMARY_COLUMNS)
+
+    mean_part = grams.mapInPandas(mean_rows, SUMMARY_SCHEMA)
+    r = scaled_residuals(fitted_values(frame, saved))
+    terms = fourier_terms_of(frame).drop("t")
+    data = r.join(terms, ["location_id", "hour_utc"])
+
+    def vol_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("hour_utc")
+        if len(pdf) < 100:
+            return pd.DataFrame(columns=SUMMARY_COLUMNS)
+        design = pdf[["sin_24", "cos_24", "sin_168", "cos_168"]].to_numpy(dtype=float)
+        return pd.DataFrame(_vol_rows(int(pdf["location_id"].iloc[0]), pdf["r"].to_numpy(dtype=float), design),
+                            columns=SUMMARY_COLUMNS)
+
+    vol_part = data.groupBy("location_id").applyInPandas(vol_rows, SUMMARY_SCHEMA)
+    return mean_part.unionByName(vol_part)
+
+
+def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-station coefficient table with errors, AIC, BIC and residual normality tests."""
+    return summary_of(tables.archive_records(spark, tables_dir), tables.model_registry(spark, tables_dir))
