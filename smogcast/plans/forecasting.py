@@ -240,14 +240,23 @@ def forecast_evaluation(spark: SparkSession, tables_dir: str, sims: int = 5000,
     q = quantile_of(archive, tables.model_registry(spark, tables_dir), 24, sims, 90.0, seed, holdout=24)
     actual = training_frame_of(archive).where(F.col("pm25").isNotNull()).select(
         "location_id", F.col("hour_utc").alias("ts"), F.col("pm25").alias("actual"))
-    pairs = q.join(actual, ["location_id", "ts"]).withColumn("point", F.exp("mean_log") - F.col("offset")) \
-        .withColumn("err", F.col("point") - F.col("actual"))
+    pairs = q.join(actual, ["location_id", "ts"]).withColumn("point", F.exp("mean_log") - F.col("offset"))
+    return score(pairs)
+
+
+def score(pairs: DataFrame) -> DataFrame:
+    """Accuracy of forecasts paired with actuals (location_id, actual, point, lower, upper).
+
+    mae, rmse, bias (forecast minus actual), coverage (% of actuals inside
+    [lower, upper], edges included) and tail_mae (over actuals above 150,
+    NULL when there are none).
+    """
+    err = F.col("point") - F.col("actual")
+    inside = (F.col("lower") <= F.col("actual")) & (F.col("actual") <= F.col("upper"))
     return pairs.groupBy("location_id").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.abs("err")).alias("mae"), F.sqrt(F.avg(F.col("err") ** 2)).alias("rmse"),
-        F.avg("err").alias("bias"),
-        (100.0 * F.avg(F.when((F.col("lower") <= F.col("actual")) & (F.col("actual") <= F.col("upper")), 1.0)
-                       .otherwise(0.0))).alias("coverage"),
-        F.avg(F.when(F.col("actual") > 150, F.abs("err"))).alias("tail_mae"))
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("bias"), (100.0 * F.avg(F.when(inside, 1.0).otherwise(0.0))).alias("coverage"),
+        F.avg(F.when(F.col("actual") > 150, F.abs(err))).alias("tail_mae"))
 
 
 # ---------------------------------------------------------------- serving views
