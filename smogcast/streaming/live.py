@@ -113,9 +113,14 @@ def sync_batch(spark: SparkSession, t: LiveTables, payloads: DataFrame, batch: i
 
 
 def payload_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed payload files as a stream, read with the declared schema."""
+                   max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Landed payload files as a stream, read with the declared schema.
+
+    ``recursive`` also picks up files landed in sub-folders of the landing folder.
+    """
     reader = spark.readStream.schema(schemas.LIVE_PAYLOADS).option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
@@ -123,9 +128,10 @@ def payload_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet
 
 def run_live_sync(spark: SparkSession, t: LiveTables, landing_dir: str, glob: str = "*.parquet",
                   as_of: dt.datetime = DEFAULT_AS_OF, available_now: bool = True,
-                  processing_time: str | None = None, max_files_per_trigger: int | None = None):
+                  processing_time: str | None = None, max_files_per_trigger: int | None = None,
+                  recursive: bool = False):
     """Start the live sync stream; with ``available_now`` it processes what has landed and stops."""
-    stream = payload_stream(spark, landing_dir, glob, max_files_per_trigger)
+    stream = payload_stream(spark, landing_dir, glob, max_files_per_trigger, recursive)
     writer = stream.writeStream.option("checkpointLocation", t.checkpoint).foreachBatch(
         lambda df, epoch: sync_batch(spark, t, df, int(epoch), as_of))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
