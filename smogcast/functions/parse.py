@@ -41,17 +41,24 @@ def is_valid_instant(text) -> Column:
     return F.coalesce(parse_instant(text).isNotNull(), F.lit(False))
 
 
+#: Characters trimmed from both ends of numeric text.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_space(text) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.trim(_col(text), F.lit(WHITE_SPACE))
 
 
 def parse_decimal(text) -> Column:
-    """Text to a finite double; junk, NaN, infinity and overflow give NULL."""
+    """Text to a finite double; junk, NaN, infinity and overflow give NULL.
+
+    The shape check excludes NaN and infinity words; the magnitude check
+    catches literals that overflow to infinity (such as 1e999).
+    """
     t = trim_space(text)
     d = t.try_cast("double")
-    finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-    return F.when(t.rlike(DECIMAL_NUMBER) & finite, d)
+    return F.when(t.rlike(DECIMAL_NUMBER) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def nan_to_null(value) -> Column:

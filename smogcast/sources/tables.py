@@ -16,10 +16,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Fact tables whose rows carry per-row parsing work worth spreading over every core.
+LARGE_TABLES = {"archive_records", "stored_readings", "live_payloads"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrived in fewer splits than the session has cores.
+
+    A large deployment reads thousands of files and is already split
+    finely, so this is a no-op there; a table landed as one unsplittable
+    file would otherwise be parsed by a single task.  Filters and column
+    pruning are still pushed below the repartition into the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one source table by name with its declared schema."""
     schema = schemas.SOURCES[name]
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    return spread(df) if name in LARGE_TABLES else df
 
 
 def archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
