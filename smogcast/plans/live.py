@@ -20,8 +20,8 @@ from smogcast.streaming import live as L
 PAYLOAD_FILE = "live_payloads.parquet"
 
 
-def _run(spark: SparkSession, tables_dir: str, job: str) -> L.LiveTables:
-    t = L.LiveTables(fresh_dir(spark, job))
+def _run(spark: SparkSession, tables_dir: str, job: str, views: tuple[str, ...]) -> L.LiveTables:
+    t = L.LiveTables(fresh_dir(spark, job), views)
     L.seed(spark, t, tables.stored_readings(spark, tables_dir))
     L.run_live_sync(spark, t, tables_dir, glob=PAYLOAD_FILE)
     return t
@@ -29,22 +29,22 @@ def _run(spark: SparkSession, tables_dir: str, job: str) -> L.LiveTables:
 
 def live_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the live stream inserted into the readings table (first write wins)."""
-    return L.inserted_rows(spark, _run(spark, tables_dir, "live_sync"))
+    return L.inserted_rows(spark, _run(spark, tables_dir, "live_sync", ()))
 
 
 def stream_hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly PM2.5 mean per station over the readings table, maintained as polls merge in."""
-    return L.hourly_view(spark, _run(spark, tables_dir, "stream_hourly_mean"))
+    return L.hourly_view(spark, _run(spark, tables_dir, "stream_hourly_mean", ("hourly",)))
 
 
 def stream_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-station audit, refreshed for the stations each live batch touched."""
-    return L.audit_view(spark, _run(spark, tables_dir, "stream_audit"))
+    return L.audit_view(spark, _run(spark, tables_dir, "stream_audit", ("serving", "audit")))
 
 
 def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live board of each station's current level, class and freshness."""
-    return L.status_view(spark, _run(spark, tables_dir, "stream_latest_status"))
+    return L.status_view(spark, _run(spark, tables_dir, "stream_latest_status", ("status",)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

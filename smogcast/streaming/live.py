@@ -34,18 +34,30 @@ from smogcast import schemas
 from smogcast.functions.timeutil import hour_floor
 from smogcast.operators.readings import SERVING, keep_first, valid_readings
 from smogcast.plans.diagnostics import audit_report
-from smogcast.plans.payloads import latest_per_poll
+from smogcast.plans.payloads import newest_of_parsed
 from smogcast.plans.serving import DEFAULT_AS_OF, latest_hour_status, latest_valid_hour, serving_series
 from smogcast.sources import payloads as PL
+from smogcast.sources.tables import spread
 
 SEED_BATCH = -1
 READINGS_COLUMNS = [f.name for f in schemas.READINGS_TABLE.fields]
 
 
+ALL_VIEWS = ("hourly", "serving", "audit", "status")
+
+
 class LiveTables:
-    """Paths of the readings table and the views a live sync maintains, under one root."""
+    """Paths of the readings table and the views a live sync maintains, under one root.
+
+    ``views`` names the derived views to keep current (any of ``ALL_VIEWS``);
+    the readings table itself is always maintained.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, views: tuple[str, ...] = ALL_VIEWS):
+        unknown = set(views) - set(ALL_VIEWS)
+        if unknown:
+            raise ValueError(f"unknown views: {sorted(unknown)}")
+        self.views = tuple(views)
         self.root = root.rstrip("/")
         self.readings = f"{self.root}/readings"
         self.quarantine = f"{self.root}/quarantine"
@@ -79,37 +91,66 @@ def _refresh_views(spark: SparkSession, t: LiveTables, batch: int, touched: Data
     readings = read_readings(spark, t).where(F.col("load_batch") <= batch).select(*READINGS_COLUMNS)
     if touched is not None:
         readings = readings.join(touched, "location_id", "left_semi")
-    serving_series(readings).write.mode("overwrite").parquet(t.part(t.serving, batch))
-    audit_report(readings).write.mode("overwrite").parquet(t.part(t.audit, batch))
-    status = latest_hour_status(readings).join(
-        latest_valid_hour(readings, as_of).select("location_id", F.col("status").alias("freshness")), "location_id")
-    status.write.mode("overwrite").parquet(t.part(t.status, batch))
+    if "serving" in t.views:
+        serving_series(readings).write.mode("overwrite").parquet(t.part(t.serving, batch))
+    if "audit" in t.views:
+        audit_report(readings).write.mode("overwrite").parquet(t.part(t.audit, batch))
+    if "status" in t.views:
+        status = latest_hour_status(readings).join(
+            latest_valid_hour(readings, as_of).select("location_id", F.col("status").alias("freshness")),
+            "location_id")
+        status.write.mode("overwrite").parquet(t.part(t.status, batch))
 
 
 def seed(spark: SparkSession, t: LiveTables, stored: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
     """Create the readings table from a stored-readings table and compute every view once."""
     stored.select(*READINGS_COLUMNS).write.mode("overwrite").parquet(t.part(t.readings, SEED_BATCH, "load_batch"))
-    _hourly_partials(stored).write.mode("overwrite").parquet(t.part(t.hourly, SEED_BATCH))
+    if "hourly" in t.views:
+        _hourly_partials(stored).write.mode("overwrite").parquet(t.part(t.hourly, SEED_BATCH))
     _refresh_views(spark, t, SEED_BATCH, None, as_of)
 
 
+#: Largest number of candidate keys a micro-batch broadcasts to probe the readings table.
+BROADCAST_KEYS_LIMIT = 1_000_000
+
+
 def sync_batch(spark: SparkSession, t: LiveTables, payloads: DataFrame, batch: int,
                as_of: dt.datetime = DEFAULT_AS_OF) -> None:
-    """Process one micro-batch of landed payloads (idempotent for a given batch id)."""
-    polls = PL.with_parsed(PL.unique_polls(payloads))
-    polls.where(~F.col("valid_json")).select("poll_id", "location_id", "fetched_at", "body") \
-        .write.mode("overwrite").parquet(t.part(t.quarantine, batch))
-    cands = latest_per_poll(payloads)
-    best = keep_first(cands, ["location_id", "captured_at_utc"], [F.col("fetched_at"), F.col("poll_id")],
-                      ["pm25_value", "raw_json"]).drop("n_rows")
-    existing = read_readings(spark, t, before=batch).select("location_id", "captured_at_utc")
-    new = best.join(existing, ["location_id", "captured_at_utc"], "left_anti").select(*READINGS_COLUMNS)
-    target = t.part(t.readings, batch, "load_batch")
-    new.write.mode("overwrite").parquet(target)
+    """Process one micro-batch of landed payloads (idempotent for a given batch id).
+
+    The batch's polls are parsed once and kept for the batch.  The
+    readings table is probed only for the batch's time range (pruned by
+    Parquet statistics) and, when the batch's candidate keys are few
+    enough (a checked count), through a broadcast semi-join, so the large
+    table is never shuffled for a small batch.
+    """
+    keys = ["location_id", "captured_at_utc"]
+    polls = PL.with_parsed(PL.unique_polls(spread(payloads, ("poll_id",)))).persist()
+    try:
+        polls.where(~F.col("valid_json")).select("poll_id", "location_id", "fetched_at", "body") \
+            .write.mode("overwrite").parquet(t.part(t.quarantine, batch))
+        cands = newest_of_parsed(polls)
+        best = keep_first(cands, keys, [F.col("fetched_at"), F.col("poll_id")],
+                          ["pm25_value", "raw_json"]).drop("n_rows").persist()
+        stats = best.agg(F.count(F.lit(1)).alias("n"), F.min("captured_at_utc").alias("lo"),
+                         F.max("captured_at_utc").alias("hi")).first()
+        existing = read_readings(spark, t, before=batch).select(*keys)
+        if stats.n:
+            existing = existing.where(F.col("captured_at_utc").between(stats.lo, stats.hi))
+        if stats.n <= BROADCAST_KEYS_LIMIT:
+            existing = existing.join(F.broadcast(best.select(*keys)), keys, "left_semi")
+        new = best.join(existing, keys, "left_anti").select(*READINGS_COLUMNS)
+        target = t.part(t.readings, batch, "load_batch")
+        new.write.mode("overwrite").parquet(target)
+        best.unpersist()
+    finally:
+        polls.unpersist()
     inserted = spark.read.schema(schemas.READINGS_TABLE).parquet(target)
-    _hourly_partials(inserted).write.mode("overwrite").parquet(t.part(t.hourly, batch))
-    touched = inserted.select("location_id").distinct()
-    _refresh_views(spark, t, batch, touched, as_of)
+    if "hourly" in t.views:
+        _hourly_partials(inserted).write.mode("overwrite").parquet(t.part(t.hourly, batch))
+    if set(t.views) & {"serving", "audit", "status"}:
+        touched = inserted.select("location_id").distinct()
+        _refresh_views(spark, t, batch, touched, as_of)
 
 
 def payload_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
