@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogcast.operators.tasks import per_key_tasks
+
 BARTLETT_Z = 1.959964
 
 
@@ -46,7 +48,8 @@ def acf(series: DataFrame, key: str, order: str, value: str, max_lag: int,
     """
     w = Window.partitionBy(key).orderBy(order)
     whole = Window.partitionBy(key)
-    centred = series.where(F.col(value).isNotNull()).select(
+    series = per_key_tasks(series.where(F.col(value).isNotNull()).select(key, order, value), key)
+    centred = series.select(
         key, order, (F.col(value) - F.avg(value).over(whole)).alias("_c"))
     products = [F.col("_c") * F.lag("_c", k).over(w) for k in range(0, max_lag + 1)]
     sums = centred.select(key, F.array(*products).alias("_p")).groupBy(key).agg(

@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogcast.session import ensure_checkpoint_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Dense 1-based position of each row in a total order, computed in parallel.
 
-    The rows are range-partitioned and sorted by ``order``; each partition
+    The rows are range-partitioned and sorted by ``order`` and written
+    once with a reliable checkpoint (in the shared checkpoint folder), so
+    every later use sees the same partition boundaries.  Each partition
     numbers its rows locally and adds the number of rows in the partitions
-    before it (a per-partition count, so only one small row per partition
-    reaches the window that sums them).
+    before it; only one count per partition reaches the small window that
+    turns counts into offsets, and that table (one row per partition) is
+    the only thing broadcast.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order) \
-        .withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = ranged.withColumn("_part", F.spark_partition_id())
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     out = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")

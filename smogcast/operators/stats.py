@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogcast.operators.tasks import per_key_tasks
+
 PERIOD = 24
 
 #: MacKinnon (1994) approximate p-value polynomials for the constant-only
@@ -134,7 +136,7 @@ def adf_by_key(series: DataFrame, key: str, order: str, value: str) -> DataFrame
         return pd.DataFrame({key: [pdf[key].iloc[0]], "n": [len(y)], "used_lag": [used], "adf_stat": [tau],
                              "p_value": [p], "stationary": [None if p is None else bool(p < 0.05)]})
     schema = f"{key} bigint, n bigint, used_lag int, adf_stat double, p_value double, stationary boolean"
-    return series.select(key, order, value).groupBy(key).applyInPandas(run, schema)
+    return per_key_tasks(series.select(key, order, value), key).groupBy(key).applyInPandas(run, schema)
 
 
 def durbin_levinson(acf: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from smogcast.functions import labels
 from smogcast.functions.timeutil import add_hours, utc_hour_label
 from smogcast.operators import egarch as EG
 from smogcast.operators.meanmodel import forecast_path
+from smogcast.operators.tasks import per_key_tasks
 from smogcast.plans import models as MD
 from smogcast.plans.serving import last_n_hours, latest_hour_status, serving_series
 from smogcast.plans.training import training_frame_of
@@ -132,7 +133,7 @@ def simulate(params: DataFrame, h: int, sims: int, seed: int, levels=(0.05, 0.5,
                                 float(qs[2][j])))
             yield pd.DataFrame(out, columns=["location_id", "step", "vol", "q_lo", "q_mid", "q_hi"])
 
-    return params.select(*cols).mapInPandas(run, SIM_SCHEMA)
+    return per_key_tasks(params.select(*cols), "location_id").mapInPandas(run, SIM_SCHEMA)
 
 
 def _vol_params(df: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from smogcast.operators import correlation as C
 from smogcast.operators import egarch as EG
 from smogcast.operators import meanmodel as MM
 from smogcast.operators.student_t import t_quantile
+from smogcast.operators.tasks import per_key_tasks
 from smogcast.plans.training import fourier_terms_of, training_frame_of
 from smogcast.session import fresh_dir
 from smogcast.sources import registry as R
@@ -152,7 +153,7 @@ def standardised_of(fitted: DataFrame, vol_models: DataFrame) -> DataFrame:
         return pd.DataFrame({"location_id": pdf["location_id"].to_numpy(), "hour_utc": pdf["hour_utc"].to_numpy(),
                              "r": rr, "sigma": sigma, "z": z, "z2": z2})
 
-    return r.groupBy("location_id").applyInPandas(
+    return per_key_tasks(r, "location_id").groupBy("location_id").applyInPandas(
         run, "location_id bigint, hour_utc timestamp, r double, sigma double, z double, z2 double")
 
 
@@ -248,7 +249,8 @@ def fit_volatility(resid: DataFrame, min_rows: int = 100) -> DataFrame:
             "nu": nu, "n": len(r), "loglik": res["loglik"], "aic": 10 - 2 * res["loglik"],
             "converged": res["converged"], "last_log_var": float(lns2[-1]), "last_resid": float(r[-1])}])
 
-    return resid.select("location_id", "hour_utc", "r").groupBy("location_id").applyInPandas(run, VOL_FIT_SCHEMA)
+    data = per_key_tasks(resid.select("location_id", "hour_utc", "r"), "location_id")
+    return data.groupBy("location_id").applyInPandas(run, VOL_FIT_SCHEMA)
 
 
 VOL_FIT_SCHEMA_COLS = [c.split()[0] for c in VOL_FIT_SCHEMA.split(", ")]
@@ -284,7 +286,8 @@ def fit_fourier_volatility(resid_with_terms: DataFrame, min_rows: int = 100) ->
             "delta_cos_168": p[8], "n": len(r), "loglik": res["loglik"], "aic": 2 * 9 - 2 * res["loglik"],
             "converged": res["converged"]}])
 
-    return resid_with_terms.groupBy("location_id").applyInPandas(run, FOURIER_FIT_SCHEMA)
+    return per_key_tasks(resid_with_terms, "location_id").groupBy("location_id").applyInPandas(
+        run, FOURIER_FIT_SCHEMA)
 
 
 def fourier_volatility_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,7 +450,7 @@ def summary_of(archive: DataFrame, registry: DataFrame) -> DataFrame:
         return pd.DataFrame(_vol_rows(int(pdf["location_id"].iloc[0]), pdf["r"].to_numpy(dtype=float), design),
                             columns=SUMMARY_COLUMNS)
 
-    vol_part = data.groupBy("location_id").applyInPandas(vol_rows, SUMMARY_SCHEMA)
+    vol_part = per_key_tasks(data, "location_id").groupBy("location_id").applyInPandas(vol_rows, SUMMARY_SCHEMA)
     return mean_part.unionByName(vol_part)
 
 

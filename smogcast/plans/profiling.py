@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smogcast.operators import profile as P
 from smogcast.operators.correlation import pairwise_corr
 from smogcast.operators.readings import archive_parameter, parse_archive
+from smogcast.operators.tasks import per_key_tasks
 from smogcast.plans import sqlparts as _q
 from smogcast.plans.training import training_frame_of
 from smogcast.schemas import SOURCES
@@ -76,6 +77,7 @@ def lag_correlation(spark: SparkSession, tables_dir: str, max_lag: int = 24) ->
     """
     frame = training_frame_of(tables.archive_records(spark, tables_dir))
     w = Window.partitionBy("location_id").orderBy("hour_utc")
+    frame = per_key_tasks(frame.select("location_id", "hour_utc", "pm25"), "location_id")
     lagged = frame.select("location_id", F.col("pm25").alias("x"),
                           *[F.lag("pm25", k).over(w).alias(f"_y{k}") for k in range(1, max_lag + 1)])
     lags = F.explode(F.array(*[

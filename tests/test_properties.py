@@ -76,3 +76,13 @@ def test_one_station_never_affects_another(spark, data_root):
     ra = rows_of([tuple(r) for r in alone.collect()])
     rb = rows_of([tuple(r) for r in together.collect()])
     assert ra == rb
+
+
+def test_global_rank_is_dense_and_ordered(spark):
+    from smogcast.operators.ranking import global_row_number
+    rows = [(i, float((i * 7919) % 1000) if i % 11 else None) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, v double").repartition(7)
+    ranked = global_row_number(df, [F.col("v").desc_nulls_last(), F.col("id").asc()], "r")
+    got = [(r.id, r.r) for r in ranked.collect()]
+    want = sorted(rows, key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))
+    assert sorted(got, key=lambda t: t[1]) == [(t[0], i + 1) for i, t in enumerate(want)]
