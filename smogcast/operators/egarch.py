@@ -141,36 +141,136 @@ def nelder_mead(f, x0: np.ndarray, step: np.ndarray, max_evals: int = 4000, ftol
     return pts[best], vals[best], converged
 
 
+def loglik_and_gradient(r: np.ndarray, theta: np.ndarray, design: np.ndarray | None = None):
+    """Log-likelihood and its exact gradient with respect to the unconstrained ``theta``.
+
+    The log-variance recursion is differentiated forward in the same pass
+    (d h_{t+1} = g_t + k_t d h_t with k_t = beta - (alpha |z_t| + gamma z_t) / 2);
+    the density terms and the nu derivative are vectorised.
+    """
+    p = to_params(theta)
+    omega, alpha, gamma, beta, nu = p[:5]
+    m = 0 if design is None else design.shape[1]
+    deltas = p[5:5 + m]
+    n = len(r)
+    offsets = (design @ deltas).tolist() if m else None
+    drows = design.tolist() if m else None
+    h = [0.0] * n
+    rows = [None] * n
+    lns2 = initial_log_var(r)
+    d0 = d1 = d2 = d3 = 0.0
+    dx = [0.0] * m
+    exp = math.exp
+    c = SQRT_2_OVER_PI
+    rl = r.tolist()
+    for t in range(n):
+        h[t] = lns2
+        rows[t] = (d0, d1, d2, d3, *dx) if m else (d0, d1, d2, d3)
+        z = rl[t] / exp(0.5 * lns2)
+        az = z if z >= 0 else -z
+        k = beta - 0.5 * (alpha * az + gamma * z)
+        nxt = omega + alpha * (az - c) + gamma * z + beta * lns2
+        d0, d1, d2, d3 = 1.0 + k * d0, az - c + k * d1, z + k * d2, lns2 + k * d3
+        if m and t + 1 < n:
+            nxt += offsets[t + 1]
+            f = drows[t + 1]
+            dx = [f[j] + k * dx[j] for j in range(m)]
+        if nxt > LOG_VAR_CLAMP or nxt < -LOG_VAR_CLAMP:
+            nxt = max(-LOG_VAR_CLAMP, min(LOG_VAR_CLAMP, nxt))
+        lns2 = nxt
+    h = np.asarray(h)
+    dh = np.asarray(rows)
+    q = r * r * np.exp(-h) / (nu - 2)
+    ll = t_loglik(r, h, nu)
+    dl_dh = -0.5 + 0.5 * (nu + 1) * q / (1 + q)
+    grad_h = dl_dh @ dh
+    eps = 1e-6 * max(1.0, nu)
+    dnu = (t_loglik(r, h, nu + eps) - t_loglik(r, h, nu - eps)) / (2 * eps)
+    grad = np.empty(len(theta))
+    grad[0:3] = grad_h[0:3]
+    sig = beta / 0.999999
+    grad[3] = grad_h[3] * beta * (1 - sig)
+    grad[4] = dnu * (nu - NU_FLOOR)
+    grad[5:] = grad_h[4:]
+    return ll, grad
+
+
+def bfgs(fg, x0: np.ndarray, max_iter: int = 300, gtol: float = 1e-6):
+    """Minimise with BFGS and a backtracking line search; returns (x, fx, converged)."""
+    x = np.array(x0, dtype=float)
+    f, g = fg(x)
+    if not math.isfinite(f):
+        return x, f, False
+    n = len(x)
+    H = np.eye(n) / max(1.0, float(np.max(np.abs(g))))
+    for _ in range(max_iter):
+        p = -H @ g
+        slope = float(g @ p)
+        if slope >= 0:
+            H = np.eye(n) / max(1.0, float(np.max(np.abs(g))))
+            p = -H @ g
+            slope = float(g @ p)
+        step = 1.0
+        while True:
+            xn = x + step * p
+            fn, gn = fg(xn)
+            if math.isfinite(fn) and fn <= f + 1e-4 * step * slope:
+                break
+            step *= 0.5
+            if step < 1e-12:
+                return x, f, False
+        s = xn - x
+        y = gn - g
+        x, f, g = xn, fn, gn
+        if float(np.max(np.abs(g))) <= gtol * max(1.0, abs(f)):
+            return x, f, True
+        sy = float(s @ y)
+        if sy > 1e-12:
+            rho = 1.0 / sy
+            I = np.eye(n)
+            H = (I - rho * np.outer(s, y)) @ H @ (I - rho * np.outer(y, s)) + rho * np.outer(s, s)
+    return x, f, False
+
+
 def fit(r: np.ndarray, design: np.ndarray | None = None, restarts=None):
     """Maximum-likelihood EGARCH(1,1,1)-t fit of a residual series.
 
     ``design`` (n x m) adds m regressors to the log-variance equation.
-    Returns dict(params, loglik, converged).  Several starting points are
-    tried and the best likelihood kept.
+    BFGS with the exact gradient runs from a few starting points; a short
+    Nelder-Mead polish from the best point guards against a stall where
+    the surface is flat (nu near 2).  Returns dict(params, loglik, converged).
     """
     m = 0 if design is None else design.shape[1]
     lv = float(np.log(np.mean(r * r))) if np.any(r != 0) else 0.0
 
+    def fg(theta):
+        try:
+            ll, g = loglik_and_gradient(r, theta, design)
+        except (OverflowError, ValueError, FloatingPointError):
+            return math.inf, np.zeros(len(theta))
+        if not math.isfinite(ll) or not np.all(np.isfinite(g)):
+            return math.inf, np.zeros(len(theta))
+        return -ll, -g
+
     def negll(theta):
-        p = to_params(theta)
         try:
-            v = loglik(r, p, design)
+            v = loglik(r, to_params(theta), design)
         except (OverflowError, ValueError, FloatingPointError):
             return 1e300
         return -v if math.isfinite(v) else 1e300
 
     starts = restarts or [(0.1, -0.05, 0.9, 6.0), (0.2, 0.0, 0.6, 3.0)]
     best = None
-    step = np.concatenate([[0.1, 0.05, 0.05, 0.5, 0.5], np.full(m, 0.05)])
     for a0, g0, b0, nu0 in starts:
         p0 = np.concatenate([[lv * (1 - b0), a0, g0, b0, nu0], np.zeros(m)])
-        x, fx, conv = nelder_mead(negll, to_theta(p0), step, max_evals=600 + 200 * m, ftol=1e-7, xtol=1e-4)
+        x, fx, conv = bfgs(fg, to_theta(p0))
         if best is None or fx < best[1]:
             best = (x, fx, conv)
-    # restart from the best point with a fresh, smaller simplex to escape a collapsed one
-    x, fx, conv = nelder_mead(negll, best[0], step * 0.25, max_evals=1200 + 400 * m, ftol=1e-9, xtol=1e-6)
-    if fx <= best[1]:
-        best = (x, fx, conv)
+    if not best[2]:
+        step = np.concatenate([[0.02, 0.02, 0.02, 0.1, 0.1], np.full(m, 0.02)])
+        x, fx, conv = nelder_mead(negll, best[0], step, max_evals=1500 + 500 * m, ftol=1e-10, xtol=1e-7)
+        if fx < best[1]:
+            best = (x, fx, conv)
     params = to_params(best[0])
     return {"params": params, "loglik": -best[1], "converged": bool(best[2])}
 
