@@ -22,6 +22,7 @@ from smogcast.operators import egarch as EG
 from smogcast.operators.meanmodel import forecast_path
 from smogcast.operators.tasks import per_key_tasks
 from smogcast.plans import models as MD
+from smogcast.plans import sqlparts as _q
 from smogcast.plans.serving import last_n_hours, latest_hour_status, serving_series
 from smogcast.plans.training import training_frame_of
 from smogcast.sources import registry as R
@@ -289,3 +290,16 @@ def forecast_timeline(spark: SparkSession, tables_dir: str, history: int = 48, h
     fc = hybrid_of(stored, tables.model_registry(spark, tables_dir), h, sims, seed).select(
         "location_id", "ts", F.lit("forecast").alias("kind"), F.col("mean").alias("value"), "lower", "upper")
     return hist.unionByName(fc)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+#: Latest saved coefficients with the last 26 serving log values per station.
+MODEL_STATE_REFRESH_SQL = "WITH " + _q.SERVING_SERIES + """,
+m AS (SELECT location_id, model_id, "mean".phi1 AS phi1, "mean".phi2 AS phi2 FROM model_registry
+      QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY trained_at DESC, model_id DESC) = 1),
+recent AS (SELECT location_id, hour_utc, ln(pm25 + 0.005) AS y FROM series
+           QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY hour_utc DESC) <= 26),
+st AS (SELECT location_id, max(hour_utc) AS last_ts, list(y ORDER BY hour_utc) AS state, count(*) AS k
+       FROM recent GROUP BY ALL)
+SELECT m.location_id, model_id, phi1, phi2, last_ts, state FROM m JOIN st USING (location_id) WHERE k = 26"""

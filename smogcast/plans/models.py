@@ -20,6 +20,7 @@ from smogcast.operators import egarch as EG
 from smogcast.operators import meanmodel as MM
 from smogcast.operators.student_t import t_quantile
 from smogcast.operators.tasks import per_key_tasks
+from smogcast.plans import sqlparts as _q
 from smogcast.plans.training import fourier_terms_of, training_frame_of
 from smogcast.session import fresh_dir
 from smogcast.sources import registry as R
@@ -457,3 +458,56 @@ def summary_of(archive: DataFrame, registry: DataFrame) -> DataFrame:
 def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station coefficient table with errors, AIC, BIC and residual normality tests."""
     return summary_of(tables.archive_records(spark, tables_dir), tables.model_registry(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LATEST_MODEL = """
+m AS (SELECT location_id, "mean".phi1 AS p1, "mean".phi2 AS p2, "mean".b AS b, "mean".log_offset AS off
+      FROM model_registry
+      QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY trained_at DESC, model_id DESC) = 1)"""
+
+_FITTED = _q.TRAINING_FRAME + "," + _LATEST_MODEL + """,
+f AS (SELECT frame.location_id, hour_utc, is_missing, ln(imputed + off) AS y, p1, p2, b, off,
+        row_number() OVER (PARTITION BY frame.location_id ORDER BY hour_utc) AS rn
+      FROM frame JOIN m USING (location_id)),
+u AS (SELECT *, y - b * is_missing AS u FROM f),
+l AS (SELECT *, lag(u, 1) OVER w AS u1, lag(u, 2) OVER w AS u2, lag(u, 24) OVER w AS u24,
+        lag(u, 25) OVER w AS u25, lag(u, 26) OVER w AS u26
+      FROM u WINDOW w AS (PARTITION BY location_id ORDER BY hour_utc)),
+fitted AS (
+  SELECT location_id, hour_utc, y, is_missing, off,
+    CASE WHEN rn > 26 THEN b * is_missing + u24 + p1 * (u1 - u25) + p2 * (u2 - u26) END AS y_hat
+  FROM l),
+sr AS (SELECT location_id, hour_utc, 10 * (y - y_hat) AS r FROM fitted WHERE is_missing = 0 AND y_hat IS NOT NULL)"""
+
+#: One-step fitted values and residuals under each station's latest saved mean model.
+FITTED_RESIDUALS_SQL = "WITH " + _FITTED + """
+SELECT location_id, hour_utc, y, is_missing, y_hat, y - y_hat AS resid, exp(y_hat) - off AS level_hat FROM fitted"""
+
+#: Rolling mean absolute scaled residual over 72 observed rows (at least 24).
+REALISED_VOLATILITY_SQL = "WITH " + _FITTED + """
+SELECT location_id, hour_utc, abs(r) AS abs_r,
+  CASE WHEN count(r) OVER w >= 24 THEN avg(abs(r)) OVER w END AS rv,
+  hour_utc = max(hour_utc) OVER (PARTITION BY location_id) AS is_last
+FROM sr WINDOW w AS (PARTITION BY location_id ORDER BY hour_utc ROWS BETWEEN 71 PRECEDING AND CURRENT ROW)"""
+
+#: 97.5th percentile of absolute scaled residuals.
+SHOCK_QUANTILE_SQL = "WITH " + _FITTED + """
+SELECT location_id, count(*) AS n, quantile_cont(abs(r), 0.975) AS crit FROM sr GROUP BY ALL"""
+
+#: First lag below one half in the ACF of squared scaled residuals.
+VOLATILITY_HALF_LIFE_SQL = "WITH " + _FITTED + """,
+x AS (SELECT location_id, row_number() OVER (PARTITION BY location_id ORDER BY hour_utc) AS t,
+        r * r - avg(r * r) OVER (PARTITION BY location_id) AS c, count(*) OVER (PARTITION BY location_id) AS n
+      FROM sr),
+den AS (SELECT location_id, sum(c * c) AS d, max(n) AS n FROM x GROUP BY ALL),
+ac AS (SELECT a.location_id, a.t - b.t AS lag, sum(a.c * b.c) / max(den.d) AS acf
+       FROM x a JOIN x b ON a.location_id = b.location_id AND a.t - b.t BETWEEN 1 AND 300
+       JOIN den ON den.location_id = a.location_id
+       WHERE a.t - b.t <= den.n - 1 AND den.d > 0
+       GROUP BY ALL)
+SELECT den.location_id, CAST(min(lag) FILTER (WHERE acf < 0.5) AS INTEGER) AS half_life_hours,
+  min(lag) FILTER (WHERE acf < 0.5) / 24.0 AS half_life_days,
+  max(acf) FILTER (WHERE lag = 24) AS acf_24, max(acf) FILTER (WHERE lag = 72) AS acf_72
+FROM den LEFT JOIN ac USING (location_id) WHERE den.d > 0 GROUP BY den.location_id"""
