@@ -8,7 +8,9 @@ Each micro-batch (epoch E), inside ``foreachBatch``:
    candidates sharing (location_id, captured_at_utc) to the earliest
    fetched_at, then the smallest poll_id;
 3. inserts candidates whose key the readings table lacks (first write
-   wins) into the readings table's partition ``load_batch=E``;
+   wins) into the readings table's partition ``load_batch=E`` (itself
+   partitioned by station bucket, so later refreshes read only the
+   buckets of the stations they recompute);
 4. appends the epoch's hourly partial sums of the inserted valid rows;
 5. recomputes the serving series, the audit and the status board for the
    stations the epoch touched only, and writes them under ``batch=E``.
@@ -71,12 +73,40 @@ class LiveTables:
         return f"{table}/{column}={batch}"
 
 
-def read_readings(spark: SparkSession, t: LiveTables, before: int | None = None) -> DataFrame:
-    """The readings table (every load batch, or only those before ``before``)."""
-    schema = T.StructType(schemas.READINGS_TABLE.fields + [T.StructField("load_batch", T.IntegerType())])
+#: Station buckets of the readings table's second partition level.
+STATION_BUCKETS = 64
+
+
+def station_bucket(location_id="location_id") -> F.Column:
+    """Partition bucket of a station, so refreshes read only the buckets a batch touched."""
+    c = F.col(location_id) if isinstance(location_id, str) else location_id
+    return F.pmod(F.xxhash64(c), F.lit(STATION_BUCKETS)).cast("int")
+
+
+def write_readings(rows: DataFrame, path: str) -> None:
+    """Write readings under ``path`` partitioned by station bucket (overwriting ``path``)."""
+    rows.select(*READINGS_COLUMNS).withColumn("bucket", station_bucket()) \
+        .write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """The station buckets present in ``rows`` (at most ``STATION_BUCKETS`` small ints)."""
+    return sorted(r[0] for r in rows.select(station_bucket().alias("b")).distinct().collect())
+
+
+def read_readings(spark: SparkSession, t: LiveTables, before: int | None = None,
+                  buckets: list[int] | None = None) -> DataFrame:
+    """The readings table (every load batch, or only those before ``before``).
+
+    ``buckets`` restricts the read to those station buckets (partition pruning).
+    """
+    schema = T.StructType(schemas.READINGS_TABLE.fields + [
+        T.StructField("load_batch", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
     df = spark.read.schema(schema).parquet(t.readings)
     if before is not None:
         df = df.where(F.col("load_batch") < before)
+    if buckets is not None:
+        df = df.where(F.col("bucket").isin(buckets))
     return df
 
 
@@ -88,7 +118,8 @@ def _hourly_partials(rows: DataFrame) -> DataFrame:
 
 def _refresh_views(spark: SparkSession, t: LiveTables, batch: int, touched: DataFrame | None,
                    as_of: dt.datetime) -> None:
-    readings = read_readings(spark, t).where(F.col("load_batch") <= batch).select(*READINGS_COLUMNS)
+    buckets = touched_buckets(touched) if touched is not None else None
+    readings = read_readings(spark, t, buckets=buckets).where(F.col("load_batch") <= batch).select(*READINGS_COLUMNS)
     if touched is not None:
         readings = readings.join(touched, "location_id", "left_semi")
     if "serving" in t.views:
@@ -104,7 +135,7 @@ def _refresh_views(spark: SparkSession, t: LiveTables, batch: int, touched: Data
 
 def seed(spark: SparkSession, t: LiveTables, stored: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
     """Create the readings table from a stored-readings table and compute every view once."""
-    stored.select(*READINGS_COLUMNS).write.mode("overwrite").parquet(t.part(t.readings, SEED_BATCH, "load_batch"))
+    write_readings(stored, t.part(t.readings, SEED_BATCH, "load_batch"))
     if "hourly" in t.views:
         _hourly_partials(stored).write.mode("overwrite").parquet(t.part(t.hourly, SEED_BATCH))
     _refresh_views(spark, t, SEED_BATCH, None, as_of)
@@ -134,18 +165,19 @@ def sync_batch(spark: SparkSession, t: LiveTables, payloads: DataFrame, batch: i
                           ["pm25_value", "raw_json"]).drop("n_rows").persist()
         stats = best.agg(F.count(F.lit(1)).alias("n"), F.min("captured_at_utc").alias("lo"),
                          F.max("captured_at_utc").alias("hi")).first()
-        existing = read_readings(spark, t, before=batch).select(*keys)
+        existing = read_readings(spark, t, before=batch, buckets=touched_buckets(best)).select(*keys)
         if stats.n:
             existing = existing.where(F.col("captured_at_utc").between(stats.lo, stats.hi))
         if stats.n <= BROADCAST_KEYS_LIMIT:
             existing = existing.join(F.broadcast(best.select(*keys)), keys, "left_semi")
         new = best.join(existing, keys, "left_anti").select(*READINGS_COLUMNS)
         target = t.part(t.readings, batch, "load_batch")
-        new.write.mode("overwrite").parquet(target)
+        write_readings(new, target)
         best.unpersist()
     finally:
         polls.unpersist()
-    inserted = spark.read.schema(schemas.READINGS_TABLE).parquet(target)
+    part_schema = T.StructType(schemas.READINGS_TABLE.fields + [T.StructField("bucket", T.IntegerType())])
+    inserted = spark.read.schema(part_schema).parquet(target).select(*READINGS_COLUMNS)
     if "hourly" in t.views:
         _hourly_partials(inserted).write.mode("overwrite").parquet(t.part(t.hourly, batch))
     if set(t.views) & {"serving", "audit", "status"}:
