@@ -22,6 +22,7 @@ from smogcast.operators import egarch as EG
 from smogcast.operators.meanmodel import forecast_path
 from smogcast.operators.tasks import per_key_tasks
 from smogcast.plans import models as MD
+from smogcast.plans import models as _models
 from smogcast.plans import sqlparts as _q
 from smogcast.plans.serving import last_n_hours, latest_hour_status, serving_series
 from smogcast.plans.training import training_frame_of
@@ -303,3 +304,49 @@ recent AS (SELECT location_id, hour_utc, ln(pm25 + 0.005) AS y FROM series
 st AS (SELECT location_id, max(hour_utc) AS last_ts, list(y ORDER BY hour_utc) AS state, count(*) AS k
        FROM recent GROUP BY ALL)
 SELECT m.location_id, model_id, phi1, phi2, last_ts, state FROM m JOIN st USING (location_id) WHERE k = 26"""
+
+#: Twelve-step mean forecast from the refreshed state, by recursion.
+MEAN_FORECAST_SQL = "WITH RECURSIVE " + _q.SERVING_SERIES + """,
+m AS (SELECT location_id, "mean".phi1 AS phi1, "mean".phi2 AS phi2 FROM model_registry
+      QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY trained_at DESC, model_id DESC) = 1),
+recent AS (SELECT location_id, hour_utc, ln(pm25 + 0.005) AS y FROM series
+           QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY hour_utc DESC) <= 26),
+st AS (SELECT location_id, max(hour_utc) AS last_ts, list(y ORDER BY hour_utc) AS state, count(*) AS k
+       FROM recent GROUP BY ALL),
+p AS (SELECT m.location_id, phi1, phi2, last_ts, state FROM m JOIN st USING (location_id) WHERE k = 26),
+rec(location_id, j, acc, phi1, phi2, last_ts) AS (
+  SELECT location_id, 0, state, phi1, phi2, last_ts FROM p
+  UNION ALL
+  SELECT location_id, j + 1,
+    list_append(acc, acc[len(acc) - 23] + phi1 * (acc[len(acc)] - acc[len(acc) - 24])
+                     + phi2 * (acc[len(acc) - 1] - acc[len(acc) - 25])),
+    phi1, phi2, last_ts
+  FROM rec WHERE j < 12)
+SELECT location_id, CAST(j AS INTEGER) AS step, last_ts + j * INTERVAL 1 HOUR AS ts, acc[len(acc)] AS mean_log,
+  exp(acc[len(acc)]) - 0.005 AS mean
+FROM rec WHERE j >= 1"""
+
+
+#: Training-end 24-hour forecast with the constant empirical band, by recursion.
+EMPIRICAL_BAND_SQL = "WITH RECURSIVE " + _models._FITTED + """,
+crit AS (SELECT location_id, quantile_cont(abs(r), 0.975) AS crit FROM sr GROUP BY ALL),
+rvs AS (SELECT location_id, hour_utc, CASE WHEN count(r) OVER w >= 24 THEN avg(abs(r)) OVER w END AS rv,
+          hour_utc = max(hour_utc) OVER (PARTITION BY location_id) AS is_last
+        FROM sr WINDOW w AS (PARTITION BY location_id ORDER BY hour_utc ROWS BETWEEN 71 PRECEDING AND CURRENT ROW)),
+sig AS (SELECT location_id, rv AS sigma FROM rvs WHERE is_last AND rv IS NOT NULL),
+ust AS (SELECT location_id, max(hour_utc) AS last_ts, list(u ORDER BY hour_utc) AS state, count(*) AS k,
+          any_value(p1) AS phi1, any_value(p2) AS phi2, any_value(off) AS off
+        FROM (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY hour_utc DESC) <= 26)
+        GROUP BY ALL),
+rec(location_id, j, acc, phi1, phi2, last_ts, off) AS (
+  SELECT location_id, 0, state, phi1, phi2, last_ts, off FROM ust WHERE k = 26
+  UNION ALL
+  SELECT location_id, j + 1,
+    list_append(acc, acc[len(acc) - 23] + phi1 * (acc[len(acc)] - acc[len(acc) - 24])
+                     + phi2 * (acc[len(acc) - 1] - acc[len(acc) - 25])),
+    phi1, phi2, last_ts, off
+  FROM rec WHERE j < 24),
+fc AS (SELECT location_id, CAST(j AS INTEGER) AS step, last_ts + j * INTERVAL 1 HOUR AS ts,
+         exp(acc[len(acc)]) - off AS mean FROM rec WHERE j >= 1)
+SELECT fc.location_id, step, ts, mean, mean - crit * sigma AS lower, mean + crit * sigma AS upper
+FROM fc JOIN crit USING (location_id) JOIN sig USING (location_id)"""

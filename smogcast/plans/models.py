@@ -511,3 +511,38 @@ SELECT den.location_id, CAST(min(lag) FILTER (WHERE acf < 0.5) AS INTEGER) AS ha
   min(lag) FILTER (WHERE acf < 0.5) / 24.0 AS half_life_days,
   max(acf) FILTER (WHERE lag = 24) AS acf_24, max(acf) FILTER (WHERE lag = 72) AS acf_72
 FROM den LEFT JOIN ac USING (location_id) WHERE den.d > 0 GROUP BY den.location_id"""
+
+_STANDARDISED = _FITTED + """,
+x AS (SELECT location_id, hour_utc, r, row_number() OVER (PARTITION BY location_id ORDER BY hour_utc) AS t FROM sr),
+v AS (SELECT location_id, vol.omega AS omega, vol.alpha AS alpha, vol.gamma AS gamma, vol.beta AS beta
+      FROM model_registry WHERE vol IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY trained_at DESC, model_id DESC) = 1),
+init AS (SELECT location_id, ln(sum(pow(0.94, t - 1) * r * r) / sum(pow(0.94, t - 1))) AS h1
+         FROM x WHERE t <= 75 GROUP BY ALL),
+rec(location_id, t, h) AS (
+  SELECT init.location_id, 1, h1 FROM init JOIN v USING (location_id)
+  UNION ALL
+  SELECT rec.location_id, rec.t + 1,
+    omega + alpha * (abs(x.r / exp(rec.h / 2)) - sqrt(2 / pi())) + gamma * (x.r / exp(rec.h / 2)) + beta * rec.h
+  FROM rec JOIN x ON x.location_id = rec.location_id AND x.t = rec.t JOIN v ON v.location_id = rec.location_id),
+std AS (SELECT x.location_id, hour_utc, t, r, exp(h / 2) AS sigma, r / exp(h / 2) AS z, pow(r / exp(h / 2), 2) AS z2
+        FROM x JOIN rec USING (location_id, t))"""
+
+#: Conditional sigma, z and z^2 under the latest saved volatility model, by recursion.
+STANDARDISED_RESIDUALS_SQL = "WITH RECURSIVE " + _STANDARDISED + """
+SELECT location_id, hour_utc, r, sigma, z, z2 FROM std"""
+
+#: Ljung-Box statistics of squared standardised residuals at lags 10, 24 and 48.
+RESIDUAL_LJUNG_BOX_SQL = "WITH RECURSIVE " + _STANDARDISED + """,
+c AS (SELECT location_id, t, z2 - avg(z2) OVER (PARTITION BY location_id) AS c,
+        count(*) OVER (PARTITION BY location_id) AS n FROM std),
+den AS (SELECT location_id, sum(c * c) AS d, max(n) AS n FROM c GROUP BY ALL),
+ac AS (SELECT a.location_id, a.t - b.t AS k, sum(a.c * b.c) AS s FROM c a JOIN c b
+       ON a.location_id = b.location_id AND a.t - b.t BETWEEN 1 AND 48 GROUP BY ALL),
+h AS (SELECT unnest([10, 24, 48]) AS lag),
+q AS (SELECT den.location_id, h.lag, den.n * (den.n + 2) * sum(pow(ac.s / den.d, 2) / (den.n - ac.k)) AS q_stat
+      FROM den JOIN h ON h.lag < den.n JOIN ac ON ac.location_id = den.location_id AND ac.k <= h.lag
+      WHERE den.d > 0 GROUP BY den.location_id, h.lag, den.n),
+terms AS (SELECT q.location_id, q.lag, q.q_stat, unnest(range(0, CAST(q.lag / 2 AS BIGINT))) AS j FROM q)
+SELECT location_id, lag, q_stat, exp(-q_stat / 2) * sum(pow(q_stat / 2, j) / factorial(CAST(j AS INTEGER))) AS p_value
+FROM terms GROUP BY location_id, lag, q_stat"""
