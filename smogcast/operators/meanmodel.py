@@ -19,6 +19,7 @@ tiny NumPy helper.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -131,7 +132,7 @@ def seasonal_ar_gram(frame: DataFrame, key: str = "location_id", order: str = "h
     s = [_lagged(y, w, k) - F.lag(y, k + 24).over(w) for k in (0, 1, 2, 24, 25, 26)]
     rows = frame.select(key, *[c.alias(f"v{i}") for i, c in enumerate(s)])
     vs = [F.col(f"v{i}") for i in range(6)]
-    complete = rows.where(F.greatest(*[v.isNull() for v in vs]) == F.lit(False))
+    complete = rows.where(reduce(lambda a, b: a & b, [v.isNotNull() for v in vs]))
     return complete.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *gram_columns(vs))
 
 

@@ -10,7 +10,6 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -130,7 +129,3 @@ def kernel_density(df: DataFrame, keys: list[str], value: str, points: int = 200
     dens = (grid.join(vals, keys).groupBy(*keys, "point", "x", "n", "h").agg(F.sum(kern).alias("_k")))
     return dens.select(*keys, "point", "x",
                        (F.col("_k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
-
-
-def empty_like(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.sparkSession.createDataFrame([], schema)

@@ -27,7 +27,6 @@ def same(a, b):
 
 
 def test_restart_and_replay_equal_batch(spark, data_root, scratch):
-    import os
     tables = f"{data_root}/sf0.001"
     stored = spark.read.parquet(f"{tables}/stored_readings.parquet")
     payloads = spark.read.parquet(f"{tables}/live_payloads.parquet")
