@@ -166,3 +166,17 @@ SELECT s.location_id, k.lag, CASE WHEN count(x) >= 2 AND var_samp(x) > 0 AND var
   count(x) AS n_pairs
 FROM (SELECT DISTINCT location_id FROM frame) s CROSS JOIN k LEFT JOIN p ON p.location_id = s.location_id AND p.lag = k.lag
 GROUP BY s.location_id, k.lag"""
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for table, schema in SOURCES.items():
+        for f in schema.fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                         f"'{f.dataType.simpleString()}' AS data_type, count(\"{f.name}\") AS non_null, "
+                         f"count(*) - count(\"{f.name}\") AS nulls FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+#: Non-null and null counts of every top-level column of the five source tables.
+NULL_PROFILE_SQL = _null_profile_sql()
