@@ -1,6 +1,6 @@
 """Profiles of columns and series: describe, nulls, box plots, histograms, densities.
 
-Quartiles are exact (``percentile`` interpolates linearly at q (n - 1)),
+Quartiles are exact (linear interpolation at q (n - 1), see ``quantiles``),
 and each aggregate is keyed, so one job profiles every station at once.
 """
 
@@ -11,18 +11,24 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogcast.operators.quantiles import exact_quantiles
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
 def describe_numeric(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """n, mean, sample std (NULL when n < 2), min, quartiles and max per key."""
+    """n, mean, sample std (NULL when n < 2), min, quartiles and max per key.
+
+    Moments come from one partially aggregated pass; quartiles from
+    ``exact_quantiles``, which stays distributed for a key holding most rows.
+    """
     v = F.col(value)
-    agg = df.where(v.isNotNull()).groupBy(*keys).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"),
-        F.when(F.count(v) >= 2, F.stddev_samp(v)).alias("std"),
-        F.min(v).alias("min"), F.percentile(v, QUARTILES).alias("_q"), F.max(v).alias("max"))
-    return agg.select(*keys, "n", "mean", "std", "min",
-                      F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+    present = df.where(v.isNotNull())
+    moments = present.groupBy(*keys).agg(
+        F.avg(v).alias("mean"), F.when(F.count(v) >= 2, F.stddev_samp(v)).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    q = exact_quantiles(present, keys, value, QUARTILES, ["p25", "p50", "p75"])
+    return q.join(moments, keys).select(*keys, "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def describe_categorical(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -64,13 +70,13 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Quartiles, IQR, whiskers at the most extreme values within 1.5 IQR, outlier count."""
     v = F.col(value)
     vals = df.where(v.isNotNull()).select(*keys, v.alias("v"))
-    q = vals.groupBy(*keys).agg(F.count("v").alias("n"), F.percentile("v", QUARTILES).alias("_q")).select(
-        *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(vals, keys, "v", QUARTILES, ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     # Whiskers are the most extreme values inside the fences, so a value is
-    # outside a whisker exactly when it is outside the fence.
+    # outside a whisker exactly when it is outside the fence.  The per-key
+    # table is small, so adaptive execution broadcasts it to the values.
     joined = vals.join(q, keys)
     return joined.groupBy(*keys, "n", "q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
