@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from smogcast.operators import correlation as C
 from smogcast.operators import stats as S
 from smogcast.plans import sqlparts as _q
-from smogcast.plans.serving import serving_gap_counts, serving_series
+from smogcast.plans.serving import serving_frame, serving_series
+from smogcast.session import ensure_checkpoint_dir
 from smogcast.plans.training import training_frame_of
 from smogcast.sources import tables
 
@@ -75,16 +76,31 @@ def volatility_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volatility_of(serving_series(tables.stored_readings(spark, tables_dir)))
 
 
-def audit_report(stored: DataFrame) -> DataFrame:
-    """Per-station audit: stationarity, daily seasonality, volatility and gaps, as flags."""
-    gaps = serving_gap_counts(stored)
-    adf = adf_of(stored).select("location_id", F.col("p_value").alias("adf_p_value"), "stationary")
-    strength = strength_of(stored).select("location_id", F.col("strength").alias("seasonal_strength"),
-                                          F.col("strong").alias("strong_daily"))
-    vol = volatility_of(serving_series(stored)).select("location_id", F.col("score").alias("volatility"))
+def audit_of_frame(frame: DataFrame) -> DataFrame:
+    """The audit from a serving frame (location_id, hour_utc, pm25, observed)."""
+    gaps = frame.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("hours"), F.count(F.when(~F.col("observed"), 1)).alias("gaps_before"))
+    series = frame.select("location_id", "hour_utc", "pm25")
+    adf = S.adf_by_key(series, "location_id", "hour_utc", "pm25").select(
+        "location_id", F.col("p_value").alias("adf_p_value"), "stationary")
+    strength = S.decompose(series, "location_id", "hour_utc", "pm25").groupBy("location_id").agg(
+        F.stddev_pop("seasonal").alias("seasonal_strength")).withColumn(
+        "strong_daily", F.col("seasonal_strength") > 1.0)
+    vol = volatility_of(series).select("location_id", F.col("score").alias("volatility"))
     out = gaps.join(adf, "location_id", "left").join(strength, "location_id", "left").join(vol, "location_id", "left")
     return out.select("location_id", "hours", "adf_p_value", "stationary", "seasonal_strength", "strong_daily",
-                      "volatility", "gaps_before", F.lit(0).cast("long").alias("missing_after"))
+                      "volatility", F.col("gaps_before").cast("long"), F.lit(0).cast("long").alias("missing_after"))
+
+
+def audit_report(stored: DataFrame) -> DataFrame:
+    """Per-station audit: stationarity, daily seasonality, volatility and gaps, as flags.
+
+    The serving frame feeds four statistics, so it is built once and cut
+    from its lineage with a reliable checkpoint (in the shared checkpoint
+    folder) instead of being recomputed from the readings four times.
+    """
+    ensure_checkpoint_dir(stored.sparkSession)
+    return audit_of_frame(serving_frame(stored).checkpoint(eager=True))
 
 
 def data_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,17 @@ from smogcast.sources import tables
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def serving_frame(stored: DataFrame) -> DataFrame:
+    """The serving grid with a flag on hours that held a valid reading.
+
+    Columns: location_id, hour_utc, pm25 (gap-free), observed.
+    """
+    hourly = serving_hourly(stored).select("location_id", "hour_utc", "pm25")
+    gridded = G.hourly_grid(hourly, ["location_id"])
+    return gridded.select("location_id", "hour_utc", G.linear_fill().alias("pm25"),
+                          (F.col("_k") == 0).alias("observed"))
+
+
 def serving_series(stored: DataFrame) -> DataFrame:
     """Gap-free hourly PM2.5 per station from a readings table.
 
@@ -30,20 +41,7 @@ def serving_series(stored: DataFrame) -> DataFrame:
     run of g hours between values a and b gets a + (b - a) k / (g + 1) at
     its k-th hour.  Columns: location_id, hour_utc, pm25.
     """
-    hourly = serving_hourly(stored).select("location_id", "hour_utc", "pm25")
-    gridded = G.hourly_grid(hourly, ["location_id"])
-    return gridded.select("location_id", "hour_utc", G.linear_fill().alias("pm25"))
-
-
-def serving_gap_counts(stored: DataFrame) -> DataFrame:
-    """Per station: grid hours and empty hours of the serving grid before filling."""
-    hourly = serving_hourly(stored).select("location_id", "hour_utc", "pm25")
-    w = Window.partitionBy("location_id").orderBy("hour_utc")
-    nxt = F.lead("hour_utc").over(w)
-    gaps = hourly.select("location_id", F.coalesce(
-        (F.unix_micros(nxt) - F.unix_micros("hour_utc")) / F.lit(3_600_000_000) - 1, F.lit(0)).cast("long").alias("g"))
-    return gaps.groupBy("location_id").agg(
-        F.sum(F.col("g") + 1).alias("hours"), F.sum("g").alias("gaps_before"))
+    return serving_frame(stored).drop("observed")
 
 
 def latest_hour_status(stored: DataFrame) -> DataFrame:
