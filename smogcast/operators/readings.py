@@ -62,9 +62,17 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column], payload: lis
     return out.select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload], "n_rows")
 
 
-def value_order(value: str) -> list[Column]:
-    """Tiebreak on a value: smallest first, NULL last."""
-    return [F.col(value).isNull(), F.col(value)]
+def keep_smallest_sensor(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """One row per ``keys``: the smallest sensors_id, then its smallest value (NULL last).
+
+    Two hash aggregates on the same partitioning (no sort): the smallest
+    non-null value and the row count per (keys, sensor), then per key the
+    value of the smallest sensor.  Columns: keys, sensors_id, value, n_rows.
+    """
+    per_sensor = df.groupBy(*keys, "sensors_id").agg(F.min(value).alias("_v"), F.count(F.lit(1)).alias("_c"))
+    return per_sensor.groupBy(*keys).agg(
+        F.min("sensors_id").alias("sensors_id"), F.min_by("_v", "sensors_id").alias(value),
+        F.sum("_c").alias("n_rows"))
 
 
 def training_readings(archive: DataFrame, parameter: str = PM25_PARAMETER) -> DataFrame:
@@ -85,9 +93,7 @@ def training_readings(archive: DataFrame, parameter: str = PM25_PARAMETER) -> Da
              .select("location_id", "sensors_id", "ts", F.col("num").alias("value"))
              .withColumn("hour_utc", hour_floor("ts")))
     clustered = valid.repartition("location_id", "hour_utc")
-    best = keep_first(clustered, ["location_id", "hour_utc", "ts"],
-                      [F.col("sensors_id"), F.col("value")], ["sensors_id", "value"])
-    return best.drop("n_rows")
+    return keep_smallest_sensor(clustered, ["location_id", "hour_utc", "ts"]).drop("n_rows")
 
 
 def hourly_mean(readings: DataFrame, keys: list[str], hour: str = "hour_utc", value: str = "value",
@@ -124,6 +130,5 @@ def archive_pm25_candidates(archive: DataFrame, parameter: str = PM25_PARAMETER)
     rows = (parsed.where(F.col("ts").isNotNull())
             .select("location_id", "sensors_id", F.col("ts").alias("captured_at_utc"),
                     F.col("num").alias("pm25_value")))
-    best = keep_first(rows, ["location_id", "captured_at_utc"],
-                      [F.col("sensors_id")] + value_order("pm25_value"), ["pm25_value"])
-    return best.drop("n_rows")
+    best = keep_smallest_sensor(rows, ["location_id", "captured_at_utc"], "pm25_value")
+    return best.drop("n_rows", "sensors_id")

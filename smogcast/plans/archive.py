@@ -17,7 +17,7 @@ from smogcast import schemas
 from smogcast.functions.parse import is_valid_instant, parse_decimal, parse_instant
 from smogcast.functions.timeutil import hour_floor
 from smogcast.operators.readings import (
-    archive_pm25_candidates, hourly_mean, keep_first, parse_archive, value_order)
+    archive_pm25_candidates, hourly_mean, keep_smallest_sensor, parse_archive)
 from smogcast.plans import sqlparts as _q
 from smogcast.session import fresh_dir
 from smogcast.sources import tables
@@ -123,8 +123,7 @@ def dedupe(archive: DataFrame) -> DataFrame:
             .select("location_id", "parameter", "ts", "sensors_id", F.col("num").alias("value"))
             .withColumn("hour_utc", hour_floor("ts"))
             .repartition("location_id", "parameter", "hour_utc"))
-    return keep_first(rows, ["location_id", "parameter", "hour_utc", "ts"],
-                      [F.col("sensors_id")] + value_order("value"), ["sensors_id", "value"])
+    return keep_smallest_sensor(rows, ["location_id", "parameter", "hour_utc", "ts"])
 
 
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
