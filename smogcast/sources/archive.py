@@ -25,6 +25,7 @@ def read_archive_csv(spark: SparkSession, root: str, location_id: int | None = N
     pattern = f"{root.rstrip('/')}/locationid={location_id if location_id is not None else '*'}" \
               f"/year={year if year is not None else '*'}/month=*/*.csv*"
     df = (spark.read.schema(ARCHIVE_CSV_TEXT).option("header", True).option("mode", "PERMISSIVE")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(pattern))
     rel = F.regexp_extract(F.input_file_name(), r"(locationid=[^/]+/year=[^/]+/month=[^/]+/[^/]+)$", 1)
     return df.withColumn("source_file", rel)

@@ -149,3 +149,42 @@ def test_insert_if_absent_first_write_wins(spark, scratch):
     assert again.count() == 0
     table = sorted((r.captured_at_utc, r.pm25_value) for r in M.read_readings(spark, f"{scratch}/readings").collect())
     assert [v for _, v in table] == [5.0, 4.0]
+
+
+def test_chart_bands_and_advice(spark):
+    df = spark.createDataFrame([(12.0,), (12.1,), (35.4,), (150.0,), (151.0,)], "v double")
+    got = [r.b for r in df.select(labels.chart_band("v").alias("b")).collect()]
+    assert got == ["Healthy", "Moderate", "Moderate", "Unhealthy", None]
+    adv = df.select(labels.status_advice(labels.aqi_status("v")).alias("a")).collect()
+    assert adv[0].a == "Safe for all outdoor activities." and adv[-1].a == "Avoid prolonged outdoor exposure."
+
+
+def test_back_transforms(spark):
+    from smogcast.functions.transforms import back_transform, clip, log_shift
+    df = spark.createDataFrame([(10.0,), (0.0,)], "x double").withColumn("y", log_shift("x", 0.5))
+    rows = df.select(back_transform("y", 0.5).alias("a"), back_transform("y", 0.5, "expm1").alias("b"),
+                     back_transform("y", 0.5, "exp_only").alias("c"), clip(F.col("x") * 200, 0, 1500).alias("d")).collect()
+    assert rows[0].a == pytest.approx(10.0) and rows[0].b == pytest.approx(9.0) and rows[0].c == pytest.approx(10.5)
+    assert rows[0].d == 1500 and rows[1].d == 0.0
+    with pytest.raises(ValueError):
+        back_transform("y", 0.5, "log")
+
+
+def test_archive_csv_round_trip(spark, data_root, scratch):
+    """Archive lines landed as gzipped CSV files per station-day read back unchanged."""
+    from smogcast.sources.archive import read_archive_csv, typed_archive
+    arch = spark.read.parquet(f"{data_root}/sf0.001/archive_records.parquet")
+    with_parts = (arch.withColumn("locationid", F.col("location_id"))
+                  .withColumn("year", F.regexp_extract("source_file", r"year=(\d+)", 1))
+                  .withColumn("month", F.regexp_extract("source_file", r"month=(\d+)", 1)))
+    (with_parts.drop("source_file").write.option("header", True).option("compression", "gzip")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .partitionBy("locationid", "year", "month").csv(f"{scratch}/archive"))
+    back = typed_archive(read_archive_csv(spark, f"{scratch}/archive"))
+    cols = ["location_id", "sensors_id", "location", "datetime", "lat", "lon", "parameter", "units", "value"]
+    def norm(df):
+        return sorted(tuple("" if v is None else str(v) for v in r) for r in df.select(*cols).collect())
+    assert norm(back) == norm(arch)
+    one = read_archive_csv(spark, f"{scratch}/archive", location_id=1203577)
+    assert one.select("location_id").distinct().count() <= 1
+    assert all(f.startswith("locationid=") for f in [r.source_file for r in back.select("source_file").limit(5).collect()])
