@@ -33,9 +33,9 @@ DEFAULT_LOAD_TIME = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
 def archive_day_preview(spark: SparkSession, tables_dir: str, location_id: int = 1203577,
                         day: str = "20251103", n: int = 5) -> DataFrame:
     """First ``n`` lines of one station-day file by instant (invalid times last)."""
-    a = tables.archive_records(spark, tables_dir)
     suffix = f"location-{location_id}-{day}.csv.gz"
-    day_file = a.where((F.col("location_id") == F.lit(location_id)) & F.col("source_file").endswith(suffix))
+    day_file = tables.read_table(spark, tables_dir, "archive_records",
+                                 (F.col("location_id") == F.lit(location_id)) & F.col("source_file").endswith(suffix))
     ts = parse_instant("datetime")
     return day_file.orderBy(ts.isNull(), ts, "sensors_id", "parameter", "value").limit(n)
 
@@ -43,7 +43,7 @@ def archive_day_preview(spark: SparkSession, tables_dir: str, location_id: int =
 def parameter_station_scan(spark: SparkSession, tables_dir: str, parameter: str = "pm25",
                            location_id: int | None = None) -> DataFrame:
     """Every archive line of one parameter (exact match), optionally of one station."""
-    a = tables.archive_records(spark, tables_dir)
+    a = tables.archive_records(spark, tables_dir, parameter=parameter)
     cond = F.col("parameter") == F.lit(parameter)
     if location_id is not None:
         cond = cond & (F.col("location_id") == F.lit(location_id))
@@ -150,7 +150,7 @@ def archive_backfill(spark: SparkSession, tables_dir: str, readings_dir: str | N
     if readings_dir is None:
         readings_dir = f"{run}/readings"
         M.seed_readings(tables.stored_readings(spark, tables_dir), readings_dir)
-    archive = tables.archive_records(spark, tables_dir)
+    archive = tables.archive_records(spark, tables_dir, parameter="pm25")
     pm25 = archive.where(F.col("parameter") == "pm25")
     pm25.where(parse_instant("datetime").isNull()).withColumn("reason", F.lit("bad_datetime")) \
         .write.mode("append").parquet(f"{run}/quarantine")
@@ -172,7 +172,7 @@ def unify(stored: DataFrame, archive: DataFrame) -> DataFrame:
 
 def unified_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One PM2.5 history per station: stored rows plus archive rows not yet stored."""
-    return unify(tables.stored_readings(spark, tables_dir), tables.archive_records(spark, tables_dir))
+    return unify(tables.stored_readings(spark, tables_dir), tables.archive_records(spark, tables_dir, parameter="pm25"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -24,13 +24,13 @@ def training_acf(archive: DataFrame, max_lag: int = ACF_LAGS) -> DataFrame:
 
 def autocorrelation(spark: SparkSession, tables_dir: str, max_lag: int = ACF_LAGS) -> DataFrame:
     """Sample ACF of each station's hourly PM2.5 with 95% Bartlett bands."""
-    a = training_acf(tables.archive_records(spark, tables_dir), max_lag)
+    a = training_acf(tables.archive_records(spark, tables_dir, parameter="pm25"), max_lag)
     return C.bartlett_band(a, "location_id").select("location_id", "lag", "acf", "band")
 
 
 def partial_autocorrelation(spark: SparkSession, tables_dir: str, max_lag: int = ACF_LAGS) -> DataFrame:
     """Yule-Walker partial autocorrelation of each station's hourly PM2.5 with a 95% band."""
-    a = training_acf(tables.archive_records(spark, tables_dir), max_lag)
+    a = training_acf(tables.archive_records(spark, tables_dir, parameter="pm25"), max_lag)
     return S.pacf_by_key(a, "location_id")
 
 

@@ -210,7 +210,7 @@ def empirical_of(archive: DataFrame, registry: DataFrame, h: int = 24) -> DataFr
 
 def empirical_band(spark: SparkSession, tables_dir: str, h: int = 24) -> DataFrame:
     """Training-end forecast with a constant band: shock quantile x latest realised volatility."""
-    return empirical_of(tables.archive_records(spark, tables_dir), tables.model_registry(spark, tables_dir), h)
+    return empirical_of(tables.archive_records(spark, tables_dir, parameter="pm25"), tables.model_registry(spark, tables_dir), h)
 
 
 def quantile_of(archive: DataFrame, registry: DataFrame, h: int = 24, sims: int = 5000, ci: float = 90.0,
@@ -233,13 +233,13 @@ def quantile_of(archive: DataFrame, registry: DataFrame, h: int = 24, sims: int
 def quantile_forecast(spark: SparkSession, tables_dir: str, h: int = 24, sims: int = 5000, ci: float = 90.0,
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Median and 90% band of simulated 24-hour PM2.5 paths from the saved models."""
-    q = quantile_of(tables.archive_records(spark, tables_dir), tables.model_registry(spark, tables_dir), h, sims, ci, seed)
+    q = quantile_of(tables.archive_records(spark, tables_dir, parameter="pm25"), tables.model_registry(spark, tables_dir), h, sims, ci, seed)
     return q.select("location_id", "step", "ts", "median", "lower", "upper")
 
 
 def forecast_evaluation(spark: SparkSession, tables_dir: str, sims: int = 5000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Hold out each station's last 24 training hours, forecast them, and score the forecast."""
-    archive = tables.archive_records(spark, tables_dir)
+    archive = tables.archive_records(spark, tables_dir, parameter="pm25")
     q = quantile_of(archive, tables.model_registry(spark, tables_dir), 24, sims, 90.0, seed, holdout=24)
     actual = training_frame_of(archive).where(F.col("pm25").isNotNull()).select(
         "location_id", F.col("hour_utc").alias("ts"), F.col("pm25").alias("actual"))

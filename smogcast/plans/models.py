@@ -56,12 +56,12 @@ def fit_mean_model(frame: DataFrame, min_rows: int = 100) -> DataFrame:
 
 def mean_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit each station's mean model on its training frame."""
-    return fit_mean_model(training_frame_of(tables.archive_records(spark, tables_dir)))
+    return fit_mean_model(training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25")))
 
 
 def seasonal_ar_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exploratory AR(2) x seasonal AR(1)_24 fit on the 24-hour-differenced log series."""
-    frame = training_frame_of(tables.archive_records(spark, tables_dir)).withColumn(
+    frame = training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25")).withColumn(
         "ly", F.when(F.col("pm25") > 0, F.ln("pm25")))
     grams = MM.seasonal_ar_gram(frame, y="ly")
     fits = MM.solve_grams(grams, "location_id", ("phi1", "phi2", "seasonal_phi"), 100)
@@ -102,7 +102,7 @@ def fitted_residuals_of(archive: DataFrame, registry: DataFrame) -> DataFrame:
 
 def fitted_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-step fitted values and residuals of each station's saved mean model."""
-    return fitted_residuals_of(tables.archive_records(spark, tables_dir), tables.model_registry(spark, tables_dir))
+    return fitted_residuals_of(tables.archive_records(spark, tables_dir, parameter="pm25"), tables.model_registry(spark, tables_dir))
 
 
 def scaled_residuals(fitted: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def standardised_residuals_of(archive: DataFrame, registry: DataFrame) -> DataFr
 
 def standardised_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conditional volatility, standardised residuals and squares under the saved volatility model."""
-    return standardised_residuals_of(tables.archive_records(spark, tables_dir),
+    return standardised_residuals_of(tables.archive_records(spark, tables_dir, parameter="pm25"),
                                      tables.model_registry(spark, tables_dir))
 
 
@@ -227,7 +227,7 @@ def qq_of(std: DataFrame, vol_models: DataFrame) -> DataFrame:
 def residual_qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted standardised residuals against Student-t quantiles, with the fitted line."""
     reg = tables.model_registry(spark, tables_dir)
-    arch = tables.archive_records(spark, tables_dir)
+    arch = tables.archive_records(spark, tables_dir, parameter="pm25")
     return qq_of(standardised_residuals_of(arch, reg), registry_vol(reg))
 
 
@@ -297,7 +297,7 @@ def fourier_volatility_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     The regressors are indexed by observed-row position (as the terms
     are), and the residual series is the same as the plain fit's.
     """
-    archive = tables.archive_records(spark, tables_dir)
+    archive = tables.archive_records(spark, tables_dir, parameter="pm25")
     registry = tables.model_registry(spark, tables_dir)
     frame = training_frame_of(archive)
     r = scaled_residuals(fitted_values(frame, registry_mean(registry)))
@@ -317,7 +317,7 @@ def model_training(spark: SparkSession, tables_dir: str, target_dir: str | None
     model store, which is returned.
     """
     run = target_dir or fresh_dir(spark, "model_training")
-    training_frame_of(tables.archive_records(spark, tables_dir)).write.mode("errorifexists").parquet(f"{run}/frame")
+    training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25")).write.mode("errorifexists").parquet(f"{run}/frame")
     frame = spark.read.parquet(f"{run}/frame")
     mean = fit_mean_model(frame)
     mean.write.mode("errorifexists").parquet(f"{run}/mean")
@@ -457,7 +457,7 @@ def summary_of(archive: DataFrame, registry: DataFrame) -> DataFrame:
 
 def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station coefficient table with errors, AIC, BIC and residual normality tests."""
-    return summary_of(tables.archive_records(spark, tables_dir), tables.model_registry(spark, tables_dir))
+    return summary_of(tables.archive_records(spark, tables_dir, parameter="pm25"), tables.model_registry(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -39,26 +39,26 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot numbers of raw PM2.5 values per station (any datetime, no range filter)."""
-    a = parse_archive(archive_parameter(tables.archive_records(spark, tables_dir).select(
+    a = parse_archive(archive_parameter(tables.archive_records(spark, tables_dir, parameter="pm25").select(
         "location_id", "parameter", "datetime", "value")))
     return P.box_stats(a, ["location_id"], "num")
 
 
 def value_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
     """Fifty-bin density histogram of each station's filled hourly PM2.5."""
-    frame = training_frame_of(tables.archive_records(spark, tables_dir))
+    frame = training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25"))
     return P.density_histogram(frame, ["location_id"], "pm25", bins)
 
 
 def kernel_density(spark: SparkSession, tables_dir: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of each station's filled hourly PM2.5 on a 200-point grid."""
-    frame = training_frame_of(tables.archive_records(spark, tables_dir))
+    frame = training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25"))
     return P.kernel_density(frame, ["location_id"], "pm25", points)
 
 
 def value_lag_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2 x 2 Pearson matrix of hourly PM2.5 and its one-hour lag per station."""
-    frame = training_frame_of(tables.archive_records(spark, tables_dir))
+    frame = training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25"))
     pairs = frame.select("location_id", "pm25", "lag1")
     names = ["pm25", "lag1"]
     cells = F.explode(F.array(*[
@@ -75,7 +75,7 @@ def lag_correlation(spark: SparkSession, tables_dir: str, max_lag: int = 24) ->
     is k hours back); the lag columns are unpivoted and every (station,
     lag) pair is reduced in one keyed aggregate.
     """
-    frame = training_frame_of(tables.archive_records(spark, tables_dir))
+    frame = training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25"))
     w = Window.partitionBy("location_id").orderBy("hour_utc")
     frame = per_key_tasks(frame.select("location_id", "hour_utc", "pm25"), "location_id")
     lagged = frame.select("location_id", F.col("pm25").alias("x"),

@@ -83,19 +83,19 @@ def training_pm25_readings(archive: DataFrame) -> DataFrame:
 
 def hourly_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's PM2.5 hourly means on a dense hourly grid, empty hours NULL."""
-    g = grid_frame(tables.archive_records(spark, tables_dir))
+    g = grid_frame(tables.archive_records(spark, tables_dir, parameter="pm25"))
     return g.select("location_id", "hour_utc", "pm25", F.coalesce("n_readings", F.lit(0)).alias("n_readings"))
 
 
 def missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty hours inside each station's PM2.5 grid."""
-    g = grid_frame(tables.archive_records(spark, tables_dir))
+    g = grid_frame(tables.archive_records(spark, tables_dir, parameter="pm25"))
     return g.where(F.col("_k") > 0).select("location_id", "hour_utc")
 
 
 def outage_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of empty hours per station, read straight off the gap after each observed hour."""
-    seg = _segments(tables.archive_records(spark, tables_dir))
+    seg = _segments(tables.archive_records(spark, tables_dir, parameter="pm25"))
     runs = seg.where(F.col("g") > 0)
     return runs.select("location_id", add_hours("hour_utc", 1).alias("gap_start"),
                        add_hours("hour_utc", F.col("g")).alias("gap_end"), F.col("g").alias("hours"))
@@ -103,7 +103,7 @@ def outage_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_fill_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The PM2.5 grid after the fill cascade, with a flag on hours that received a value."""
-    return cascade_frame(tables.archive_records(spark, tables_dir))
+    return cascade_frame(tables.archive_records(spark, tables_dir, parameter="pm25"))
 
 
 def gap_fill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def gap_fill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Computed from one row per observed hour and the gap after it: a gap of
     g hours leaves max(0, g - 9) hours empty after the 2 + 5 + 2 cascade.
     """
-    seg = _segments(tables.archive_records(spark, tables_dir))
+    seg = _segments(tables.archive_records(spark, tables_dir, parameter="pm25"))
     reach = G.FFILL_LIMIT + G.INTERP_LIMIT + G.BFILL_LIMIT
     return seg.groupBy("location_id").agg(
         F.sum(F.col("g") + 1).alias("grid_hours"),
@@ -123,25 +123,25 @@ def gap_fill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training clean-up: hourly, gap-filled, lagged, flagged, log-transformed frame per station."""
-    return training_frame_of(tables.archive_records(spark, tables_dir))
+    return training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25"))
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each grid hour (but the first) with the previous hour's PM2.5: the lag scatter data."""
-    frame = training_frame_of(tables.archive_records(spark, tables_dir))
+    frame = training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25"))
     return frame.select("location_id", "hour_utc", "pm25", "lag1")
 
 
 def rolling_week_mean(spark: SparkSession, tables_dir: str, hours: int = 168) -> DataFrame:
     """Trailing mean of the non-null filled PM2.5 over the last ``hours`` grid hours."""
-    cf = cascade_frame(tables.archive_records(spark, tables_dir))
+    cf = cascade_frame(tables.archive_records(spark, tables_dir, parameter="pm25"))
     w = Window.partitionBy("location_id").orderBy("hour_utc").rowsBetween(-(hours - 1), 0)
     return cf.select("location_id", "hour_utc", "pm25", F.avg("pm25").over(w).alias("mean_168h"))
 
 
 def log_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: the smallest positive filled hourly value and half of it, the log shift."""
-    frame = training_frame_of(tables.archive_records(spark, tables_dir))
+    frame = training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25"))
     return (frame.where(F.col("pm25") > 0).groupBy("location_id")
             .agg(F.min("pm25").alias("min_positive"))
             .withColumn("log_offset", F.col("min_positive") / 2))
@@ -160,13 +160,13 @@ def fourier_terms_of(frame: DataFrame, periods=(24, 168)) -> DataFrame:
 
 def fourier_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily and weekly sine-cosine regressors of the observed training rows."""
-    return fourier_terms_of(training_frame_of(tables.archive_records(spark, tables_dir)))
+    return fourier_terms_of(training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25")))
 
 
 def exceedance_readings(spark: SparkSession, tables_dir: str,
                         threshold: float = EXCEEDANCE_THRESHOLD) -> DataFrame:
     """Training PM2.5 readings strictly above ``threshold``, repeats kept."""
-    r = training_pm25_readings(tables.archive_records(spark, tables_dir))
+    r = training_pm25_readings(tables.archive_records(spark, tables_dir, parameter="pm25"))
     return r.where(F.col("value") > F.lit(threshold))
 
 
@@ -193,7 +193,7 @@ def sampling_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     hour is paired with the latest reading of the station's previous
     non-empty hour, found on the much smaller per-hour summary.
     """
-    r = training_pm25_readings(tables.archive_records(spark, tables_dir)).select(
+    r = training_pm25_readings(tables.archive_records(spark, tables_dir, parameter="pm25")).select(
         "location_id", "ts", hour_floor("ts").alias("hour_utc"))
     micros = F.unix_micros("ts")
     in_hour = Window.partitionBy("location_id", "hour_utc").orderBy("ts")

@@ -21,7 +21,6 @@ def table_path(tables_dir: str, name: str) -> str:
 #: with the columns a spread hashes on (always read by the jobs on that table).
 LARGE_TABLES = {
     "archive_records": ("location_id", "datetime"),
-    "stored_readings": ("location_id", "captured_at_utc"),
     "live_payloads": ("poll_id",),
 }
 
@@ -49,15 +48,23 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return spread_df.withColumn(first, F.when(F.spark_partition_id() >= 0, F.col(first)))
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one source table by name with its declared schema."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, where=None) -> DataFrame:
+    """Read one source table by name with its declared schema.
+
+    ``where`` is a cheap predicate applied at the scan (pushed into the
+    Parquet reader) before any spreading of the rows.
+    """
     schema = schemas.SOURCES[name]
     df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    if where is not None:
+        df = df.where(where)
     return spread(df, LARGE_TABLES[name]) if name in LARGE_TABLES else df
 
 
-def archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "archive_records")
+def archive_records(spark: SparkSession, tables_dir: str, parameter: str | None = None) -> DataFrame:
+    """The archive; with ``parameter``, only that parameter's lines (exact match, pushed to the scan)."""
+    where = None if parameter is None else F.col("parameter") == F.lit(parameter)
+    return read_table(spark, tables_dir, "archive_records", where)
 
 
 def stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
