@@ -104,7 +104,7 @@ def audit_report(stored: DataFrame) -> DataFrame:
 
 
 def data_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-station audit of the serving series with verdict flags."""
+    """Per-station audit of the serving series with flag columns."""
     return audit_report(tables.stored_readings(spark, tables_dir))
 
 

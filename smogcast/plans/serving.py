@@ -19,7 +19,7 @@ from smogcast.operators.readings import SERVING, serving_hourly, valid_readings
 from smogcast.plans import sqlparts as _q
 from smogcast.sources import tables
 
-#: Default reference time for freshness: the start of 2026, UTC.
+#: Default evaluation time for freshness: the start of 2026, UTC.
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
