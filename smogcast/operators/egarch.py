@@ -36,6 +36,7 @@ def initial_log_var(r: np.ndarray) -> float:
 def filter_log_var(r: np.ndarray, omega: float, alpha: float, gamma: float, beta: float,
                    offsets: np.ndarray | None = None, lns2_start: float | None = None) -> np.ndarray:
     """ln s2_t for t = 1..n (``offsets`` adds a per-row term to the log-variance equation)."""
+    omega, alpha, gamma, beta = float(omega), float(alpha), float(gamma), float(beta)
     n = len(r)
     out = np.empty(n)
     lns2 = initial_log_var(r) if lns2_start is None else lns2_start
@@ -149,7 +150,7 @@ def loglik_and_gradient(r: np.ndarray, theta: np.ndarray, design: np.ndarray | N
     the density terms and the nu derivative are vectorised.
     """
     p = to_params(theta)
-    omega, alpha, gamma, beta, nu = p[:5]
+    omega, alpha, gamma, beta, nu = (float(x) for x in p[:5])
     m = 0 if design is None else design.shape[1]
     deltas = p[5:5 + m]
     n = len(r)
@@ -180,12 +181,13 @@ def loglik_and_gradient(r: np.ndarray, theta: np.ndarray, design: np.ndarray | N
         lns2 = nxt
     h = np.asarray(h)
     dh = np.asarray(rows)
-    q = r * r * np.exp(-h) / (nu - 2)
-    ll = t_loglik(r, h, nu)
-    dl_dh = -0.5 + 0.5 * (nu + 1) * q / (1 + q)
-    grad_h = dl_dh @ dh
-    eps = 1e-6 * max(1.0, nu)
-    dnu = (t_loglik(r, h, nu + eps) - t_loglik(r, h, nu - eps)) / (2 * eps)
+    with np.errstate(all="ignore"):
+        q = r * r * np.exp(-h) / (nu - 2)
+        ll = t_loglik(r, h, nu)
+        dl_dh = -0.5 + 0.5 * (nu + 1) * q / (1 + q)
+        grad_h = dl_dh @ dh
+        eps = 1e-6 * max(1.0, nu)
+        dnu = (t_loglik(r, h, nu + eps) - t_loglik(r, h, nu - eps)) / (2 * eps)
     grad = np.empty(len(theta))
     grad[0:3] = grad_h[0:3]
     sig = beta / 0.999999
