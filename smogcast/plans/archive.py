@@ -21,7 +21,7 @@ from smogcast.operators.readings import (
 from smogcast.plans import sqlparts as _q
 from smogcast.session import fresh_dir
 from smogcast.sources import tables
-from smogcast.sources.archive import path_month, path_year
+from smogcast.sources.archive import path_month, path_year, read_archive_csv, typed_archive
 from smogcast.operators import merge as M
 
 ARCHIVE_COLUMNS = [f.name for f in schemas.ARCHIVE_RECORDS.fields]
@@ -138,21 +138,27 @@ def hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_mean(d, ["location_id", "parameter"], value="value", mean_name="mean", count_name="n")
 
 
-def archive_backfill(spark: SparkSession, tables_dir: str, readings_dir: str | None = None) -> DataFrame:
+def archive_backfill(spark: SparkSession, tables_dir: str, readings_dir: str | None = None,
+                     archive_csv_root: str | None = None) -> DataFrame:
     """Merge the archive's PM2.5 rows into the readings table, adding only new station-times.
 
-    ``readings_dir`` is the readings table; when not given, a fresh table
-    seeded from the deployment's stored readings is made under the shared
-    root.  Returns the inserted rows.  Lines with invalid datetimes are
-    quarantined beside the table.  A second run inserts nothing.
+    The archive is the deployment's archive table, or, with
+    ``archive_csv_root``, the landed CSV files read with an all-text
+    schema.  ``readings_dir`` is the readings table; when not given, a
+    fresh table seeded from the deployment's stored readings is made under
+    the shared root.  Returns the inserted rows.  Lines with invalid
+    datetimes are quarantined beside the table.  A second run inserts
+    nothing.
     """
     run = fresh_dir(spark, "archive_backfill")
     if readings_dir is None:
         readings_dir = f"{run}/readings"
         M.seed_readings(tables.stored_readings(spark, tables_dir), readings_dir)
-    archive = tables.archive_records(spark, tables_dir, parameter="pm25")
-    pm25 = archive.where(F.col("parameter") == "pm25")
-    pm25.where(parse_instant("datetime").isNull()).withColumn("reason", F.lit("bad_datetime")) \
+    if archive_csv_root is not None:
+        archive = typed_archive(read_archive_csv(spark, archive_csv_root)).where(F.col("parameter") == "pm25")
+    else:
+        archive = tables.archive_records(spark, tables_dir, parameter="pm25")
+    archive.where(parse_instant("datetime").isNull()).withColumn("reason", F.lit("bad_datetime")) \
         .write.mode("append").parquet(f"{run}/quarantine")
     candidates = archive_pm25_candidates(archive)
     inserted = M.insert_if_absent(spark, candidates, readings_dir, f"{run}/inserted")

@@ -103,3 +103,16 @@ def test_exact_quantiles_match_numpy_on_both_paths(spark):
         for k, r in got.items():
             want = np.quantile(np.array([v for kk, v in rows if kk == k and v is not None]), probs)
             assert np.allclose([r.q0, r.q1, r.q2, r.q3, r.q4, r.q5], want)
+
+
+def test_name_export_is_one_object_in_id_order(spark, data_root, scratch):
+    import json
+    import glob
+    from smogcast.plans import catalog
+    rows = catalog.station_name_export(spark, f"{data_root}/sf0.01", target_dir=scratch).collect()
+    parts = [p for p in glob.glob(f"{scratch}/names.json/part-*")]
+    text = "".join(open(p, encoding="utf-8").read() for p in parts).strip()
+    obj = json.loads(text)
+    assert list(obj) == [str(r.id) for r in rows]
+    assert [int(k) for k in obj] == sorted(int(k) for k in obj)
+    assert all(obj[str(r.id)] == r.name for r in rows)

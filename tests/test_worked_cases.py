@@ -188,3 +188,18 @@ def test_archive_csv_round_trip(spark, data_root, scratch):
     one = read_archive_csv(spark, f"{scratch}/archive", location_id=1203577)
     assert one.select("location_id").distinct().count() <= 1
     assert all(f.startswith("locationid=") for f in [r.source_file for r in back.select("source_file").limit(5).collect()])
+
+
+def test_backfill_from_landed_csv_equals_backfill_from_table(spark, data_root, scratch):
+    from smogcast.plans import archive
+    tables_dir = f"{data_root}/sf0.001"
+    arch = spark.read.parquet(f"{tables_dir}/archive_records.parquet")
+    parts = (arch.withColumn("locationid", F.col("location_id"))
+             .withColumn("year", F.regexp_extract("source_file", r"year=(\d+)", 1))
+             .withColumn("month", F.regexp_extract("source_file", r"month=(\d+)", 1)).drop("source_file"))
+    (parts.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).partitionBy("locationid", "year", "month").csv(f"{scratch}/landed"))
+    from_csv = sorted(tuple(r) for r in archive.archive_backfill(spark, tables_dir,
+                                                                 archive_csv_root=f"{scratch}/landed").collect())
+    from_table = sorted(tuple(r) for r in archive.archive_backfill(spark, tables_dir).collect())
+    assert from_csv == from_table and len(from_table) > 0
