@@ -237,14 +237,33 @@ def quantile_forecast(spark: SparkSession, tables_dir: str, h: int = 24, sims: i
     return q.select("location_id", "step", "ts", "median", "lower", "upper")
 
 
-def forecast_evaluation(spark: SparkSession, tables_dir: str, sims: int = 5000, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Hold out each station's last 24 training hours, forecast them, and score the forecast."""
+def forecast_evaluation(spark: SparkSession, tables_dir: str, sims: int = 5000, seed: int = DEFAULT_SEED,
+                        pairing: str = "time") -> DataFrame:
+    """Hold out each station's last 24 training hours, forecast them, and score the forecast.
+
+    ``pairing="time"`` (default) scores each forecast hour against the
+    actual of the same hour.  ``pairing="position"`` reproduces a
+    misaligned evaluation: step j is scored against the j-th of the 24
+    hours that end at the forecast origin, which flatters a model that
+    repeats the previous day.
+    """
+    if pairing not in ("time", "position"):
+        raise ValueError(f"pairing must be 'time' or 'position', not {pairing!r}")
     archive = tables.archive_records(spark, tables_dir, parameter="pm25")
     q = quantile_of(archive, tables.model_registry(spark, tables_dir), 24, sims, 90.0, seed, holdout=24)
-    actual = training_frame_of(archive).where(F.col("pm25").isNotNull()).select(
+    frame = training_frame_of(archive).where(F.col("pm25").isNotNull()).select(
         "location_id", F.col("hour_utc").alias("ts"), F.col("pm25").alias("actual"))
-    pairs = q.join(actual, ["location_id", "ts"]).withColumn("point", F.exp("mean_log") - F.col("offset"))
-    return score(pairs)
+    if pairing == "time":
+        pairs = q.join(frame, ["location_id", "ts"])
+    else:
+        origin = q.where(F.col("step") == 1).select("location_id", add_hours("ts", -1).alias("_origin"))
+        prior = frame.join(origin, "location_id").where(
+            (F.col("ts") <= F.col("_origin")) & (F.col("ts") > add_hours("_origin", -24)))
+        prior = prior.select("location_id", "actual",
+                             (24 - F.floor((F.unix_micros("_origin") - F.unix_micros("ts")) / 3_600_000_000))
+                             .cast("int").alias("step"))
+        pairs = q.join(prior, ["location_id", "step"])
+    return score(pairs.withColumn("point", F.exp("mean_log") - F.col("offset")))
 
 
 def score(pairs: DataFrame) -> DataFrame:

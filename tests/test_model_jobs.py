@@ -79,3 +79,14 @@ def test_quantile_forecast_repeats_with_a_seed(spark, data_root):
     a = sorted(tuple(r) for r in FC.quantile_forecast(spark, tables_dir, seed=3).collect())
     b = sorted(tuple(r) for r in FC.quantile_forecast(spark, tables_dir, seed=3).collect())
     assert a == b
+
+
+def test_evaluation_pairings(spark, data_root):
+    tables_dir = f"{data_root}/sf0.01"
+    by_time = {r.location_id: r for r in FC.forecast_evaluation(spark, tables_dir, sims=500).collect()}
+    by_pos = {r.location_id: r for r in FC.forecast_evaluation(spark, tables_dir, sims=500, pairing="position").collect()}
+    assert by_time and set(by_pos) == set(by_time)
+    assert all(0 < r.n <= 24 and r.rmse >= r.mae >= abs(r.bias) - 1e-9 and 0 <= r.coverage <= 100
+               for r in list(by_time.values()) + list(by_pos.values()))
+    with pytest.raises(ValueError):
+        FC.forecast_evaluation(spark, tables_dir, pairing="other")
