@@ -116,3 +116,27 @@ def test_name_export_is_one_object_in_id_order(spark, data_root, scratch):
     assert list(obj) == [str(r.id) for r in rows]
     assert [int(k) for k in obj] == sorted(int(k) for k in obj)
     assert all(obj[str(r.id)] == r.name for r in rows)
+
+
+def test_results_ignore_session_time_zone(spark, data_root):
+    from pyspark.sql import types as T
+    from smogcast.plans import forecasting, localtime
+    tables = f"{data_root}/sf0.001"
+
+    def snapshot():
+        out = []
+        for df in (training.training_frame(spark, tables), localtime.readings_local_time(spark, tables),
+                   forecasting.forecast_outlook(spark, tables, sims=200)):
+            cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+                    else F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields]
+            out.append(sorted(tuple(r) for r in df.select(*cols).collect()))
+        return out
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    base = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert base == shifted
