@@ -22,7 +22,6 @@ from smogcast.operators import egarch as EG
 from smogcast.operators.meanmodel import forecast_path
 from smogcast.operators.tasks import per_key_tasks
 from smogcast.plans import models as MD
-from smogcast.plans import models as _models
 from smogcast.plans import sqlparts as _q
 from smogcast.plans.serving import last_n_hours, latest_hour_status, serving_series
 from smogcast.plans.training import training_frame_of
@@ -347,7 +346,7 @@ FROM rec WHERE j >= 1"""
 
 
 #: Training-end 24-hour forecast with the constant empirical band, by recursion.
-EMPIRICAL_BAND_SQL = "WITH RECURSIVE " + _models._FITTED + """,
+EMPIRICAL_BAND_SQL = "WITH RECURSIVE " + MD._FITTED + """,
 crit AS (SELECT location_id, quantile_cont(abs(r), 0.975) AS crit FROM sr GROUP BY ALL),
 rvs AS (SELECT location_id, hour_utc, CASE WHEN count(r) OVER w >= 24 THEN avg(abs(r)) OVER w END AS rv,
           hour_utc = max(hour_utc) OVER (PARTITION BY location_id) AS is_last
