@@ -1,0 +1,32 @@
+"""Hourly means as a stateful Structured Streaming aggregation with a watermark.
+
+The live-sync job keeps every late reading (its hourly view is a sum of
+per-epoch partials).  Where very late readings may be dropped in
+exchange for bounded state, this variant uses Spark's own event-time
+machinery: a watermark on the reading time, deduplication of
+(location_id, captured_at_utc) within the watermark, and a tumbling
+one-hour window aggregated in the state store.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from smogcast.operators.readings import SERVING, valid_readings
+
+
+def windowed_hourly_means(readings: DataFrame, watermark: str = "6 hours") -> DataFrame:
+    """Streaming hourly mean and count of valid readings per station.
+
+    ``readings`` is a streaming DataFrame of readings-table rows.  Rows
+    later than ``watermark`` behind the newest reading are dropped;
+    repeated (location_id, captured_at_utc) rows inside the watermark
+    count once.  Columns: location_id, hour_utc, mean, n.
+    """
+    valid = valid_readings(readings.select("location_id", "captured_at_utc", "pm25_value"), SERVING)
+    unique = valid.withWatermark("captured_at_utc", watermark).dropDuplicatesWithinWatermark(
+        ["location_id", "captured_at_utc"])
+    hourly = unique.groupBy("location_id", F.window("captured_at_utc", "1 hour")).agg(
+        F.avg("pm25_value").alias("mean"), F.count("pm25_value").alias("n"))
+    return hourly.select("location_id", F.col("window.start").alias("hour_utc"), "mean", "n")

@@ -1,5 +1,6 @@
 """The live sync stream equals the batch computation, survives restarts and ignores replays."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from smogcast.plans.payloads import latest_per_poll
@@ -68,3 +69,24 @@ def test_replayed_epoch_rewrites_its_own_output(spark, data_root, scratch):
     assert L.inserted_rows(spark, t).count() == once
     L.sync_batch(spark, t, payloads, 1)
     assert L.inserted_rows(spark, t).count() == once
+
+
+def test_watermarked_hourly_means_equal_batch_for_on_time_rows(spark, data_root, scratch):
+    from smogcast import schemas
+    from smogcast.operators.readings import serving_hourly
+    from smogcast.streaming.windowed import windowed_hourly_means
+    stored = spark.read.parquet(f"{data_root}/sf0.001/stored_readings.parquet")
+    # land the readings in time order, three files, with one file repeated
+    ordered = stored.withColumn("_b", F.ntile(3).over(Window.orderBy("captured_at_utc")))
+    for b in (1, 2, 3):
+        ordered.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{scratch}/landing/part{b}")
+    ordered.where(F.col("_b") == 3).drop("_b").coalesce(1).write.parquet(f"{scratch}/landing/replay")
+    stream = (spark.readStream.schema(schemas.STORED_READINGS).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing"))
+    q = (windowed_hourly_means(stream, "100000 days").writeStream.outputMode("complete").format("memory")
+         .queryName("hourly_wm").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT * FROM hourly_wm")
+    want = serving_hourly(stored).select("location_id", "hour_utc", F.col("pm25").alias("mean"),
+                                         F.col("n_readings").alias("n"))
+    assert same(got, want)
