@@ -102,6 +102,25 @@ def read_raw(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TABLE).parquet(table_dir).select(*cols)
 
 
+def scan_raw(spark: SparkSession, table_dir: str, parameter: str | None = "pm25", location_id: int | None = None,
+             year: int | None = None, month: str | None = None) -> DataFrame:
+    """Read one parameter (and optionally one station, year or month) from the raw table.
+
+    Year and month are partition columns, so those filters prune folders;
+    parameter and station filters are pushed into the Parquet scan.
+    """
+    df = read_raw(spark, table_dir)
+    if year is not None:
+        df = df.where(F.col("year") == F.lit(year))
+    if month is not None:
+        df = df.where(F.col("month") == F.lit(month))
+    if parameter is not None:
+        df = df.where(F.col("parameter") == F.lit(parameter))
+    if location_id is not None:
+        df = df.where(F.col("location_id") == F.lit(location_id))
+    return df
+
+
 def raw_archive_load(spark: SparkSession, tables_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
                      target_dir: str | None = None) -> DataFrame:
     """Load every valid archive line into a raw table and return the table.

@@ -81,3 +81,16 @@ def station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_registry")
+
+
+def readings_from_jdbc(spark: SparkSession, url: str, table: str, properties: dict, lower: str, upper: str,
+                       partitions: int) -> DataFrame:
+    """Read a relational readings table in parallel, split on the reading time.
+
+    ``lower`` and ``upper`` bound captured_at_utc (ISO text) and
+    ``partitions`` sets how many concurrent range queries Spark issues;
+    rows outside the bounds still land in the first or last range.
+    """
+    return spark.read.jdbc(url, table, column="captured_at_utc", lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STORED_READINGS.fields])

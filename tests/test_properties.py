@@ -140,3 +140,20 @@ def test_results_ignore_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert base == shifted
+
+
+def test_raw_scan_prunes_partitions(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    loaded = archive.raw_archive_load(spark, tables, target_dir=f"{scratch}/rawscan")
+    some = loaded.where("parameter = 'pm25'").select("year", "month", "location_id").first()
+    got = archive.scan_raw(spark, f"{scratch}/rawscan/raw", "pm25", some.location_id, some.year, some.month)
+    want = loaded.where((F.col("parameter") == "pm25") & (F.col("location_id") == some.location_id)
+                        & (F.col("year") == some.year) & (F.col("month") == some.month))
+    assert got.count() == want.count() > 0
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain()
+    plan = buf.getvalue()
+    assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [", 1)[1]
