@@ -90,3 +90,20 @@ def test_evaluation_pairings(spark, data_root):
                for r in list(by_time.values()) + list(by_pos.values()))
     with pytest.raises(ValueError):
         FC.forecast_evaluation(spark, tables_dir, pairing="other")
+
+
+def test_trained_models_round_trip_and_serve(spark, data_root, scratch):
+    import datetime as dt
+    tables_dir = f"{data_root}/sf0.01"
+    stamp = dt.datetime(2026, 1, 3, tzinfo=dt.timezone.utc)
+    trained = MD.model_training(spark, tables_dir, target_dir=f"{scratch}/train", trained_at=stamp)
+    rows = trained.collect()
+    assert rows and all(r.mean is not None and r.mean.n >= 100 for r in rows)
+    reloaded = R.load_models(spark, f"{scratch}/train/models").collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, reloaded))
+    with_vol = [r for r in rows if r.vol is not None]
+    assert with_vol and all(r.vol.nu > 2 and 0 <= r.vol.beta < 1 and r.vol.scale == 10.0 for r in with_vol)
+    fc = FC.hybrid_of(tables.stored_readings(spark, tables_dir), trained, h=6, sims=200).collect()
+    served = {r.location_id for r in fc}
+    assert served and served <= {r.location_id for r in rows}
+    assert all(r.step in range(1, 7) and (r.vol is None or r.lower <= r.mean <= r.upper) for r in fc)
