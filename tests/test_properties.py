@@ -157,3 +157,21 @@ def test_raw_scan_prunes_partitions(spark, data_root, scratch):
         got.explain()
     plan = buf.getvalue()
     assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [", 1)[1]
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_training_plan_shuffles_raw_rows_once(spark, data_root):
+    import re
+    plan = _plan(training.training_frame(spark, f"{data_root}/sf0.01"))
+    raw_exchanges = re.findall(r"Exchange hashpartitioning\(location_id#\d+L?, hour_utc#\d+", plan)
+    assert len(raw_exchanges) == 1
+    assert "PushedFilters: [IsNotNull(parameter), EqualTo(parameter,pm25)]" in plan
+    assert "ReadSchema: struct<location_id:bigint,sensors_id:bigint,datetime:string,parameter:string,value:string>" in plan
