@@ -15,6 +15,10 @@ from smogcast.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
+#: Largest per-key table broadcast to raw values.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
 
 def describe_numeric(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """n, mean, sample std (NULL when n < 2), min, quartiles and max per key.
@@ -76,8 +80,12 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     hi = F.col("q3") + 1.5 * F.col("iqr")
     # Whiskers are the most extreme values inside the fences, so a value is
     # outside a whisker exactly when it is outside the fence.  The per-key
-    # table is small, so adaptive execution broadcasts it to the values.
-    joined = vals.join(q, keys)
+    # table (one row per key) is broadcast to the raw values when its
+    # checked size allows, so a key holding most rows is never shuffled
+    # into one task; beyond the limit a plain join is left to skew handling.
+    q = q.checkpoint(eager=True)
+    small = q.count() <= BROADCAST_KEYS_LIMIT
+    joined = vals.join(F.broadcast(q) if small else q, keys)
     return joined.groupBy(*keys, "n", "q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("upper_whisker"),
