@@ -203,3 +203,17 @@ def test_backfill_from_landed_csv_equals_backfill_from_table(spark, data_root, s
                                                                  archive_csv_root=f"{scratch}/landed").collect())
     from_table = sorted(tuple(r) for r in archive.archive_backfill(spark, tables_dir).collect())
     assert from_csv == from_table and len(from_table) > 0
+
+
+def test_quarantine_reasons_and_repeats(spark):
+    from smogcast.plans.archive import quarantine
+    from smogcast.schemas import ARCHIVE_RECORDS
+    good = (7, 1, None, "2025-03-01T10:00:00+03:00", None, None, "pm25", "µg/m³", " 12.5 ", "f")
+    rows = [good, good, good,                                            # three copies: two repeats
+            (7, 1, "x", "2025-02-30T10:00:00Z", 1.0, 2.0, "pm25", "u", "n/a", "f"),   # bad time wins
+            (7, 1, "x", "2025-03-01T10:00:00", 1.0, 2.0, "pm25", "u", "NaN", "f"),     # bad value
+            (7, 1, "x", "2025-03-01T10:00:00", 1.0, 2.0, "pm25", "u", "-999", "f")]   # passes
+    got = quarantine(spark.createDataFrame(rows, ARCHIVE_RECORDS)).collect()
+    reasons = sorted(r.reason for r in got)
+    assert reasons == ["bad_datetime", "bad_value", "repeat", "repeat"]
+    assert all(r.value == " 12.5 " for r in got if r.reason == "repeat")
