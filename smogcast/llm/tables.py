@@ -19,7 +19,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     re-read and not a recomputation, and the planner knows the table's size.
     """
     path = fresh_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
