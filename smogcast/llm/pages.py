@@ -24,7 +24,7 @@ from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.llm.tables import read_table, written
@@ -32,6 +32,8 @@ from smogcast.llm.tables import read_table, written
 MIN_IMPORTANCE = 0.3
 #: Share of content in a node's importance; the rest is presentation.
 CONTENT_SHARE = 0.8
+#: Tasks that may share the unmarked pages of one host.
+SALTS = 64
 
 #: Elements that never hold an article's text.
 DROPPED_TAGS = frozenset(
@@ -171,10 +173,18 @@ def main_texts(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Data
     parsed = written(parse_pages(pages), "page-blocks")
     low = style_tree(parsed).where(F.col("importance") < min_importance).groupBy("host").agg(F.collect_set("path").alias("low"))
     has_article = F.exists("blocks", lambda b: b["article"])
+    marked = parsed.where(has_article).select("page_id", "url", joined(F.filter("blocks", lambda b: b["article"])).alias("text"))
+    # a host's few low branches are repeated for each salt, so that its pages spread over tasks
+    salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    plain = parsed.where(~has_article).withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")).join(
+        low.withColumn("salt", salt), ["host", "salt"], "left")
     low_paths = F.coalesce("low", F.array().cast("array<bigint>"))
-    kept = F.when(has_article, F.filter("blocks", lambda b: b["article"])).otherwise(
-        F.filter("blocks", lambda b: ~F.array_contains(low_paths, b["path"])))
-    return parsed.join(low, "host", "left").select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))
+    return marked.unionByName(plain.select("page_id", "url", joined(
+        F.filter("blocks", lambda b: ~F.array_contains(low_paths, b["path"]))).alias("text")))
+
+
+def joined(blocks: Column) -> Column:
+    return F.array_join(F.transform(blocks, lambda b: b["text"]), " ")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
