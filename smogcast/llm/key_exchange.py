@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from smogcast.llm.tables import shuffle_partitions
 
 #: Text bytes in a group, about.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 ANSWER = "grp int, shard int, keys binary, first binary, second binary"
 
 

@@ -5,20 +5,19 @@ their union.  Texts with equal sets form a class and are handled once.
 
 *Candidates.*  A class is filed under its ``SKETCH`` smallest shingle hashes.
 Two sets with three quarters in common share none of these with a probability
-of at most 0.25**SKETCH, below 1e-14, because each of the smallest hashes of
+of at most 0.25**SKETCH, about 2e-10, because each of the smallest hashes of
 their union belongs to both with at least that share.
 
-*Stars first.*  Every class is compared with the first class under each of its
-hashes.  That joins groups of many copies with a number of comparisons that
-grows with their members and not with their pairs.
+*R-tree join.*  Shingles are hashed into groups, about one for each shingle,
+and a class is the point of its group counts.  The points under a hash are
+packed into an R-tree; the sum of coordinate minima of a point and a box bounds
+the overlap with everything in the box, so whole boxes are skipped.
 
-*R-tree join.*  What remains are classes under one hash that are not yet
-connected, mostly texts that share a passage.  Shingles are hashed into
-``GROUPS`` groups and a class is the point of its group counts.  The points
-under a hash are packed into an R-tree; the sum of coordinate minima of a point
-and a box bounds the overlap with everything in the box, so whole boxes are
-skipped.  A hash with very many classes is dealt into blocks, and pairs of
-blocks are joined by separate tasks.
+*Stars first.*  The first join compares every class only with a few leaders
+under some of its hashes.  That connects groups of many copies with a number of
+comparisons that grows with their members and not with their pairs.  The second
+join compares all classes under a hash that are not connected yet.  A hash with
+very many classes is dealt into blocks, and separate tasks join pairs of blocks.
 
 Surviving pairs are verified on their whole sets, and the links make the groups.
 """
@@ -38,11 +37,12 @@ from smogcast.llm.graph import components
 from smogcast.llm.tables import free_name, read_table, written
 
 SHINGLE_WORDS = 5
-SKETCH = 24
-GROUPS = 64
-LEAF = 32
+SKETCH = 16
+LEAF = 16
 #: Classes under one hash that a task joins at once.
 CELL_ROWS = 4_096
+#: Leaders of each cell in the first join, and how many of a class's hashes take part in it.
+LEADERS, STAR_HASHES = 4, 5
 
 
 def linked(overlap, size_a, size_b):
@@ -62,6 +62,12 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
                 yield row + i, T.ngram_hashes(words[start:end], end - start) if end > start else words[:0]
 
 
+def group_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each group; the number of groups is the power of two nearest to their number."""
+    groups = 1 << round(np.log2(max(len(shingles), 8)))
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint8).tobytes()
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """doc_id, text_key, number of shingles, class (digest of the set), smallest hashes and group counts."""
 
@@ -72,7 +78,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 n.append(len(own))
                 node.append(blake2b(own.tobytes(), digest_size=16).digest())
                 keys.append(own[:SKETCH].view(np.int64))
-                counts.append(np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes())
+                counts.append(group_counts(own))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array(n, pa.int64()), pa.array(node, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
@@ -83,7 +89,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(node, n, set) of the classes in ``chosen``, computed from one text of each."""
+    """(node, set) of the classes in ``chosen``, computed from one text of each."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,8 +100,10 @@ def whole_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(build, "node binary, set binary").dropDuplicates(["node"])
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = written(whole_sets(docs, nodes.join(classes.select("node", "text_key"), "node")), "shingle-sets")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,74 +124,97 @@ class CountTree:
     """An R-tree of group-count points, packed by size; boxes keep the largest corner and the smallest size."""
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray) -> None:
-        self.order = np.lexsort((points.argmax(axis=1), sizes))
-        self.points, self.sizes = points[self.order], sizes[self.order]
-        edges = np.arange(0, len(sizes), LEAF)
-        self.levels = [(np.maximum.reduceat(self.points, edges), self.sizes[edges], edges)]
-        while len(edges) > LEAF:
-            corners, smallest, _ = self.levels[-1]
+        self.order = np.argsort(sizes, kind="stable")
+        self.levels = [(points[self.order], sizes[self.order])]
+        while len(self.levels[-1][1]) > LEAF:
+            corners, smallest = self.levels[-1]
             edges = np.arange(0, len(smallest), LEAF)
-            self.levels.append((np.maximum.reduceat(corners, edges), smallest[edges], edges))
+            self.levels.append((np.maximum.reduceat(corners, edges), smallest[edges]))
 
     def search(self, point: np.ndarray, size: int) -> np.ndarray:
         """Rows whose overlap with ``point`` could make a link, by the sum of coordinate minima."""
-        corners, smallest, _ = self.levels[-1]
-        boxes = np.arange(len(smallest))
+        boxes = np.arange(len(self.levels[-1][1]))
         for level in range(len(self.levels) - 1, -1, -1):
-            corners, smallest, _ = self.levels[level]
-            boxes = boxes[linked(np.minimum(corners[boxes], point).sum(axis=1), size, smallest[boxes])]
-            below = len(self.levels[level - 1][1]) if level else len(self.sizes)
-            boxes = (boxes[:, None] * LEAF + np.arange(LEAF)).ravel()
-            boxes = boxes[boxes < below]
-        return self.order[boxes[linked(np.minimum(self.points[boxes], point).sum(axis=1), size, self.sizes[boxes])]]
+            corners, smallest = self.levels[level]
+            boxes = boxes[linked(size, size, smallest[boxes])]  # nothing larger than the point's size can overlap
+            boxes = boxes[linked(np.minimum(corners[boxes], point).sum(axis=1, dtype=np.int64), size, smallest[boxes])]
+            if level:
+                boxes = (boxes[:, None] * LEAF + np.arange(LEAF)).ravel()
+                boxes = boxes[boxes < len(self.levels[level - 1][1])]
+        return self.order[boxes]
 
 
-def join_cells(rows: DataFrame) -> DataFrame:
-    """Pairs of classes under one hash, not connected yet, that the group counts let pass.
+def possible_links(counts: list[bytes], sizes: np.ndarray, root: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row in ``left`` and one in ``right`` with different roots that the group counts let pass.
 
-    ``rows`` has key, low, high (the pair of blocks joined here), block (the
-    row's own), node, root, n and counts.
+    Points of unlike numbers of groups are compared after folding the finer
+    one; linked sets differ by a third in size, so by one fold at most.
     """
-    def cell(table: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        points = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint32).reshape(-1, GROUPS).astype(np.int64)
-        sizes, block = table["n"].to_numpy(), table["block"].to_numpy()
+    width = np.array([len(c) for c in counts])
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+
+    def points(rows: np.ndarray, groups: int) -> np.ndarray:
+        return np.stack([np.frombuffer(counts[r], np.uint8).reshape(-1, groups).sum(axis=0, dtype=np.uint16) for r in rows])
+
+    for groups in np.unique(width).tolist():
+        for mine, other in ((groups, (groups, 2 * groups)), (2 * groups, (groups,))):
+            queries, rows = left[width[left] == mine], right[np.isin(width[right], other)]
+            if not len(queries) or not len(rows):
+                continue
+            tree = CountTree(points(rows, groups), sizes[rows])
+            for i, point in zip(queries.tolist(), points(queries, groups)):
+                near = rows[tree.search(point, int(sizes[i]))]
+                near = near[root[near] != root[i]]
+                a.append(np.full(len(near), i))
+                b.append(near)
+    return np.concatenate(a), np.concatenate(b)
+
+
+def join_cells(rows: DataFrame, leaders: int | None = None) -> DataFrame:
+    """Pairs (a, b) of unconnected classes in one cell that the group counts let pass.
+
+    A cell is a hash with a pair of blocks (key, low, high); ``rows`` also has
+    the row's own block, node, root, n and counts.  With ``leaders`` only that
+    many classes of a cell are compared with the others.
+    """
+
+    def cell(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if len(table) < 2:
+            return
         root = np.unique(np.array(table["root"].to_pylist(), dtype=object), return_inverse=True)[1]
-        left = np.flatnonzero(block == table["low"][0].as_py())
-        right = np.flatnonzero(block == table["high"][0].as_py())
-        tree, a, b = CountTree(points[right], sizes[right]), [], []
-        for i in left.tolist():
-            near = right[tree.search(points[i], int(sizes[i]))]
-            near = near[(root[near] != root[i]) & ((near > i) | (block[near] != block[i]))]
-            a.append(np.full(len(near), i))
-            b.append(near)
-        return np.concatenate(a), np.concatenate(b)
+        if root.max() == 0:
+            return
+        block, sizes, counts = table["block"].to_numpy(), table["n"].to_numpy(), table["counts"].to_pylist()
+        low, high = (np.flatnonzero(block == table[c][0].as_py()) for c in ("low", "high"))
+        main = np.bincount(root).argmax()  # its rows need not ask: the others find them
+        if leaders:
+            found = [possible_links(counts, sizes, root, low[:leaders], high)]
+        else:
+            found = [possible_links(counts, sizes, root, low[root[low] != main], high)]
+            if table["low"][0] != table["high"][0]:
+                found.append(possible_links(counts, sizes, root, high[root[high] != main], low[root[low] == main]))
+        node = table["node"].combine_chunks()
+        for a, b in found:
+            if len(a):
+                yield pa.RecordBatch.from_arrays([node.take(pa.array(a)), node.take(pa.array(b))], names=["a", "b"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([rest, table]) if rest is not None else table
-            cut = cell_edges(table)
-            for start, end in zip(cut[:-2], cut[1:-1]):
-                yield from found(table.slice(start, end - start))
-            rest = table.slice(cut[-2])
+            change = np.zeros(max(len(table) - 1, 0), dtype=bool)
+            for c in ("key", "low", "high"):
+                change |= np.diff(table[c].to_numpy()) != 0
+            cut = [0, *(np.flatnonzero(change) + 1).tolist()]
+            for start, end in zip(cut[:-1], cut[1:]):
+                yield from cell(table.slice(start, end - start))
+            rest = table.slice(cut[-1])
         if rest is not None:
-            yield from found(rest)
-
-    def cell_edges(table: pa.Table) -> list[int]:
-        change = np.zeros(max(len(table) - 1, 0), dtype=bool)
-        for c in ("key", "low", "high"):
-            change |= np.diff(table[c].to_numpy()) != 0
-        return [0, *(np.flatnonzero(change) + 1).tolist(), len(table)]
-
-    def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if len(table) > 1:
-            a, b = cell(table)
-            node = table["node"].combine_chunks()
-            if len(a):
-                yield pa.RecordBatch.from_arrays([node.take(pa.array(a)), node.take(pa.array(b))], names=["a", "b"])
+            yield from cell(rest)
 
-    return (rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    order = F.xxhash64("key", "node")  # other leaders under every hash
+    return (rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", order)
             .mapInArrow(join, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -202,25 +233,24 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = written(rows.where(F.col("n") > 0).groupBy("node").agg(
         F.min("text_key").alias("text_key"), F.min("doc_id").alias("first_id"), F.first("n").alias("n"),
         F.first("keys").alias("keys"), F.first("counts").alias("counts")), "shingle-classes")
-    filed = classes.select("node", F.explode("keys").alias("key"))
-    leaders = filed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("leader")).where(F.col("size") > 1)
-    shared = written(filed.join(leaders, "key"), "shared-hashes")
-    chosen = shared.select("node").distinct().join(classes.select("node", "text_key"), "node")
-    sets = written(whole_sets(docs, chosen), "shingle-sets")
-
-    stars = shared.where(F.col("node") != F.col("leader")).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    links = written(verified(could_link(stars, classes), sets), "shingle-links")
+    filed = classes.select("node", F.posexplode("keys").alias("place", "key"))
+    sizes = filed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    shared = written(filed.join(sizes, "key"), "shared-hashes")
+    points = classes.select("node", "n", "counts")
+    cells = F.ceil(F.col("size") / CELL_ROWS).cast("int")
+    shared = shared.withColumns({"cells": cells, "block": F.pmod(F.xxhash64("node"), cells).cast("int")})
+
+    stars = shared.where(F.col("place") < STAR_HASHES).join(points, "node").select(
+        "key", F.col("block").alias("low"), F.col("block").alias("high"), "block", "node", F.col("node").alias("root"), "n", "counts")
+    links = written(verified(written(join_cells(stars, LEADERS), "star-pairs"), docs, classes), "star-links")
     roots = components(links)
 
-    open_keys = (rooted(shared.select("key", "node", "size"), roots).groupBy("key")
-                 .agg(F.min("root").alias("low"), F.max("root").alias("high")).where(F.col("low") != F.col("high")).select("key"))
-    cells = F.ceil(F.col("size") / CELL_ROWS).cast("int")
-    block = F.pmod(F.xxhash64("node"), cells).cast("int")
-    rest = (rooted(shared.join(open_keys, "key"), roots).join(classes.select("node", "n", "counts"), "node")
-            .withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), cells - 1))))
-    pairs = join_cells(rest.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                                   "block", "node", "root", "n", "counts"))
-    more = written(verified(written(pairs, "shingle-pairs"), sets), "shingle-links")
+    rooted_rows = rooted(shared, roots)
+    unconnected = rooted_rows.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where(F.col("a") != F.col("b")).select("key")
+    rest = rooted_rows.join(unconnected, "key").join(points, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    pairs = written(join_cells(rest.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                                           "block", "node", "root", "n", "counts")), "shingle-pairs")
+    more = written(verified(pairs, docs, classes), "shingle-links")
     if not more.isEmpty():
         roots = components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
@@ -231,13 +261,6 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def could_link(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs whose sizes alone allow a link."""
-    sizes = classes.select("node", "n")
-    rows = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-    return rows.where(linked(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"))).select("a", "b")
-
-
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return duplicate_groups(read_table(spark, tables_dir, "documents")).drop("text_key")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; a longer single text forms a chunk of its own.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 128 << 10
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
