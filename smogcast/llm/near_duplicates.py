@@ -13,9 +13,9 @@ and a class is the point of its group counts.  The points under a hash are
 packed into an R-tree; the sum of coordinate minima of a point and a box bounds
 the overlap with everything in the box, so whole boxes are skipped.
 
-*Stars first.*  The first join compares every class only with a few leaders
-under some of its hashes.  That connects groups of many copies with a number of
-comparisons that grows with their members and not with their pairs.  The second
+*Stars first.*  The first join compares every class only with the few leaders
+of some of its hashes, and keeps one pair for each.  That connects groups of many
+copies with a number of pairs that grows with their members and not its square.  The second
 join compares all classes under a hash that are not connected yet.  A hash with
 very many classes is dealt into blocks, and separate tasks join pairs of blocks.
 
@@ -25,7 +25,9 @@ Surviving pairs are verified on their whole sets, and the links make the groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ SKETCH = 16
 LEAF = 16
 #: Classes under one hash that a task joins at once.
 CELL_ROWS = 4_096
-#: Leaders of each cell in the first join, and how many of a class's hashes take part in it.
+#: Leaders of each hash in the first join, and how many of a class's hashes take part in it.
 LEADERS, STAR_HASHES = 4, 5
 
 
@@ -170,12 +172,12 @@ def possible_links(counts: list[bytes], sizes: np.ndarray, root: np.ndarray, lef
     return np.concatenate(a), np.concatenate(b)
 
 
-def join_cells(rows: DataFrame, leaders: int | None = None) -> DataFrame:
+def join_cells(rows: DataFrame, stars: bool = False) -> DataFrame:
     """Pairs (a, b) of unconnected classes in one cell that the group counts let pass.
 
     A cell is a hash with a pair of blocks (key, low, high); ``rows`` also has
-    the row's own block, node, root, n and counts.  With ``leaders`` only that
-    many classes of a cell are compared with the others.
+    the row's own block, node, root, n and counts, and whether it leads.  With
+    ``stars`` every class is paired with one leader at most.
     """
 
     def cell(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -187,8 +189,10 @@ def join_cells(rows: DataFrame, leaders: int | None = None) -> DataFrame:
         block, sizes, counts = table["block"].to_numpy(), table["n"].to_numpy(), table["counts"].to_pylist()
         low, high = (np.flatnonzero(block == table[c][0].as_py()) for c in ("low", "high"))
         main = np.bincount(root).argmax()  # its rows need not ask: the others find them
-        if leaders:
-            found = [possible_links(counts, sizes, root, low[:leaders], high)]
+        if stars:
+            a, b = possible_links(counts, sizes, root, np.flatnonzero(table["leads"].to_numpy(zero_copy_only=False)), low)
+            once = np.unique(b, return_index=True)[1]
+            found = [(a[once], b[once])]
         else:
             found = [possible_links(counts, sizes, root, low[root[low] != main], high)]
             if table["low"][0] != table["high"][0]:
@@ -213,8 +217,7 @@ def join_cells(rows: DataFrame, leaders: int | None = None) -> DataFrame:
         if rest is not None:
             yield from cell(rest)
 
-    order = F.xxhash64("key", "node")  # other leaders under every hash
-    return (rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", order)
+    return (rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
             .mapInArrow(join, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -234,22 +237,25 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("text_key").alias("text_key"), F.min("doc_id").alias("first_id"), F.first("n").alias("n"),
         F.first("keys").alias("keys"), F.first("counts").alias("counts")), "shingle-classes")
     filed = classes.select("node", F.posexplode("keys").alias("place", "key"))
-    sizes = filed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    shared = written(filed.join(sizes, "key"), "shared-hashes")
+    ranks = [F.xxhash64("key", "node", F.lit(i)) for i in range(LEADERS)]  # other leaders under every hash
+    sizes = filed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), *[F.min(r).alias(f"lead_{i}") for i, r in enumerate(ranks)]).where(F.col("size") > 1)
+    leads = reduce(or_, [r == F.col(f"lead_{i}") for i, r in enumerate(ranks)])
+    shared = written(filed.join(sizes, "key").select("node", "place", "key", "size", leads.alias("leads")), "shared-hashes")
     points = classes.select("node", "n", "counts")
     cells = F.ceil(F.col("size") / CELL_ROWS).cast("int")
     shared = shared.withColumns({"cells": cells, "block": F.pmod(F.xxhash64("node"), cells).cast("int")})
 
-    stars = shared.where(F.col("place") < STAR_HASHES).join(points, "node").select(
-        "key", F.col("block").alias("low"), F.col("block").alias("high"), "block", "node", F.col("node").alias("root"), "n", "counts")
-    links = written(verified(written(join_cells(stars, LEADERS), "star-pairs"), docs, classes), "star-links")
+    everywhere = F.explode(F.when(F.col("leads"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array("block")))
+    stars = shared.where(F.col("leads") | (F.col("place") < STAR_HASHES)).withColumn("block", everywhere).join(points, "node").select(
+        "key", F.col("block").alias("low"), F.col("block").alias("high"), "block", "node", F.col("node").alias("root"), "n", "counts", "leads")
+    links = written(verified(written(join_cells(stars, stars=True), "star-pairs"), docs, classes), "star-links")
     roots = components(links)
 
     rooted_rows = rooted(shared, roots)
     unconnected = rooted_rows.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where(F.col("a") != F.col("b")).select("key")
     rest = rooted_rows.join(unconnected, "key").join(points, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
     pairs = written(join_cells(rest.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                                           "block", "node", "root", "n", "counts")), "shingle-pairs")
+                                           "block", "node", "root", "n", "counts", "leads")), "shingle-pairs")
     more = written(verified(pairs, docs, classes), "shingle-links")
     if not more.isEmpty():
         roots = components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
