@@ -1,17 +1,18 @@
 """Ask the whole corpus about 64-bit keys without a row for every key.
 
-Texts are dealt into groups of bounded size.  A group names each of its keys
-once, with a first and a second number, and sends them to shards by key range,
-packed into one binary row per shard.  A shard combines the numbers of equal
-keys of all groups (sums, or smallest and largest) and answers every group with
-the combined numbers of the keys it asked about.  A key therefore reaches its
-shard once from a group however often it occurs there, so frequent keys stay
-cheap, and the shuffle moves a few bytes for a key.
+Texts are dealt into groups of bounded size and stored by group once, so later
+steps read them without another shuffle.  A group names each of its keys once,
+with a first and a second number, and sends them to shards by key range, packed
+into one binary row per shard.  A shard combines the numbers of equal keys of all
+groups (sums, or smallest and largest) and answers every group.  A key therefore
+reaches its shard once from a group however often it occurs there, so frequent
+keys stay cheap, and the shuffle moves a few bytes for a key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogcast.llm.tables import shuffle_partitions
+from smogcast.session import fresh_dir
 
 #: Text bytes in a group, about.
 GROUP_BYTES = 8 << 20
 ANSWER = "grp int, shard int, keys binary, first binary, second binary"
+#: Group number of the rows in which shards tell sums over all their keys.
+SUMMARY = -1
 
 
 def group_count(docs: DataFrame, text: str = "text") -> int:
@@ -31,6 +35,20 @@ def group_count(docs: DataFrame, text: str = "text") -> int:
     return max(-(-size // GROUP_BYTES), shuffle_partitions(docs.sparkSession))
 
 
+def grouped(rows: DataFrame, groups: int, job: str) -> DataFrame:
+    """``rows`` stored in buckets of their column grp in the shared storage.
+
+    Grouping the result by grp needs no shuffle.  The table's name serves only
+    to write buckets and is given up at once; its files stay.
+    """
+    spark, name = rows.sparkSession, f"grouped_{uuid4().hex}"
+    (rows.repartition(groups, "grp").write.bucketBy(groups, "grp").option("path", fresh_dir(spark, job))
+     .option("compression", "zstd").format("parquet").saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def pack(values: np.ndarray) -> bytes:
     """64-bit values with equal bytes of all values side by side, which compresses sorted and small ones well."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -50,13 +68,17 @@ def combined(keys: np.ndarray, first: np.ndarray, second: np.ndarray, how: tuple
     return keys[starts], how[0].reduceat(first[order], starts), how[1].reduceat(second[order], starts)
 
 
-def ask(groups: DataFrame, describe: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]],
-        how: tuple[np.ufunc, np.ufunc], shards: int, tell_all: bool = True) -> DataFrame:
+def ask(groups: DataFrame, describe: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]], how: tuple[np.ufunc, np.ufunc],
+        shards: int, summary: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Answers for every group: its keys with numbers combined over all groups.
 
     ``groups`` has an int column grp; ``describe`` returns a group's keys,
-    sorted and distinct, and two whole numbers for each.  Without ``tell_all``
-    a key is left out of the answer if nothing differs from what was sent.
+    sorted and distinct, and two whole numbers for each.  A key is left out of
+    the answer if nothing differs from what was sent.
+
+    With ``summary`` the answer holds the first number of every key instead, in
+    the order in which ``describe`` names them, and no keys.  What ``summary``
+    makes of a shard's keys and first numbers is told in rows of group SUMMARY.
     """
     bounds = np.array([(i << 64) // shards for i in range(1, shards)], dtype=np.uint64)
 
@@ -72,17 +94,29 @@ def ask(groups: DataFrame, describe: Callable[[pa.Table], tuple[np.ndarray, np.n
     def answer(table: pa.Table) -> pa.Table:
         sent = [[unpack(x.as_buffer(), kind) for x in table[c]] for c, kind in (("keys", np.uint64), ("first", np.int64), ("second", np.int64))]
         keys, first, second = combined(*(np.concatenate(x) for x in sent), how)
-        out = []
+        grp, out = table["grp"].to_pylist(), []
         for own, one, two in zip(*sent):
             at = np.searchsorted(keys, own)
-            keep = slice(None) if tell_all else (first[at] != one) | (second[at] != two)
-            out.append([pack(own[keep]), pack(first[at][keep]), pack(second[at][keep])])
-        return pa.table([table["grp"], table["shard"], *(pa.array(c, pa.binary()) for c in zip(*out))],
+            if summary:
+                out.append([b"", pack(first[at]), b""])
+            else:
+                new = (first[at] != one) | (second[at] != two)
+                out.append([pack(own[new]), pack(first[at][new]), pack(second[at][new])])
+        if summary:
+            grp.append(SUMMARY)
+            out.append([b"", pack(summary(keys, first)), b""])
+        return pa.table([pa.array(grp, pa.int32()), pa.array([table["shard"][0].as_py()] * len(grp), pa.int32()), *(pa.array(c, pa.binary()) for c in zip(*out))],
                         names=["grp", "shard", "keys", "first", "second"])
 
     return groups.groupBy("grp").applyInArrow(send, ANSWER).groupBy("shard").applyInArrow(answer, ANSWER)
 
 
+def answered_in_order(table: pa.Table) -> np.ndarray:
+    """A group's first numbers from all shards, in the order of its keys."""
+    parts = [unpack(first, np.int64) for _, first in sorted(zip(*(table[c].to_pylist() for c in ("shard", "first"))))]
+    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+
 def answered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A group's answers from all shards, sorted by key."""
     rows = sorted(zip(*(table[c].to_pylist() for c in ("shard", "keys", "first", "second"))))

@@ -48,34 +48,34 @@ def text_tokens(column: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.n
         yield row, tokens & ~ONE, pairs | ONE, first + np.arange(len(first))
 
 
-def training_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of a group's words and pairs with their training counts, and 1 for naming them."""
-    training = (table["fold"].to_numpy() != HELD_OUT).astype(np.int64)
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for row, words, pairs, first in text_tokens(table["text"]):
-        weight = np.repeat(training[row:row + len(first) - 1], np.diff(first))
-        for own in (words, pairs):
-            k, n, _ = K.combined(own, weight, weight, SUMS)
-            keys.append(k)
-            counts.append(n)
-    n = np.concatenate(counts)
-    keys, n, _ = K.combined(np.concatenate(keys), n, n, SUMS)
-    return keys, n, np.ones(len(keys), dtype=np.int64)
+class GroupTokens:
+    """All tokens of a group of texts, and its distinct keys of words and pairs in order."""
+
+    def __init__(self, table: pa.Table) -> None:
+        parts = list(text_tokens(table["text"]))
+        self.words, self.pairs = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
+        size = np.concatenate([np.diff(p[3]) for p in parts])
+        self.first = np.concatenate([[0], np.cumsum(size)])
+        self.keys, self.place = np.unique(np.concatenate([self.words, self.pairs]), return_inverse=True)
 
+    def events(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From the counts of ``keys``: those of each token, of the token before it, and of the pair."""
+        word, pair = np.split(counts[self.place], 2)
+        return word, np.concatenate([word[self.first[1] - 1:][:1], word[:-1]]), pair
 
-class Counts:
-    """The corpus counts that one group of texts needs."""
 
-    def __init__(self, answers: pa.Table) -> None:
-        self.keys, self.counts, _ = K.answered(answers)
+def training_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of a group's words and pairs with their training counts."""
+    tokens = GroupTokens(table)
+    training = np.repeat(table["fold"].to_numpy() != HELD_OUT, np.diff(tokens.first))
+    counts = np.bincount(tokens.place[np.tile(training, 2)], minlength=len(tokens.keys))
+    return tokens.keys, counts, np.zeros(len(counts), dtype=np.int64)
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        return K.look_up(keys, self.keys, self.counts, np.zeros(len(keys), dtype=np.int64))
 
-    def events(self, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts of each token, of the token before it, and of the pair."""
-        count = self.of(words)
-        return count, np.concatenate([self.of(np.array([END & ~ONE])), count[:-1]]), self.of(pairs)
+def vocabulary(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Distinct words and all words in training, of a shard's keys."""
+    words = counts[keys & ONE == 0]
+    return np.array([np.count_nonzero(words), words.sum()])
 
 
 def own_counts(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -93,26 +93,28 @@ def bucket(frequency: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(frequency + 1).astype(np.int64), BUCKETS - 1)
 
 
-def estimates(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+def estimates(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood estimates of the token after the one before it, and on its own."""
-    return pair / np.maximum(before, 1), word / max(total, 1)
+    return pair / np.maximum(before, 1), word / total
 
 
 def tuning_cells(table: pa.Table, answers: pa.Table, total: int) -> pa.Table:
     """Events of held-out texts in cells of bucket and rounded probabilities, with their number."""
-    counts, cells = Counts(answers), [np.zeros(0, np.int64)]
+    if not len(table):
+        return pa.table({"cell": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
 
     def rounded(p: np.ndarray) -> np.ndarray:  # 0 stays apart from the smallest step
         return np.where(p > 0, 1 + np.minimum(np.round(-STEPS * np.log2(np.maximum(p, 1e-300))), STEPS * DEPTH), 0).astype(np.int64)
 
-    for _, words, pairs, first in text_tokens(table["text"]):
-        word, before, pair = counts.events(words, pairs)
-        own = own_counts(words, first)
-        own_before = np.concatenate([[1], own[:-1]])
-        own_before[first[:-1]] = 1
-        p2, p1 = estimates(word - own, np.maximum(before - own_before, 0), pair - own_counts(pairs, first), total - len(words))
-        cells.append((bucket(np.maximum(before - own_before, 0)) << 32) + (rounded(np.minimum(p2, 1)) << 16) + rounded(p1))
-    cell, n = np.unique(np.concatenate(cells), return_counts=True)
+    tokens = GroupTokens(table)
+    word, before, pair = tokens.events(K.answered_in_order(answers))
+    own = own_counts(tokens.words, tokens.first)
+    own_before = np.concatenate([[1], own[:-1]])
+    own_before[tokens.first[:-1]] = 1
+    before = np.maximum(before - own_before, 0)
+    length = np.repeat(np.diff(tokens.first), np.diff(tokens.first))
+    p2, p1 = estimates(word - own, before, pair - own_counts(tokens.pairs, tokens.first), np.maximum(total - length, 1))
+    cell, n = np.unique((bucket(before) << 32) + (rounded(np.minimum(p2, 1)) << 16) + rounded(p1), return_counts=True)
     return pa.table({"cell": cell, "n": n.astype(np.int64)})
 
 
@@ -145,43 +147,33 @@ def score_texts(docs: DataFrame) -> DataFrame:
     the interpolated model).  A null text is an empty one: just an end token.
     """
     n = K.group_count(docs)
-    rows = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("grp"), F.col("doc_id").cast("long"),
-                       fold(F.col("doc_id"), FOLDS).cast("int").alias("fold"), F.coalesce("text", F.lit("")).alias("text"))
-    answers = written(K.ask(rows, training_counts, SUMS, n), "word-counts")
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kinds = 0.0
-            for keys, counts, named in zip(*(batch[c] for c in ("keys", "first", "second"))):
-                word = (K.unpack(keys.as_buffer(), np.uint64) & ONE == 0) & (K.unpack(counts.as_buffer(), np.int64) > 0)
-                kinds += (1 / K.unpack(named.as_buffer(), np.int64)[word]).sum()  # every group that named a word tells its share
-            yield pa.RecordBatch.from_pydict({"kinds": [kinds]})
-
-    kinds = round(answers.select("keys", "first", "second").mapInArrow(sizes, "kinds double").agg(F.sum("kinds")).first()[0] or 0)
-    total = rows.where(F.col("fold") != HELD_OUT).agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) + 1)).first()[0] or 0
+    tuned = -(-n // FOLDS)  # texts for the weights have groups of their own, from n
+    key, part = F.xxhash64("doc_id", "text"), fold(F.col("doc_id"), FOLDS).cast("int")
+    grp = F.when(part == TUNING, n + F.pmod(key, F.lit(tuned))).otherwise(F.pmod(key, F.lit(n))).cast("int")
+    texts = K.grouped(docs.select(grp.alias("grp"), F.col("doc_id").cast("long"), part.alias("fold"), F.coalesce("text", F.lit("")).alias("text")),
+                      n + tuned, "grouped-texts")
+    answers = written(K.ask(texts, training_counts, SUMS, n + tuned, vocabulary), "word-counts")
+
+    sums = [K.unpack(r.first, np.int64) for r in answers.where(F.col("grp") == K.SUMMARY).select("first").toLocalIterator()]
+    kinds, total = (int(sum(s[i] for s in sums)) for i in range(2))
     uniform = 1 / (kinds + 1)
 
-    tuning = rows.where(F.col("fold") == TUNING)
-    cells = (tuning.groupBy("grp").cogroup(answers.groupBy("grp"))
+    cells = (texts.where(F.col("grp") >= n).groupBy("grp").cogroup(answers.where(F.col("grp") >= n).groupBy("grp"))
              .applyInArrow(lambda table, own: tuning_cells(table, own, total), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")))
     weights = mixing_weights(cells.collect(), uniform)
 
     def score(table: pa.Table, own: pa.Table) -> pa.Table:
-        counts, out = Counts(own), [[] for _ in range(4)]
-        for _, words, pairs, first in text_tokens(table["text"]):
-            word, before, pair = counts.events(words, pairs)
-            p2, p1 = estimates(word, before, pair, total)
-            w = weights[bucket(before)]
-            model = np.log10(w[:, 0] * p2 + w[:, 1] * p1 + w[:, 2] * uniform)
-            base = np.log10((word + 0.1) / (total + 0.1 * (kinds + 1)))
-            for column, values in zip(out, (np.diff(first), *(np.add.reduceat(x, first[:-1]) for x in ((word > 0).astype(np.int64), base, model)))):
-                column.append(values)
-        columns = [np.concatenate(c) if c else np.zeros(0) for c in out]
-        return pa.table([table["doc_id"], pa.array(table["fold"].to_numpy() == HELD_OUT), pa.array(columns[0].astype(np.int64)),
-                         pa.array(columns[1].astype(np.int64)), pa.array(np.full(len(table), total, dtype=np.int64)), *map(pa.array, columns[2:])],
-                        names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return rows.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(
+        tokens = GroupTokens(table)
+        word, before, pair = tokens.events(K.answered_in_order(own))
+        p2, p1 = estimates(word, before, pair, max(total, 1))
+        w = weights[bucket(before)]
+        model = np.log10(w[:, 0] * p2 + w[:, 1] * p1 + w[:, 2] * uniform)
+        base = np.log10((word + 0.1) / (total + 0.1 * (kinds + 1)))
+        known, base, model = (np.add.reduceat(x, tokens.first[:-1]) for x in ((word > 0).astype(np.int64), base, model))
+        return pa.table({"doc_id": table["doc_id"], "held_out": table["fold"].to_numpy() == HELD_OUT, "n_tokens": np.diff(tokens.first), "n_known": known,
+                         "train_tokens": np.full(len(table), total, dtype=np.int64), "base_score": base, "score": model})
+
+    return texts.groupBy("grp").cogroup(answers.where(F.col("grp") != K.SUMMARY).groupBy("grp")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
