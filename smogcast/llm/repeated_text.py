@@ -3,12 +3,12 @@
 Comparing suffixes of the whole corpus would sort every byte of it.  Most text
 is unique, and that shows cheaply:
 
-*Anchors.*  Of the 16-byte strings in a 100-byte window the one with the
+*Anchors.*  Of the 32-byte strings in a 100-byte window the one with the
 smallest hash is the window's anchor.  Equal windows have equal anchors at
 equal places, so windows need comparing only under one anchor.  Neighbouring
-windows that share an anchor form a segment.  The corpus is asked about each
-anchor and each segment: a segment that stood earlier as a whole is removed as
-a whole, and a segment whose anchor never occurs in other surroundings is new.
+windows that share an anchor form a segment.  The corpus is asked whether an
+anchor always stands in the same segment, and where first.  If so, all but the
+first of these segments are removed as a whole.
 
 *Suffix arrays.*  What remains are segments at the edges of copied passages.
 A shard of texts sorts the suffixes in its own with Larsson-Sadakane
@@ -20,12 +20,12 @@ the other shards, where it is found by binary search among their sorted keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smogcast.llm import key_exchange as K
 from smogcast.llm import text_arrays as T
@@ -33,11 +33,11 @@ from smogcast.llm.tables import read_table, written
 
 #: Bytes a string must share with an earlier place to be removed.
 LENGTH = 100
-GRAM = 16
+GRAM = 32
 WIDE = LENGTH - GRAM + 1
 PLACE = np.uint64(127)  # low bits that tell the places in a window apart
-SEGMENT_KEY, ANCHOR_KEY = np.uint64(0x1D8E4E27C47D124F), np.uint64(0xEB44ACCAB455D165)
-RANGE = (np.minimum, np.maximum)
+#: Smallest id, and bits that only equal ``prints`` leave as they are.
+SAME = (np.minimum, np.bitwise_and)
 
 
 def smallest_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -88,26 +88,28 @@ def corpus_segments(table: pa.Table) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(c) for c in found)
 
 
-def first_places(keys: np.ndarray, place_id: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their smallest id, and whether each element stands after the first place of its key."""
+def first_places(keys: np.ndarray, place_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether each element stands after the first place of its key."""
     order = np.lexsort((start, place_id, keys))
     new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]]) if len(keys) else np.zeros(0, dtype=bool)
     head = order[np.flatnonzero(new)]
     own = head[np.cumsum(new) - 1]
     later = np.zeros(len(keys), dtype=bool)
     later[order] = (place_id[order] != place_id[own]) | (start[order] != start[own])
-    return keys[head], place_id[head], later
+    return later
+
+
+def prints(whole: np.ndarray) -> np.ndarray:
+    """32 bits of a hash beside their complement: always 32 bits set, so the AND of two different ones equals neither."""
+    half = whole >> np.uint64(32)
+    return (half << np.uint64(32) | half ^ np.uint64(0xFFFFFFFF)).view(np.int64)
 
 
 def segment_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ask who has a segment first, and whether an anchor has different segments."""
-    row, start, _, anchor, whole = corpus_segments(table)
+    """Ask who has an anchor first, and whether its segments are all the same."""
+    row, _, _, anchor, whole = corpus_segments(table)
     sure = anchor != 0
-    row, start, anchor, whole = row[sure], start[sure], anchor[sure], whole[sure]
-    keys, ids, _ = first_places(T.mix(whole ^ SEGMENT_KEY), table["place_id"].to_numpy()[row], start)
-    print_ = (whole >> np.uint64(32)).astype(np.int64)
-    anchors = K.combined(T.mix(anchor ^ ANCHOR_KEY), print_, print_, RANGE)
-    return K.combined(np.concatenate([keys, anchors[0]]), np.concatenate([ids, anchors[1]]), np.concatenate([ids, anchors[2]]), RANGE)
+    return K.combined(T.mix(anchor[sure]), table["place_id"].to_numpy()[row[sure]], prints(whole[sure]), SAME)
 
 
 def spans_column(row: np.ndarray, start: np.ndarray, end: np.ndarray, n: int) -> pa.Array:
@@ -125,20 +127,18 @@ def spans_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def settle_segments(table: pa.Table, answers: pa.Table) -> pa.Table:
-    """Add which window starts are surely repeated, and which are still open."""
+    """For each row, which window starts are surely repeated and which are still open; open rows keep their text."""
     row, first, last, anchor, whole = corpus_segments(table)
-    ids = table["place_id"].to_numpy()[row]
-    known, low, high = K.answered(answers)
-    key = T.mix(whole ^ SEGMENT_KEY)
-    repeated = (anchor != 0) & (first_places(key, ids, first)[2] | (K.look_up(key, known, low, ids) < ids))
-    own = T.mix(anchor ^ ANCHOR_KEY)
-    nothing = np.zeros(len(own), dtype=np.int64)
-    # an anchor in different surroundings: in this group, or by the answers
-    mine, least, most = K.combined(own, (whole >> np.uint64(32)).astype(np.int64), (whole >> np.uint64(32)).astype(np.int64), RANGE)
-    differs = K.look_up(own, mine, (least != most).astype(np.int64), nothing) + K.look_up(own, known, (low != high).astype(np.int64), nothing) > 0
-    open_ = ~repeated & (differs | (anchor == 0))
-    return (table.append_column("repeated", spans_column(row[repeated], first[repeated], last[repeated] + 1, len(table)))
-            .append_column("open", spans_column(row[open_], first[open_], last[open_] + 1, len(table))))
+    ids, key, own = table["place_id"].to_numpy()[row], T.mix(anchor), prints(whole)
+    sure = anchor != 0
+    mine, least, same = K.combined(key[sure], ids[sure], own[sure], SAME)
+    known, low, alike = K.answered(answers)
+    differs = K.look_up(key, known, alike, K.look_up(key, mine, same, own)) != own
+    repeated = sure & ~differs & (first_places(key, ids, first) | (K.look_up(key, known, low, ids) < ids))
+    open_ = ~sure | differs
+    spans = [spans_column(row[x], first[x], last[x] + 1, len(table)) for x in (repeated, open_)]
+    text = pc.if_else(pc.greater(pc.binary_length(spans[1]), 0), table["text"].combine_chunks(), pa.scalar(None, table["text"].type))
+    return pa.table([table["grp"], table["row_no"], table["place_id"], text, *spans], names=["grp", "row_no", "place_id", "text", "repeated", "open"])
 
 
 def refine(data: np.ndarray) -> np.ndarray:
@@ -209,7 +209,7 @@ def shard_suffixes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         keys.append(T.span_hashes(sums, place, place + LENGTH))
         owner.append(ids[of[head]])
     keys, owner = np.concatenate(keys), np.concatenate(owner)
-    return K.combined(keys, owner, owner, RANGE)
+    return K.combined(keys, owner, np.zeros(len(keys), dtype=np.int64), SAME)
 
 
 def settle_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -217,12 +217,12 @@ def settle_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
     row, start, keys = open_windows(table)
     ids = table["place_id"].to_numpy()[row]
     known, low, _ = K.answered(answers)
-    later = first_places(keys, ids, start)[2] | (K.look_up(keys, known, low, ids) < ids)
+    later = first_places(keys, ids, start) | (K.look_up(keys, known, low, ids) < ids)
     old_row, old_start, old_end = spans_of(table["repeated"])
     rows = np.concatenate([old_row, row[later]])
     order = np.argsort(rows, kind="stable")
     begin, end = np.concatenate([old_start, start[later]])[order], np.concatenate([old_end, start[later] + 1])[order]
-    return table.set_column(table.column_names.index("repeated"), "repeated", spans_column(rows[order], begin, end, len(table)))
+    return pa.table([table["grp"], table["row_no"], spans_column(rows[order], begin, end, len(table))], names=["grp", "row_no", "repeated"])
 
 
 def kept_bytes(text: bytes, windows: np.ndarray) -> tuple[bytes, int, int]:
@@ -246,25 +246,27 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     place_id = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62)))
     n = K.group_count(docs)
-    rows = docs.select(F.pmod(F.xxhash64(place_id), F.lit(n)).cast("int").alias("grp"), place_id.alias("place_id"),
-                       F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    settled = rows.withColumns({"repeated": F.lit(b""), "open": F.lit(b"")}).schema
-    answers = K.ask(rows, segment_keys, RANGE, n, tell_all=False)
-    first = written(rows.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(settle_segments, settled), "text-segments")
+    texts = K.grouped(docs.select(F.pmod(F.xxhash64(place_id), F.lit(n)).cast("int").alias("grp"), F.monotonically_increasing_id().alias("row_no"),
+                                  place_id.alias("place_id"), F.struct(*[c for c in docs.columns if c != "text"]).alias("row"),
+                                  F.coalesce("text", F.lit("")).alias("text")), n, "grouped-texts")
+    own = texts.select("grp", "row_no", "place_id", "text")
+    answers = K.ask(own, segment_keys, SAME, n)
+    first = written(own.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(
+        settle_segments, "grp int, row_no long, place_id long, text string, repeated binary, open binary"), "text-segments")
     rest = first.where(F.length("open") > 0)
-    answers = K.ask(rest, shard_suffixes, RANGE, n, tell_all=False)
-    second = rest.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(settle_windows, settled)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    second = rest.groupBy("grp").cogroup(K.ask(rest, shard_suffixes, SAME, n).groupBy("grp")).applyInArrow(
+        settle_windows, "grp int, row_no long, repeated binary")
+    windows = first.where(F.length("open") == 0).select("grp", "row_no", "repeated").unionByName(second).where(F.length("repeated") > 0)
+
+    def cut(table: pa.Table, spans: pa.Table) -> pa.Table:
+        found = dict(zip(spans["row_no"].to_pylist(), spans["repeated"].to_pylist()))
+        kept = [dict(zip(("bytes", "n_removed", "n_spans"), kept_bytes(t.as_buffer().to_pybytes(), np.frombuffer(found.get(i, b""), np.int32).reshape(-1, 2))))
+                for i, t in zip(table["row_no"].to_pylist(), table["text"])]
         kind = pa.struct([("bytes", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
-        for batch in batches:
-            kept = [dict(zip(("bytes", "n_removed", "n_spans"), kept_bytes(t.as_buffer().to_pybytes(), np.frombuffer(w, np.int32).reshape(-1, 2))))
-                    for t, w in zip(batch["text"], batch["repeated"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], pa.array(kept, kind)], names=["row", "text", "kept"])
-
-    shape = first.select("row", "text", F.struct(F.lit(b"").alias("bytes"), F.lit(0).cast("long").alias("n_removed"),
-                                                 F.lit(0).cast("long").alias("n_spans")).alias("kept")).schema
-    return first.where(F.length("open") == 0).unionByName(second).select("row", "text", "repeated").mapInArrow(cut, shape)
+        return pa.table([table["row"], table["text"], pa.array(kept, kind)], names=["row", "text", "kept"])
+
+    shape = texts.select("row", "text").schema.add("kept", StructType.fromDDL("bytes binary, n_removed long, n_spans long"))
+    return texts.groupBy("grp").cogroup(windows.groupBy("grp")).applyInArrow(cut, shape)
 
 
 def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
