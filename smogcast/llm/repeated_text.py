@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -127,7 +126,7 @@ def spans_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def settle_segments(table: pa.Table, answers: pa.Table) -> pa.Table:
-    """For each row, which window starts are surely repeated and which are still open; open rows keep their text."""
+    """For each row, which window starts are surely repeated, and the pieces of text whose windows are still open."""
     row, first, last, anchor, whole = corpus_segments(table)
     ids, key, own = table["place_id"].to_numpy()[row], T.mix(anchor), prints(whole)
     sure = anchor != 0
@@ -136,9 +135,21 @@ def settle_segments(table: pa.Table, answers: pa.Table) -> pa.Table:
     differs = K.look_up(key, known, alike, K.look_up(key, mine, same, own)) != own
     repeated = sure & ~differs & (first_places(key, ids, first) | (K.look_up(key, known, low, ids) < ids))
     open_ = ~sure | differs
-    spans = [spans_column(row[x], first[x], last[x] + 1, len(table)) for x in (repeated, open_)]
-    text = pc.if_else(pc.greater(pc.binary_length(spans[1]), 0), table["text"].combine_chunks(), pa.scalar(None, table["text"].type))
-    return pa.table([table["grp"], table["row_no"], table["place_id"], text, *spans], names=["grp", "row_no", "place_id", "text", "repeated", "open"])
+    return pa.table([table["grp"], table["row_no"], table["place_id"],
+                     spans_column(row[repeated], first[repeated], last[repeated] + 1, len(table)), *open_pieces(table["text"], row[open_], first[open_], last[open_] + 1)],
+                    names=["grp", "row_no", "place_id", "repeated", "text", "open", "origin"])
+
+
+def open_pieces(texts: pa.ChunkedArray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[pa.Array]:
+    """The bytes of the given windows of each text, joined; where the windows start in them, and where in the text."""
+    new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] > end[:-1])])) if len(row) else np.zeros(0, dtype=np.int64)
+    row, start, end = row[new], start[new], end[np.concatenate([new[1:], [len(row)]]) - 1] if len(new) else end
+    pieces = [[] for _ in range(len(texts))]
+    place = np.zeros(len(row), dtype=np.int64)
+    for i, (r, a, b) in enumerate(zip(row.tolist(), start.tolist(), end.tolist())):
+        place[i] = sum(map(len, pieces[r][-1:])) + (place[i - 1] if pieces[r] else 0)
+        pieces[r].append(memoryview(texts[r].as_buffer())[a:b + LENGTH - 1])
+    return [pa.array([b"".join(p) for p in pieces], pa.binary()), spans_column(row, place, place + end - start, len(texts)), spans_column(row, start, end, len(texts))]
 
 
 def refine(data: np.ndarray) -> np.ndarray:
@@ -170,8 +181,9 @@ def refine(data: np.ndarray) -> np.ndarray:
 
 
 def open_windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and key of every open window; equal keys mean equal 100 bytes."""
+    """Row, start in the whole text and key of every open window; equal keys mean equal 100 bytes."""
     row, first, end = spans_of(table["open"])
+    moved = spans_of(table["origin"])[1] - first
     rows, starts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for base, data, offsets in T.text_chunks(table["text"]):
         i, j = np.searchsorted(row, [base, base + len(offsets) - 1])
@@ -182,7 +194,7 @@ def open_windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[i:j], count)
         place = at + offsets[owner - base]
         rows.append(owner)
-        starts.append(at)
+        starts.append(at + np.repeat(moved[i:j], count))
         keys.append(T.span_hashes(T.running_hash(data), place, place + LENGTH))
     return np.concatenate(rows), np.concatenate(starts), np.concatenate(keys)
 
@@ -252,7 +264,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     own = texts.select("grp", "row_no", "place_id", "text")
     answers = K.ask(own, segment_keys, SAME, n)
     first = written(own.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(
-        settle_segments, "grp int, row_no long, place_id long, text string, repeated binary, open binary"), "text-segments")
+        settle_segments, "grp int, row_no long, place_id long, repeated binary, text binary, open binary, origin binary"), "text-segments")
     rest = first.where(F.length("open") > 0)
     second = rest.groupBy("grp").cogroup(K.ask(rest, shard_suffixes, SAME, n).groupBy("grp")).applyInArrow(
         settle_windows, "grp int, row_no long, repeated binary")

@@ -65,9 +65,9 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
 
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, bytes, offsets) for runs of rows of about ``limit`` bytes; null texts are empty."""
+    """Yield (first row, bytes, offsets) for runs of rows of about ``limit`` bytes; null texts are empty, and binary columns are taken as they are."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
     _, offsets, data = column.buffers()
