@@ -176,8 +176,9 @@ def join_cells(rows: DataFrame, stars: bool = False) -> DataFrame:
     """Pairs (a, b) of unconnected classes in one cell that the group counts let pass.
 
     A cell is a hash with a pair of blocks (key, low, high); ``rows`` also has
-    the row's own block, node, root, n and counts, and whether it leads.  With
-    ``stars`` every class is paired with one leader at most.
+    the row's own block, node, root, n and counts, whether it leads, and its
+    keys.  With ``stars`` every class is paired with one leader at most; without,
+    a pair is found only under the smallest hash that both have.
     """
 
     def cell(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -197,6 +198,10 @@ def join_cells(rows: DataFrame, stars: bool = False) -> DataFrame:
             found = [possible_links(counts, sizes, root, low[root[low] != main], high)]
             if table["low"][0] != table["high"][0]:
                 found.append(possible_links(counts, sizes, root, high[root[high] != main], low[root[low] == main]))
+            key, keys = table["key"][0].as_py(), table["keys"]
+            below = {i: {k for k in keys[i].as_py() if k < key} for i in np.unique(np.concatenate([x for pair in found for x in pair])).tolist()}
+            apart = [np.array([below[i].isdisjoint(below[j]) for i, j in zip(a.tolist(), b.tolist())], dtype=bool) for a, b in found]
+            found = [(a[x], b[x]) for (a, b), x in zip(found, apart)]
         node = table["node"].combine_chunks()
         for a, b in found:
             if len(a):
@@ -247,15 +252,16 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
     everywhere = F.explode(F.when(F.col("leads"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array("block")))
     stars = shared.where(F.col("leads") | (F.col("place") < STAR_HASHES)).withColumn("block", everywhere).join(points, "node").select(
-        "key", F.col("block").alias("low"), F.col("block").alias("high"), "block", "node", F.col("node").alias("root"), "n", "counts", "leads")
+        "key", F.col("block").alias("low"), F.col("block").alias("high"), "block", "node", F.col("node").alias("root"), "n", "counts", "leads",
+        F.lit(None).cast("array<long>").alias("keys"))
     links = written(verified(written(join_cells(stars, stars=True), "star-pairs"), docs, classes), "star-links")
     roots = components(links)
 
     rooted_rows = rooted(shared, roots)
     unconnected = rooted_rows.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where(F.col("a") != F.col("b")).select("key")
-    rest = rooted_rows.join(unconnected, "key").join(points, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    rest = rooted_rows.join(unconnected, "key").join(classes.select("node", "n", "counts", "keys"), "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
     pairs = written(join_cells(rest.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                                           "block", "node", "root", "n", "counts", "leads")), "shingle-pairs")
+                                           "block", "node", "root", "n", "counts", "leads", "keys")), "shingle-pairs")
     more = written(verified(pairs, docs, classes), "shingle-links")
     if not more.isEmpty():
         roots = components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
