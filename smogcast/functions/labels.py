@@ -14,13 +14,6 @@ from pyspark.sql import functions as F
 STATUS_BREAKPOINTS = [(12.0, "Good"), (35.0, "Moderate")]
 STATUS_ABOVE = "Unhealthy"
 
-#: Advice shown with each dashboard status.
-STATUS_ADVICE = [
-    ("Good", "Safe for all outdoor activities."),
-    ("Moderate", "Sensitive groups should reduce exertion."),
-    ("Unhealthy", "Avoid prolonged outdoor exposure."),
-]
-
 #: Background bands of the forecast chart, in µg/m³ (inclusive upper bounds); levels above the
 #: last band are left unbanded.
 CHART_BREAKPOINTS = [(12.0, "Healthy"), (35.4, "Moderate"), (150.0, "Unhealthy")]
@@ -64,16 +57,6 @@ def aqi_status(pm25) -> Column:
     return classify(pm25, STATUS_BREAKPOINTS, STATUS_ABOVE)
 
 
-def status_advice(status) -> Column:
-    """The advice text shown with a dashboard status."""
-    s = _col(status)
-    expr = None
-    for label, advice in STATUS_ADVICE:
-        cond = s == F.lit(label)
-        expr = F.when(cond, F.lit(advice)) if expr is None else expr.when(cond, F.lit(advice))
-    return expr
-
-
 def chart_band(pm25) -> Column:
     """Forecast-chart band of a level; NULL above the highest band."""
     v = _col(pm25)

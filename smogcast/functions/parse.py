@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 #: ISO-8601 date-time with 'T', optional fraction and an optional zone
 #: suffix ('Z' or +HH:MM); no suffix means UTC wall time.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 #: A plain decimal number with an optional exponent (no words, no NaN or infinity).
-DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c) -> Column:

@@ -50,12 +50,12 @@ def acf(series: DataFrame, key: str, order: str, value: str, max_lag: int,
     whole = Window.partitionBy(key)
     series = per_key_tasks(series.where(F.col(value).isNotNull()).select(key, order, value), key)
     centred = series.select(
-        key, order, (F.col(value) - F.avg(value).over(whole)).alias("_c"))
+        key, order, F.col(value).alias("_x"), (F.col(value) - F.avg(value).over(whole)).alias("_c"))
     products = [F.col("_c") * F.lag("_c", k).over(w) for k in range(0, max_lag + 1)]
-    sums = centred.select(key, F.array(*products).alias("_p")).groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"),
+    sums = centred.select(key, "_x", F.array(*products).alias("_p")).groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), (F.min("_x") < F.max("_x")).alias("_varies"),
         *[F.sum(F.col("_p")[k]).alias(f"_s{k}") for k in range(0, max_lag + 1)])
-    sums = sums.where((F.col("n") >= 2) & (F.col("_s0") > 0))
+    sums = sums.where((F.col("n") >= 2) & F.col("_varies") & (F.col("_s0") > 0))
     long = sums.select(key, "n", "_s0", F.posexplode(
         F.array(*[F.col(f"_s{k}") for k in range(0, max_lag + 1)])).alias("lag", "_s"))
     out = long.select(key, F.col("lag").cast("int").alias("lag"), (F.col("_s") / F.col("_s0")).alias("acf"), "n")

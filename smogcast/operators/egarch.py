@@ -261,7 +261,7 @@ def fit(r: np.ndarray, design: np.ndarray | None = None, restarts=None):
             return 1e300
         return -v if math.isfinite(v) else 1e300
 
-    starts = restarts or [(0.1, -0.05, 0.9, 6.0), (0.2, 0.0, 0.6, 3.0)]
+    starts = restarts or [(0.1, -0.05, 0.9, 6.0), (0.2, 0.0, 0.6, 3.0), (0.05, 0.0, 0.99, 6.0)]
     best = None
     for a0, g0, b0, nu0 in starts:
         p0 = np.concatenate([[lv * (1 - b0), a0, g0, b0, nu0], np.zeros(m)])

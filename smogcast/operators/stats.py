@@ -76,7 +76,7 @@ def adf_p_value(tau: float) -> float:
 def _ols(X: np.ndarray, y: np.ndarray):
     """Least squares: coefficients, SSR and the standard error of each coefficient (None if singular)."""
     xtx = X.T @ X
-    if np.linalg.matrix_rank(xtx) < X.shape[1]:
+    if np.linalg.matrix_rank(X) < X.shape[1]:
         return None
     beta = np.linalg.solve(xtx, X.T @ y)
     resid = y - X @ beta
@@ -95,8 +95,9 @@ def adf_test(y: np.ndarray) -> tuple:
     shorter than 8 or a regression is singular.
     """
     n = len(y)
-    if n < 8:
+    if n < 8 or np.min(y) == np.max(y):
         return None, None, None
+    y = y - np.mean(y)  # the constant absorbs the level, which would drown small changes
     max_lag = min(math.ceil(12 * (n / 100.0) ** 0.25), n // 2 - 2)
     dy = np.diff(y)
 

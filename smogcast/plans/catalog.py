@@ -52,8 +52,9 @@ def name_lookup(catalog: DataFrame) -> DataFrame:
 
 def write_name_json(lookup: DataFrame, path: str) -> None:
     """Write the lookup as one JSON object keyed by id, in id order, to a single file."""
-    obj = lookup.agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(
-        F.struct(F.col("id").cast("string"), F.col("name")))))).alias("value"))
+    ordered = F.sort_array(F.collect_list(F.struct("id", "name")))  # by number, before ids become text
+    obj = lookup.agg(F.to_json(F.map_from_entries(F.transform(
+        ordered, lambda x: F.struct(x["id"].cast("string").alias("id"), x["name"])))).alias("value"))
     obj.coalesce(1).write.mode("errorifexists").text(path)
 
 

@@ -17,13 +17,11 @@ from smogcast.session import fresh_dir
 from smogcast.sources import tables
 from smogcast.streaming import live as L
 
-PAYLOAD_FILE = "live_payloads.parquet"
-
-
 def _run(spark: SparkSession, tables_dir: str, job: str, views: tuple[str, ...]) -> L.LiveTables:
     t = L.LiveTables(fresh_dir(spark, job), views)
     L.seed(spark, t, tables.stored_readings(spark, tables_dir))
-    L.run_live_sync(spark, t, tables_dir, glob=PAYLOAD_FILE)
+    # a pattern, as a stream accepts a single file only through one; it matches a folder of files too
+    L.run_live_sync(spark, t, tables.table_path(tables_dir, "live_payload[s]"))
     return t
 
 

@@ -17,48 +17,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-#: Fact tables whose rows carry per-row parsing work worth spreading over every core,
-#: with the columns a spread hashes on (always read by the jobs on that table).
-LARGE_TABLES = {
-    "archive_records": ("location_id", "datetime"),
-    "live_payloads": ("poll_id",),
-}
-
-
-def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-spread a scan that arrived in fewer splits than the session has cores.
-
-    A large deployment reads thousands of files and is already split
-    finely, so this is a no-op there; a table landed as one unsplittable
-    file would otherwise be parsed by a single task.  Hashing on existing
-    columns (rather than round-robin) keeps the spread deterministic
-    without sorting every row first.
-
-    The first key is then re-bound through ``spark_partition_id()``, which
-    never changes its value but makes the projection non-deterministic to
-    the optimizer.  That fences the per-row parsing and validation
-    filters above the spread, so they run on every core instead of being
-    pushed down into the single scan task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    first = keys[0]
-    spread_df = df.repartition(cores, *[F.col(k) for k in keys])
-    return spread_df.withColumn(first, F.when(F.spark_partition_id() >= 0, F.col(first)))
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str, where=None) -> DataFrame:
     """Read one source table by name with its declared schema.
 
     ``where`` is a cheap predicate applied at the scan (pushed into the
-    Parquet reader) before any spreading of the rows.
+    Parquet reader).
     """
     schema = schemas.SOURCES[name]
     df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
     if where is not None:
         df = df.where(where)
-    return spread(df, LARGE_TABLES[name]) if name in LARGE_TABLES else df
+    return df
 
 
 def archive_records(spark: SparkSession, tables_dir: str, parameter: str | None = None) -> DataFrame:

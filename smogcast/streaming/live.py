@@ -39,7 +39,6 @@ from smogcast.plans.diagnostics import audit_report
 from smogcast.plans.payloads import newest_of_parsed
 from smogcast.plans.serving import DEFAULT_AS_OF, latest_hour_status, latest_valid_hour, serving_series
 from smogcast.sources import payloads as PL
-from smogcast.sources.tables import spread
 
 SEED_BATCH = -1
 READINGS_COLUMNS = [f.name for f in schemas.READINGS_TABLE.fields]
@@ -156,7 +155,7 @@ def sync_batch(spark: SparkSession, t: LiveTables, payloads: DataFrame, batch: i
     table is never shuffled for a small batch.
     """
     keys = ["location_id", "captured_at_utc"]
-    polls = PL.with_parsed(PL.unique_polls(spread(payloads, ("poll_id",)))).persist()
+    polls = PL.with_parsed(PL.unique_polls(payloads)).persist()
     try:
         polls.where(~F.col("valid_json")).select("poll_id", "location_id", "fetched_at", "body") \
             .write.mode("overwrite").parquet(t.part(t.quarantine, batch))

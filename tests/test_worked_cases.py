@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,11 @@ from smogcast.functions import labels
 from smogcast.functions.parse import parse_decimal, parse_instant
 from smogcast.operators import grid as G
 from smogcast.operators import merge as M
+from smogcast.operators.correlation import acf
 from smogcast.operators.readings import SERVING, TRAINING, plausible
+from smogcast.operators.stats import adf_test
+from smogcast.plans.catalog import write_name_json
+from smogcast.plans.live import live_sync
 from smogcast.plans.payloads import latest_per_poll
 from smogcast.plans.serving import serving_series
 from smogcast.sources import payloads as PL
@@ -151,12 +156,10 @@ def test_insert_if_absent_first_write_wins(spark, scratch):
     assert [v for _, v in table] == [5.0, 4.0]
 
 
-def test_chart_bands_and_advice(spark):
+def test_chart_bands(spark):
     df = spark.createDataFrame([(12.0,), (12.1,), (35.4,), (150.0,), (151.0,)], "v double")
     got = [r.b for r in df.select(labels.chart_band("v").alias("b")).collect()]
     assert got == ["Healthy", "Moderate", "Moderate", "Unhealthy", None]
-    adv = df.select(labels.status_advice(labels.aqi_status("v")).alias("a")).collect()
-    assert adv[0].a == "Safe for all outdoor activities." and adv[-1].a == "Avoid prolonged outdoor exposure."
 
 
 def test_back_transforms(spark):
@@ -217,3 +220,34 @@ def test_quarantine_reasons_and_repeats(spark):
     reasons = sorted(r.reason for r in got)
     assert reasons == ["bad_datetime", "bad_value", "repeat", "repeat"]
     assert all(r.value == " 12.5 " for r in got if r.reason == "repeat")
+
+
+def test_times_ending_in_a_line_break_are_invalid(spark):
+    df = spark.createDataFrame([("2024-05-01T00:00:00Z",), ("2024-05-01T00:00:00Z\n",)], "t string")
+    assert [r.ok for r in df.select(parse_instant("t").isNotNull().alias("ok")).collect()] == [True, False]
+
+
+def test_name_export_is_in_numeric_id_order(spark, scratch):
+    lookup = spark.createDataFrame([(1203577, "c"), (20, "a"), (999, "b")], "id long, name string")
+    write_name_json(lookup, f"{scratch}/names.json")
+    assert spark.read.text(f"{scratch}/names.json").first().value == '{"20":"a","999":"b","1203577":"c"}'
+
+
+def test_constant_series_have_no_autocorrelation(spark):
+    df = spark.createDataFrame([(k, i, 0.1 if k == 1 else float(i % 3)) for k in (1, 2) for i in range(50)], "k int, t int, v double")
+    assert {r.k for r in acf(df, "k", "t", "v", 5).collect()} == {2}
+
+
+def test_stationarity_of_small_changes_around_a_high_level():
+    noise = np.random.default_rng(0).normal(450, 0.1, 8760)
+    lag, stat, p = adf_test(noise)
+    assert lag is not None and stat < -10 and p < 0.01
+    assert adf_test(np.full(50, 0.1)) == (None, None, None)
+
+
+def test_live_payloads_stored_as_a_folder_give_the_same_rows(spark, data_root, scratch):
+    source = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{source}/live_payloads.parquet").repartition(3).write.parquet(f"{scratch}/live_payloads.parquet")
+    spark.read.parquet(f"{source}/stored_readings.parquet").write.parquet(f"{scratch}/stored_readings.parquet")
+    one, many = (sorted(map(str, live_sync(spark, d).collect())) for d in (source, scratch))
+    assert one and one == many
