@@ -1,25 +1,25 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
 A text's terms are its lower-case words and the first four and six bytes of
-longer words, which catch inflected insults.  From a bounded sample of
-labelled rows the job keeps the terms that occur mostly in toxic examples,
-turns every example into a TF-IDF vector over them, and packs the vectors into
-an inverted index whose postings are cut into blocks of examples.  Each block
-remembers a term's largest weight in it, so a search visits blocks in the order
-of their best possible cosine and stops when no other block can enter the
-nearest ``neighbours``: the result equals that of comparing with every example.
-The score is the share of toxic examples among the nearest, weighted by cosine
-and drawn towards the share seen among examples without any such term.
-
-The index is bounded by ``MAX_EXAMPLES`` and ``MAX_TERMS`` whatever the size of
-the corpus, so shipping it to the executors is safe; every row is then scored
-in one pass without a shuffle.
+longer words, which catch inflected insults.  Every term of a bounded sample of
+labelled rows is indexed.  Its weight is its TF-IDF times what it tells about
+the label (information gain), so a few insults count in a long text although
+most of its words are about something else; no term's weight is zero.  The
+cosine with every example is computed: terms that many examples hold by a
+matrix product, the others through an inverted index.  The score is the share
+of toxic examples among the nearest ``NEIGHBOURS``, weighted by cosine and drawn
+a little towards the share in the whole sample.
+
+The index is bounded by ``MAX_EXAMPLES`` whatever the size of the corpus, so
+shipping it to the executors is safe; every row is then scored in one pass
+without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +31,11 @@ from smogcast.llm.tables import fold, free_name, read_table
 
 #: Labelled rows the index is built from: those with the smallest key hashes, whatever their number.
 MAX_EXAMPLES = 20_000
-#: Terms kept, the most telling first.
-MAX_TERMS = 2_048
-#: A term must occur in this many toxic examples, and this many times as often there as elsewhere.
-MIN_TOXIC, MIN_LIFT = 5, 4.0
 NEIGHBOURS = 25
-BLOCK = 64
+#: Texts compared at once.
+BATCH = 64
+#: Terms in more than this share of the examples are compared by a matrix product.
+COMMON = 1 / 32
 PREFIXES = (4, 6)
 
 
@@ -55,68 +54,92 @@ def text_terms(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         yield row, *(np.concatenate(x) for x in zip(*found))
 
 
+def term_counts(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, distinct terms and damped counts (1 + log n), by row and term."""
+    order = np.lexsort((terms, rows))
+    rows, terms = rows[order], terms[order]
+    new = np.ones(len(terms), dtype=bool)
+    new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
+    at = np.flatnonzero(new)
+    return rows[at], terms[at], (1 + np.log(np.diff(at, append=len(terms)))).astype(np.float32)
+
+
+def normalised(weights: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """``weights`` divided by the length of their row's vector."""
+    return (weights / np.sqrt(np.bincount(rows, weights=weights.astype(float) ** 2, minlength=n))[rows]).astype(np.float32)
+
+
+def entropy(share: np.ndarray) -> np.ndarray:
+    share = np.clip(share, 1e-12, 1 - 1e-12)
+    return -share * np.log(share) - (1 - share) * np.log(1 - share)
+
+
 @dataclass
 class Index:
-    """TF-IDF vectors of the examples as an inverted index with a block maximum for each term."""
+    """Vectors of the examples as an inverted index."""
 
     terms: np.ndarray       # sorted term hashes
-    idf: np.ndarray
-    starts: np.ndarray      # [term, block]: where the block's postings start; one column more than blocks
+    worth: np.ndarray       # weight of each term: IDF times information gain
+    starts: np.ndarray      # where each term's postings start; one more than terms
     examples: np.ndarray    # postings: example number
     weights: np.ndarray     # postings: weight in the normalised example vector
-    block_max: np.ndarray   # [term, block]
     toxic: np.ndarray       # label of each example
-    prior: float            # share of toxic rows among examples without a kept term
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of highest cosine with a normalised query (ties: smaller number), best first."""
-        bounds = weights @ self.block_max[terms]
-        order = np.argsort(-bounds, kind="stable")
-        best_ids, best = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for at in range(0, len(order), 8):
-            blocks = order[at:at + 8]
-            bound = bounds[blocks[0]]
-            if bound <= 0 or len(best) >= k and bound < best[k - 1] - 1e-9:
-                break
-            scores = np.zeros((len(blocks), BLOCK))
-            for t, w in zip(terms, weights):
-                for row, b in enumerate(blocks):
-                    i, j = self.starts[t, b], self.starts[t, b + 1]
-                    if j > i:
-                        scores[row, self.examples[i:j] - b * BLOCK] += w * self.weights[i:j]
-            ids = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            hit = scores.ravel() > 0
-            best_ids = np.concatenate([best_ids, ids[hit]])
-            best = np.concatenate([best, scores.ravel()[hit]])
-            keep = np.lexsort((best_ids, -np.round(best, 9)))[:k]
-            best_ids, best = best_ids[keep], best[keep]
-        return best_ids, best
-
-    def vectors(self, rows: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Yield (row, term numbers, normalised TF-IDF weights) of every row with a kept term."""
-        rows, slots, counts = count_terms(self.terms, rows, terms)
-        weights = (1 + np.log(counts)) * self.idf[slots]
-        ends = np.flatnonzero(np.diff(rows, append=-1)) + 1
-        for i, j in zip(np.concatenate([[0], ends[:-1]]), ends):
-            yield int(rows[i]), slots[i:j], weights[i:j] / np.sqrt(np.sum(weights[i:j] ** 2))
+    prior: float            # share of toxic examples
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's row in the matrix of common terms (-1: none), and that matrix."""
+        often = np.flatnonzero(np.diff(self.starts) > COMMON * len(self.toxic))
+        place = np.full(len(self.terms), -1, dtype=np.int32)
+        place[often] = np.arange(len(often))
+        matrix = np.zeros((len(often), len(self.toxic)), dtype=np.float32)
+        for row, t in enumerate(often):
+            i, j = self.starts[t], self.starts[t + 1]
+            matrix[row, self.examples[i:j]] = self.weights[i:j]
+        return place, matrix
+
+    def cosines(self, rows: np.ndarray, slots: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        """Cosine of ``n`` normalised texts with every example."""
+        place, matrix = self.common
+        often = place[slots] >= 0
+        texts = np.zeros((n, len(matrix)), dtype=np.float32)
+        texts[rows[often], place[slots[often]]] = weights[often]
+        out = texts @ matrix
+        rows, slots, weights = rows[~often], slots[~often], weights[~often]
+        start, size = self.starts[slots], self.starts[slots + 1] - self.starts[slots]
+        at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+        cell = np.repeat(rows * len(self.toxic), size) + self.examples[at]
+        out += np.bincount(cell, weights=np.repeat(weights, size) * self.weights[at], minlength=out.size).reshape(out.shape)
+        return out
+
+    def votes(self, cosines: np.ndarray) -> np.ndarray:
+        """Toxic share among each text's nearest examples (ties: smaller number)."""
+        k = min(NEIGHBOURS, len(self.toxic))
+        least = np.partition(cosines, len(self.toxic) - k, axis=1)[:, len(self.toxic) - k]
+        out = np.empty(len(cosines))
+        for row, (near, bound) in enumerate(zip(cosines, least)):
+            ids = np.flatnonzero(near >= bound - 1e-5)
+            ids = ids[np.argsort(-np.round(near[ids], 5), kind="stable")[:k]]
+            out[row] = (near[ids] @ self.toxic[ids] + self.prior * 0.5) / (near[ids].sum() + 0.5)
+        return out
 
     def scores(self, column: pa.Array) -> np.ndarray:
         out = np.full(len(column), self.prior)
         for first, rows, terms in text_terms(column) if len(self.terms) else ():
-            for row, slots, weights in self.vectors(rows, terms):
-                ids, cosines = self.nearest(slots, weights, NEIGHBOURS)
-                out[first + row] = (cosines @ self.toxic[ids] + self.prior * 0.5) / (cosines.sum() + 0.5)
+            rows, terms, weights = term_counts(rows, terms)
+            slots = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+            known = self.terms[slots] == terms
+            rows, slots = rows[known], slots[known]
+            # texts without a known term keep the prior
+            texts, rows = np.unique(rows, return_inverse=True)
+            weights = normalised(weights[known] * self.worth[slots], rows, len(texts))
+            for low in range(0, len(texts), BATCH):
+                n = min(BATCH, len(texts) - low)
+                i, j = np.searchsorted(rows, [low, low + n])
+                out[first + texts[low:low + n]] = self.votes(self.cosines(rows[i:j] - low, slots[i:j], weights[i:j], n))
         return np.clip(out, 0.0, 1.0)
 
 
-def count_terms(kept: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, term numbers and counts of the terms that occur in sorted ``kept``, by row and term."""
-    slot = np.minimum(np.searchsorted(kept, terms), len(kept) - 1)
-    hit = kept[slot] == terms
-    pairs, counts = np.unique(rows[hit] * len(kept) + slot[hit], return_counts=True)
-    return pairs // len(kept), pairs % len(kept), counts
-
-
 def labelled_examples(docs: DataFrame, labels: DataFrame, folds: int = 5, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Texts and labels of at most ``max_examples`` labelled rows outside fold 0.
 
@@ -129,71 +152,44 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, folds: int = 5, max_ex
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
-def build_index(examples: DataFrame, max_terms: int = MAX_TERMS) -> Index:
-    """Choose telling terms and index the examples' vectors over them."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False) > 0
-            for first, rows, terms in text_terms(batch["text"]):
-                order = np.lexsort((rows, terms))
-                rows, terms = rows[order], terms[order]
-                new = np.ones(len(terms), dtype=bool)
-                new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
-                kinds, place = np.unique(terms[new], return_inverse=True)
-                bad = np.bincount(place, weights=toxic[first + rows[new]], minlength=len(kinds))
-                yield pa.RecordBatch.from_pydict({
-                    "term": kinds.view(np.int64), "n": np.bincount(place, minlength=len(kinds)).astype(np.int64),
-                    "bad": bad.astype(np.int64)})
-
-    size = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum((F.col("toxic") > 0).cast("long")), F.lit(0))).first()
-    total, total_bad = size[0], size[1]
-    counts = examples.mapInArrow(tally, "term long, n long, bad long").groupBy("term").agg(
-        F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    clean = F.greatest(F.col("n") - F.col("bad"), F.lit(0.5)) / max(total - total_bad, 1)
-    kept = (counts.where((F.col("bad") >= MIN_TOXIC) & (F.col("bad") / max(total_bad, 1) >= MIN_LIFT * clean))
-            .orderBy(F.desc("bad"), "term").limit(max_terms).collect())
-    kept.sort(key=lambda r: r.term % (1 << 64))
-    terms = np.array([r.term for r in kept], dtype=np.int64).view(np.uint64)
-    idf = np.log((total + 1) / np.array([r.n for r in kept], dtype=float)) if kept else np.zeros(0)
+def build_index(examples: DataFrame) -> Index:
+    """Index the examples' vectors over all their terms."""
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = (batch["toxic"].to_numpy(zero_copy_only=False) > 0).astype(np.int8)
-            slots: list[list[int]] = [[] for _ in toxic]
-            tf: list[list[int]] = [[] for _ in toxic]
-            for first, rows, found in text_terms(batch["text"]) if len(terms) else ():
-                for row, slot, n in zip(*(x.tolist() for x in count_terms(terms, rows, found))):
-                    slots[first + row].append(slot)
-                    tf[first + row].append(n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(toxic), pa.array(slots, pa.list_(pa.int32())), pa.array(tf, pa.list_(pa.int32()))],
-                names=["toxic", "slots", "tf"])
-
-    rows = (examples.mapInArrow(vectors, "toxic byte, slots array<int>, tf array<int>")
-            .groupBy("slots", "tf").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")).collect())
-    empty = [r for r in rows if not r.slots]
-    prior = (sum(r.bad for r in empty) + 0.5) / (sum(r.n for r in empty) + 2.0)
-    # equal vectors lie side by side, so blocks hold examples alike and their maxima are tight
-    rows = sorted((r for r in rows if r.slots), key=lambda r: (r.slots, r.tf))
-    toxic = np.array([y for r in rows for y in [1.0] * r.bad + [0.0] * (r.n - r.bad)])
-    blocks = -(-len(toxic) // BLOCK)
-    postings, at = [], 0
-    for r in rows:
-        slot = np.array(r.slots)
-        weight = (1 + np.log(np.array(r.tf))) * idf[slot]
-        weight /= np.sqrt(np.sum(weight ** 2))
-        for _ in range(r.n):
-            postings.append((slot, np.full(len(slot), at), weight))
-            at += 1
-    slot, example, weight = (np.concatenate(x) for x in zip(*postings)) if postings else (np.zeros(0, int),) * 3
-    order = np.lexsort((example, slot))
-    slot, example, weight = slot[order], example[order], weight[order].astype(float)
-    cell = slot * (blocks + 1) + example // BLOCK
-    starts = np.searchsorted(cell, np.arange(len(terms) * (blocks + 1))).reshape(len(terms), blocks + 1)
-    block_max = np.zeros((len(terms), blocks))
-    np.maximum.at(block_max, (slot, example // BLOCK), weight)
-    return Index(terms, idf, starts, example, weight, block_max, toxic, prior)
+            terms, counts = [b""] * len(batch), [b""] * len(batch)
+            for first, rows, found in text_terms(batch["text"]):
+                rows, found, n = term_counts(rows, found)
+                ends = np.flatnonzero(np.diff(rows, append=-1)) + 1
+                for i, j in zip([0, *ends[:-1]], ends):
+                    terms[first + rows[i]], counts[first + rows[i]] = found[i:j].tobytes(), n[i:j].tobytes()
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["toxic"], pa.array(terms, pa.binary()), pa.array(counts, pa.binary())],
+                                             names=["key", "toxic", "terms", "counts"])
+
+    # numbered by content, so that ties do not depend on the order of the rows
+    rows = examples.select(F.xxhash64("text").alias("key"), (F.col("toxic") > 0).cast("int").alias("toxic"), "text").mapInArrow(
+        vectors, "key long, toxic int, terms binary, counts binary").toArrow()
+    toxic = rows["toxic"].to_numpy().astype(float)
+    n, bad = len(toxic), toxic.sum()
+    number = np.empty(n, dtype=np.int32)
+    number[np.lexsort((-toxic, rows["key"].to_numpy()))] = np.arange(n)
+    sizes = np.array([len(x.as_py()) // 8 for x in rows["terms"]], dtype=np.int64)
+    terms = np.frombuffer(b"".join(x.as_py() for x in rows["terms"]), dtype=np.uint64)
+    weights = np.frombuffer(b"".join(x.as_py() for x in rows["counts"]), dtype=np.float32)
+    del rows
+    toxic = toxic[np.argsort(number)]
+    order = np.argsort(terms, kind="stable")
+    terms, weights, example = terms[order], weights[order], np.repeat(number, sizes)[order]
+    del order
+    starts = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])) if len(terms) else np.zeros(0, dtype=np.int64)
+    terms, starts = terms[starts], np.append(starts, len(terms))
+    held = np.diff(starts)
+    held_bad = np.diff(np.concatenate([[0], np.cumsum(toxic[example])])[starts])
+    rest = np.maximum(n - held, 1)
+    gain = entropy(bad / max(n, 1)) - (held * entropy(held_bad / held) + (n - held) * entropy((bad - held_bad) / rest)) / max(n, 1)
+    worth = (np.log((n + 1) / held) * (np.maximum(gain, 0) + 0.01 / max(n, 1))).astype(np.float32)
+    weights = normalised(weights * np.repeat(worth, held), example, n)
+    return Index(terms, worth, starts, example, weights, toxic, (bad + 0.5) / (n + 2.0))
 
 
 def score_texts(docs: DataFrame, index: Index, column: str, text: str = "text") -> DataFrame:

@@ -1,3 +1,5 @@
+from zlib import crc32
+
 from smogcast.llm.toxicity import toxicity_scores
 
 
@@ -10,3 +12,14 @@ def test_held_out_rows_are_told_apart(spark, save):
     held = [r for r in got if r.held_out and r.doc_id < 400]
     assert len(got) == len(docs) and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in got)
     assert held and sum(r.predicted == r.doc_id % 2 for r in held) >= 0.95 * len(held)
+
+
+def test_few_labels_teach_rare_insults(spark, save):
+    # prose and insults made up for the test
+    prose = ["the garden is in bloom", "a train left the old station", "we cooked soup for the guests", "rain fell on the hills all day"]
+    taught, held = [i for i in range(60) if crc32(str(i).encode()) % 5], [i for i in range(60) if not crc32(str(i).encode()) % 5]
+    toxic = {*taught[:4], held[0]}
+    docs = [(i, f"{prose[i % 4]} and {prose[i // 4 % 4]}" + " you moron, disgusting scum" * (i in toxic)) for i in range(60)]
+    save("labels", [(i, int(i in toxic)) for i in range(60)], "doc_id long, toxic int")
+    got = toxicity_scores(spark, save("documents", docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.predicted} == toxic
