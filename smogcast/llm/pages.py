@@ -3,7 +3,7 @@
 Each page is parsed once into text blocks; a block knows its style path: the
 tags and classes from the body down to it.  Merging the blocks of one host by
 path gives the site's style tree.  A node's importance comes from two
-entropies over the host's pages: of its contents (a text found on every page
+entropies over the host's distinct pages: of its contents (a text found on every page
 counts 0, one found on a single page counts 1) and of its presentation (how
 much the number of its blocks varies between pages).
 
@@ -140,13 +140,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def style_tree(parsed: DataFrame) -> DataFrame:
-    """Importance, from 0 to 1, of every style path of every host."""
+    """Importance, from 0 to 1, of every style path of every host; equal pages count once."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter = Counter()
             for host, blocks in zip(batch["host"].to_pylist(), batch["blocks"].to_pylist()):
-                texts = {(b["path"], int.from_bytes(blake2b(b["text"].encode(), digest_size=8).digest(), signed=True)) for b in blocks}
+                texts = {(b["path"], b["text"]) for b in blocks}
                 counts.update((host, path, "text", text) for path, text in texts)
                 counts.update((host, path, "shape", n) for path, n in Counter(b["path"] for b in blocks).items())
             keys = list(zip(*counts)) or [[]] * 4
@@ -154,7 +154,9 @@ def style_tree(parsed: DataFrame) -> DataFrame:
                 [pa.array(keys[0], pa.string()), pa.array(keys[1], pa.int64()), pa.array(keys[2], pa.string()),
                  pa.array(keys[3], pa.int64()), pa.array(counts.values(), pa.int64())], names=["host", "path", "kind", "value", "n"])
 
-    counts = parsed.select("host", "blocks").mapInArrow(tally, "host string, path long, kind string, value long, n long").groupBy(
+    # copies of a page say nothing about what its site repeats
+    hashed = F.transform("blocks", lambda b: F.struct(b["path"].alias("path"), F.xxhash64(b["text"]).alias("text")))
+    counts = parsed.select("host", hashed.alias("blocks")).distinct().mapInArrow(tally, "host string, path long, kind string, value long, n long").groupBy(
         "host", "path", "kind", "value").agg(F.sum("n").alias("n"))
     text, shape = F.col("kind") == "text", F.col("kind") == "shape"
     log_n = F.log(F.col("n").cast("double"))

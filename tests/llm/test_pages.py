@@ -12,3 +12,10 @@ def test_main_text_with_and_without_a_marked_article(spark, save):
     assert got[7].text == "Story 7 & its text number 49"
     assert (got[50].text, got[51].text, got[52].text) == ("Title Body", "", "")
     assert len(got) == len(pages) and all(r.n_chars == len(r.text) for r in got.values())
+
+
+def test_copied_pages_keep_their_text(spark, save):
+    pages = [(i, f"http://a.example/{i}", "<body><div class='story'><p>One story</p></div></body>") for i in range(2)]
+    pages += [(i, f"http://b.example/{i}", f"<body><div class='story'><p>Story {i > 40}</p></div></body>") for i in range(10, 50)]
+    got = {r.page_id: r.text for r in page_texts(spark, save("pages", pages, "page_id long, url string, html string")).collect()}
+    assert (got[0], got[1], got[10], got[49]) == ("One story", "One story", "Story False", "Story True")
