@@ -7,11 +7,10 @@ entropies over the host's distinct pages: of its contents (a text found on every
 counts 0, one found on a single page counts 1) and of its presentation (how
 much the number of its blocks varies between pages).
 
-A page that marks its article (``article`` or ``main``) keeps the blocks inside
-it; other pages keep the branches whose importance reaches ``MIN_IMPORTANCE``.
+A page keeps the branches whose importance reaches ``MIN_IMPORTANCE``; standing
+in a marked article (``article`` or ``main``) adds ``ARTICLE_EVIDENCE`` to it.
 Branches that name themselves as menus, adverts, notices, forms or comments go
-in either case.  Passages inside an article stay even if the whole site repeats
-them.  A site's statistics are sums over its pages, combined before they are
+in any case.  A site's statistics are sums over its pages, combined before they are
 shuffled, so one host may hold most of the rows.
 """
 
@@ -32,7 +31,9 @@ from smogcast.llm.tables import read_table, written
 MIN_IMPORTANCE = 0.3
 #: Share of content in a node's importance; the rest is presentation.
 CONTENT_SHARE = 0.8
-#: Tasks that may share the unmarked pages of one host.
+#: Importance added to branches inside a marked article.
+ARTICLE_EVIDENCE = 0.25
+#: Tasks that may share the pages of one host.
 SALTS = 64
 
 #: Elements that never hold an article's text.
@@ -173,16 +174,18 @@ def style_tree(parsed: DataFrame) -> DataFrame:
 def main_texts(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """page_id, url and main text of every page; empty text where none is found."""
     parsed = written(parse_pages(pages), "page-blocks")
-    low = style_tree(parsed).where(F.col("importance") < min_importance).groupBy("host").agg(F.collect_set("path").alias("low"))
-    has_article = F.exists("blocks", lambda b: b["article"])
-    marked = parsed.where(has_article).select("page_id", "url", joined(F.filter("blocks", lambda b: b["article"])).alias("text"))
+    importance = F.col("importance")
+    low = style_tree(parsed).where(importance < min_importance).groupBy("host").agg(
+        F.collect_set("path").alias("low"),
+        F.collect_set(F.when(importance + ARTICLE_EVIDENCE < min_importance, F.col("path"))).alias("low_in_article"))
     # a host's few low branches are repeated for each salt, so that its pages spread over tasks
     salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    plain = parsed.where(~has_article).withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")).join(
+    judged = parsed.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")).join(
         low.withColumn("salt", salt), ["host", "salt"], "left")
-    low_paths = F.coalesce("low", F.array().cast("array<bigint>"))
-    return marked.unionByName(plain.select("page_id", "url", joined(
-        F.filter("blocks", lambda b: ~F.array_contains(low_paths, b["path"]))).alias("text")))
+    none = F.array().cast("array<bigint>")
+    low_paths, low_in_article = F.coalesce("low", none), F.coalesce("low_in_article", none)
+    return judged.select("page_id", "url", joined(F.filter("blocks", lambda b: ~F.when(
+        b["article"], F.array_contains(low_in_article, b["path"])).otherwise(F.array_contains(low_paths, b["path"])))).alias("text"))
 
 
 def joined(blocks: Column) -> Column:

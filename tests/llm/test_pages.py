@@ -19,3 +19,11 @@ def test_copied_pages_keep_their_text(spark, save):
     pages += [(i, f"http://b.example/{i}", f"<body><div class='story'><p>Story {i > 40}</p></div></body>") for i in range(10, 50)]
     got = {r.page_id: r.text for r in page_texts(spark, save("pages", pages, "page_id long, url string, html string")).collect()}
     assert (got[0], got[1], got[10], got[49]) == ("One story", "One story", "Story False", "Story True")
+
+
+def test_an_article_mark_does_not_decide_alone(spark, save):
+    pages = [(i, f"http://a.example/{i}", f"<body><div class='content'><p>Story {i}</p></div><article class='card'><p>Teaser {i}</p></article></body>")
+             for i in range(20)]
+    pages += [(i, f"http://b.example/{i}", f"<body><main><p>Story {i}</p><div class='x'>Call us today</div></main></body>") for i in range(20, 40)]
+    got = {r.page_id: r.text for r in page_texts(spark, save("pages", pages, "page_id long, url string, html string")).collect()}
+    assert (got[3], got[23]) == ("Story 3 Teaser 3", "Story 23")
