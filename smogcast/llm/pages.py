@@ -48,11 +48,24 @@ INLINE_TAGS = frozenset(
     "span strike strong sub sup time tt u var wbr".split())
 #: Elements that a new sibling of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
-#: Words in a class, id or role that name a branch beside the article.
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe"
-    r"|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|site-header|comments?|respond|replies|disqus"
-    r"|share|sharing|social|related|recommended|widget|complementary|contentinfo|search|login)(?:$|[\s_-])", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Names, in a class, id or role, of a branch beside the article.
+_NAMES = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe"
+          r"|sidebar|side|menu|nav|navbar|navigation|navmenu|navlinks|breadcrumbs?|footer|masthead|site-header|comments?|respond|replies"
+          r"|disqus|share|sharing|social|related|recommended|widget|complementary|contentinfo|search|login)")
+WHOLE_NAME = re.compile(rf"(?:^|\s){_NAMES}(?:$|\s)", re.I)
+PART_OF_NAME = re.compile(rf"(?:^|[\s_-]){_NAMES}(?:$|[\s_-])", re.I)
+
+
+def named_beside(tag: str, attrs: list[tuple[str, str | None]], article: bool) -> bool:
+    """Whether an element names itself as something beside the article.
+
+    Inside an article only whole names count.  Ids of headings, and there of
+    sections too, are made from titles and say nothing.
+    """
+    titled = tag in HEADINGS or article and tag == "section"
+    names = " ".join(v for k, v in attrs if v and (k in ("class", "role") or k == "id" and not titled))
+    return bool((WHOLE_NAME if article else PART_OF_NAME).search(names))
 
 
 class BlockParser(HTMLParser):
@@ -81,8 +94,9 @@ class BlockParser(HTMLParser):
             if tag in VOID_TAGS or not attrs:
                 return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        beside = named_beside(tag, attrs, self.where[1])
         if tag in INLINE_TAGS:
-            if not DROPPED_NAMES.search(names):
+            if not beside:
                 return
         self.flush()
         if tag in SELF_CLOSING:
@@ -92,7 +106,7 @@ class BlockParser(HTMLParser):
         path = blake2b(f"{tag}.{style}".encode(errors="replace"), key=path, digest_size=8).digest()
         article = article or tag in MAIN_TAGS
         dropped = (dropped or tag in DROPPED_TAGS or not article and (tag == "header" or "header" in names.lower())
-                   or tag not in ("html", "body") and bool(names) and bool(DROPPED_NAMES.search(names)))
+                   or tag not in ("html", "body") and beside)
         self.open.append((tag, *self.where))
         self.where = (path, article, dropped)
 

@@ -27,3 +27,10 @@ def test_an_article_mark_does_not_decide_alone(spark, save):
     pages += [(i, f"http://b.example/{i}", f"<body><main><p>Story {i}</p><div class='x'>Call us today</div></main></body>") for i in range(20, 40)]
     got = {r.page_id: r.text for r in page_texts(spark, save("pages", pages, "page_id long, url string, html string")).collect()}
     assert (got[3], got[23]) == ("Story 3 Teaser 3", "Story 23")
+
+
+def test_titles_in_ids_do_not_drop_parts_of_an_article(spark, save):
+    html = ("<body><article><h2 id='related-work'>Related work</h2><section id='side-effects'><p>Rare</p></section>"
+            "<div class='navy social-history'>Ships</div><div class='share'>Share this</div></article></body>")
+    got = page_texts(spark, save("pages", [(1, "http://a.example/", html)], "page_id long, url string, html string")).first()
+    assert got.text == "Related work Rare Ships"
