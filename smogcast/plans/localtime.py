@@ -4,7 +4,7 @@ Archive timestamps are written in station-local time with a UTC offset,
 and each archive file holds one station-local day.  A station's offset
 is the offset its archive lines carry most often (ties to the smaller
 text), learned with one keyed aggregate, so no offset table needs to be
-maintained by hand.  Local times are computed from instants by adding
+maintained by hand.  A station without any such line is taken to be at UTC.  Local times are computed from instants by adding
 the offset, never from the session time zone.
 """
 
@@ -37,6 +37,11 @@ def station_offsets(archive: DataFrame) -> DataFrame:
     return best.select("location_id", minutes.alias("offset_minutes"))
 
 
+def with_offsets(df: DataFrame, offsets: DataFrame) -> DataFrame:
+    """``df`` with its stations' offsets; 0 for stations without one."""
+    return df.join(offsets, "location_id", "left").withColumn("offset_minutes", F.coalesce("offset_minutes", F.lit(0)))
+
+
 def local_wall_clock(ts, offset_minutes) -> Column:
     """Wall-clock time at a fixed UTC offset of an instant, as a zone-less timestamp."""
     t = F.col(ts) if isinstance(ts, str) else ts
@@ -49,7 +54,7 @@ def readings_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid stored readings with their station-local time and the dashboard's time labels."""
     stored = valid_readings(tables.stored_readings(spark, tables_dir), SERVING)
     offs = station_offsets(tables.archive_records(spark, tables_dir))
-    joined = stored.select("location_id", "captured_at_utc", "pm25_value").join(offs, "location_id")
+    joined = with_offsets(stored.select("location_id", "captured_at_utc", "pm25_value"), offs)
     local = local_wall_clock("captured_at_utc", "offset_minutes")
     return joined.select("location_id", "captured_at_utc", "pm25_value", "offset_minutes",
                          local.alias("local_time"), F.date_format(local, DAY_LABEL).alias("day_label"),
@@ -67,12 +72,13 @@ def archive_misfiled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = tables.archive_records(spark, tables_dir)
     offs = station_offsets(archive)
     lines = archive.select("location_id", "sensors_id", "parameter", "datetime", "source_file",
-                           parse_instant("datetime").alias("_ts")).where(F.col("_ts").isNotNull())
+                           parse_instant("datetime").alias("_ts")).where(
+        F.col("_ts").isNotNull() & F.col("location_id").isNotNull())
     local = local_wall_clock("_ts", "offset_minutes")
     expected = F.format_string("locationid=%d/year=%s/month=%s/location-%d-%s.csv.gz", F.col("location_id"),
                                F.date_format(local, "yyyy"), F.date_format(local, "MM"), F.col("location_id"),
                                F.date_format(local, "yyyyMMdd"))
-    checked = lines.join(offs, "location_id").withColumn("expected_file", expected)
+    checked = with_offsets(lines, offs).withColumn("expected_file", expected)
     return checked.where(F.col("source_file") != F.col("expected_file")).select(
         "location_id", "sensors_id", "parameter", "datetime", "source_file", "expected_file")
 
@@ -90,9 +96,9 @@ offs AS (SELECT location_id,
 
 #: Valid stored readings with local time and labels.
 READINGS_LOCAL_TIME_SQL = "WITH " + _OFFSETS + """,
-r AS (SELECT s.location_id, captured_at_utc, pm25_value, offset_minutes,
-        (captured_at_utc AT TIME ZONE 'UTC') + offset_minutes * INTERVAL 1 MINUTE AS local_time
-      FROM stored_readings s JOIN offs USING (location_id)
+r AS (SELECT s.location_id, captured_at_utc, pm25_value, coalesce(offs.offset_minutes, 0) AS offset_minutes,
+        (captured_at_utc AT TIME ZONE 'UTC') + coalesce(offs.offset_minutes, 0) * INTERVAL 1 MINUTE AS local_time
+      FROM stored_readings s LEFT JOIN offs USING (location_id)
       WHERE pm25_value IS NOT NULL AND NOT isnan(pm25_value) AND pm25_value >= 0 AND pm25_value <= 500)
 SELECT location_id, captured_at_utc, pm25_value, offset_minutes, local_time,
   strftime(local_time, '%A, %d %b %Y') AS day_label, strftime(local_time, '%d %b, %H:%M') AS time_label FROM r"""
@@ -100,8 +106,8 @@ SELECT location_id, captured_at_utc, pm25_value, offset_minutes, local_time,
 #: Archive lines whose file is not their station-local day's file.
 ARCHIVE_MISFILED_ROWS_SQL = "WITH " + _OFFSETS + f""",
 l AS (SELECT a.location_id, sensors_id, parameter, datetime, source_file,
-        ({_q.instant('datetime')} AT TIME ZONE 'UTC') + offset_minutes * INTERVAL 1 MINUTE AS lt
-      FROM archive_records a JOIN offs USING (location_id) WHERE {_q.instant('datetime')} IS NOT NULL),
+        ({_q.instant('datetime')} AT TIME ZONE 'UTC') + coalesce(offset_minutes, 0) * INTERVAL 1 MINUTE AS lt
+      FROM archive_records a LEFT JOIN offs USING (location_id) WHERE {_q.instant('datetime')} IS NOT NULL),
 e AS (SELECT *, printf('locationid=%d/year=%s/month=%s/location-%d-%s.csv.gz', location_id, strftime(lt, '%Y'),
         strftime(lt, '%m'), location_id, strftime(lt, '%Y%m%d')) AS expected_file FROM l)
 SELECT location_id, sensors_id, parameter, datetime, source_file, expected_file FROM e
