@@ -1,13 +1,11 @@
 """Licence scan with a positional index of the templates' rare words.
 
-Licence notices are short templates of words.  A first pass counts in how many
-texts each template word occurs; the rarest words of a template, which few
-other texts hold, become its anchors.  The scan looks up the anchors in every
-text.  An anchor at word p that stands at word q of the template proposes a
-notice starting at p - q; proposals are checked by comparing all template
-words at their relative positions, and a mandatory phrase of the licence must
-stand inside the notice.  Fixed phrases are found the same way, with every
-word required.
+Licence notices are short templates of words, each with a mandatory phrase.  A
+first pass counts in how many texts each template word occurs.  The scan looks
+up the rarest word of each mandatory phrase in every text; where the whole
+phrase stands, the words before and after it are compared with the template's
+in order, so missing, changed and added words each cost only themselves.  Fixed
+phrases are found by their first word, with every word required.
 
 The vocabulary is that of the templates, so what the scan ships to executors
 does not grow with the corpus, and texts are never shuffled.
@@ -49,9 +47,7 @@ NOTICES = [
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
-#: Anchors looked up for each notice.
-ANCHORS = 3
-#: Share of a notice's words that must stand at their places.
+#: Share of a notice's words that must stand there in order; as many may be added as may be missing.
 MIN_MATCH = 0.75
 
 
@@ -95,11 +91,21 @@ def places_of(phrase: np.ndarray, found: np.ndarray, at: np.ndarray) -> np.ndarr
     return at
 
 
+def words_in_order(part: np.ndarray, found: np.ndarray, place: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """How many words of ``part`` stand in this order at the places in each row of ``place``."""
+    best = np.zeros((len(place), place.shape[1] + 1), dtype=np.int64)
+    words = found[np.clip(place, 0, len(found) - 1)]
+    for word in part:
+        best[:, 1:] = np.maximum(best[:, 1:], best[:, :-1] + ((words == word) & inside))
+        best = np.maximum.accumulate(best, axis=1)
+    return best[:, -1]
+
+
 def scan_licences(docs: DataFrame, key: str = "doc_id", phrases: dict[str, str] = PHRASES,
                   notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """Phrase places, labels and the best notice match of every text; null texts have no words.
 
-    The score is the share of the best notice's words found in place, and 1
+    The score is the share of the best notice's words found in order, and 1
     where a fixed phrase stands.
     """
     words = vocabulary(phrases, notices)
@@ -107,9 +113,10 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", phrases: dict[str, str]
     fixed = [(T.hash_words(p.split()), label) for p, label in phrases.items()]
     templates = []
     for label, text, must in notices:
-        own = T.hash_words(text.split())
-        rare = sorted(range(len(own)), key=lambda q: (rarity[int(own[q])], q))[:ANCHORS]
-        templates.append((label, own, T.hash_words(must.split()), rare))
+        own, phrase = T.hash_words(text.split()), T.hash_words(must.split())
+        rare = min(range(len(phrase)), key=lambda q: rarity[int(phrase[q])])
+        q = int(places_of(phrase, own, np.arange(len(own)))[0])
+        templates.append((label, phrase, rare, own[:q][::-1], own[q + len(phrase):], len(own)))
 
     def inside(at: np.ndarray, length: int, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts whose ``length`` words belong to one text, and that text."""
@@ -139,16 +146,19 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", phrases: dict[str, str]
                     score[owner] = 1.0
                     for r in np.unique(owner).tolist():
                         base[r].add(label)
-                for label, own, must, rare in templates:
-                    start = np.unique(np.concatenate([places.get(int(own[q]), none) - q for q in rare]))
-                    start, owner = inside(start, len(own), first)
+                for label, phrase, rare, before, after, size in templates:
+                    start = places.get(int(phrase[rare]), none) - rare
+                    start, owner = inside(places_of(phrase, found, start[start >= 0]), len(phrase), first)
                     if not len(start):
                         continue
-                    match = (found[start[:, None] + np.arange(len(own))] == own).mean(axis=1)
-                    for s, r, m in zip(start[match >= MIN_MATCH], owner[match >= MIN_MATCH] + row, match[match >= MIN_MATCH]):
-                        if len(places_of(must, found[s:s + len(own)], np.arange(len(own)))):
-                            more[r].add(label)
-                            score[r] = max(score[r], m)
+                    added = int(size * (1 - MIN_MATCH))
+                    back = start[:, None] - 1 - np.arange(len(before) + added)
+                    on = start[:, None] + len(phrase) + np.arange(len(after) + added)
+                    match = (len(phrase) + words_in_order(before, found, back, back >= first[owner][:, None])
+                             + words_in_order(after, found, on, on < first[owner + 1][:, None])) / size
+                    for r, m in zip(owner[match >= MIN_MATCH] + row, match[match >= MIN_MATCH]):
+                        more[r].add(label)
+                        score[r] = max(score[r], m)
             some = n_base > 0
             yield pa.RecordBatch.from_arrays(
                 [batch[key], pa.array(n_words), pa.array(n_base), pa.array(low, mask=~some), pa.array(high, mask=~some),

@@ -12,3 +12,10 @@ def test_phrase_places_equal_a_plain_scan(spark, save, words):
         assert row.base_labels == ",".join(sorted({label for _, label in places}))
         assert set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(",")) and 0 <= row.score <= 1
     assert len(got) == len(texts)
+
+
+def test_notices_with_added_missing_and_changed_words(spark, save):
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"
+    texts = [isc, "x " + isc.replace("hereby ", "") + " y", "sold with or without fee", "Released under the MIT license."]
+    got = document_licences(spark, save("documents", list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == {0: "isc", 1: "isc", 2: "", 3: "mit"}
