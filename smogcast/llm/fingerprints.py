@@ -110,18 +110,19 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     result.  Null texts are empty; a null doc_id comes last.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("mark"))
-    rows = rows.withColumn("id", F.col("doc_id").cast("long")).withColumn("key", F.coalesce(F.col("id").cast("string"), F.lit("")))
-    asked = edit_requests(rows.select("id", "mark", F.length("text").alias("size")))
+    # both joins below read the same three columns, so the texts are shuffled once
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")).alias("key"), F.xxhash64(text).alias("mark"), text.alias("text"))
+    asked = edit_requests(docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("mark"), F.length(text).alias("size")))
     asked = asked.withColumns({c: F.coalesce(F.col(i).cast("string"), F.lit("")) for c, i in (("key", "id"), ("to_key", "to_id"))})
-    copy = F.row_number().over(Window.partitionBy("key", "mark").orderBy("key"))
-    given = (rows.select("key", "mark", "text").withColumn("copy", copy).where(F.col("copy") == 1)
+    copied = F.lag("key").over(Window.partitionBy("key", "mark").orderBy("key"))
+    given = (rows.withColumn("copied", copied).where(F.col("copied").isNull())
              .join(asked.select("key", "mark", "to_key", "to_mark", "wanted"), ["key", "mark"])
              .select(F.col("to_key").alias("key"), F.col("to_mark").alias("mark"), F.substring("text", F.lit(1), F.col("wanted")).alias("start"), sketch(F.col("text")).alias("next")))
     size = F.length("text")
     edited = F.concat(F.substring("text", F.lit(1), size - F.floor(size / 2).cast("int")), F.col("start"))
-    both = (rows.select("doc_id", "key", "mark", "text").join(given, ["key", "mark"])
-            .select("doc_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next")
+    doc_id = F.when(F.col("key") != "", F.col("key").cast("long"))
+    both = (rows.join(given, ["key", "mark"])
+            .select(doc_id.alias("doc_id"), size.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next")
             .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), sketch(F.col("text")).alias("own"), sketch(F.col("edited")).alias("new"), "next"))
     return both.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("new")).alias("edited_fingerprint"),
                        resemblance(F.col("own"), F.col("new")).alias("near_edited"), resemblance(F.col("own"), F.col("next")).alias("near_next"))
