@@ -23,8 +23,9 @@ from smogcast.operators.meanmodel import forecast_path
 from smogcast.operators.tasks import per_key_tasks
 from smogcast.plans import models as MD
 from smogcast.plans import sqlparts as _q
-from smogcast.plans.serving import last_n_hours, latest_hour_status, serving_series
+from smogcast.plans.serving import latest_hour_status, latest_series
 from smogcast.plans.training import training_frame_of
+from smogcast.plans.volatility import refreshed_volatility
 from smogcast.sources import registry as R
 from smogcast.sources import tables
 
@@ -59,7 +60,7 @@ def _state_of(series: DataFrame, value_col, key: str = "location_id", order: str
 def refresh_state(stored: DataFrame, registry: DataFrame, offset: float = SERVING_OFFSET) -> DataFrame:
     """Saved coefficients carried onto the latest serving data: the last 26 log values per station."""
     latest = R.latest_models(registry).select("location_id", "model_id", "mean.phi1", "mean.phi2", "vol")
-    series = serving_series(stored)
+    series = latest_series(stored, STATE_LENGTH)
     state = _state_of(series, F.ln(F.col("pm25") + F.lit(offset)))
     return latest.join(state, "location_id")
 
@@ -142,36 +143,51 @@ def _vol_params(df: DataFrame) -> DataFrame:
                      "vol.last_log_var", "vol.last_resid")
 
 
-def hybrid_of(stored: DataFrame, registry: DataFrame, h: int = DEFAULT_HORIZON, sims: int = DEFAULT_SIMS,
-              seed: int = DEFAULT_SEED, offset: float = SERVING_OFFSET) -> DataFrame:
-    check_horizon(h)
-    st = refresh_state(stored, registry, offset)
-    fc = explode_forecast(st, h, []).withColumn("mean", F.exp("mean_log") - F.lit(offset))
-    sim = simulate(_vol_params(st.where(F.col("vol").isNotNull())), h, sims, seed).select("location_id", "step", "vol")
-    out = fc.join(sim, ["location_id", "step"], "left")
+def with_band(mean: DataFrame, volatility: DataFrame) -> DataFrame:
+    """Point forecasts with the band of 1.96 volatilities on both sides; all three are null where a station has no volatility."""
+    out = mean.join(volatility.select("location_id", "step", "vol"), ["location_id", "step"], "left")
     return out.select("location_id", "step", "ts", "mean", "vol",
                       (F.col("mean") - BAND_Z * F.col("vol")).alias("lower"),
                       (F.col("mean") + BAND_Z * F.col("vol")).alias("upper"))
 
 
+def hybrid_of(stored: DataFrame, registry: DataFrame, h: int = DEFAULT_HORIZON, sims: int = DEFAULT_SIMS,
+              seed: int = DEFAULT_SEED, offset: float = SERVING_OFFSET) -> DataFrame:
+    saved = _vol_params(R.latest_models(registry).where(F.col("vol").isNotNull()))
+    return with_band(mean_forecast_of(stored, registry, h, offset), simulate(saved, h, sims, seed))
+
+
 def hybrid_forecast(spark: SparkSession, tables_dir: str, h: int = DEFAULT_HORIZON, sims: int = DEFAULT_SIMS,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Serving forecast: mean path from the saved mean model on fresh data, with the volatility band."""
     return hybrid_of(tables.stored_readings(spark, tables_dir), tables.model_registry(spark, tables_dir), h, sims, seed)
 
 
+def current_volatility(stored: DataFrame, registry: DataFrame, h: int = DEFAULT_HORIZON, sims: int = DEFAULT_SIMS,
+                       seed: int = DEFAULT_SEED, offset: float = SERVING_OFFSET) -> DataFrame:
+    """Volatility of the next h hours, simulated from each model's state after the latest readings (step 1 is exact)."""
+    state = refreshed_volatility(stored, registry, offset).withColumnsRenamed({"log_var": "last_log_var", "resid": "last_resid"})
+    return simulate(state, h, sims, seed).select("location_id", "step", "vol")
+
+
+def current_forecast(stored: DataFrame, registry: DataFrame, h: int = DEFAULT_HORIZON, sims: int = DEFAULT_SIMS,
+                     seed: int = DEFAULT_SEED, offset: float = SERVING_OFFSET) -> DataFrame:
+    """Forecast and band of every station, both from its latest readings."""
+    return with_band(mean_forecast_of(stored, registry, h, offset), current_volatility(stored, registry, h, sims, seed, offset))
+
+
 def volatility_forecast(spark: SparkSession, tables_dir: str, h: int = DEFAULT_HORIZON, sims: int = DEFAULT_SIMS,
                         seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per-step forecast volatility: sqrt of the mean simulated variance, divided by ten."""
+    """Forecast volatility per step: square root of the mean simulated variance, divided by ten, from the latest readings on."""
     check_horizon(h)
-    latest = R.latest_models(tables.model_registry(spark, tables_dir), require_vol=True)
-    return simulate(_vol_params(latest), h, sims, seed).select("location_id", "step", "vol")
+    return current_volatility(tables.stored_readings(spark, tables_dir), tables.model_registry(spark, tables_dir), h, sims, seed)
 
 
 def normal_band(spark: SparkSession, tables_dir: str, h: int = DEFAULT_HORIZON, sims: int = DEFAULT_SIMS,
                 seed: int = DEFAULT_SEED) -> DataFrame:
-    """The dashboard band: mean forecast plus and minus 1.96 simulated volatilities, unclipped."""
-    return hybrid_forecast(spark, tables_dir, h, sims, seed).where(F.col("vol").isNotNull())
+    """The dashboard band: mean forecast plus and minus 1.96 current volatilities, unclipped."""
+    stored, registry = tables.stored_readings(spark, tables_dir), tables.model_registry(spark, tables_dir)
+    return current_forecast(stored, registry, h, sims, seed).where(F.col("vol").isNotNull())
 
 
 # ---------------------------------------------------------------- training-end forecasts
@@ -303,7 +319,7 @@ def forecast_timeline(spark: SparkSession, tables_dir: str, history: int = 48, h
                       sims: int = DEFAULT_SIMS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Recent history and the forecast with its band in one table, per station."""
     stored = tables.stored_readings(spark, tables_dir)
-    hist = last_n_hours(serving_series(stored), history).select(
+    hist = latest_series(stored, history).select(
         "location_id", F.col("hour_utc").alias("ts"), F.lit("history").alias("kind"), F.col("pm25").alias("value"),
         F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))
     fc = hybrid_of(stored, tables.model_registry(spark, tables_dir), h, sims, seed).select(

@@ -17,8 +17,9 @@ from smogcast.session import fresh_dir
 from smogcast.sources import tables
 from smogcast.streaming import live as L
 
-def _run(spark: SparkSession, tables_dir: str, job: str, views: tuple[str, ...]) -> L.LiveTables:
-    t = L.LiveTables(fresh_dir(spark, job), views)
+
+def _run(spark: SparkSession, tables_dir: str, job: str, views: tuple[str, ...], models: DataFrame | None = None) -> L.LiveTables:
+    t = L.LiveTables(fresh_dir(spark, job), views, models)
     L.seed(spark, t, tables.stored_readings(spark, tables_dir))
     # a pattern, as a stream accepts a single file only through one; it matches a folder of files too
     L.run_live_sync(spark, t, tables.table_path(tables_dir, "live_payload[s]"))
@@ -26,23 +27,29 @@ def _run(spark: SparkSession, tables_dir: str, job: str, views: tuple[str, ...])
 
 
 def live_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the live stream inserted into the readings table (first write wins)."""
+    """Rows the live stream inserted into the readings table (the first fetch of a station's time counts)."""
     return L.inserted_rows(spark, _run(spark, tables_dir, "live_sync", ()))
 
 
 def stream_hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly PM2.5 mean per station over the readings table, maintained as polls merge in."""
-    return L.hourly_view(spark, _run(spark, tables_dir, "stream_hourly_mean", ("hourly",)))
+    return L.current_view(spark, _run(spark, tables_dir, "stream_hourly_mean", ("hourly",)), "hourly")
 
 
 def stream_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-station audit, refreshed for the stations each live batch touched."""
-    return L.audit_view(spark, _run(spark, tables_dir, "stream_audit", ("serving", "audit")))
+    return L.current_view(spark, _run(spark, tables_dir, "stream_audit", ("serving", "audit")), "audit")
 
 
 def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live board of each station's current level, class and freshness."""
-    return L.status_view(spark, _run(spark, tables_dir, "stream_latest_status", ("status",)))
+    return L.current_view(spark, _run(spark, tables_dir, "stream_latest_status", ("status",)), "status")
+
+
+def live_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's 12-hour forecast and band, recomputed as polls bring new readings."""
+    t = _run(spark, tables_dir, "live_forecast", ("forecast",), tables.model_registry(spark, tables_dir))
+    return L.current_view(spark, t, "forecast")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

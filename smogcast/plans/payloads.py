@@ -18,8 +18,7 @@ def latest_per_poll(payloads: DataFrame) -> DataFrame:
 
 def newest_of_parsed(parsed: DataFrame) -> DataFrame:
     """``latest_per_poll`` on polls already deduplicated and parsed with ``with_parsed``."""
-    ok = parsed.where(F.col("valid_json"))
-    best = ok.withColumn("_best", S.newest_matching(F.col("_body.results"))).where(F.col("_best").isNotNull())
+    best = parsed.withColumn("_best", S.newest_matching(F.col("results"))).where(F.col("_best").isNotNull())
     return best.select("poll_id", "location_id", "fetched_at", F.col("_best.utc").alias("captured_at_utc"),
                        F.col("_best.value").alias("pm25_value"), F.col("_best.sensors_id").alias("sensors_id"),
                        F.get_json_object("body", "$.results").alias("raw_json"))

@@ -44,6 +44,30 @@ def serving_series(stored: DataFrame) -> DataFrame:
     return serving_frame(stored).drop("observed")
 
 
+def series_since(hourly: DataFrame, start: str) -> DataFrame:
+    """The serving series of each station from its hour ``start`` on, a column of ``hourly``.
+
+    It begins at the latest hour with readings at or before the start, from
+    which a gap around the start is filled; earlier hours stay out of the grid.
+    """
+    before = F.max(F.when(F.col("hour_utc") <= F.col(start), F.col("hour_utc"))).over(Window.partitionBy("location_id"))
+    needed = hourly.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("hour_utc") >= F.col("_before")))
+    gridded = G.hourly_grid(needed.select("location_id", "hour_utc", "pm25"), ["location_id"])
+    return gridded.select("location_id", "hour_utc", G.linear_fill().alias("pm25"))
+
+
+def latest_series(stored: DataFrame, n: int) -> DataFrame:
+    """The ``n`` latest hours of each station's serving series.
+
+    The n + 1 latest hours with readings reach back far enough, so only these
+    are put on the grid.
+    """
+    latest = Window.partitionBy("location_id").orderBy(F.col("hour_utc").desc())
+    hourly = serving_hourly(stored).select("location_id", "hour_utc", "pm25").withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") <= n + 1)
+    gridded = G.hourly_grid(hourly.drop("_rn"), ["location_id"])
+    return last_n_hours(gridded.select("location_id", "hour_utc", G.linear_fill().alias("pm25")), n)
+
+
 def latest_hour_status(stored: DataFrame) -> DataFrame:
     """Each station's latest valid hour, its exact mean rounded to 2 places, and the status."""
     valid = valid_readings(stored.select("location_id", "captured_at_utc", "pm25_value"), SERVING)
@@ -96,8 +120,7 @@ def aqi_band_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_hours(spark: SparkSession, tables_dir: str, n: int = 48) -> DataFrame:
     """The ``n`` latest hours of each station's serving series (top-n per station)."""
-    series = serving_series(tables.stored_readings(spark, tables_dir))
-    return last_n_hours(series, n)
+    return latest_series(tables.stored_readings(spark, tables_dir), n)
 
 
 def last_n_hours(series: DataFrame, n: int) -> DataFrame:

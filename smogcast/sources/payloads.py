@@ -1,49 +1,37 @@
 """Landed live-feed responses: JSON bodies holding a ``results`` array of records.
 
-Bodies are parsed with a declared schema.  A body that is not valid JSON
-is detected through the parser's corrupt-record column, so it can be
-quarantined rather than mistaken for an empty response.
+Whether a body is valid JSON is judged apart from the types in it.  Invalid
+bodies can then be quarantined, and a field of an unexpected type is null in its
+record and costs nothing else.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from smogcast.functions.parse import parse_instant
 
-RECORD = T.StructType([
-    T.StructField("datetime", T.StructType([
-        T.StructField("utc", T.StringType()), T.StructField("local", T.StringType())])),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("coordinates", T.StructType([
-        T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())])),
-    T.StructField("sensorsId", T.LongType()),
-    T.StructField("locationsId", T.LongType()),
-    T.StructField("parameter", T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
-        T.StructField("units", T.StringType())])),
-])
-
-BODY = T.StructType([
-    T.StructField("results", T.ArrayType(RECORD)),
-    T.StructField("_corrupt", T.StringType()),
-])
+#: The fields of a record that the jobs use: name, place in the record, type.
+FIELDS = [("parameter", "$.parameter.name", "string"), ("sensors_id", "$.sensorsId", "bigint"), ("utc", "$.datetime.utc", "string"),
+          ("value", "$.value", "double")]
 
 PM25_NAME = "pm25"
 
 
-def parse_body(body="body") -> Column:
-    """The parsed body: ``results`` (NULL when absent) and ``_corrupt`` (set when not valid JSON)."""
-    c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-
-
 def with_parsed(payloads: DataFrame) -> DataFrame:
-    """Add ``_body`` (parsed) and ``valid_json`` to landed payload rows."""
-    return (payloads.withColumn("_body", parse_body("body"))
-            .withColumn("valid_json", F.col("_body").isNotNull() & F.col("_body._corrupt").isNull()))
+    """Add ``valid_json`` and ``results`` (an array of the used fields; null without a results array) to landed payload rows.
+
+    The parser ignores text after the first value.  Wrapped both as a list and
+    as an object, a body passes only if no such text follows.  An object that
+    repeats a name is not valid.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    fields = lambda record: F.struct(*[F.try_variant_get(record, path, kind).alias(name) for name, path, kind in FIELDS])
+    return (payloads.withColumn("_json", wrapped).withColumn("valid_json", F.col("_json").isNotNull() & listed.isNotNull())
+            .withColumn("results", F.when(F.col("valid_json"), F.transform(F.try_variant_get("_json", "$.body.results", "array<variant>"), fields)))
+            .drop("_json"))
 
 
 def unique_polls(payloads: DataFrame) -> DataFrame:
@@ -53,12 +41,9 @@ def unique_polls(payloads: DataFrame) -> DataFrame:
 
 def records(parsed: DataFrame) -> DataFrame:
     """One row per element of ``results`` with its 0-based position ``pos``."""
-    ok = parsed.where(F.col("valid_json"))
-    return ok.select("poll_id", "location_id", "fetched_at",
-                     F.posexplode(F.col("_body.results")).alias("pos", "_r")).select(
-        "poll_id", "location_id", "fetched_at", F.col("pos").cast("int").alias("pos"),
-        F.col("_r.parameter.name").alias("parameter"), F.col("_r.sensorsId").alias("sensors_id"),
-        parse_instant(F.col("_r.datetime.utc")).alias("utc"), F.col("_r.value").alias("value"))
+    return parsed.select("poll_id", "location_id", "fetched_at", F.posexplode("results").alias("pos", "_r")).select(
+        "poll_id", "location_id", "fetched_at", F.col("pos").cast("int").alias("pos"), "_r.parameter", "_r.sensors_id",
+        parse_instant(F.col("_r.utc")).alias("utc"), "_r.value")
 
 
 def newest_matching(results: Column, parameter: str = PM25_NAME) -> Column:
@@ -69,8 +54,7 @@ def newest_matching(results: Column, parameter: str = PM25_NAME) -> Column:
     shuffle.
     """
     indexed = F.transform(results, lambda r, i: F.struct(
-        parse_instant(r["datetime"]["utc"]).alias("utc"), (-i).alias("neg_pos"),
-        r["value"].alias("value"), r["sensorsId"].alias("sensors_id"),
-        (r["parameter"]["name"] == F.lit(parameter)).alias("match")))
+        parse_instant(r["utc"]).alias("utc"), (-i).alias("neg_pos"), r["value"].alias("value"), r["sensors_id"].alias("sensors_id"),
+        (r["parameter"] == F.lit(parameter)).alias("match")))
     matching = F.filter(indexed, lambda s: F.coalesce(s["match"], F.lit(False)) & s["utc"].isNotNull())
     return F.when(F.size(matching) > 0, F.array_max(matching))

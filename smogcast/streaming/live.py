@@ -1,32 +1,26 @@
-"""Live sync as a Structured Streaming job, with views refreshed per micro-batch.
-
-Landed poll responses are read as a file stream with a declared schema.
-Each micro-batch (epoch E), inside ``foreachBatch``:
-
-1. collapses repeated polls, quarantines bodies that are not valid JSON;
-2. takes each poll's newest PM2.5 record as its candidate and collapses
-   candidates sharing (location_id, captured_at_utc) to the earliest
-   fetched_at, then the smallest poll_id;
-3. inserts candidates whose key the readings table lacks (first write
-   wins) into the readings table's partition ``load_batch=E`` (itself
-   partitioned by station bucket, so later refreshes read only the
-   buckets of the stations they recompute);
-4. appends the epoch's hourly partial sums of the inserted valid rows;
-5. recomputes the serving series, the audit and the status board for the
-   stations the epoch touched only, and writes them under ``batch=E``.
-
-Every write of epoch E goes to a path named by E and overwrites it, so a
-micro-batch replayed after a failure rewrites its own output instead of
-duplicating it; inserts compare against the partitions of earlier
-epochs only.  The query checkpoints its source offsets under the same
-root, so a stopped job restarts where it left off.  Current views are
-keyed aggregates over the per-epoch outputs (latest epoch per station
-for the audit and status, sums of partials for hourly means).
+"""Live sync: landed polls become readings, and views of the stations they touch are refreshed.
+
+Landed poll responses are read as a file stream with a declared schema.  Each
+micro-batch, inside ``foreachBatch``:
+
+1. quarantines bodies that are not valid JSON;
+2. takes each poll's newest PM2.5 record;
+3. adds those whose station and time no stored reading has.  Of several polls
+   with the same station and time the one fetched first counts, also if it
+   lands last: live rows keep when they were fetched, so an earlier fetch
+   replaces a later one;
+4. computes the hours, or all views of the stations, that changed.
+
+The result therefore depends neither on the order in which polls land nor on
+where batches begin.  Every table is written batch by batch (see ``parts``), and
+the query keeps its source offsets under the same root, so a stopped job goes on
+where it was and a repeated batch replaces its own rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,154 +28,146 @@ from pyspark.sql import types as T
 
 from smogcast import schemas
 from smogcast.functions.timeutil import hour_floor
-from smogcast.operators.readings import SERVING, keep_first, valid_readings
+from smogcast.operators.readings import serving_hourly
 from smogcast.plans.diagnostics import audit_report
+from smogcast.plans.forecasting import current_forecast
 from smogcast.plans.payloads import newest_of_parsed
 from smogcast.plans.serving import DEFAULT_AS_OF, latest_hour_status, latest_valid_hour, serving_series
 from smogcast.sources import payloads as PL
+from smogcast.streaming.parts import latest_batch, merge_batches, read_batches, write_batch
 
 SEED_BATCH = -1
-READINGS_COLUMNS = [f.name for f in schemas.READINGS_TABLE.fields]
+#: Batches after which their small files are merged: a day of half-hourly polls.
+MERGE_EVERY = 48
+#: Stations whose stored readings share a folder, so that a refresh opens only the folders it needs.
+STATIONS_PER_FOLDER = 1000
 
+KEY = ["location_id", "captured_at_utc"]
+READINGS_COLUMNS = [f.name for f in schemas.READINGS_TABLE.fields]
+LIVE = T.StructType([*schemas.READINGS_TABLE.fields, T.StructField("fetched_at", T.TimestampType()), T.StructField("poll_id", T.LongType())])
 
-ALL_VIEWS = ("hourly", "serving", "audit", "status")
+#: The views: columns, and the key whose rows a batch replaces together.
+VIEWS = {
+    "hourly": ("location_id bigint, hour_utc timestamp, mean double, n bigint", ["location_id", "hour_utc"]),
+    "serving": ("location_id bigint, hour_utc timestamp, pm25 double", ["location_id"]),
+    "audit": ("location_id bigint, hours bigint, adf_p_value double, stationary boolean, seasonal_strength double, "
+              "strong_daily boolean, volatility double, gaps_before bigint, missing_after bigint", ["location_id"]),
+    "status": ("location_id bigint, hour_utc timestamp, pm25 double, status string, freshness string", ["location_id"]),
+    "forecast": ("location_id bigint, step int, ts timestamp, mean double, vol double, lower double, upper double", ["location_id"]),
+}
 
 
 class LiveTables:
-    """Paths of the readings table and the views a live sync maintains, under one root.
+    """Where a live sync keeps its tables, and which of ``VIEWS`` it maintains.
 
-    ``views`` names the derived views to keep current (any of ``ALL_VIEWS``);
-    the readings table itself is always maintained.
+    The forecast view needs ``models``, a table like the model registry.
     """
 
-    def __init__(self, root: str, views: tuple[str, ...] = ALL_VIEWS):
-        unknown = set(views) - set(ALL_VIEWS)
-        if unknown:
+    def __init__(self, root: str, views: tuple[str, ...] = ("hourly", "serving", "audit", "status"), models: DataFrame | None = None,
+                 as_of: dt.datetime = DEFAULT_AS_OF, merge_every: int = MERGE_EVERY):
+        if unknown := set(views) - set(VIEWS):
             raise ValueError(f"unknown views: {sorted(unknown)}")
-        self.views = tuple(views)
-        self.root = root.rstrip("/")
-        self.readings = f"{self.root}/readings"
-        self.quarantine = f"{self.root}/quarantine"
-        self.hourly = f"{self.root}/hourly_partials"
-        self.serving = f"{self.root}/serving_series"
-        self.audit = f"{self.root}/audit"
-        self.status = f"{self.root}/status"
-        self.checkpoint = f"{self.root}/_checkpoint"
+        if "forecast" in views and models is None:
+            raise ValueError("the forecast view needs models")
+        self.root, self.views, self.models, self.as_of, self.merge_every = root.rstrip("/"), tuple(views), models, as_of, merge_every
+        self.stored, self.live, self.quarantine, self.checkpoint = (f"{self.root}/{n}" for n in ("stored", "live", "quarantine", "_checkpoint"))
+
+    def view(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
 
-    def part(self, table: str, batch: int, column: str = "batch") -> str:
-        return f"{table}/{column}={batch}"
+def first_fetched(rows: DataFrame) -> DataFrame:
+    """Of live rows with the same station and time, the one fetched first (then the smallest poll_id)."""
+    rest = [c for c in rows.columns if c not in KEY]
+    return rows.groupBy(*KEY).agg(F.min_by(F.struct(*rest), F.struct("fetched_at", "poll_id")).alias("_r")).select(*KEY, "_r.*")
 
 
-#: Station buckets of the readings table's second partition level.
-STATION_BUCKETS = 64
+def stored_rows(spark: SparkSession, t: LiveTables, stations: DataFrame | None = None) -> DataFrame:
+    """The readings that the sync started from; with ``stations`` only theirs, read from their folders alone."""
+    numbers = [T.StructField(name, T.IntegerType()) for name in ("folders", "folder")]
+    rows = spark.read.schema(T.StructType([*schemas.READINGS_TABLE.fields, *numbers])).parquet(t.stored)
+    if stations is not None:
+        folders = rows.select("folders").first()  # one value, from the folders' name
+        own = station_folder(folders[0]) if folders else F.lit(0)
+        rows = rows.where(F.col("folder").isin([r[0] for r in stations.select(own).distinct().collect()])).join(stations, "location_id", "left_semi")
+    return rows.select(*READINGS_COLUMNS)
 
 
-def station_bucket(location_id="location_id") -> F.Column:
-    """Partition bucket of a station, so refreshes read only the buckets a batch touched."""
-    c = F.col(location_id) if isinstance(location_id, str) else location_id
-    return F.pmod(F.xxhash64(c), F.lit(STATION_BUCKETS)).cast("int")
+def station_folder(folders: int) -> F.Column:
+    return F.pmod(F.xxhash64("location_id"), F.lit(folders)).cast("int")
 
 
-def write_readings(rows: DataFrame, path: str) -> None:
-    """Write readings under ``path`` partitioned by station bucket (overwriting ``path``)."""
-    rows.select(*READINGS_COLUMNS).withColumn("bucket", station_bucket()) \
-        .write.mode("overwrite").partitionBy("bucket").parquet(path)
+def readings(spark: SparkSession, t: LiveTables, batch: int | None = None, stations: DataFrame | None = None) -> DataFrame:
+    """The readings table: stored rows and live ones (up to ``batch``), each station and time once."""
+    live = read_batches(spark, t.live, LIVE, None if batch is None else batch + 1)
+    if stations is not None:
+        live = live.join(stations, "location_id", "left_semi")
+    return stored_rows(spark, t, stations).unionByName(first_fetched(live).select(*READINGS_COLUMNS))
 
 
-def touched_buckets(rows: DataFrame) -> list[int]:
-    """The station buckets present in ``rows`` (at most ``STATION_BUCKETS`` small ints)."""
-    return sorted(r[0] for r in rows.select(station_bucket().alias("b")).distinct().collect())
+def hourly_means(rows: DataFrame) -> DataFrame:
+    return serving_hourly(rows).select("location_id", "hour_utc", F.col("pm25").alias("mean"), F.col("n_readings").alias("n"))
 
 
-def read_readings(spark: SparkSession, t: LiveTables, before: int | None = None,
-                  buckets: list[int] | None = None) -> DataFrame:
-    """The readings table (every load batch, or only those before ``before``).
+def station_status(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
+    fresh = latest_valid_hour(rows, as_of).select("location_id", F.col("status").alias("freshness"))
+    return latest_hour_status(rows).join(fresh, "location_id")
 
-    ``buckets`` restricts the read to those station buckets (partition pruning).
+
+def refresh_views(spark: SparkSession, t: LiveTables, batch: int, changed: DataFrame | None) -> None:
+    """Write this batch's rows of every view: for the stations and hours in ``changed``, or for all.
+
+    A station or hour that has no result any more is written with ``present``
+    false, so that its earlier rows no longer count.
     """
-    schema = T.StructType(schemas.READINGS_TABLE.fields + [
-        T.StructField("load_batch", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
-    df = spark.read.schema(schema).parquet(t.readings)
-    if before is not None:
-        df = df.where(F.col("load_batch") < before)
-    if buckets is not None:
-        df = df.where(F.col("bucket").isin(buckets))
-    return df
-
-
-def _hourly_partials(rows: DataFrame) -> DataFrame:
-    valid = valid_readings(rows.select("location_id", "captured_at_utc", "pm25_value"), SERVING)
-    return valid.groupBy("location_id", hour_floor("captured_at_utc").alias("hour_utc")).agg(
-        F.sum("pm25_value").alias("s"), F.count("pm25_value").alias("n"))
-
-
-def _refresh_views(spark: SparkSession, t: LiveTables, batch: int, touched: DataFrame | None,
-                   as_of: dt.datetime) -> None:
-    buckets = touched_buckets(touched) if touched is not None else None
-    readings = read_readings(spark, t, buckets=buckets).where(F.col("load_batch") <= batch).select(*READINGS_COLUMNS)
-    if touched is not None:
-        readings = readings.join(touched, "location_id", "left_semi")
-    if "serving" in t.views:
-        serving_series(readings).write.mode("overwrite").parquet(t.part(t.serving, batch))
-    if "audit" in t.views:
-        audit_report(readings).write.mode("overwrite").parquet(t.part(t.audit, batch))
-    if "status" in t.views:
-        status = latest_hour_status(readings).join(
-            latest_valid_hour(readings, as_of).select("location_id", F.col("status").alias("freshness")),
-            "location_id")
-        status.write.mode("overwrite").parquet(t.part(t.status, batch))
-
-
-def seed(spark: SparkSession, t: LiveTables, stored: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
-    """Create the readings table from a stored-readings table and compute every view once."""
-    write_readings(stored, t.part(t.readings, SEED_BATCH, "load_batch"))
-    if "hourly" in t.views:
-        _hourly_partials(stored).write.mode("overwrite").parquet(t.part(t.hourly, SEED_BATCH))
-    _refresh_views(spark, t, SEED_BATCH, None, as_of)
-
-
-#: Largest number of candidate keys a micro-batch broadcasts to probe the readings table.
-BROADCAST_KEYS_LIMIT = 1_000_000
-
-
-def sync_batch(spark: SparkSession, t: LiveTables, payloads: DataFrame, batch: int,
-               as_of: dt.datetime = DEFAULT_AS_OF) -> None:
-    """Process one micro-batch of landed payloads (idempotent for a given batch id).
-
-    The batch's polls are parsed once and kept for the batch.  The
-    readings table is probed only for the batch's time range (pruned by
-    Parquet statistics) and, when the batch's candidate keys are few
-    enough (a checked count), through a broadcast semi-join, so the large
-    table is never shuffled for a small batch.
+    stations = changed.select("location_id").distinct() if changed is not None else None
+    rows = readings(spark, t, batch, stations)
+    hours = changed.select("location_id", hour_floor("captured_at_utc").alias("hour_utc")).distinct() if changed is not None else None
+    touched = rows if hours is None else rows.withColumn("hour_utc", hour_floor("captured_at_utc")).join(hours, ["location_id", "hour_utc"], "left_semi")
+    compute = {"hourly": lambda: hourly_means(touched), "serving": lambda: serving_series(rows), "audit": lambda: audit_report(rows),
+               "status": lambda: station_status(rows, t.as_of), "forecast": lambda: current_forecast(rows, t.models)}
+    for name in t.views:
+        result, keys = compute[name]().withColumn("present", F.lit(True)), VIEWS[name][1]
+        if changed is not None:
+            result = (hours if name == "hourly" else stations).join(result, keys, "left")
+        write_batch(result, t.view(name), batch)
+
+
+def seed(spark: SparkSession, t: LiveTables, stored: DataFrame) -> None:
+    """Start a readings table from stored readings and compute every view once."""
+    folders = 1 + stored.agg(F.approx_count_distinct("location_id")).first()[0] // STATIONS_PER_FOLDER
+    (stored.select(*READINGS_COLUMNS).withColumns({"folders": F.lit(folders), "folder": station_folder(folders)})
+     .write.mode("overwrite").partitionBy("folders", "folder").parquet(t.stored))
+    refresh_views(spark, t, SEED_BATCH, None)
+
+
+def sync_batch(spark: SparkSession, t: LiveTables, payloads: DataFrame, batch: int) -> None:
+    """Process one micro-batch of landed payloads; repeating it changes nothing.
+
+    Stored and live readings are looked up only within the batch's time range
+    and stations, and reduced to the batch's own keys before anything is joined.
     """
-    keys = ["location_id", "captured_at_utc"]
     polls = PL.with_parsed(PL.unique_polls(payloads)).persist()
     try:
-        polls.where(~F.col("valid_json")).select("poll_id", "location_id", "fetched_at", "body") \
-            .write.mode("overwrite").parquet(t.part(t.quarantine, batch))
-        cands = newest_of_parsed(polls)
-        best = keep_first(cands, keys, [F.col("fetched_at"), F.col("poll_id")],
-                          ["pm25_value", "raw_json"]).drop("n_rows").persist()
-        stats = best.agg(F.count(F.lit(1)).alias("n"), F.min("captured_at_utc").alias("lo"),
-                         F.max("captured_at_utc").alias("hi")).first()
-        existing = read_readings(spark, t, before=batch, buckets=touched_buckets(best)).select(*keys)
-        if stats.n:
-            existing = existing.where(F.col("captured_at_utc").between(stats.lo, stats.hi))
-        if stats.n <= BROADCAST_KEYS_LIMIT:
-            existing = existing.join(F.broadcast(best.select(*keys)), keys, "left_semi")
-        new = best.join(existing, keys, "left_anti").select(*READINGS_COLUMNS)
-        target = t.part(t.readings, batch, "load_batch")
-        write_readings(new, target)
+        write_batch(polls.where(~F.coalesce("valid_json", F.lit(False))).select("poll_id", "location_id", "fetched_at", "body"), t.quarantine, batch)
+        best = first_fetched(newest_of_parsed(polls).select(*LIVE.names)).persist()
+        first, last = best.agg(F.min("captured_at_utc"), F.max("captured_at_utc")).first()
+        known = lambda rows: rows.where(F.col("captured_at_utc").between(first, last)).join(best.select(*KEY), KEY, "left_semi")
+        stored = known(stored_rows(spark, t, best.select("location_id").distinct()))
+        earlier = first_fetched(known(read_batches(spark, t.live, LIVE, batch).drop("batch"))).select(*KEY, F.struct("fetched_at", "poll_id").alias("_first"))
+        new = (best.join(stored, KEY, "left_anti").join(earlier, KEY, "left")
+               .where(F.col("_first").isNull() | (F.struct("fetched_at", "poll_id") < F.col("_first"))).select(*LIVE.names))
+        write_batch(new, t.live, batch)
         best.unpersist()
     finally:
         polls.unpersist()
-    part_schema = T.StructType(schemas.READINGS_TABLE.fields + [T.StructField("bucket", T.IntegerType())])
-    inserted = spark.read.schema(part_schema).parquet(target).select(*READINGS_COLUMNS)
-    if "hourly" in t.views:
-        _hourly_partials(inserted).write.mode("overwrite").parquet(t.part(t.hourly, batch))
-    if set(t.views) & {"serving", "audit", "status"}:
-        touched = inserted.select("location_id").distinct()
-        _refresh_views(spark, t, batch, touched, as_of)
+    changed = read_batches(spark, t.live, LIVE).where(F.col("batch") == batch)
+    if t.views and not changed.isEmpty():
+        refresh_views(spark, t, batch, changed)
+    merge = partial(merge_batches, spark, batch=batch, merge_every=t.merge_every)
+    merge(t.live, LIVE, valid=first_fetched)
+    for name in t.views:
+        merge(t.view(name), view_schema(name), valid=partial(latest_batch, keys=VIEWS[name][1]))
 
 
 def payload_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
@@ -199,13 +185,12 @@ def payload_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet
 
 
 def run_live_sync(spark: SparkSession, t: LiveTables, landing_dir: str, glob: str = "*.parquet",
-                  as_of: dt.datetime = DEFAULT_AS_OF, available_now: bool = True,
-                  processing_time: str | None = None, max_files_per_trigger: int | None = None,
-                  recursive: bool = False):
+                  available_now: bool = True, processing_time: str | None = None,
+                  max_files_per_trigger: int | None = None, recursive: bool = False):
     """Start the live sync stream; with ``available_now`` it processes what has landed and stops."""
     stream = payload_stream(spark, landing_dir, glob, max_files_per_trigger, recursive)
     writer = stream.writeStream.option("checkpointLocation", t.checkpoint).foreachBatch(
-        lambda df, epoch: sync_batch(spark, t, df, int(epoch), as_of))
+        lambda df, epoch: sync_batch(spark, t, df, int(epoch)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "30 minutes")
     query = writer.start()
@@ -214,40 +199,17 @@ def run_live_sync(spark: SparkSession, t: LiveTables, landing_dir: str, glob: st
     return query
 
 
-# ---------------------------------------------------------------- current views
-
 def inserted_rows(spark: SparkSession, t: LiveTables) -> DataFrame:
-    """Rows the live stream inserted into the readings table."""
-    return read_readings(spark, t).where(F.col("load_batch") > SEED_BATCH).select(*READINGS_COLUMNS)
-
-
-def hourly_view(spark: SparkSession, t: LiveTables) -> DataFrame:
-    """Hourly mean and count per station over every batch's partial sums."""
-    p = spark.read.schema("location_id bigint, hour_utc timestamp, s double, n bigint, batch int").parquet(t.hourly)
-    return p.groupBy("location_id", "hour_utc").agg(
-        (F.sum("s") / F.sum("n")).alias("mean"), F.sum("n").alias("n"))
-
-
-def _latest_per_station(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
-    df = spark.read.schema(schema + ", batch int").parquet(path)
-    rest = [c for c in columns if c != "location_id"]
-    latest = df.groupBy("location_id").agg(F.max_by(F.struct(*rest), "batch").alias("_l"))
-    return latest.select("location_id", *[F.col(f"_l.{c}").alias(c) for c in rest])
-
-
-AUDIT_COLUMNS = ["location_id", "hours", "adf_p_value", "stationary", "seasonal_strength", "strong_daily",
-                 "volatility", "gaps_before", "missing_after"]
-AUDIT_SCHEMA = ("location_id bigint, hours bigint, adf_p_value double, stationary boolean, seasonal_strength double, "
-                "strong_daily boolean, volatility double, gaps_before bigint, missing_after bigint")
-STATUS_COLUMNS = ["location_id", "hour_utc", "pm25", "status", "freshness"]
-STATUS_SCHEMA = "location_id bigint, hour_utc timestamp, pm25 double, status string, freshness string"
+    """The readings that live polls added."""
+    return first_fetched(read_batches(spark, t.live, LIVE)).select(*READINGS_COLUMNS)
 
 
-def audit_view(spark: SparkSession, t: LiveTables) -> DataFrame:
-    """The latest audit row of every station."""
-    return _latest_per_station(spark, t.audit, AUDIT_SCHEMA, AUDIT_COLUMNS)
+def view_schema(name: str) -> T.StructType:
+    return T.StructType.fromDDL(VIEWS[name][0] + ", present boolean")
 
 
-def status_view(spark: SparkSession, t: LiveTables) -> DataFrame:
-    """The latest status-board row of every station."""
-    return _latest_per_station(spark, t.status, STATUS_SCHEMA, STATUS_COLUMNS)
+def current_view(spark: SparkSession, t: LiveTables, name: str) -> DataFrame:
+    """A view as of the last batch."""
+    schema = view_schema(name)
+    rows = latest_batch(read_batches(spark, t.view(name), schema), VIEWS[name][1])
+    return rows.where("present").select(*[f for f in schema.names if f != "present"])

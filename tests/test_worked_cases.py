@@ -142,6 +142,18 @@ def test_bodies_without_results_or_parameter_give_nothing(spark):
     assert [r.valid_json for r in parsed] == [True, True, True, True, False]
 
 
+def test_odd_types_do_not_discard_a_poll(spark):
+    # made-up feed responses: an unexpected type costs its own field only, text after the body makes it invalid
+    other = {"datetime": {"utc": "2025-12-01T02:00:00Z"}, "value": "n/a", "parameter": {"name": "um003"}, "sensorsId": "x"}
+    body = json.dumps({"results": [other, _record("2025-12-01T00:00:00Z", 5.0), 3, None]})
+    bodies = [body, "[]", body + " tail", body + "]", body + "}", "null", json.dumps({"results": {"value": 1}})]
+    frame = _payload(spark, [(i, 7, T0, b) for i, b in enumerate(bodies)])
+    assert [(r.poll_id, r.pm25_value) for r in latest_per_poll(frame).collect()] == [(0, 5.0)]
+    parsed = PL.with_parsed(frame).orderBy("poll_id")
+    assert [r.valid_json for r in parsed.collect()] == [True, True, False, False, False, True, True]
+    assert [(r.pos, r.parameter, r.value) for r in PL.records(parsed).collect()] == [(0, "um003", None), (1, "pm25", 5.0), (2, None, None), (3, None, None)]
+
+
 def test_insert_if_absent_first_write_wins(spark, scratch):
     stored = spark.createDataFrame([(7, hours(0), 5.0, None)],
                                    "location_id long, captured_at_utc timestamp, pm25_value double, raw_json string")
