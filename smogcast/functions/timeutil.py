@@ -40,6 +40,17 @@ def utc_hour_label(ts) -> Column:
     return F.concat(F.lpad(hour_of_day.cast("string"), 2, "0"), F.lit(":00"))
 
 
-def to_local_time(ts, zone: str) -> Column:
-    """Wall-clock time in ``zone`` of an instant, as a zone-less timestamp (for display)."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts))
+def local_micros(ts, zone: str) -> Column:
+    """Wall-clock time in ``zone`` of an instant, by the zone's rule at that instant, in microseconds since 1970-01-01 00:00 there."""
+    return F.unix_micros(F.from_utc_timestamp(_col(ts), zone))
+
+
+def local_date(micros: Column) -> Column:
+    """Calendar date of a local time in microseconds."""
+    return F.date_from_unix_date(F.floor(micros / F.lit(24 * HOUR_MICROS)).cast("int"))
+
+
+def local_clock(micros: Column) -> Column:
+    """'HH:mm' of a local time in microseconds."""
+    minute = F.pmod(F.floor(micros / F.lit(HOUR_MICROS // 60)), F.lit(1440))
+    return F.format_string("%02d:%02d", F.floor(minute / 60), minute % 60)

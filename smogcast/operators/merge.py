@@ -37,11 +37,6 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
     writer.parquet(path)
 
 
-def ensure_database(spark: SparkSession, name: str, location: str) -> None:
-    """CREATE DATABASE IF NOT EXISTS, located in the shared folder."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
-
-
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.READINGS_TABLE).parquet(path).select(*READINGS_COLUMNS)
 

@@ -21,11 +21,14 @@ from smogcast.operators.readings import (
 from smogcast.plans import sqlparts as _q
 from smogcast.session import fresh_dir
 from smogcast.sources import tables
-from smogcast.sources.archive import path_month, path_year, read_archive_csv, typed_archive
+from smogcast.sources.archive import land_files, path_month, path_year, read_archive_csv, typed_archive
 from smogcast.operators import merge as M
 
 ARCHIVE_COLUMNS = [f.name for f in schemas.ARCHIVE_RECORDS.fields]
 
+#: Schema of the raw tables.
+RAW_SCHEMA = "smogcast_raw"
+
 #: Default load time stamped on raw-table rows.
 DEFAULT_LOAD_TIME = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
 
@@ -81,58 +84,73 @@ def raw_rows(archive: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME) ->
         F.lit(load_time).cast("timestamp").alias("ingestion_datetime"))
 
 
-def load_raw(spark: SparkSession, archive: DataFrame, table_dir: str,
-             load_time: dt.datetime = DEFAULT_LOAD_TIME, quarantine_dir: str | None = None) -> None:
-    """Append archive lines to the raw table at ``table_dir``, partitioned by year and month.
+def create_raw_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Create the raw table ``schema.table`` and its schema unless they exist; its files lie in ``folder``."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.split('.')[0]}")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.RAW_TABLE.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (year, month) LOCATION '{folder}'")
+
 
-    The table is created if absent.  Lines whose datetime is invalid go to
-    ``quarantine_dir`` (when given) instead of the table.  Appending the
-    same input twice stores every line twice, as the source system does.
+def load_raw(archive: DataFrame, table: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, quarantine_dir: str | None = None) -> None:
+    """Append archive lines to the raw table named ``table``.
+
+    Lines whose datetime is invalid go to ``quarantine_dir`` (when given)
+    instead.  Appending the same input twice stores every line twice, as the
+    source system does.
     """
-    M.ensure_table(spark, table_dir, schemas.RAW_TABLE, partition_by=["year", "month"])
-    rows = raw_rows(archive, load_time)
-    rows.write.mode("append").partitionBy("year", "month").parquet(table_dir)
+    raw_rows(archive, load_time).write.mode("append").format("parquet").partitionBy("year", "month").saveAsTable(table)
     if quarantine_dir is not None:
         bad = archive.where(parse_instant("datetime").isNull()).withColumn("reason", F.lit("bad_datetime"))
         bad.write.mode("append").parquet(quarantine_dir)
 
 
-def read_raw(spark: SparkSession, table_dir: str) -> DataFrame:
-    cols = [f.name for f in schemas.RAW_TABLE.fields]
-    return spark.read.schema(schemas.RAW_TABLE).parquet(table_dir).select(*cols)
-
-
-def scan_raw(spark: SparkSession, table_dir: str, parameter: str | None = "pm25", location_id: int | None = None,
+def scan_raw(spark: SparkSession, table: str, parameter: str | None = "pm25", location_id: int | None = None,
              year: int | None = None, month: str | None = None) -> DataFrame:
     """Read one parameter (and optionally one station, year or month) from the raw table.
 
     Year and month are partition columns, so those filters prune folders;
     parameter and station filters are pushed into the Parquet scan.
     """
-    df = read_raw(spark, table_dir)
-    if year is not None:
-        df = df.where(F.col("year") == F.lit(year))
-    if month is not None:
-        df = df.where(F.col("month") == F.lit(month))
-    if parameter is not None:
-        df = df.where(F.col("parameter") == F.lit(parameter))
-    if location_id is not None:
-        df = df.where(F.col("location_id") == F.lit(location_id))
+    df = spark.table(table)
+    for column, wanted in (("year", year), ("month", month), ("parameter", parameter), ("location_id", location_id)):
+        if wanted is not None:
+            df = df.where(F.col(column) == F.lit(wanted))
     return df
 
 
-def raw_archive_load(spark: SparkSession, tables_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
-                     target_dir: str | None = None) -> DataFrame:
-    """Load every valid archive line into a raw table and return the table.
+def load_archive_table(spark: SparkSession, tables_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, table: str | None = None) -> str:
+    """Load the archive once into a raw table and return the table's name.
 
-    The raw table lives in ``target_dir`` (a fresh folder under the shared
-    root when not given), partitioned by year and month from the path.
+    ``table`` is a schema and table name.  Without it a new table is made, so
+    that loads of different archives stay apart.
     """
-    target = target_dir or fresh_dir(spark, "raw_archive_load")
-    M.ensure_database(spark, "smogcast_raw", f"{target}/db")
-    load_raw(spark, tables.archive_records(spark, tables_dir), f"{target}/raw", load_time,
-             quarantine_dir=f"{target}/quarantine")
-    return read_raw(spark, f"{target}/raw")
+    folder = fresh_dir(spark, "raw_archive_load")
+    table = table or f"{RAW_SCHEMA}.archive_{folder.rsplit('/', 1)[1]}"
+    create_raw_table(spark, table, f"{folder}/raw")
+    load_raw(tables.archive_records(spark, tables_dir), table, load_time, f"{folder}/quarantine")
+    return table
+
+
+def raw_archive_load(spark: SparkSession, tables_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
+                     table: str | None = None) -> DataFrame:
+    """Load every valid archive line into a raw table, partitioned by year and month, and return the table."""
+    return spark.table(load_archive_table(spark, tables_dir, load_time, table)).select(*schemas.RAW_TABLE.names)
+
+
+def raw_table_inventory(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """What the raw table holds per station, month and parameter after a load, asked by the table's name."""
+    name = load_archive_table(spark, tables_dir, table=table)
+    return spark.sql(f"""
+        SELECT location_id, year, month, parameter, count(*) AS n_rows, count(DISTINCT sensors_id) AS n_sensors,
+               min(datetime) AS first_datetime, max(datetime) AS last_datetime
+        FROM {name} GROUP BY location_id, year, month, parameter""")
+
+
+def archive_csv_scan(spark: SparkSession, tables_dir: str, location_id: int | None = None, year: int | None = None) -> DataFrame:
+    """Land the archive's files gzipped in their folders and read them back as text, of one station or year if given."""
+    root = fresh_dir(spark, "archive_csv_scan")
+    land_files(tables.archive_files(spark, tables_dir), root)
+    return read_archive_csv(spark, root, location_id, year)
 
 
 def dedupe(archive: DataFrame) -> DataFrame:
@@ -233,6 +251,12 @@ SELECT location_id, sensors_id, location, {_q.instant('datetime')} AS datetime,
   TIMESTAMPTZ '2026-01-02 00:00:00+00' AS ingestion_datetime
 FROM archive_records WHERE {_q.instant('datetime')} IS NOT NULL"""
 
+#: What the raw table holds per station, month and parameter.
+RAW_TABLE_INVENTORY_SQL = f"""
+SELECT location_id, year, month, parameter, count(*) AS n_rows, count(DISTINCT sensors_id) AS n_sensors,
+  min(datetime) AS first_datetime, max(datetime) AS last_datetime
+FROM ({RAW_ARCHIVE_LOAD_SQL}) GROUP BY ALL"""
+
 _PARSED = f"""
 p AS (SELECT location_id, sensors_id, parameter, {_q.instant('datetime')} AS ts, {_q.decimal('value')} AS v
       FROM archive_records),

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.functions.parse import parse_instant
-from smogcast.operators.readings import SERVING, valid_readings
+from smogcast.functions.timeutil import hour_floor, local_clock, local_date, local_micros
+from smogcast.operators.readings import SERVING, TRAINING, hourly_mean, valid_readings
 from smogcast.plans import sqlparts as _q
+from smogcast.plans.archive import UNIFIED_READINGS_SQL, unified_readings
 from smogcast.sources import tables
 
 #: Labels shown with local times: the day heading and the short timestamp.
@@ -61,6 +63,27 @@ def readings_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.date_format(local, TIME_LABEL).alias("time_label"))
 
 
+def daily_summary(readings: DataFrame, zone: str = "Africa/Nairobi", threshold: float = 150.0) -> DataFrame:
+    """Hourly PM2.5 means of a readings table, summed up by calendar day in a named time zone.
+
+    An hour belongs to the day of its start by the zone's rule at that instant,
+    daylight saving included.  Columns: location_id, local_date, hours, mean,
+    max, peak_local (wall-clock start of the highest hour, the earliest of
+    equals) and hours_above the threshold.  Days without readings are left out.
+    """
+    valid = valid_readings(readings, TRAINING).withColumn("hour_utc", hour_floor("captured_at_utc"))
+    hourly = hourly_mean(valid, ["location_id"], value="pm25_value").withColumn("_local", local_micros("hour_utc", zone))
+    peak = F.min_by("_local", F.struct(-F.col("pm25"), "hour_utc"))
+    return hourly.groupBy("location_id", local_date(F.col("_local")).alias("local_date")).agg(
+        F.count("pm25").alias("hours"), F.avg("pm25").alias("mean"), F.max("pm25").alias("max"), local_clock(peak).alias("peak_local"),
+        F.count_if(F.col("pm25") > threshold).alias("hours_above"))
+
+
+def local_day_summary(spark: SparkSession, tables_dir: str, zone: str = "Africa/Nairobi") -> DataFrame:
+    """Daily PM2.5 per station over stored and archive readings, by calendar day in ``zone``."""
+    return daily_summary(unified_readings(spark, tables_dir), zone)
+
+
 def archive_misfiled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive lines stored in a file other than their station-local day's file.
 
@@ -112,3 +135,13 @@ e AS (SELECT *, printf('locationid=%d/year=%s/month=%s/location-%d-%s.csv.gz', l
         strftime(lt, '%m'), location_id, strftime(lt, '%Y%m%d')) AS expected_file FROM l)
 SELECT location_id, sensors_id, parameter, datetime, source_file, expected_file FROM e
 WHERE source_file <> expected_file"""
+
+#: Daily summary by calendar day in Nairobi.
+LOCAL_DAY_SUMMARY_SQL = f"""
+WITH u AS ({UNIFIED_READINGS_SQL}),
+h AS (SELECT location_id, {_q.hour('captured_at_utc')} AS hour_utc, avg(pm25_value) AS v FROM u
+      WHERE pm25_value > 0 AND pm25_value <= 500 GROUP BY ALL),
+l AS (SELECT *, hour_utc AT TIME ZONE 'Africa/Nairobi' AS t FROM h)
+SELECT location_id, CAST(t AS DATE) AS local_date, count(*) AS hours, avg(v) AS mean, max(v) AS max,
+  strftime(first(t ORDER BY v DESC, hour_utc), '%H:%M') AS peak_local, count(*) FILTER (v > 150) AS hours_above
+FROM l GROUP BY ALL"""

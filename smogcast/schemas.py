@@ -23,6 +23,10 @@ ARCHIVE_RECORDS = T.StructType([
 ARCHIVE_CSV_TEXT = T.StructType([T.StructField(f.name, T.StringType()) for f in ARCHIVE_RECORDS.fields
                                  if f.name != "source_file"])
 
+#: Landed archive files: a landing id, the path in the archive and the uncompressed text.
+ARCHIVE_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()), T.StructField("content", T.StringType())])
+
 STORED_READINGS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("location_id", T.LongType()),

@@ -36,6 +36,10 @@ def archive_records(spark: SparkSession, tables_dir: str, parameter: str | None
     return read_table(spark, tables_dir, "archive_records", where)
 
 
+def archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.ARCHIVE_FILES).parquet(table_path(tables_dir, "archive_files"))
+
+
 def stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stored_readings")
 

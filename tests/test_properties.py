@@ -27,9 +27,9 @@ def test_backfill_twice_adds_nothing(spark, data_root, scratch):
 
 def test_raw_load_twice_keeps_every_row_twice(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
-    once = archive.raw_archive_load(spark, tables, target_dir=f"{scratch}/raw")
+    once = archive.raw_archive_load(spark, tables, table="raw_load_test.archive")
     n = once.count()
-    twice = archive.raw_archive_load(spark, tables, target_dir=f"{scratch}/raw")
+    twice = archive.raw_archive_load(spark, tables, table="raw_load_test.archive")
     assert twice.count() == 2 * n
     months = {r.month for r in twice.select("month").distinct().collect()}
     assert all(len(m) == 2 for m in months)
@@ -144,9 +144,9 @@ def test_results_ignore_session_time_zone(spark, data_root):
 
 def test_raw_scan_prunes_partitions(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
-    loaded = archive.raw_archive_load(spark, tables, target_dir=f"{scratch}/rawscan")
+    loaded = archive.raw_archive_load(spark, tables, table="raw_scan_test.archive")
     some = loaded.where("parameter = 'pm25'").select("year", "month", "location_id").first()
-    got = archive.scan_raw(spark, f"{scratch}/rawscan/raw", "pm25", some.location_id, some.year, some.month)
+    got = archive.scan_raw(spark, "raw_scan_test.archive", "pm25", some.location_id, some.year, some.month)
     want = loaded.where((F.col("parameter") == "pm25") & (F.col("location_id") == some.location_id)
                         & (F.col("year") == some.year) & (F.col("month") == some.month))
     assert got.count() == want.count() > 0
