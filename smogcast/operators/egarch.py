@@ -18,7 +18,8 @@ import math
 import numpy as np
 
 SQRT_2_OVER_PI = math.sqrt(2.0 / math.pi)
-LOG_VAR_CLAMP = 60.0
+#: Log variance before the first change of a series that starts without any.
+STILL = -60.0
 INIT_WEIGHT_DECAY = 0.94
 INIT_WINDOW = 75
 PARAM_NAMES = ("omega", "alpha", "gamma", "beta", "nu")
@@ -30,27 +31,31 @@ def initial_log_var(r: np.ndarray) -> float:
     w = INIT_WEIGHT_DECAY ** np.arange(m)
     w = w / w.sum()
     v = float(w @ (r[:m] ** 2))
-    return math.log(v) if v > 0 else -LOG_VAR_CLAMP
+    return math.log(v) if v > 0 else STILL
 
 
 def filter_log_var(r: np.ndarray, omega: float, alpha: float, gamma: float, beta: float,
                    offsets: np.ndarray | None = None, lns2_start: float | None = None) -> np.ndarray:
-    """ln s2_t for t = 1..n (``offsets`` adds a per-row term to the log-variance equation)."""
+    """ln s2_t for t = 1..n (``offsets`` adds a per-row term to the log-variance equation).
+
+    From where the variance leaves the range of numbers the result is NaN.
+    """
     omega, alpha, gamma, beta = float(omega), float(alpha), float(gamma), float(beta)
     n = len(r)
-    out = np.empty(n)
+    out = np.full(n, np.nan)
     lns2 = initial_log_var(r) if lns2_start is None else lns2_start
     exp = math.exp
-    clamp = LOG_VAR_CLAMP
     rl = r.tolist()
     off = offsets.tolist() if offsets is not None else None
     for t in range(n):
+        if not -1400 < lns2 < 1400:
+            break
         out[t] = lns2
         z = rl[t] / exp(0.5 * lns2)
         nxt = omega + alpha * (abs(z) - SQRT_2_OVER_PI) + gamma * z + beta * lns2
         if off is not None and t + 1 < n:
             nxt += off[t + 1]
-        lns2 = clamp if nxt > clamp else (-clamp if nxt < -clamp else nxt)
+        lns2 = nxt
     return out
 
 
@@ -176,8 +181,6 @@ def loglik_and_gradient(r: np.ndarray, theta: np.ndarray, design: np.ndarray | N
             nxt += offsets[t + 1]
             f = drows[t + 1]
             dx = [f[j] + k * dx[j] for j in range(m)]
-        if nxt > LOG_VAR_CLAMP or nxt < -LOG_VAR_CLAMP:
-            nxt = max(-LOG_VAR_CLAMP, min(LOG_VAR_CLAMP, nxt))
         lns2 = nxt
     h = np.asarray(h)
     dh = np.asarray(rows)
@@ -234,13 +237,15 @@ def bfgs(fg, x0: np.ndarray, max_iter: int = 300, gtol: float = 1e-6):
     return x, f, False
 
 
-def fit(r: np.ndarray, design: np.ndarray | None = None, restarts=None):
+def fit(r: np.ndarray, design: np.ndarray | None = None, restarts=None, nested: dict | None = None):
     """Maximum-likelihood EGARCH(1,1,1)-t fit of a residual series.
 
     ``design`` (n x m) adds m regressors to the log-variance equation.
     BFGS with the exact gradient runs from a few starting points; a short
     Nelder-Mead polish from the best point guards against a stall where
-    the surface is flat (nu near 2).  Returns dict(params, loglik, converged).
+    the surface is flat (nu near 2).  ``nested`` is a fit of the same series
+    without ``design``; the search also starts from there, and the result is
+    never worse.  Returns dict(params, loglik, converged).
     """
     m = 0 if design is None else design.shape[1]
     lv = float(np.log(np.mean(r * r))) if np.any(r != 0) else 0.0
@@ -248,7 +253,7 @@ def fit(r: np.ndarray, design: np.ndarray | None = None, restarts=None):
     def fg(theta):
         try:
             ll, g = loglik_and_gradient(r, theta, design)
-        except (OverflowError, ValueError, FloatingPointError):
+        except (OverflowError, ValueError, ZeroDivisionError):
             return math.inf, np.zeros(len(theta))
         if not math.isfinite(ll) or not np.all(np.isfinite(g)):
             return math.inf, np.zeros(len(theta))
@@ -257,15 +262,15 @@ def fit(r: np.ndarray, design: np.ndarray | None = None, restarts=None):
     def negll(theta):
         try:
             v = loglik(r, to_params(theta), design)
-        except (OverflowError, ValueError, FloatingPointError):
+        except (OverflowError, ValueError, ZeroDivisionError):
             return 1e300
         return -v if math.isfinite(v) else 1e300
 
     starts = restarts or [(0.1, -0.05, 0.9, 6.0), (0.2, 0.0, 0.6, 3.0), (0.05, 0.0, 0.99, 6.0)]
+    points = [[lv * (1 - b0), a0, g0, b0, nu0] for a0, g0, b0, nu0 in starts] + ([nested["params"]] if nested else [])
     best = None
-    for a0, g0, b0, nu0 in starts:
-        p0 = np.concatenate([[lv * (1 - b0), a0, g0, b0, nu0], np.zeros(m)])
-        x, fx, conv = bfgs(fg, to_theta(p0))
+    for point in points:
+        x, fx, conv = bfgs(fg, to_theta(np.concatenate([point, np.zeros(m)])))
         if best is None or fx < best[1]:
             best = (x, fx, conv)
     if not best[2]:
@@ -274,6 +279,8 @@ def fit(r: np.ndarray, design: np.ndarray | None = None, restarts=None):
         if fx < best[1]:
             best = (x, fx, conv)
     params = to_params(best[0])
+    if nested and -best[1] < nested["loglik"]:
+        return {"params": np.concatenate([nested["params"], np.zeros(m)]), "loglik": nested["loglik"], "converged": nested["converged"]}
     return {"params": params, "loglik": -best[1], "converged": bool(best[2])}
 
 
@@ -303,7 +310,6 @@ def simulate_log_var(rng: np.random.Generator, omega: float, alpha: float, gamma
     z = unit_t(rng, nu, (sims, h))
     for j in range(h):
         cur = omega + alpha * (np.abs(z_prev) - SQRT_2_OVER_PI) + gamma * z_prev + beta * lns2_prev
-        cur = np.clip(cur, -LOG_VAR_CLAMP, LOG_VAR_CLAMP)
         lns2[:, j] = cur
         z_prev = z[:, j]
         lns2_prev = cur

@@ -362,7 +362,7 @@ FROM rec WHERE j >= 1"""
 
 
 #: Training-end 24-hour forecast with the constant empirical band, by recursion.
-EMPIRICAL_BAND_SQL = "WITH RECURSIVE " + MD._FITTED + """,
+EMPIRICAL_BAND_SQL = "WITH RECURSIVE " + MD.FITTED_RESIDUALS_CTE + """,
 crit AS (SELECT location_id, quantile_cont(abs(r), 0.975) AS crit FROM sr GROUP BY ALL),
 rvs AS (SELECT location_id, hour_utc, CASE WHEN count(r) OVER w >= 24 THEN avg(abs(r)) OVER w END AS rv,
           hour_utc = max(hour_utc) OVER (PARTITION BY location_id) AS is_last

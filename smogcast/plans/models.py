@@ -105,6 +105,19 @@ def fitted_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fitted_residuals_of(tables.archive_records(spark, tables_dir, parameter="pm25"), tables.model_registry(spark, tables_dir))
 
 
+def normality(fitted: DataFrame) -> DataFrame:
+    """Jarque-Bera test of the residuals per station: n, skewness, kurtosis (3 for a normal distribution), jb_stat, p_value.
+
+    Stations with fewer than two residuals, or only equal ones, have no row.
+    """
+    x = F.col("resid")
+    moments = fitted.where(x.isNotNull()).groupBy("location_id").agg(
+        F.count(x).alias("n"), F.skewness(x).alias("skewness"), (F.kurtosis(x) + 3).alias("kurtosis"), (F.min(x) < F.max(x)).alias("_varies"))
+    tested = moments.where("_varies").drop("_varies").withColumn(
+        "jb_stat", F.col("n") / 6 * (F.col("skewness") ** 2 + (F.col("kurtosis") - 3) ** 2 / 4))
+    return tested.withColumn("p_value", F.exp(-F.col("jb_stat") / 2))
+
+
 def scaled_residuals(fitted: DataFrame) -> DataFrame:
     """r = 10 x residual on observed rows with a residual: location_id, hour_utc, r."""
     return fitted.where((F.col("is_missing") == 0) & F.col("resid").isNotNull()).select(
@@ -337,8 +350,7 @@ def model_training(spark: SparkSession, tables_dir: str, target_dir: str | None
 
 
 SUMMARY_SCHEMA = ("location_id bigint, model string, term string, estimate double, std_error double, "
-                  "loglik double, aic double, bic double, n bigint, jb_stat double, jb_p_value double, "
-                  "selected boolean")
+                  "loglik double, aic double, bic double, n bigint, jb_stat double, jb_p_value double")
 SUMMARY_COLUMNS = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
 
 
@@ -378,40 +390,29 @@ def _hessian_se(f, x: np.ndarray) -> np.ndarray:
 
 
 def _vol_rows(key: int, r: np.ndarray, design: np.ndarray) -> list[dict]:
+    """The terms of the volatility model with the lower AIC."""
     n = len(r)
-    rows = []
-    fits = {"volatility": EG.fit(r), "volatility_fourier": EG.fit(r, design)}
-    aics = {}
-    for model, res in fits.items():
-        p = res["params"]
-        k = len(p)
-        aics[model] = 2 * k - 2 * res["loglik"]
-    best = min(aics, key=aics.get)
-    for model, res in fits.items():
-        p = res["params"]
-        k = len(p)
-        des = design if model == "volatility_fourier" else None
-        se = _hessian_se(lambda x: EG.loglik(r, x, des), p)
-        offsets = des @ p[5:] if des is not None else None
-        lns2 = EG.filter_log_var(r, p[0], p[1], p[2], p[3], offsets)
-        jb, jbp = _jarque_bera(r / np.exp(0.5 * lns2))
-        terms = list(EG.PARAM_NAMES) + (["delta_sin_24", "delta_cos_24", "delta_sin_168", "delta_cos_168"]
-                                        if des is not None else [])
-        for term, est, s in zip(terms, p, se):
-            rows.append({"location_id": key, "model": model, "term": term, "estimate": float(est),
-                         "std_error": float(s), "loglik": res["loglik"], "aic": aics[model],
-                         "bic": k * math.log(n) - 2 * res["loglik"], "n": n, "jb_stat": jb, "jb_p_value": jbp,
-                         "selected": model == best})
-    return rows
+    plain = EG.fit(r)
+    seasonal = EG.fit(r, design, nested=plain)
+    aic = lambda res: 2 * len(res["params"]) - 2 * res["loglik"]
+    model, res, des = ("volatility", plain, None) if aic(plain) <= aic(seasonal) else ("volatility_fourier", seasonal, design)
+    p, k = res["params"], len(res["params"])
+    se = _hessian_se(lambda x: EG.loglik(r, x, des), p)
+    lns2 = EG.filter_log_var(r, p[0], p[1], p[2], p[3], des @ p[5:] if des is not None else None)
+    jb, jbp = _jarque_bera(r / np.exp(0.5 * lns2))
+    terms = [*EG.PARAM_NAMES, "delta_sin_24", "delta_cos_24", "delta_sin_168", "delta_cos_168"]
+    return [{"location_id": key, "model": model, "term": term, "estimate": float(est), "std_error": float(s), "loglik": res["loglik"],
+             "aic": aic(res), "bic": k * math.log(n) - 2 * res["loglik"], "n": n, "jb_stat": jb, "jb_p_value": jbp}
+            for term, est, s in zip(terms, p, se)]
 
 
 def summary_of(archive: DataFrame, registry: DataFrame) -> DataFrame:
     """Coefficients with standard errors, likelihood, AIC, BIC and Jarque-Bera per station and model.
 
     The mean model is the station's latest saved one, with Gauss-Newton
-    errors from its Gram matrix on the training frame.  Both volatility
-    models (plain and with Fourier terms) are fitted to the scaled
-    residuals; ``selected`` marks the lower-AIC one.
+    errors from its Gram matrix on the training frame.  The volatility model
+    is the one with the lower AIC of a plain fit to the scaled residuals and
+    one with Fourier terms.
     """
     frame = training_frame_of(archive)
     saved = registry_mean(registry)
@@ -434,12 +435,13 @@ def summary_of(archive: DataFrame, registry: DataFrame) -> DataFrame:
                 for term, est, e in zip(("phi1", "phi2", "b"), (a1, a2, g), se):
                     out.append({"location_id": int(row["location_id"]), "model": "mean", "term": term,
                                 "estimate": est, "std_error": float(e), "loglik": ll, "aic": 8 - 2 * ll,
-                                "bic": 4 * math.log(n) - 2 * ll, "n": n, "jb_stat": None, "jb_p_value": None,
-                                "selected": True})
+                                "bic": 4 * math.log(n) - 2 * ll, "n": n, "jb_stat": None, "jb_p_value": None})
             yield pd.DataFrame(out, columns=SUMMARY_COLUMNS)
 
-    mean_part = grams.mapInPandas(mean_rows, SUMMARY_SCHEMA)
-    r = scaled_residuals(fitted_values(frame, saved))
+    fitted = fitted_values(frame, saved)
+    tests = normality(fitted).select("location_id", "jb_stat", F.col("p_value").alias("jb_p_value"))
+    mean_part = grams.mapInPandas(mean_rows, SUMMARY_SCHEMA).drop("jb_stat", "jb_p_value").join(tests, "location_id", "left")
+    r = scaled_residuals(fitted)
     terms = fourier_terms_of(frame).drop("t")
     data = r.join(terms, ["location_id", "hour_utc"])
 
@@ -467,7 +469,8 @@ m AS (SELECT location_id, "mean".phi1 AS p1, "mean".phi2 AS p2, "mean".b AS b, "
       FROM model_registry
       QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY trained_at DESC, model_id DESC) = 1)"""
 
-_FITTED = _q.TRAINING_FRAME + "," + _LATEST_MODEL + """,
+#: Fitted values of the latest mean models, as CTE ``fitted``, and scaled residuals as ``sr``.
+FITTED_RESIDUALS_CTE = _q.TRAINING_FRAME + "," + _LATEST_MODEL + """,
 f AS (SELECT frame.location_id, hour_utc, is_missing, ln(imputed + off) AS y, p1, p2, b, off,
         row_number() OVER (PARTITION BY frame.location_id ORDER BY hour_utc) AS rn
       FROM frame JOIN m USING (location_id)),
@@ -482,22 +485,22 @@ fitted AS (
 sr AS (SELECT location_id, hour_utc, 10 * (y - y_hat) AS r FROM fitted WHERE is_missing = 0 AND y_hat IS NOT NULL)"""
 
 #: One-step fitted values and residuals under each station's latest saved mean model.
-FITTED_RESIDUALS_SQL = "WITH " + _FITTED + """
+FITTED_RESIDUALS_SQL = "WITH " + FITTED_RESIDUALS_CTE + """
 SELECT location_id, hour_utc, y, is_missing, y_hat, y - y_hat AS resid, exp(y_hat) - off AS level_hat FROM fitted"""
 
 #: Rolling mean absolute scaled residual over 72 observed rows (at least 24).
-REALISED_VOLATILITY_SQL = "WITH " + _FITTED + """
+REALISED_VOLATILITY_SQL = "WITH " + FITTED_RESIDUALS_CTE + """
 SELECT location_id, hour_utc, abs(r) AS abs_r,
   CASE WHEN count(r) OVER w >= 24 THEN avg(abs(r)) OVER w END AS rv,
   hour_utc = max(hour_utc) OVER (PARTITION BY location_id) AS is_last
 FROM sr WINDOW w AS (PARTITION BY location_id ORDER BY hour_utc ROWS BETWEEN 71 PRECEDING AND CURRENT ROW)"""
 
 #: 97.5th percentile of absolute scaled residuals.
-SHOCK_QUANTILE_SQL = "WITH " + _FITTED + """
+SHOCK_QUANTILE_SQL = "WITH " + FITTED_RESIDUALS_CTE + """
 SELECT location_id, count(*) AS n, quantile_cont(abs(r), 0.975) AS crit FROM sr GROUP BY ALL"""
 
 #: First lag below one half in the ACF of squared scaled residuals.
-VOLATILITY_HALF_LIFE_SQL = "WITH " + _FITTED + """,
+VOLATILITY_HALF_LIFE_SQL = "WITH " + FITTED_RESIDUALS_CTE + """,
 x AS (SELECT location_id, row_number() OVER (PARTITION BY location_id ORDER BY hour_utc) AS t,
         r * r - avg(r * r) OVER (PARTITION BY location_id) AS c, count(*) OVER (PARTITION BY location_id) AS n
       FROM sr),
@@ -512,7 +515,7 @@ SELECT den.location_id, CAST(min(lag) FILTER (WHERE acf < 0.5) AS INTEGER) AS ha
   max(acf) FILTER (WHERE lag = 24) AS acf_24, max(acf) FILTER (WHERE lag = 72) AS acf_72
 FROM den LEFT JOIN ac USING (location_id) WHERE den.d > 0 GROUP BY den.location_id"""
 
-_STANDARDISED = _FITTED + """,
+_STANDARDISED = FITTED_RESIDUALS_CTE + """,
 x AS (SELECT location_id, hour_utc, r, row_number() OVER (PARTITION BY location_id ORDER BY hour_utc) AS t FROM sr),
 v AS (SELECT location_id, vol.omega AS omega, vol.alpha AS alpha, vol.gamma AS gamma, vol.beta AS beta
       FROM model_registry WHERE vol IS NOT NULL
