@@ -1,6 +1,7 @@
-"""Correlations and autocorrelation functions, as keyed aggregates.
+"""Correlations and autocorrelation functions per key.
 
-Pearson correlation is computed from pairwise-complete sums with a
+Correlations of a series with itself take one vectorised pass over the key's
+series.  Pearson correlation of two columns is computed from pairwise-complete sums with a
 guarded division, so a constant column yields NULL instead of failing
 the whole job (ANSI mode raises on division by zero).
 """
@@ -9,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,32 +39,45 @@ def pairwise_corr(df: DataFrame, keys: list[str], x: str, y: str, name: str = "c
     return agg.select(*keys, corr.alias(name), F.col(count_name))
 
 
-def acf(series: DataFrame, key: str, order: str, value: str, max_lag: int,
-        max_lag_cap_by_n: bool = True) -> DataFrame:
+def acf(series: DataFrame, key: str, order: str, value: str, max_lag: int) -> DataFrame:
     """Sample autocorrelation per key for lags 0..K, K = min(max_lag, n - 1).
 
     r_k = sum_{t>k} (x_t - m)(x_{t-k} - m) / sum_t (x_t - m)^2 with one
-    overall mean m.  Rows are numbered per key; the centred value and its
-    k-row lags come from one window pass, and one keyed aggregate sums
-    every lag product.  Keys with n < 2 or zero variance give no rows.
-    Columns: key, lag, acf, n.
+    overall mean m.  All lags of a key come from one Fourier transform of its
+    series, padded so that its ends do not meet.  Keys with fewer than two
+    values, or only equal ones, give no rows.  Columns: key, lag, acf, n.
     """
-    w = Window.partitionBy(key).orderBy(order)
-    whole = Window.partitionBy(key)
-    series = per_key_tasks(series.where(F.col(value).isNotNull()).select(key, order, value), key)
-    centred = series.select(
-        key, order, F.col(value).alias("_x"), (F.col(value) - F.avg(value).over(whole)).alias("_c"))
-    products = [F.col("_c") * F.lag("_c", k).over(w) for k in range(0, max_lag + 1)]
-    sums = centred.select(key, "_x", F.array(*products).alias("_p")).groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), (F.min("_x") < F.max("_x")).alias("_varies"),
-        *[F.sum(F.col("_p")[k]).alias(f"_s{k}") for k in range(0, max_lag + 1)])
-    sums = sums.where((F.col("n") >= 2) & F.col("_varies") & (F.col("_s0") > 0))
-    long = sums.select(key, "n", "_s0", F.posexplode(
-        F.array(*[F.col(f"_s{k}") for k in range(0, max_lag + 1)])).alias("lag", "_s"))
-    out = long.select(key, F.col("lag").cast("int").alias("lag"), (F.col("_s") / F.col("_s0")).alias("acf"), "n")
-    if max_lag_cap_by_n:
-        out = out.where(F.col("lag") <= F.col("n") - 1)
-    return out
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf.sort_values(order)[value].to_numpy(dtype=float)
+        n = len(x)
+        sums = np.zeros(0)
+        if n > 1 and x.min() < x.max():
+            power = np.abs(np.fft.rfft(x - x.mean(), 1 << (2 * n - 1).bit_length())) ** 2
+            sums = np.fft.irfft(power)[:min(max_lag, n - 1) + 1]
+        return pd.DataFrame({key: pdf[key].iloc[0], "lag": np.arange(len(sums)), "acf": sums / sums[:1], "n": n})
+
+    rows = per_key_tasks(series.where(F.col(value).isNotNull()).select(key, order, value), key)
+    return rows.groupBy(key).applyInPandas(run, f"{key} {series.schema[key].dataType.simpleString()}, lag int, acf double, n bigint")
+
+
+def lagged_corr(grid: DataFrame, key: str, order: str, value: str, max_lag: int) -> DataFrame:
+    """Pearson correlation per key of a gap-free grid's values with those 1..max_lag rows earlier.
+
+    Only pairs without a null count; corr is null for fewer than two of them or
+    where one side never varies.  Columns: key, lag, corr, n_pairs.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf.sort_values(order)[value].to_numpy(dtype=float)
+        rows = []
+        for lag in range(1, max_lag + 1):
+            pairs = np.stack([x[lag:], x[:max(len(x) - lag, 0)]])
+            pairs = pairs[:, ~np.isnan(pairs).any(axis=0)]
+            varied = pairs.shape[1] > 1 and (pairs.min(axis=1) < pairs.max(axis=1)).all()
+            rows.append((pdf[key].iloc[0], lag, np.corrcoef(pairs)[0, 1] if varied else None, pairs.shape[1]))
+        return pd.DataFrame(rows, columns=[key, "lag", "corr", "n_pairs"])
+
+    return per_key_tasks(grid.select(key, order, value), key).groupBy(key).applyInPandas(
+        run, f"{key} {grid.schema[key].dataType.simpleString()}, lag int, corr double, n_pairs bigint")
 
 
 def bartlett_band(acf_df: DataFrame, key: str) -> DataFrame:

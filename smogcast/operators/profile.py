@@ -8,31 +8,32 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogcast.operators.quantiles import exact_quantiles
+from smogcast.operators.quantiles import quantiles_of, value_counts
+from smogcast.operators.tasks import per_key_tasks
 
 QUARTILES = [0.25, 0.5, 0.75]
 
-#: Largest per-key table broadcast to raw values.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
 
 def describe_numeric(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """n, mean, sample std (NULL when n < 2), min, quartiles and max per key.
 
-    Moments come from one partially aggregated pass; quartiles from
-    ``exact_quantiles``, which stays distributed for a key holding most rows.
+    All statistics come from the counts of distinct values.  Deviations are
+    taken from the median, so that they keep their digits.
     """
-    v = F.col(value)
-    present = df.where(v.isNotNull())
-    moments = present.groupBy(*keys).agg(
-        F.avg(v).alias("mean"), F.when(F.count(v) >= 2, F.stddev_samp(v)).alias("std"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-    q = exact_quantiles(present, keys, value, QUARTILES, ["p25", "p50", "p75"])
-    return q.join(moments, keys).select(*keys, "n", "mean", "std", "min", "p25", "p50", "p75", "max")
+    counts = value_counts(df, keys, value)
+    rows = counts.join(quantiles_of(counts, keys, QUARTILES, ["p25", "p50", "p75"]), keys)
+    gap, n = F.col("_v") - F.col("p50"), F.first("n")
+    mean_gap = F.sum(F.col("_c") * gap) / n
+    spread = F.sum(F.col("_c") * gap * gap) - n * mean_gap * mean_gap
+    std = F.when(F.min("_v") == F.max("_v"), F.lit(0.0)).otherwise(F.sqrt(F.greatest(spread, F.lit(0.0)) / (n - 1)))
+    return rows.groupBy(*keys).agg(
+        n.alias("n"), (F.first("p50") + mean_gap).alias("mean"), F.when(n >= 2, std).alias("std"), F.min("_v").alias("min"),
+        *[F.first(q).alias(q) for q in ("p25", "p50", "p75")], F.max("_v").alias("max"))
 
 
 def describe_categorical(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -71,25 +72,18 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Quartiles, IQR, whiskers at the most extreme values within 1.5 IQR, outlier count."""
-    v = F.col(value)
-    vals = df.where(v.isNotNull()).select(*keys, v.alias("v"))
-    q = exact_quantiles(vals, keys, "v", QUARTILES, ["q1", "median", "q3"])
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo = F.col("q1") - 1.5 * F.col("iqr")
-    hi = F.col("q3") + 1.5 * F.col("iqr")
-    # Whiskers are the most extreme values inside the fences, so a value is
-    # outside a whisker exactly when it is outside the fence.  The per-key
-    # table (one row per key) is broadcast to the raw values when its
-    # checked size allows, so a key holding most rows is never shuffled
-    # into one task; beyond the limit a plain join is left to skew handling.
-    q = q.checkpoint(eager=True)
-    small = q.count() <= BROADCAST_KEYS_LIMIT
-    joined = vals.join(F.broadcast(q) if small else q, keys)
-    return joined.groupBy(*keys, "n", "q1", "median", "q3", "iqr").agg(
-        F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("upper_whisker"),
-        F.count(F.when((F.col("v") < lo) | (F.col("v") > hi), 1)).alias("n_outliers"))
+    """Quartiles, IQR, whiskers at the most extreme values within 1.5 IQR, outlier count.
+
+    A value lies outside a whisker exactly when it lies outside the fence at
+    1.5 IQR, so the counts of distinct values tell both.
+    """
+    counts = value_counts(df, keys, value)
+    q = quantiles_of(counts, keys, QUARTILES, ["q1", "median", "q3"]).withColumn("iqr", F.col("q3") - F.col("q1"))
+    inside = F.col("_v").between(F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr"))
+    columns = ["n", "q1", "median", "q3", "iqr"]
+    return counts.join(q, keys).groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in columns], F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
+        F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"), F.sum(F.when(inside, 0).otherwise(F.col("_c"))).alias("n_outliers"))
 
 
 def density_histogram(df: DataFrame, keys: list[str], value: str, bins: int = 50) -> DataFrame:
@@ -121,25 +115,21 @@ def density_histogram(df: DataFrame, keys: list[str], value: str, bins: int = 50
     return varied.unionByName(flat)
 
 
-def kernel_density(df: DataFrame, keys: list[str], value: str, points: int = 200) -> DataFrame:
+def kernel_density(df: DataFrame, key: str, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density per key on an even grid, Scott bandwidth s n^(-1/5).
 
-    Grid points are joined to the key's values (one shuffle on the key),
-    so the work is points x values per key, spread over the key's tasks.
+    A key's values are taken in one vectorised pass, a block at a time.  Keys
+    with fewer than two values, or only equal ones, give no rows.
     """
-    v = F.col(value)
-    vals = df.where(v.isNotNull()).select(*keys, v.alias("v"))
-    stats = vals.groupBy(*keys).agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
-                                    F.min("v").alias("lo"), F.max("v").alias("hi"))
-    stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
-        "h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    start = F.col("lo") - 3 * F.col("h")
-    step = (F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1)
-    grid = stats.select(*keys, "n", "h", "hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-                        start.alias("_start"), step.alias("_step"))
-    grid = grid.withColumn("x", F.when(F.col("point") == points - 1, F.col("hi") + 3 * F.col("h"))
-                           .otherwise(F.col("_start") + F.col("point") * F.col("_step")))
-    kern = F.exp(-F.pow(F.col("x") - F.col("v"), 2) / (2 * F.pow(F.col("h"), 2)))
-    dens = (grid.join(vals, keys).groupBy(*keys, "point", "x", "n", "h").agg(F.sum(kern).alias("_k")))
-    return dens.select(*keys, "point", "x",
-                       (F.col("_k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        v = pdf[value].to_numpy(dtype=float)
+        n = len(v)
+        if n < 2 or v.min() == v.max():
+            return pd.DataFrame({key: [], "point": [], "x": [], "density": []})
+        h = v.std(ddof=1) * n ** -0.2
+        x = np.linspace(v.min() - 3 * h, v.max() + 3 * h, points)
+        kernels = sum(np.exp(-((x[:, None] - v[i:i + 4096]) / h) ** 2 / 2).sum(axis=1) for i in range(0, n, 4096))
+        return pd.DataFrame({key: pdf[key].iloc[0], "point": np.arange(points), "x": x, "density": kernels / (n * h * math.sqrt(2 * math.pi))})
+
+    rows = per_key_tasks(df.where(F.col(value).isNotNull()).select(key, value), key)
+    return rows.groupBy(key).applyInPandas(run, f"{key} {df.schema[key].dataType.simpleString()}, point int, x double, density double")

@@ -1,50 +1,41 @@
 """Exact quantiles that stay distributed when one key holds most of the rows.
 
-Spark's exact ``percentile`` merges every distinct value of a group in
-one task.  Here the distinct (key, value) pairs are counted with partial
-aggregation, range-partitioned on (key, value) and checkpointed once.
-When every key has few distinct values (a checked bound), the weighted
-``percentile`` runs on those counts, one small map per key.  Otherwise a
-hot key is spread over many sorted partitions.  Each partition knows
-the running count of its chunk of every key; a small per-(key, partition)
-table turns chunks into offsets; the handful of target ranks per key are
-joined on (key, partition), never on the key alone.  Quantiles use
-linear interpolation at position q (n - 1), as ``percentile`` does.
+The distinct (key, value) pairs are counted with partial aggregation,
+range-partitioned on (key, value) and checkpointed once, so a hot key is spread
+over many sorted partitions.  Each partition knows the running count of its
+chunk of every key; a small per-(key, partition) table turns chunks into
+offsets; the handful of target ranks per key are joined on (key, partition),
+never on the key alone.  Quantiles use linear interpolation at position
+q (n - 1), as ``percentile`` does.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogcast.session import ensure_checkpoint_dir
 
 
-#: Largest number of distinct values per key merged in one task.
-IN_TASK_DISTINCT_LIMIT = 1_000_000
+def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """How often each distinct value (NULLs ignored) occurs per key: keys, _v, _c and the partition _part, in order of keys and values."""
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = (df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    return counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    names: list[str] | None = None, in_task_limit: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str] | None = None) -> DataFrame:
     """One row per key: n and the exact quantiles of ``value`` (NULLs ignored).
 
     Columns: keys, n, then one column per probability (named by ``names``
     or q0, q1, ...).
     """
-    names = names or [f"q{i}" for i in range(len(probs))]
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    counts = (df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    ranged = counts.repartitionByRange(*keys, "_v").checkpoint(eager=True)
-    widest = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    limit = IN_TASK_DISTINCT_LIMIT if in_task_limit is None else in_task_limit
-    if widest <= limit:
-        q = ranged.groupBy(*keys).agg(F.sum("_c").alias("n"), F.percentile("_v", probs, F.col("_c")).alias("_q"))
-        return q.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    return quantiles_of(value_counts(df, keys, value), keys, probs, names or [f"q{i}" for i in range(len(probs))])
+
+
+def quantiles_of(ranged: DataFrame, keys: list[str], probs: list[float], names: list[str]) -> DataFrame:
+    """``exact_quantiles`` from the result of ``value_counts``."""
     chunk = ranged.groupBy(*keys, "_part").agg(F.sum("_c").alias("_chunk"))
     by_key = Window.partitionBy(*keys)
     chunk = chunk.withColumn("_before", F.coalesce(F.sum("_chunk").over(
@@ -73,9 +64,3 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         F.max(F.when(F.col("_i") == i, interp)).alias(name) for i, name in enumerate(names)])
     n = chunk.groupBy(*keys).agg(F.first("_n").alias("n"))
     return n.join(wide, keys).select(*keys, "n", *names)
-
-
-def check_probs(probs: list[float]) -> None:
-    for p in probs:
-        if not 0.0 <= p <= 1.0 or math.isnan(p):
-            raise ValueError(f"probabilities must lie in [0, 1], got {p}")

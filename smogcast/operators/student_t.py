@@ -1,7 +1,8 @@
-"""Student-t quantiles as a vectorised pandas UDF (no SciPy needed).
+"""Student-t quantiles for whole columns (no SciPy needed).
 
-The CDF uses the regularised incomplete beta function (Lentz continued
-fraction); the quantile inverts it by safeguarded Newton steps.
+The distribution function uses the regularised incomplete beta function (Lentz
+continued fraction).  Quantiles invert it by safeguarded Newton steps, for all
+values of an Arrow batch at once.
 """
 
 from __future__ import annotations
@@ -13,99 +14,72 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+TINY = 1e-300
+log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
+
+def continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The continued fraction of the incomplete beta function; it converges fast for x below (a + 1) / (a + b + 2)."""
+    away = lambda v: np.where(np.abs(v) < TINY, TINY, v)
+    c = np.ones_like(x)
+    d = 1 / away(1 - (a + b) * x / (a + 1))
     h = d
     for m in range(1, 300):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
+        for term in (m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)), -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))):
+            d, c = 1 / away(1 + term * d), away(1 + term / c)
+            h = h * d * c
+        if np.all(np.abs(d * c - 1) < 1e-14):
             break
     return h
 
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
-
-
-def t_cdf(t: float, nu: float) -> float:
-    x = nu / (nu + t * t)
-    tail = 0.5 * betainc(nu / 2.0, 0.5, x)
-    return 1.0 - tail if t > 0 else tail
-
-
-def t_pdf(t: float, nu: float) -> float:
-    return math.exp(math.lgamma((nu + 1) / 2) - math.lgamma(nu / 2) - 0.5 * math.log(nu * math.pi)
-                    - (nu + 1) / 2 * math.log1p(t * t / nu))
-
-
-def t_ppf(p: float, nu: float) -> float:
-    """Quantile of the ordinary Student-t with nu degrees of freedom."""
-    if p is None or nu is None or not (0.0 < p < 1.0) or not nu > 0:
-        return float("nan")
-    if p == 0.5:
-        return 0.0
-    if p < 0.5:
-        return -t_ppf(1.0 - p, nu)
-    lo, hi = 0.0, 1.0
-    while t_cdf(hi, nu) < p:
-        lo, hi = hi, hi * 2.0
-        if hi > 1e300:
-            return float("inf")
-    x = 0.5 * (lo + hi)
-    for _ in range(200):
-        f = t_cdf(x, nu) - p
-        if f > 0:
-            hi = x
-        else:
-            lo = x
-        dens = t_pdf(x, nu)
-        nxt = x - f / dens if dens > 0 else 0.5 * (lo + hi)
-        if not (lo < nxt < hi):
-            nxt = 0.5 * (lo + hi)
-        if abs(nxt - x) <= 1e-13 * max(1.0, abs(x)):
-            x = nxt
-            break
-        x = nxt
-    return x
+def log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
 
 
-@F.pandas_udf(T.DoubleType())
-def _t_quantile_udf(p: pd.Series, nu: pd.Series) -> pd.Series:
-    return pd.Series([t_ppf(float(a), float(b)) for a, b in zip(p, nu)], dtype=float)
+def beta_share(a: np.ndarray, b: np.ndarray, x: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Regularised incomplete beta function I_x(a, b) for 0 < x < 1; ``scale`` is ``log_beta(a, b)``."""
+    front = np.exp(a * np.log(x) + b * np.log1p(-x) - scale)
+    swap = x >= (a + 1) / (a + b + 2)
+    a, b, x = np.where(swap, b, a), np.where(swap, a, b), np.where(swap, 1 - x, x)
+    share = front * continued_fraction(a, b, x) / a
+    return np.where(swap, 1 - share, share)
 
 
-def t_quantile(p, nu):
-    """Column of Student-t quantiles (Arrow-batched)."""
-    return _t_quantile_udf(p, nu)
+def upper_tail(t: np.ndarray, nu: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Probability of more than ``t`` > 0; ``scale`` is ``log_beta(nu / 2, 1 / 2)``."""
+    x = np.clip(nu / (nu + t * t), TINY, 1 - 1e-16)
+    return beta_share(nu / 2, np.full_like(nu, 0.5), x, scale) / 2
 
 
-def t_ppf_array(p: np.ndarray, nu: float) -> np.ndarray:
-    return np.array([t_ppf(float(x), nu) for x in p])
+def quantiles(p: np.ndarray, nu: np.ndarray) -> np.ndarray:
+    """Quantiles of the Student-t distribution with ``nu`` degrees of freedom; NaN unless 0 < p < 1 and nu > 0."""
+    p, nu = np.broadcast_arrays(np.asarray(p, dtype=float), np.asarray(nu, dtype=float))
+    out = np.where(p == 0.5, 0.0, np.nan)
+    rows = np.flatnonzero((p > 0) & (p < 1) & (p != 0.5) & (nu > 0))
+    if not len(rows):
+        return out
+    tail, v = np.minimum(p[rows], 1 - p[rows]), nu[rows]
+    scale = log_beta(v / 2, np.full_like(v, 0.5))
+    low, high = np.zeros(len(rows)), np.ones(len(rows))
+    while (short := (upper_tail(high, v, scale) > tail) & (high < 1e150)).any():
+        low, high = np.where(short, high, low), np.where(short, 2 * high, high)
+    x = (low + high) / 2
+    for _ in range(200):
+        above = upper_tail(x, v, scale) - tail
+        low, high = np.where(above > 0, x, low), np.where(above > 0, high, x)
+        density = np.exp(-scale - np.log(v) / 2 - (v + 1) / 2 * np.log1p(x * x / v))
+        step = x + above / np.maximum(density, TINY)
+        step = np.where((step > low) & (step < high), step, (low + high) / 2)
+        done = np.abs(step - x) <= 1e-12 * np.maximum(1, x)
+        x = step
+        if done.all():
+            break
+    out[rows] = np.where(p[rows] < 0.5, -x, x)
+    return out
+
+
+@F.pandas_udf(T.DoubleType())
+def t_quantile(p: pd.Series, nu: pd.Series) -> pd.Series:
+    """Column of Student-t quantiles."""
+    return pd.Series(quantiles(p.to_numpy(dtype=float), nu.to_numpy(dtype=float)))

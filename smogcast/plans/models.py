@@ -187,7 +187,7 @@ def standardised_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ljung_box_of(std: DataFrame, lags=LJUNG_BOX_LAGS) -> DataFrame:
-    a = C.acf(std, "location_id", "hour_utc", "z2", max(lags), max_lag_cap_by_n=False)
+    a = C.acf(std, "location_id", "hour_utc", "z2", max(lags))
     out = None
     for h in lags:
         q = a.where((F.col("lag") >= 1) & (F.col("lag") <= h)).groupBy("location_id").agg(

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogcast.operators import profile as P
-from smogcast.operators.correlation import pairwise_corr
+from smogcast.operators.correlation import lagged_corr, pairwise_corr
 from smogcast.operators.readings import archive_parameter, parse_archive
-from smogcast.operators.tasks import per_key_tasks
 from smogcast.plans import sqlparts as _q
 from smogcast.plans.training import training_frame_of
 from smogcast.schemas import SOURCES
@@ -53,7 +52,7 @@ def value_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> Dat
 def kernel_density(spark: SparkSession, tables_dir: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of each station's filled hourly PM2.5 on a 200-point grid."""
     frame = training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25"))
-    return P.kernel_density(frame, ["location_id"], "pm25", points)
+    return P.kernel_density(frame, "location_id", "pm25", points)
 
 
 def value_lag_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,21 +68,9 @@ def value_lag_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def lag_correlation(spark: SparkSession, tables_dir: str, max_lag: int = 24) -> DataFrame:
-    """Pearson correlation of hourly PM2.5 with itself k clock hours earlier, k = 1..24.
-
-    All lags come from one window pass (the grid is dense, so k rows back
-    is k hours back); the lag columns are unpivoted and every (station,
-    lag) pair is reduced in one keyed aggregate.
-    """
+    """Pearson correlation of hourly PM2.5 with itself k clock hours earlier, k = 1..24."""
     frame = training_frame_of(tables.archive_records(spark, tables_dir, parameter="pm25"))
-    w = Window.partitionBy("location_id").orderBy("hour_utc")
-    frame = per_key_tasks(frame.select("location_id", "hour_utc", "pm25"), "location_id")
-    lagged = frame.select("location_id", F.col("pm25").alias("x"),
-                          *[F.lag("pm25", k).over(w).alias(f"_y{k}") for k in range(1, max_lag + 1)])
-    lags = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("lag"), F.col(f"_y{k}").alias("y")) for k in range(1, max_lag + 1)]))
-    long = lagged.select("location_id", "x", lags.alias("_l")).select("location_id", "x", "_l.lag", "_l.y")
-    return pairwise_corr(long, ["location_id", "lag"], "x", "y", "corr", "n_pairs")
+    return lagged_corr(frame, "location_id", "hour_utc", "pm25", max_lag)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

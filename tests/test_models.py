@@ -11,7 +11,7 @@ from smogcast.operators import correlation as C
 from smogcast.operators import egarch as EG
 from smogcast.operators import meanmodel as MM
 from smogcast.operators import stats as S
-from smogcast.operators.student_t import t_cdf, t_ppf
+from smogcast.operators.student_t import quantiles
 from smogcast.plans import forecasting as FC
 from smogcast.plans import models as MD
 
@@ -183,11 +183,10 @@ def test_egarch_recovers_parameters():
 
 
 def test_student_t_quantiles():
-    assert t_ppf(0.975, 10) == pytest.approx(2.2281388519649385, rel=1e-9)
-    assert t_ppf(0.95, 3) == pytest.approx(2.3533634348018264, rel=1e-9)
-    assert t_ppf(0.5, 4) == 0.0
-    assert t_ppf(0.01, 2.3) == pytest.approx(-t_ppf(0.99, 2.3))
-    assert t_cdf(t_ppf(0.9, 2.3), 2.3) == pytest.approx(0.9, abs=1e-12)
+    got = quantiles([0.975, 0.95, 0.5, 0.01, 0.99, 0.9, 0.0, 1.0], [10, 3, 4, 2.3, 2.3, 2, 5, 5])
+    closed_form = 0.8 / (0.9 * 0.1 * 2) ** 0.5  # two degrees of freedom
+    assert got[:6] == pytest.approx([2.2281388519649385, 2.3533634348018264, 0.0, -got[4], got[4], closed_form], rel=1e-9)
+    assert np.isnan(got[6:]).all()
 
 
 def test_periodic_series_forecast_repeats_last_day(spark):

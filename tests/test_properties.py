@@ -88,7 +88,7 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert sorted(got, key=lambda t: t[1]) == [(t[0], i + 1) for i, t in enumerate(want)]
 
 
-def test_exact_quantiles_match_numpy_on_both_paths(spark):
+def test_exact_quantiles_match_numpy(spark):
     import numpy as np
     from smogcast.operators.quantiles import exact_quantiles
     rng = np.random.default_rng(0)
@@ -97,12 +97,11 @@ def test_exact_quantiles_match_numpy_on_both_paths(spark):
     rows = [(int(k), float(v)) for k, v in zip(keys, vals)] + [(4, 5.0), (5, 1.0), (5, 2.0), (6, None)]
     df = spark.createDataFrame(rows, "k long, v double").repartition(5)
     probs = [0.0, 0.25, 0.5, 0.75, 0.975, 1.0]
-    for limit in (0, 10_000_000):
-        got = {r.k: r for r in exact_quantiles(df, ["k"], "v", probs, in_task_limit=limit).collect()}
-        assert set(got) == {1, 2, 3, 4, 5}
-        for k, r in got.items():
-            want = np.quantile(np.array([v for kk, v in rows if kk == k and v is not None]), probs)
-            assert np.allclose([r.q0, r.q1, r.q2, r.q3, r.q4, r.q5], want)
+    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", probs).collect()}
+    assert set(got) == {1, 2, 3, 4, 5}
+    for k, r in got.items():
+        want = np.quantile(np.array([v for kk, v in rows if kk == k and v is not None]), probs)
+        assert np.allclose([r.q0, r.q1, r.q2, r.q3, r.q4, r.q5], want)
 
 
 def test_name_export_is_one_object_in_id_order(spark, data_root, scratch):
