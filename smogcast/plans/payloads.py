@@ -13,21 +13,26 @@ from smogcast.sources import tables
 def latest_per_poll(payloads: DataFrame) -> DataFrame:
     """Per unique poll: its newest PM2.5 record (poll_id, location_id, fetched_at, captured_at_utc,
     pm25_value, sensors_id, raw_json)."""
-    return newest_of_parsed(S.with_parsed(S.unique_polls(payloads)))
+    return newest_of_parsed(S.with_parsed(payloads))
 
 
 def newest_of_parsed(parsed: DataFrame) -> DataFrame:
-    """``latest_per_poll`` on polls already deduplicated and parsed with ``with_parsed``."""
-    best = parsed.withColumn("_best", S.newest_matching(F.col("results"))).where(F.col("_best").isNotNull())
-    return best.select("poll_id", "location_id", "fetched_at", F.col("_best.utc").alias("captured_at_utc"),
-                       F.col("_best.value").alias("pm25_value"), F.col("_best.sensors_id").alias("sensors_id"),
-                       F.get_json_object("body", "$.results").alias("raw_json"))
+    """``latest_per_poll`` on polls parsed with ``with_parsed``.
+
+    The record is chosen before copies of a poll are dropped, so bodies are not
+    shuffled, and what follows does not parse them again.
+    """
+    chosen = parsed.select("poll_id", "location_id", "fetched_at", S.newest_matching(F.col("results")).alias("_best"),
+                           F.get_json_object("body", "$.results").alias("raw_json"))
+    return S.unique_polls(chosen).where(F.col("_best").isNotNull()).select(
+        "poll_id", "location_id", "fetched_at", F.col("_best.utc").alias("captured_at_utc"), F.col("_best.value").alias("pm25_value"),
+        F.col("_best.sensors_id").alias("sensors_id"), "raw_json")
 
 
 def payload_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per sensor record of each unique landed response."""
     p = tables.live_payloads(spark, tables_dir)
-    return S.records(S.with_parsed(S.unique_polls(p)))
+    return S.records(S.unique_polls(S.with_parsed(p).drop("body")))
 
 
 def latest_payload_reading(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,9 +29,11 @@ def with_parsed(payloads: DataFrame) -> DataFrame:
     wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")))
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     fields = lambda record: F.struct(*[F.try_variant_get(record, path, kind).alias(name) for name, path, kind in FIELDS])
-    return (payloads.withColumn("_json", wrapped).withColumn("valid_json", F.col("_json").isNotNull() & listed.isNotNull())
-            .withColumn("results", F.when(F.col("valid_json"), F.transform(F.try_variant_get("_json", "$.body.results", "array<variant>"), fields)))
-            .drop("_json"))
+    results = lambda json: F.transform(F.try_variant_get(json, "$.body.results", "array<variant>"), fields)
+    # a one-element array, so that each body is parsed once however often the result is used
+    parsed = F.transform(F.array(F.when(listed.isNotNull(), wrapped)), lambda json: F.struct(json.isNotNull().alias("valid"), results(json).alias("results")))[0]
+    return (payloads.withColumn("_parsed", parsed)
+            .withColumns({"valid_json": F.col("_parsed.valid"), "results": F.col("_parsed.results")}).drop("_parsed"))
 
 
 def unique_polls(payloads: DataFrame) -> DataFrame:
@@ -53,8 +55,7 @@ def newest_matching(results: Column, parameter: str = PM25_NAME) -> Column:
     sensors_id) or NULL when no record matches; evaluated per row, with no
     shuffle.
     """
+    own = lambda r: F.when(r["parameter"] == F.lit(parameter), r["utc"])
     indexed = F.transform(results, lambda r, i: F.struct(
-        parse_instant(r["utc"]).alias("utc"), (-i).alias("neg_pos"), r["value"].alias("value"), r["sensors_id"].alias("sensors_id"),
-        (r["parameter"] == F.lit(parameter)).alias("match")))
-    matching = F.filter(indexed, lambda s: F.coalesce(s["match"], F.lit(False)) & s["utc"].isNotNull())
-    return F.when(F.size(matching) > 0, F.array_max(matching))
+        parse_instant(own(r)).alias("utc"), (-i).alias("neg_pos"), r["value"].alias("value"), r["sensors_id"].alias("sensors_id")))
+    return F.array_max(F.filter(indexed, lambda s: s["utc"].isNotNull()))

@@ -147,7 +147,7 @@ def sync_batch(spark: SparkSession, t: LiveTables, payloads: DataFrame, batch: i
     Stored and live readings are looked up only within the batch's time range
     and stations, and reduced to the batch's own keys before anything is joined.
     """
-    polls = PL.with_parsed(PL.unique_polls(payloads)).persist()
+    polls = PL.unique_polls(PL.with_parsed(payloads)).persist()
     try:
         write_batch(polls.where(~F.coalesce("valid_json", F.lit(False))).select("poll_id", "location_id", "fetched_at", "body"), t.quarantine, batch)
         best = first_fetched(newest_of_parsed(polls).select(*LIVE.names)).persist()
