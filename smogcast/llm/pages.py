@@ -38,8 +38,12 @@ SALTS = 64
 
 #: Elements that never hold an article's text.
 DROPPED_TAGS = frozenset(
-    "head title nav footer aside form script style noscript template iframe object svg canvas "
+    "head title nav footer aside script style noscript template iframe object svg canvas "
     "button select textarea datalist dialog menu audio video".split())
+#: Elements that stand in a page's head; any other one ends it, closed or not.
+HEAD_TAGS = frozenset("head title meta link base script style noscript template".split())
+#: A form with this many times the text of the rest of a page surrounds the page and isn't part of it.
+FORM_AROUND_PAGE = 10
 #: Elements that mark the article.
 MAIN_TAGS = frozenset(["article", "main"])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,6 +57,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAMES = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe"
           r"|sidebar|side|menu|nav|navbar|navigation|navmenu|navlinks|breadcrumbs?|footer|masthead|site-header|comments?|respond|replies"
           r"|disqus|share|sharing|social|related|recommended|widget|complementary|contentinfo|search|login)")
+#: Names that tell how a page is laid out, such as "no-sidebar" or "has-banner".
+LAYOUT_NAME = re.compile(r"(?:^|(?<=\s))(?:\S*[_-])?(?:no|not|has|with|without|hide)[_-]\S+", re.I)
 WHOLE_NAME = re.compile(rf"(?:^|\s){_NAMES}(?:$|\s)", re.I)
 PART_OF_NAME = re.compile(rf"(?:^|[\s_-]){_NAMES}(?:$|[\s_-])", re.I)
 
@@ -65,16 +71,17 @@ def named_beside(tag: str, attrs: list[tuple[str, str | None]], article: bool) -
     """
     titled = tag in HEADINGS or article and tag == "section"
     names = " ".join(v for k, v in attrs if v and (k in ("class", "role") or k == "id" and not titled))
-    return bool((WHOLE_NAME if article else PART_OF_NAME).search(names))
+    return bool((WHOLE_NAME if article else PART_OF_NAME).search(LAYOUT_NAME.sub("", names)))
 
 
 class BlockParser(HTMLParser):
-    """Collects (style path, in article, text) for every text block outside dropped branches."""
+    """Collects (style path, in article, text) for every text block outside dropped branches, those in forms apart."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bytes, bool, bool]] = []  # tag, path, in article, dropped
         self.blocks: list[tuple[int, bool, str]] = []
+        self.in_form: list[bool] = []
         self.pieces: list[str] = []
         self.where = (b"", False, False)
 
@@ -84,10 +91,13 @@ class BlockParser(HTMLParser):
         path, article, dropped = self.where
         if text and not dropped:
             self.blocks.append((int.from_bytes(path, signed=True), article, text))
+            self.in_form.append(any(tag == "form" for tag, *_ in self.open))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.pieces.append("\n")
+        if tag not in HEAD_TAGS and any(x[0] == "head" for x in self.open[:2]):
+            self.close("head")
         if tag in INLINE_TAGS or tag in VOID_TAGS:
             if tag == "hr":
                 self.flush()
@@ -105,8 +115,8 @@ class BlockParser(HTMLParser):
         style = next((v for k, v in attrs if k == "class" and v), "")
         path = blake2b(f"{tag}.{style}".encode(errors="replace"), key=path, digest_size=8).digest()
         article = article or tag in MAIN_TAGS
-        dropped = (dropped or tag in DROPPED_TAGS or not article and (tag == "header" or "header" in names.lower())
-                   or tag not in ("html", "body") and beside)
+        dropped = dropped or tag in DROPPED_TAGS or tag not in ("html", "body") and (
+            beside or not article and (tag == "header" or "header" in LAYOUT_NAME.sub("", names).lower()))
         self.open.append((tag, *self.where))
         self.where = (path, article, dropped)
 
@@ -134,7 +144,10 @@ def page_blocks(html: str | None) -> list[tuple[int, bool, str]]:
     parser.feed(html or "")
     HTMLParser.close(parser)
     parser.flush()
-    return parser.blocks
+    size = lambda form: sum(len(text) for (_, _, text), inside in zip(parser.blocks, parser.in_form) if inside == form)
+    if size(True) >= FORM_AROUND_PAGE * size(False):
+        return parser.blocks
+    return [block for block, inside in zip(parser.blocks, parser.in_form) if not inside]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -189,10 +202,11 @@ def main_texts(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Data
     """page_id, url and main text of every page; empty text where none is found."""
     parsed = written(parse_pages(pages), "page-blocks")
     importance = F.col("importance")
-    low = style_tree(parsed).where(importance < min_importance).groupBy("host").agg(
+    # written first: Spark then knows its size and sends a short list to the pages, which stay where they are
+    low = written(style_tree(parsed).where(importance < min_importance).groupBy("host").agg(
         F.collect_set("path").alias("low"),
-        F.collect_set(F.when(importance + ARTICLE_EVIDENCE < min_importance, F.col("path"))).alias("low_in_article"))
-    # a host's few low branches are repeated for each salt, so that its pages spread over tasks
+        F.collect_set(F.when(importance + ARTICLE_EVIDENCE < min_importance, F.col("path"))).alias("low_in_article")), "low-branches")
+    # a host's few low branches are repeated for each salt, so that its pages spread over tasks if the list is long
     salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     judged = parsed.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")).join(
         low.withColumn("salt", salt), ["host", "salt"], "left")

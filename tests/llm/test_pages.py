@@ -34,3 +34,23 @@ def test_titles_in_ids_do_not_drop_parts_of_an_article(spark, save):
             "<div class='navy social-history'>Ships</div><div class='share'>Share this</div></article></body>")
     got = page_texts(spark, save("pages", [(1, "http://a.example/", html)], "page_id long, url string, html string")).first()
     assert got.text == "Related work Rare Ships"
+
+
+def test_page_wide_elements_do_not_drop_the_page(spark, save):
+    text = "A long story about the harbour and its boats. " * 5
+    story = f"<div class='story'><p>{text}</p></div>"
+    htmls = [f"<html><head><title>t</title><body>{story}</body></html>", f"<body class='sticky-header has-sidebar'>{story}</body>",
+             f"<body><div class='layout no-sidebar'>{story}</div></body>", f"<body><form action='/'>{MENU}{story}</form></body>",
+             f"<body>{story}<form><p>Your address</p></form><div class='left-sidebar'>x</div><div class='page-header'>y</div></body>"]
+    rows = [(i, f"http://{i}.example/", h) for i, h in enumerate(htmls)]
+    got = page_texts(spark, save("pages", rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: text.strip() for i in range(len(htmls))}
+
+
+def test_empty_table_gives_no_rows(spark, save):
+    assert page_texts(spark, save("pages", [], "page_id long, url string, html string")).count() == 0
+
+
+def test_repeated_rows_each_get_their_text(spark, save):
+    rows = [(1, "http://a.example/", "<p>Same</p>")] * 3
+    assert [r.text for r in page_texts(spark, save("pages", rows, "page_id long, url string, html string")).collect()] == ["Same"] * 3
