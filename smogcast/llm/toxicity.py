@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.llm import text_arrays as T
-from smogcast.llm.tables import fold, free_name, read_table
+from smogcast.llm.tables import fold, free_name, read_table, written
 
 #: Labelled rows the index is built from: those with the smallest key hashes, whatever their number.
 MAX_EXAMPLES = 20_000
@@ -36,6 +36,12 @@ NEIGHBOURS = 25
 BATCH = 64
 #: Terms in more than this share of the examples are compared by a matrix product.
 COMMON = 1 / 32
+#: Share of the common terms' squared weights that the matrix product covers.
+BULK = 0.95
+#: Other common terms whose effect is limited together.
+BLOCK = 128
+#: Slack for rounding when bounds are compared with cosines.
+SLACK = 5e-5
 PREFIXES = (4, 6)
 
 
@@ -84,47 +90,67 @@ class Index:
     examples: np.ndarray    # postings: example number
     weights: np.ndarray     # postings: weight in the normalised example vector
     toxic: np.ndarray       # label of each example
+    keys: np.ndarray        # doc_id of each example
     prior: float            # share of toxic examples
 
     @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's row in the matrix of common terms (-1: none), and that matrix."""
+    def common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each common term's row in the matrices (-1: a rare term), the weighty ones by example, examples by the others, and the lengths of each example's blocks of others."""
         often = np.flatnonzero(np.diff(self.starts) > COMMON * len(self.toxic))
+        matrix = np.zeros((len(often), len(self.toxic)), dtype=np.float32)
+        energy = np.array([float(self.weights[self.starts[t]:self.starts[t + 1]] @ self.weights[self.starts[t]:self.starts[t + 1]]) for t in often])
+        often = often[np.argsort(-energy, kind="stable")]
         place = np.full(len(self.terms), -1, dtype=np.int32)
         place[often] = np.arange(len(often))
-        matrix = np.zeros((len(often), len(self.toxic)), dtype=np.float32)
         for row, t in enumerate(often):
             i, j = self.starts[t], self.starts[t + 1]
             matrix[row, self.examples[i:j]] = self.weights[i:j]
-        return place, matrix
+        bulk = int(np.searchsorted(np.cumsum(np.sort(energy)[::-1]), BULK * energy.sum())) + 1
+        light = np.ascontiguousarray(matrix[bulk:].T)
+        lengths = np.stack([np.linalg.norm(light[:, i:i + BLOCK], axis=1) for i in range(0, light.shape[1], BLOCK)] or [np.zeros(len(self.toxic))])
+        return place, matrix[:bulk].copy(), light, lengths.astype(np.float32)
 
     def cosines(self, rows: np.ndarray, slots: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
-        """Cosine of ``n`` normalised texts with every example."""
-        place, matrix = self.common
-        often = place[slots] >= 0
-        texts = np.zeros((n, len(matrix)), dtype=np.float32)
-        texts[rows[often], place[slots[often]]] = weights[often]
-        out = texts @ matrix
-        rows, slots, weights = rows[~often], slots[~often], weights[~often]
-        start, size = self.starts[slots], self.starts[slots + 1] - self.starts[slots]
+        """Cosine of ``n`` normalised texts with every example; of examples too far to be among the nearest only a part of it."""
+        place, heavy, light, lengths = self.common
+        row = place[slots]
+        bulk = (row >= 0) & (row < len(heavy))
+        texts = np.zeros((n, len(heavy)), dtype=np.float32)
+        texts[rows[bulk], row[bulk]] = weights[bulk]
+        out = texts @ heavy
+        rare = row < 0
+        start, size = self.starts[slots[rare]], self.starts[slots[rare] + 1] - self.starts[slots[rare]]
         at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-        cell = np.repeat(rows * len(self.toxic), size) + self.examples[at]
-        out += np.bincount(cell, weights=np.repeat(weights, size) * self.weights[at], minlength=out.size).reshape(out.shape)
+        cell = np.repeat(rows[rare] * len(self.toxic), size) + self.examples[at]
+        out += np.bincount(cell, weights=np.repeat(weights[rare], size) * self.weights[at], minlength=out.size).reshape(out.shape)
+        left = row >= len(heavy)
+        rows, row, weights = rows[left], row[left] - len(heavy), weights[left]
+        ends = np.searchsorted(rows, np.arange(n + 1))
+        k = min(NEIGHBOURS, len(self.toxic))
+        least = np.partition(out, len(self.toxic) - k, axis=1)[:, len(self.toxic) - k]
+        for text, (i, j) in enumerate(zip(ends, ends[1:])):
+            others = np.zeros(len(lengths) * BLOCK, dtype=np.float32)
+            others[row[i:j]] = weights[i:j]
+            bound = np.linalg.norm(others.reshape(-1, BLOCK), axis=1) @ lengths
+            near = np.flatnonzero(out[text] + bound >= least[text] - SLACK)
+            out[text, near] += light[near] @ others[:light.shape[1]]
         return out
 
-    def votes(self, cosines: np.ndarray) -> np.ndarray:
-        """Toxic share among each text's nearest examples (ties: smaller number)."""
+    def votes(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Toxic share among each text's nearest examples (ties: smaller number), and the key of the nearest."""
         k = min(NEIGHBOURS, len(self.toxic))
         least = np.partition(cosines, len(self.toxic) - k, axis=1)[:, len(self.toxic) - k]
-        out = np.empty(len(cosines))
+        out, first = np.empty(len(cosines)), np.empty(len(cosines), dtype=np.int64)
         for row, (near, bound) in enumerate(zip(cosines, least)):
             ids = np.flatnonzero(near >= bound - 1e-5)
             ids = ids[np.argsort(-np.round(near[ids], 5), kind="stable")[:k]]
             out[row] = (near[ids] @ self.toxic[ids] + self.prior * 0.5) / (near[ids].sum() + 0.5)
-        return out
+            first[row] = ids[0]
+        return out, self.keys[first]
 
-    def scores(self, column: pa.Array) -> np.ndarray:
-        out = np.full(len(column), self.prior)
+    def scores(self, column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Each text's score, and the key of its nearest example (null if it has no known term)."""
+        out, nearest, found = np.full(len(column), self.prior), np.zeros(len(column), dtype=np.int64), np.zeros(len(column), dtype=bool)
         for first, rows, terms in text_terms(column) if len(self.terms) else ():
             rows, terms, weights = term_counts(rows, terms)
             slots = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
@@ -136,8 +162,10 @@ class Index:
             for low in range(0, len(texts), BATCH):
                 n = min(BATCH, len(texts) - low)
                 i, j = np.searchsorted(rows, [low, low + n])
-                out[first + texts[low:low + n]] = self.votes(self.cosines(rows[i:j] - low, slots[i:j], weights[i:j], n))
-        return np.clip(out, 0.0, 1.0)
+                own = first + texts[low:low + n]
+                out[own], nearest[own] = self.votes(self.cosines(rows[i:j] - low, slots[i:j], weights[i:j], n))
+                found[own] = True
+        return np.clip(out, 0.0, 1.0), pa.array(nearest, mask=~found)
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, folds: int = 5, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -149,7 +177,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, folds: int = 5, max_ex
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & (fold(F.col("doc_id"), folds) != 0))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), "text", "toxic")
 
 
 def build_index(examples: DataFrame) -> Index:
@@ -163,21 +191,22 @@ def build_index(examples: DataFrame) -> Index:
                 ends = np.flatnonzero(np.diff(rows, append=-1)) + 1
                 for i, j in zip([0, *ends[:-1]], ends):
                     terms[first + rows[i]], counts[first + rows[i]] = found[i:j].tobytes(), n[i:j].tobytes()
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["toxic"], pa.array(terms, pa.binary()), pa.array(counts, pa.binary())],
-                                             names=["key", "toxic", "terms", "counts"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], batch["toxic"], pa.array(terms, pa.binary()), pa.array(counts, pa.binary())],
+                                             names=["doc_id", "key", "toxic", "terms", "counts"])
 
     # numbered by content, so that ties do not depend on the order of the rows
-    rows = examples.select(F.xxhash64("text").alias("key"), (F.col("toxic") > 0).cast("int").alias("toxic"), "text").mapInArrow(
-        vectors, "key long, toxic int, terms binary, counts binary").toArrow()
+    rows = examples.select("doc_id", F.xxhash64("text").alias("key"), (F.col("toxic") > 0).cast("int").alias("toxic"), "text").mapInArrow(
+        vectors, "doc_id long, key long, toxic int, terms binary, counts binary").toArrow()
     toxic = rows["toxic"].to_numpy().astype(float)
     n, bad = len(toxic), toxic.sum()
     number = np.empty(n, dtype=np.int32)
-    number[np.lexsort((-toxic, rows["key"].to_numpy()))] = np.arange(n)
+    keys = rows["doc_id"].to_numpy()
+    number[np.lexsort((keys, -toxic, rows["key"].to_numpy()))] = np.arange(n)
     sizes = np.array([len(x.as_py()) // 8 for x in rows["terms"]], dtype=np.int64)
     terms = np.frombuffer(b"".join(x.as_py() for x in rows["terms"]), dtype=np.uint64)
     weights = np.frombuffer(b"".join(x.as_py() for x in rows["counts"]), dtype=np.float32)
     del rows
-    toxic = toxic[np.argsort(number)]
+    toxic, keys = toxic[np.argsort(number)], keys[np.argsort(number)]
     order = np.argsort(terms, kind="stable")
     terms, weights, example = terms[order], weights[order], np.repeat(number, sizes)[order]
     del order
@@ -189,31 +218,39 @@ def build_index(examples: DataFrame) -> Index:
     gain = entropy(bad / max(n, 1)) - (held * entropy(held_bad / held) + (n - held) * entropy((bad - held_bad) / rest)) / max(n, 1)
     worth = (np.log((n + 1) / held) * (np.maximum(gain, 0) + 0.01 / max(n, 1))).astype(np.float32)
     weights = normalised(weights * np.repeat(worth, held), example, n)
-    return Index(terms, worth, starts, example, weights, toxic, (bad + 0.5) / (n + 2.0))
+    return Index(terms, worth, starts, example, weights, toxic, keys, (bad + 0.5) / (n + 2.0))
+
 
+def score_texts(docs: DataFrame, index: Index, columns: list[str], score: str, evidence: str, keep: str = "true") -> DataFrame:
+    """``columns`` of the rows of ``docs`` for which ``keep`` holds, with score (0 to 1) and the nearest example's doc_id.
 
-def score_texts(docs: DataFrame, index: Index, column: str, text: str = "text") -> DataFrame:
-    """``docs`` with its toxicity score, from 0 to 1, in a new ``column``; null texts score as empty ones."""
+    Null texts score as empty ones.  The result is written, and the executors
+    then give up their copies of the index.
+    """
     shipped = docs.sparkSession.sparkContext.broadcast(index)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column(column, pa.array(shipped.value.scores(batch[text]), pa.float64()))
+            scores, nearest = shipped.value.scores(batch["text"])
+            yield batch.select(columns).append_column(score, pa.array(scores, pa.float64())).append_column(evidence, nearest)
 
-    return docs.mapInArrow(score, docs.select("*", F.lit(0.0).cast("double").alias(column)).schema)
+    schema = docs.select(*columns, F.lit(0.0).cast("double").alias(score), F.lit(None).cast("long").alias(evidence)).schema
+    scored = written(docs.mapInArrow(run, schema).where(keep), "toxicity")
+    shipped.destroy()
+    return scored
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document; learn only from labelled rows outside fold 0 of 5."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     index = build_index(labelled_examples(docs, read_table(spark, tables_dir, "labels")))
-    return score_texts(docs, index, "score").select(
+    return score_texts(docs, index, ["doc_id"], "score", "nearest_example").select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest_example")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows scored 0.5 or more."""
-    score = free_name(docs, "toxicity")
+    score, evidence = free_name(docs, "toxicity"), free_name(docs, "nearest_example")
     index = build_index(labelled_examples(docs, labels))
-    return score_texts(docs, index, score).where(F.col(score) < 0.5).select(*docs.columns)
+    return score_texts(docs, index, docs.columns, score, evidence, f"`{score}` < 0.5").select(*docs.columns)

@@ -1,6 +1,8 @@
 from zlib import crc32
 
-from smogcast.llm.toxicity import toxicity_scores
+import numpy as np
+
+from smogcast.llm.toxicity import Index, toxicity_scores, without_toxic
 
 
 def test_held_out_rows_are_told_apart(spark, save):
@@ -23,3 +25,32 @@ def test_few_labels_teach_rare_insults(spark, save):
     save("labels", [(i, int(i in toxic)) for i in range(60)], "doc_id long, toxic int")
     got = toxicity_scores(spark, save("documents", docs, "doc_id long, text string")).collect()
     assert {r.doc_id for r in got if r.predicted} == toxic
+
+
+def test_evidence_null_labels_and_clashing_names(spark, save):
+    # insults made up for the test
+    docs = [(i, "you worthless idiot" if i % 3 == 0 else f"the garden number {i} is in bloom", "a") for i in range(90)] + [(90, None, "b"), (None, "", "b")]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)] + [(1, None)], "doc_id long, toxic int")
+    frame = spark.createDataFrame(docs, "doc_id long, text string, toxicity string")
+    kept = without_toxic(frame, labels)
+    assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == {i for i in range(91) if i % 3 or i == 90} | {None}
+    folder = save("documents", docs, "doc_id long, text string, toxicity string")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    got = {r.doc_id: r for r in toxicity_scores(spark, folder).collect()}
+    assert all(got[i].nearest_example % 3 == 0 for i in range(0, 90, 3)) and got[90].nearest_example is None
+
+
+def test_pruned_search_equals_all_cosines():
+    rng = np.random.default_rng(0)
+    n, vocabulary = 300, np.sort(rng.integers(1, 1 << 60, 400).astype(np.uint64))
+    held = rng.random((400, n)) < np.linspace(0.01, 0.9, 400)[:, None]
+    weights = np.where(held, rng.random((400, n)) ** 4, 0)
+    weights = (weights / np.linalg.norm(weights, axis=0)).astype(np.float32)
+    terms, examples = np.nonzero(held)
+    index = Index(vocabulary, np.ones(400), np.searchsorted(terms, np.arange(401)), examples, weights[terms, examples], rng.integers(0, 2, n), np.arange(n), 0.5)
+    texts = np.where(rng.random((20, 400)) < 0.3, rng.random((20, 400)), 0).astype(np.float32)
+    texts /= np.linalg.norm(texts, axis=1, keepdims=True)
+    rows, slots = np.nonzero(texts)
+    scores, nearest = index.votes(index.cosines(rows, slots, texts[rows, slots], 20))
+    want, first = index.votes(texts @ weights)
+    assert np.allclose(scores, want, atol=1e-5) and (nearest == first).all()
