@@ -4,10 +4,9 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from smogcast import schemas
-from smogcast.plans.forecasting import current_forecast, forecast_timeline, normal_band, volatility_forecast
+from smogcast.plans.forecasting import current_forecast, forecast_outlook, forecast_timeline, normal_band, volatility_forecast
 from smogcast.plans.volatility import refreshed_volatility
 
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -88,7 +87,29 @@ def test_volatility_and_band_jobs_use_new_readings(spark, folder):
     assert all(r.upper - r.lower == pytest.approx(2 * 1.96 * r.vol) for r in band.values())
 
 
+def mean_path(series, steps):
+    """The point forecast, one hour after another."""
+    y = [math.log(v + 0.005) for v in series]
+    for _ in range(steps):
+        y.append(y[-24] + PHI1 * (y[-1] - y[-25]) + PHI2 * (y[-2] - y[-26]))
+    return [math.exp(v) - 0.005 for v in y[-steps:]]
+
+
 def test_timeline_joins_history_and_forecast(spark, folder):
-    rows = forecast_timeline(spark, folder).where(F.col("location_id") == 7).collect()
-    times = sorted(r.ts.timestamp() for r in rows)
-    assert times == [T0.timestamp() + 3600 * h for h in range(80 + 12 - len(rows), 80 + 12)]
+    rows = {r.ts.timestamp(): r for r in forecast_timeline(spark, folder).collect()}
+    assert sorted(rows) == [T0.timestamp() + 3600 * h for h in range(32, 92)]
+    series = values(80) + mean_path(values(80), 12)
+    for h in range(32, 92):
+        row = rows[T0.timestamp() + 3600 * h]
+        assert (row.kind, row.value) == ("history" if h < 80 else "forecast", pytest.approx(series[h]))
+        assert (row.lower is None) == (h < 80)
+
+
+def test_outlook_sums_up_the_forecast(spark, folder):
+    row, path = forecast_outlook(spark, folder).first(), mean_path(values(80), 12)
+    peak = max(range(12), key=path.__getitem__)
+    assert (row.peak, row.average) == pytest.approx((round(max(path), 1), round(sum(path) / 12, 1)))
+    assert row.peak_ts.timestamp() == (T0 + dt.timedelta(hours=80 + peak)).timestamp()
+    assert row.peak_label == f"{(80 + peak) % 24:02}:00"
+    assert row.outlook == ("Health Advisory" if max(path) > 35 else "Clear Air Outlook")
+    assert row.current_status == ("Good" if values(80)[-1] <= 12 else "Moderate" if values(80)[-1] <= 35 else "Unhealthy")
