@@ -10,12 +10,12 @@ windows that share an anchor form a segment.  The corpus is asked whether an
 anchor always stands in the same segment, and where first.  If so, all but the
 first of these segments are removed as a whole.
 
-*Suffix arrays.*  What remains are segments at the edges of copied passages.
-A shard of texts sorts the suffixes in its own with Larsson-Sadakane
-refinement: ranks by 8 bytes are doubled to 16, 32 and 64, and only groups that
-are still tied are sorted again.  Joining two ranks gives the suffixes with 100
-bytes in common.  The first of each such group stands for it in the merge with
-the other shards, where it is found by binary search among their sorted keys.
+*Windows.*  What remains are segments at the edges of copied passages.  A shard
+of texts numbers the 100-byte windows in its own by doubling: ranks by 8 bytes
+become ranks by 16, 32 and 64, and two of those together tell equal windows
+apart from others.  The first of each group of equal windows stands for it when
+the shards' windows are compared by their hashes.  Windows are only told apart,
+not put in order, and no common prefixes are computed.
 """
 
 from __future__ import annotations
