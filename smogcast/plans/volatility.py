@@ -25,8 +25,11 @@ LOOKBACK = 26
 
 
 def next_log_var(log_var: Column, resid: Column) -> Column:
-    """Log variance of the next hour, from the model's columns omega, alpha, gamma and beta."""
-    z = resid / F.exp(log_var / 2)
+    """Log variance of the next hour, from the model's columns omega, alpha, gamma and beta.
+
+    It is infinite or NaN once the variance has left the range of numbers.
+    """
+    z = resid * F.exp(-log_var / 2)
     return F.col("omega") + F.col("alpha") * (F.abs(z) - SQRT_2_OVER_PI) + F.col("gamma") * z + F.col("beta") * log_var
 
 

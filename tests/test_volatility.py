@@ -7,7 +7,7 @@ import pytest
 
 from smogcast import schemas
 from smogcast.plans.forecasting import current_forecast, forecast_outlook, forecast_timeline, normal_band, volatility_forecast
-from smogcast.plans.volatility import refreshed_volatility
+from smogcast.plans.volatility import refreshed_volatility, volatility_state_refresh
 
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 PHI1, PHI2 = 0.6, -0.2
@@ -113,3 +113,20 @@ def test_outlook_sums_up_the_forecast(spark, folder):
     assert row.peak_label == f"{(80 + peak) % 24:02}:00"
     assert row.outlook == ("Health Advisory" if max(path) > 35 else "Clear Air Outlook")
     assert row.current_status == ("Good" if values(80)[-1] <= 12 else "Moderate" if values(80)[-1] <= 35 else "Unhealthy")
+
+
+@pytest.fixture()
+def wild_folder(spark, models, scratch):
+    """Two stations with the same readings; the model of station 9 is beyond the range of numbers."""
+    end = T0 + dt.timedelta(hours=29)
+    mean = dict(phi1=PHI1, phi2=PHI2, b=0.0, sigma2=1.0, log_offset=0.1, loglik=0.0, aic=0.0, n=30)
+    wild = VOL | dict(alpha=0.05, gamma=-0.1, last_log_var=-3000.0, last_resid=1.5)
+    models.unionByName(spark.createDataFrame([(3, 9, end, end, mean, wild)], schemas.MODEL_REGISTRY)).write.parquet(f"{scratch}/model_registry.parquet")
+    stored(spark, values(80)).unionByName(stored(spark, values(80), station=9)).write.parquet(f"{scratch}/stored_readings.parquet")
+    return scratch
+
+
+def test_a_variance_out_of_range_leaves_other_stations_alone(spark, wild_folder):
+    state = {r.location_id: r for r in volatility_state_refresh(spark, wild_folder).collect()}
+    assert state[7].next_vol == pytest.approx(by_hand(values(80))[3])
+    assert state[9].n_new == 50 and math.isnan(state[9].next_vol)
