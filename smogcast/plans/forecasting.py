@@ -9,8 +9,6 @@ on partitioning.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -120,12 +118,13 @@ def simulate(params: DataFrame, h: int, sims: int, seed: int, levels=(0.05, 0.5,
                 rng = EG.seed_for(seed, int(p["location_id"]))
                 lns2, z = EG.simulate_log_var(rng, p["omega"], p["alpha"], p["gamma"], p["beta"], p["nu"],
                                               p["last_log_var"], p["last_resid"], h, sims)
-                var = np.exp(lns2)
-                vol = np.sqrt(var.mean(axis=0)) / scale
-                vol[0] = math.exp(0.5 * lns2[0, 0]) / scale
+                with np.errstate(all="ignore"):
+                    var = np.exp(lns2)
+                    vol = np.sqrt(var.mean(axis=0)) / scale
+                    vol[0] = np.exp(0.5 * lns2[0, 0]) / scale
                 if has_mean:
-                    shocks = np.sqrt(var) * z
-                    with np.errstate(over="ignore"):
+                    with np.errstate(all="ignore"):
+                        shocks = np.sqrt(var) * z
                         values = np.exp(np.asarray(p["mean_log"], dtype=float)[None, :] + shocks / scale) - p["offset"]
                     qs = np.percentile(values, [100 * q for q in levels], axis=0)
                 else:
@@ -165,9 +164,12 @@ def hybrid_forecast(spark: SparkSession, tables_dir: str, h: int = DEFAULT_HORIZ
 
 def current_volatility(stored: DataFrame, registry: DataFrame, h: int = DEFAULT_HORIZON, sims: int = DEFAULT_SIMS,
                        seed: int = DEFAULT_SEED, offset: float = SERVING_OFFSET) -> DataFrame:
-    """Volatility of the next h hours, simulated from each model's state after the latest readings (step 1 is exact)."""
+    """Volatility of the next h hours, simulated from each model's state after the latest readings (step 1 is exact).
+
+    It is NaN, not NULL, where a model's variance has left the range of numbers: NULL means that there is no volatility model.
+    """
     state = refreshed_volatility(stored, registry, offset).withColumnsRenamed({"log_var": "last_log_var", "resid": "last_resid"})
-    return simulate(state, h, sims, seed).select("location_id", "step", "vol")
+    return simulate(state, h, sims, seed).select("location_id", "step", F.coalesce("vol", F.lit(float("nan"))).alias("vol"))
 
 
 def current_forecast(stored: DataFrame, registry: DataFrame, h: int = DEFAULT_HORIZON, sims: int = DEFAULT_SIMS,

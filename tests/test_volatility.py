@@ -6,6 +6,7 @@ import math
 import pytest
 
 from smogcast import schemas
+from smogcast.operators.egarch import seed_for, simulate_log_var
 from smogcast.plans.forecasting import current_forecast, forecast_outlook, forecast_timeline, normal_band, volatility_forecast
 from smogcast.plans.volatility import refreshed_volatility, volatility_state_refresh
 
@@ -130,3 +131,15 @@ def test_a_variance_out_of_range_leaves_other_stations_alone(spark, wild_folder)
     state = {r.location_id: r for r in volatility_state_refresh(spark, wild_folder).collect()}
     assert state[7].next_vol == pytest.approx(by_hand(values(80))[3])
     assert state[9].n_new == 50 and math.isnan(state[9].next_vol)
+
+
+def test_a_variance_out_of_range_is_forecast_as_no_number(spark, wild_folder):
+    vol = {(r.location_id, r.step): r.vol for r in volatility_forecast(spark, wild_folder, h=3).collect()}
+    assert len(vol) == 6 and vol[7, 1] == pytest.approx(by_hand(values(80))[3])
+    assert all(math.isnan(vol[9, step]) for step in (1, 2, 3))
+
+
+@pytest.mark.parametrize("log_var", [-3000.0, 3000.0])
+def test_simulation_starts_from_any_state(log_var):
+    log_vars, _ = simulate_log_var(seed_for(1, 1), 0.1, 0.3, -0.05, 0.9, 5.0, log_var, -1.5, 3, 10)
+    assert log_vars[0, 0] == (math.inf if log_var < 0 else pytest.approx(0.1 - 0.3 * math.sqrt(2 / math.pi) + 0.9 * log_var))
