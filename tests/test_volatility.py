@@ -143,3 +143,9 @@ def test_a_variance_out_of_range_is_forecast_as_no_number(spark, wild_folder):
 def test_simulation_starts_from_any_state(log_var):
     log_vars, _ = simulate_log_var(seed_for(1, 1), 0.1, 0.3, -0.05, 0.9, 5.0, log_var, -1.5, 3, 10)
     assert log_vars[0, 0] == (math.inf if log_var < 0 else pytest.approx(0.1 - 0.3 * math.sqrt(2 / math.pi) + 0.9 * log_var))
+
+
+def test_band_keeps_every_hour_of_a_station_whose_variance_is_out_of_range(spark, wild_folder):
+    band = {(r.location_id, r.step): r for r in normal_band(spark, wild_folder, h=3).collect()}
+    assert len(band) == 6 and band[9, 1].mean == pytest.approx(band[7, 1].mean)
+    assert math.isnan(band[9, 1].upper) and band[7, 1].upper > band[7, 1].mean
