@@ -1,6 +1,7 @@
 """The volatility state after new readings, and the forecasts that start from it."""
 
 import datetime as dt
+import json
 import math
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from smogcast import schemas
 from smogcast.operators.egarch import seed_for, simulate_log_var
 from smogcast.plans.forecasting import current_forecast, forecast_outlook, forecast_timeline, normal_band, volatility_forecast
+from smogcast.plans.live import live_forecast
 from smogcast.plans.volatility import refreshed_volatility, volatility_state_refresh
 
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -149,3 +151,12 @@ def test_band_keeps_every_hour_of_a_station_whose_variance_is_out_of_range(spark
     band = {(r.location_id, r.step): r for r in normal_band(spark, wild_folder, h=3).collect()}
     assert len(band) == 6 and band[9, 1].mean == pytest.approx(band[7, 1].mean)
     assert math.isnan(band[9, 1].upper) and band[7, 1].upper > band[7, 1].mean
+
+
+def test_live_forecast_outlasts_a_variance_out_of_range(spark, wild_folder):
+    record = {"datetime": {"utc": "2025-03-04T08:05:00Z"}, "value": 30.0, "parameter": {"name": "pm25"}, "sensorsId": 1}  # a made-up poll
+    polls = [(1, 9, T0 + dt.timedelta(hours=81), json.dumps({"results": [record]}))]
+    spark.createDataFrame(polls, schemas.LIVE_PAYLOADS).write.parquet(f"{wild_folder}/live_payloads.parquet")
+    rows = {(r.location_id, r.step): r for r in live_forecast(spark, wild_folder).collect()}
+    assert len(rows) == 24 and rows[7, 1].vol == pytest.approx(by_hand(values(80))[3])
+    assert rows[9, 1].ts.timestamp() == (T0 + dt.timedelta(hours=81)).timestamp() and math.isnan(rows[9, 1].vol)
