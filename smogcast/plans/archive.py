@@ -18,6 +18,7 @@ from smogcast.functions.parse import is_valid_instant, parse_decimal, parse_inst
 from smogcast.functions.timeutil import hour_floor
 from smogcast.operators.readings import (
     archive_pm25_candidates, hourly_mean, keep_smallest_sensor, parse_archive)
+from smogcast.operators.tasks import bounded_tasks
 from smogcast.plans import sqlparts as _q
 from smogcast.session import fresh_dir
 from smogcast.sources import tables
@@ -158,9 +159,8 @@ def dedupe(archive: DataFrame) -> DataFrame:
     parsed = parse_archive(archive.select("location_id", "sensors_id", "parameter", "datetime", "value"))
     rows = (parsed.where(F.col("ts").isNotNull())
             .select("location_id", "parameter", "ts", "sensors_id", F.col("num").alias("value"))
-            .withColumn("hour_utc", hour_floor("ts"))
-            .repartition("location_id", "parameter", "hour_utc"))
-    return keep_smallest_sensor(rows, ["location_id", "parameter", "hour_utc", "ts"])
+            .withColumn("hour_utc", hour_floor("ts")))
+    return keep_smallest_sensor(bounded_tasks(rows, archive, "location_id", "parameter", "hour_utc"), ["location_id", "parameter", "hour_utc", "ts"])
 
 
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
