@@ -3,7 +3,7 @@
 import pytest
 
 from smogcast import schemas
-from smogcast.operators import tasks
+from smogcast.operators import readings, tasks
 from smogcast.plans import archive
 
 
@@ -19,3 +19,8 @@ def test_deduplication_uses_tasks_of_bounded_size(lines):
     deduped = archive.dedupe(lines)
     assert deduped.rdd.getNumPartitions() == 31
     assert deduped.agg({"n_rows": "sum"}).first()[0] == 600
+
+
+def test_training_and_merged_readings_use_tasks_of_bounded_size(lines):
+    assert readings.training_readings(lines).rdd.getNumPartitions() == 31
+    assert readings.archive_pm25_candidates(lines).rdd.getNumPartitions() == 31
