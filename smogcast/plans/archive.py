@@ -65,7 +65,8 @@ def quarantine(archive: DataFrame) -> DataFrame:
         .when(parse_decimal("value").isNull(), F.lit("bad_value")))
     failed = checked.where(F.col("reason").isNotNull())
     passed = checked.where(F.col("reason").isNull()).drop("reason")
-    copies = passed.groupBy(*ARCHIVE_COLUMNS).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
+    dealt = bounded_tasks(passed, archive, "location_id", "sensors_id", "datetime", "parameter", "value")
+    copies = dealt.groupBy(*ARCHIVE_COLUMNS).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
     repeats = copies.select(*ARCHIVE_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("_c"))).alias("_i")).drop(
         "_i").withColumn("reason", F.lit("repeat"))
     return failed.unionByName(repeats)

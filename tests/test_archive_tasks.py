@@ -24,3 +24,9 @@ def test_deduplication_uses_tasks_of_bounded_size(lines):
 def test_training_and_merged_readings_use_tasks_of_bounded_size(lines):
     assert readings.training_readings(lines).rdd.getNumPartitions() == 31
     assert readings.archive_pm25_candidates(lines).rdd.getNumPartitions() == 31
+
+
+def test_repeated_lines_are_found_in_tasks_of_bounded_size(lines):
+    held_back = archive.quarantine(lines)
+    assert held_back.rdd.getNumPartitions() >= 31
+    assert [r.reason for r in held_back.collect()] == ["repeat"] * 300
