@@ -182,6 +182,23 @@ def test_egarch_recovers_parameters():
     assert res["loglik"] >= EG.loglik(r, (om, al, ga, be, nu)) - 1e-6 * abs(res["loglik"])
 
 
+@pytest.mark.parametrize("m", [0])
+def test_egarch_gradient_matches_differences(m):
+    rng = np.random.default_rng(5)
+    r, design = rng.standard_normal(300), rng.standard_normal((300, m)) if m else None
+    theta = EG.to_theta([0.05, 0.2, -0.05, 0.9, 6.0] + [0.1, -0.1][:m])
+    value, gradient = EG.loglik_and_gradient(r, theta, design)
+    assert value == pytest.approx(EG.loglik(r, EG.to_params(theta), design))
+    for i, step in enumerate(1e-5 * np.eye(len(theta))):
+        up, down = (EG.loglik(r, EG.to_params(theta + d), design) for d in (step, -step))
+        assert gradient[i] == pytest.approx((up - down) / 2e-5, rel=1e-4, abs=1e-4)
+
+
+def test_egarch_gradient_outside_the_range_of_numbers():
+    value, gradient = EG.loglik_and_gradient(np.tile([1.0, -1.0], 50), EG.to_theta([-900.0, 0.1, -0.5, 0.9, 6.0]))
+    assert np.isnan(value) and not gradient.any()
+
+
 def test_student_t_quantiles():
     got = quantiles([0.975, 0.95, 0.5, 0.01, 0.99, 0.9, 0.0, 1.0], [10, 3, 4, 2.3, 2.3, 2, 5, 5])
     closed_form = 0.8 / (0.9 * 0.1 * 2) ** 0.5  # two degrees of freedom
