@@ -182,7 +182,7 @@ def test_egarch_recovers_parameters():
     assert res["loglik"] >= EG.loglik(r, (om, al, ga, be, nu)) - 1e-6 * abs(res["loglik"])
 
 
-@pytest.mark.parametrize("m", [0])
+@pytest.mark.parametrize("m", [0, 2])
 def test_egarch_gradient_matches_differences(m):
     rng = np.random.default_rng(5)
     r, design = rng.standard_normal(300), rng.standard_normal((300, m)) if m else None
