@@ -194,6 +194,14 @@ def test_egarch_gradient_matches_differences(m):
         assert gradient[i] == pytest.approx((up - down) / 2e-5, rel=1e-4, abs=1e-4)
 
 
+def test_egarch_search_goes_on_when_it_stops_early(monkeypatch):
+    r = np.random.default_rng(6).standard_normal(400) * np.repeat([1.0, 3.0, 1.0, 2.0], 100)
+    best, search = EG.fit(r), EG.bfgs
+    monkeypatch.setattr(EG, "bfgs", lambda fg, x0: search(fg, x0, max_iter=8))
+    monkeypatch.setattr(EG, "nelder_mead", lambda f, x0, *args, **options: (x0, f(x0), False))
+    assert EG.fit(r)["loglik"] == pytest.approx(best["loglik"], rel=1e-5)
+
+
 def test_egarch_gradient_outside_the_range_of_numbers():
     value, gradient = EG.loglik_and_gradient(np.tile([1.0, -1.0], 50), EG.to_theta([-900.0, 0.1, -0.5, 0.9, 6.0]))
     assert np.isnan(value) and not gradient.any()
