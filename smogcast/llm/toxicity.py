@@ -23,6 +23,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,6 +181,36 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, folds: int = 5, max_ex
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), "text", "toxic")
 
 
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers that all values of a binary column hold, one after another."""
+    parts = []
+    for chunk in column.chunks:
+        _, offsets, data = chunk.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int32)[chunk.offset:chunk.offset + len(chunk) + 1]
+        if len(chunk) and data is not None:
+            parts.append(np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]].view(kind))
+    return np.concatenate([np.zeros(0, dtype=kind), *parts])
+
+
+def by_term(terms: np.ndarray, examples: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms, where each one's postings start (one more than terms), and the postings' examples and weights.
+
+    Sorted in 16 ranges of terms, so that little more memory is needed than for the result.
+    """
+    high = (terms >> np.uint64(60)).astype(np.uint8)
+    found, held, at = [], [], 0
+    out, worth = np.empty_like(examples), np.empty_like(weights)
+    for part in range(16):
+        own = np.flatnonzero(high == part)
+        own = own[np.argsort(terms[own], kind="stable")]
+        values, counts = np.unique(terms[own], return_counts=True)
+        out[at:at + len(own)], worth[at:at + len(own)] = examples[own], weights[own]
+        at += len(own)
+        found.append(values)
+        held.append(counts)
+    return np.concatenate(found), np.concatenate([[0], np.cumsum(np.concatenate(held))]), out, worth
+
+
 def build_index(examples: DataFrame) -> Index:
     """Index the examples' vectors over all their terms."""
 
@@ -202,22 +233,18 @@ def build_index(examples: DataFrame) -> Index:
     number = np.empty(n, dtype=np.int32)
     keys = rows["doc_id"].to_numpy()
     number[np.lexsort((keys, -toxic, rows["key"].to_numpy()))] = np.arange(n)
-    sizes = np.array([len(x.as_py()) // 8 for x in rows["terms"]], dtype=np.int64)
-    terms = np.frombuffer(b"".join(x.as_py() for x in rows["terms"]), dtype=np.uint64)
-    weights = np.frombuffer(b"".join(x.as_py() for x in rows["counts"]), dtype=np.float32)
-    del rows
     toxic, keys = toxic[np.argsort(number)], keys[np.argsort(number)]
-    order = np.argsort(terms, kind="stable")
-    terms, weights, example = terms[order], weights[order], np.repeat(number, sizes)[order]
-    del order
-    starts = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])) if len(terms) else np.zeros(0, dtype=np.int64)
-    terms, starts = terms[starts], np.append(starts, len(terms))
+    example = np.repeat(number, pc.binary_length(rows["terms"]).to_numpy() // 8)
+    terms, weights = joined(rows["terms"], np.uint64), joined(rows["counts"], np.float32)
+    del rows
+    terms, starts, example, weights = by_term(terms, example, weights)
     held = np.diff(starts)
-    held_bad = np.diff(np.concatenate([[0], np.cumsum(toxic[example])])[starts])
+    held_bad = np.diff(np.concatenate([[0], np.cumsum(toxic[example] > 0, dtype=np.int32)])[starts])
     rest = np.maximum(n - held, 1)
     gain = entropy(bad / max(n, 1)) - (held * entropy(held_bad / held) + (n - held) * entropy((bad - held_bad) / rest)) / max(n, 1)
     worth = (np.log((n + 1) / held) * (np.maximum(gain, 0) + 0.01 / max(n, 1))).astype(np.float32)
-    weights = normalised(weights * np.repeat(worth, held), example, n)
+    weights *= np.repeat(worth, held)
+    weights /= np.sqrt(np.bincount(example, weights=np.square(weights, dtype=float), minlength=n))[example]
     return Index(terms, worth, starts, example, weights, toxic, keys, (bad + 0.5) / (n + 2.0))
 
 

@@ -1,8 +1,9 @@
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
 
-from smogcast.llm.toxicity import Index, toxicity_scores, without_toxic
+from smogcast.llm.toxicity import Index, by_term, toxicity_scores, without_toxic
 
 
 def test_held_out_rows_are_told_apart(spark, save):
@@ -54,3 +55,18 @@ def test_pruned_search_equals_all_cosines():
     scores, nearest = index.votes(index.cosines(rows, slots, texts[rows, slots], 20))
     want, first = index.votes(texts @ weights)
     assert np.allclose(scores, want, atol=1e-5) and (nearest == first).all()
+
+
+def test_postings_are_sorted_in_little_memory():
+    rng = np.random.default_rng(1)
+    terms = rng.integers(0, 1 << 64, 40_000, dtype=np.uint64)[rng.integers(0, 40_000, 400_000)]
+    examples, weights = np.arange(400_000, dtype=np.int32), rng.random(400_000).astype(np.float32)
+    order = np.argsort(terms, kind="stable")
+    size = terms.nbytes + examples.nbytes + weights.nbytes
+    tracemalloc.start()
+    found, starts, sorted_examples, sorted_weights = by_term(terms, examples, weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.repeat(found, np.diff(starts)) == terms[order]).all() and (np.diff(found.astype(float)) >= 0).all()
+    assert (sorted_examples == examples[order]).all() and (sorted_weights == weights[order]).all()
+    assert peak < size
