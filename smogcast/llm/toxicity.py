@@ -17,6 +17,7 @@ without a shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -33,8 +34,8 @@ from smogcast.llm.tables import fold, free_name, read_table, written
 #: Labelled rows the index is built from: those with the smallest key hashes, whatever their number.
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 25
-#: Texts compared at once.
-BATCH = 64
+#: Texts compared at once, and the bytes of text that are split into terms for them.
+BATCH, BATCH_BYTES = 256, 768 << 10
 #: Terms in more than this share of the examples are compared by a matrix product.
 COMMON = 1 / 32
 #: Share of the common terms' squared weights that the matrix product covers.
@@ -48,7 +49,7 @@ PREFIXES = (4, 6)
 
 def text_terms(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, row of each term relative to it, term hash) for runs of texts."""
-    for row, data, offsets in T.text_chunks(column):
+    for row, data, offsets in T.text_chunks(column, BATCH_BYTES):
         data = T.LOWER[data]
         start, end, first = T.word_spans(data, offsets, T.WORD_CHARS)
         owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
@@ -115,26 +116,27 @@ class Index:
         """Cosine of ``n`` normalised texts with every example; of examples too far to be among the nearest only a part of it."""
         place, heavy, light, lengths = self.common
         row = place[slots]
-        bulk = (row >= 0) & (row < len(heavy))
-        texts = np.zeros((n, len(heavy)), dtype=np.float32)
+        bulk, left = (row >= 0) & (row < len(heavy)), row >= len(heavy)
+        texts, others = np.zeros((n, len(heavy)), dtype=np.float32), np.zeros((n, len(lengths) * BLOCK), dtype=np.float32)
         texts[rows[bulk], row[bulk]] = weights[bulk]
+        others[rows[left], row[left] - len(heavy)] = weights[left]
         out = texts @ heavy
         rare = row < 0
-        start, size = self.starts[slots[rare]], self.starts[slots[rare] + 1] - self.starts[slots[rare]]
-        at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-        cell = np.repeat(rows[rare] * len(self.toxic), size) + self.examples[at]
-        out += np.bincount(cell, weights=np.repeat(weights[rare], size) * self.weights[at], minlength=out.size).reshape(out.shape)
-        left = row >= len(heavy)
-        rows, row, weights = rows[left], row[left] - len(heavy), weights[left]
-        ends = np.searchsorted(rows, np.arange(n + 1))
+        rows, slots, weights = rows[rare], slots[rare], weights[rare]
+        start, size = self.starts[slots], self.starts[slots + 1] - self.starts[slots]
+        ends = np.searchsorted(rows, np.arange(n + 1)).tolist()
+        # text by text, so that the sums stay in the processor's cache
+        for text, (i, j) in enumerate(zip(ends, ends[1:])):
+            sizes = size[i:j]
+            at = np.arange(sizes.sum())
+            at += np.repeat(start[i:j] - np.cumsum(sizes) + sizes, sizes)
+            out[text] += np.bincount(self.examples[at], weights=np.repeat(weights[i:j], sizes) * self.weights[at], minlength=len(self.toxic))
         k = min(NEIGHBOURS, len(self.toxic))
         least = np.partition(out, len(self.toxic) - k, axis=1)[:, len(self.toxic) - k]
-        for text, (i, j) in enumerate(zip(ends, ends[1:])):
-            others = np.zeros(len(lengths) * BLOCK, dtype=np.float32)
-            others[row[i:j]] = weights[i:j]
-            bound = np.linalg.norm(others.reshape(-1, BLOCK), axis=1) @ lengths
-            near = np.flatnonzero(out[text] + bound >= least[text] - SLACK)
-            out[text, near] += light[near] @ others[:light.shape[1]]
+        bounds = np.linalg.norm(others.reshape(n, -1, BLOCK), axis=2) @ lengths
+        for text in range(n):
+            near = np.flatnonzero(out[text] + bounds[text] >= least[text] - SLACK)
+            out[text, near] += light[near] @ others[text, :light.shape[1]]
         return out
 
     def votes(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,8 +162,9 @@ class Index:
             # texts without a known term keep the prior
             texts, rows = np.unique(rows, return_inverse=True)
             weights = normalised(weights[known] * self.worth[slots], rows, len(texts))
-            for low in range(0, len(texts), BATCH):
-                n = min(BATCH, len(texts) - low)
+            step = max(1, math.ceil(len(texts) / max(1, math.ceil(len(texts) / BATCH))))
+            for low in range(0, len(texts), step):
+                n = min(step, len(texts) - low)
                 i, j = np.searchsorted(rows, [low, low + n])
                 own = first + texts[low:low + n]
                 out[own], nearest[own] = self.votes(self.cosines(rows[i:j] - low, slots[i:j], weights[i:j], n))

@@ -2,7 +2,9 @@ import tracemalloc
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
+from smogcast.llm.text_arrays import hash_words
 from smogcast.llm.toxicity import Index, by_term, toxicity_scores, without_toxic
 
 
@@ -70,3 +72,12 @@ def test_postings_are_sorted_in_little_memory():
     assert (np.repeat(found, np.diff(starts)) == terms[order]).all() and (np.diff(found.astype(float)) >= 0).all()
     assert (sorted_examples == examples[order]).all() and (sorted_weights == weights[order]).all()
     assert peak < size
+
+
+def test_long_texts_are_compared_many_at_once(monkeypatch):
+    index = Index(hash_words(["garden"]), np.ones(1, dtype=np.float32), np.array([0, 2]), np.arange(2, dtype=np.int32), np.ones(2, dtype=np.float32), np.array([0.0, 1.0]), np.arange(2), 0.5)
+    sizes, cosines = [], Index.cosines
+    monkeypatch.setattr(Index, "cosines", lambda self, rows, slots, weights, n: sizes.append(n) or cosines(self, rows, slots, weights, n))
+    scores, nearest = index.scores(pa.array(["garden " * 300] * 300 + ["", None]))
+    assert sizes == [150, 150]
+    assert np.allclose(scores, 0.5) and nearest.null_count == 2
