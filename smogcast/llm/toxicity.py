@@ -17,10 +17,12 @@ without a shuffle.
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +39,16 @@ NEIGHBOURS = 25
 #: Texts compared at once, and the bytes of text that are split into terms for them.
 BATCH, BATCH_BYTES = 256, 768 << 10
 #: Terms in more than this share of the examples are compared by a matrix product.
-COMMON = 1 / 32
+COMMON = 1 / 24
 #: Share of the common terms' squared weights that the matrix product covers.
-BULK = 0.95
+BULK = 0.97
 #: Other common terms whose effect is limited together.
-BLOCK = 128
+BLOCK = 32
 #: Slack for rounding when bounds are compared with cosines.
 SLACK = 5e-5
 PREFIXES = (4, 6)
+#: Postings whose weights are normalised at once.
+PIECE = 1 << 20
 
 
 def text_terms(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -82,6 +86,29 @@ def entropy(share: np.ndarray) -> np.ndarray:
     return -share * np.log(share) - (1 - share) * np.log(1 - share)
 
 
+def spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of each span of ``size`` positions, one span after another."""
+    at = np.arange(size.sum())
+    at += np.repeat(start - np.cumsum(size) + size, size)
+    return at
+
+
+class Postings(NamedTuple):
+    """Terms and weights by example."""
+
+    starts: np.ndarray      # where each example's terms start; one more than examples
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def products(self, examples: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Inner product of each of ``examples`` with ``text``, which has a weight for every term."""
+        size = self.starts[examples + 1] - self.starts[examples]
+        at = spans(self.starts[examples], size)
+        sums = np.concatenate([[0.0], np.cumsum(text[self.terms[at]] * self.weights[at], dtype=float)])
+        ends = np.cumsum(size)
+        return sums[ends] - sums[ends - size]
+
+
 @dataclass
 class Index:
     """Vectors of the examples as an inverted index."""
@@ -96,21 +123,29 @@ class Index:
     prior: float            # share of toxic examples
 
     @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each common term's row in the matrices (-1: a rare term), the weighty ones by example, examples by the others, and the lengths of each example's blocks of others."""
-        often = np.flatnonzero(np.diff(self.starts) > COMMON * len(self.toxic))
-        matrix = np.zeros((len(often), len(self.toxic)), dtype=np.float32)
+    def common(self) -> tuple[np.ndarray, np.ndarray, Postings, np.ndarray]:
+        """Each common term's row (-1: a rare term), the matrix of the weighty ones, the others by example, and the lengths of each example's blocks of others."""
+        n, held = len(self.toxic), np.diff(self.starts)
+        often = np.flatnonzero(held > COMMON * n)
         energy = np.array([float(self.weights[self.starts[t]:self.starts[t + 1]] @ self.weights[self.starts[t]:self.starts[t + 1]]) for t in often])
-        often = often[np.argsort(-energy, kind="stable")]
+        order = np.argsort(-energy, kind="stable")
+        often = often[order]
         place = np.full(len(self.terms), -1, dtype=np.int32)
         place[often] = np.arange(len(often))
-        for row, t in enumerate(often):
+        bulk = int(np.searchsorted(np.cumsum(energy[order]), BULK * energy.sum())) + 1
+        heavy = np.zeros((min(bulk, len(often)), n), dtype=np.float32)
+        for row, t in enumerate(often[:bulk]):
             i, j = self.starts[t], self.starts[t + 1]
-            matrix[row, self.examples[i:j]] = self.weights[i:j]
-        bulk = int(np.searchsorted(np.cumsum(np.sort(energy)[::-1]), BULK * energy.sum())) + 1
-        light = np.ascontiguousarray(matrix[bulk:].T)
-        lengths = np.stack([np.linalg.norm(light[:, i:i + BLOCK], axis=1) for i in range(0, light.shape[1], BLOCK)] or [np.zeros(len(self.toxic))])
-        return place, matrix[:bulk].copy(), light, lengths.astype(np.float32)
+            heavy[row, self.examples[i:j]] = self.weights[i:j]
+        # most examples hold few of the other terms, so that lists take far less memory than a matrix
+        others = often[bulk:]
+        at = spans(self.starts[others], held[others])
+        owner, term = self.examples[at], np.repeat(np.arange(len(others), dtype=np.int32), held[others])
+        order = np.argsort(owner, kind="stable")
+        light = Postings(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]), term[order], self.weights[at[order]])
+        blocks = max(1, math.ceil(len(others) / BLOCK))
+        squares = np.bincount(term // BLOCK * n + owner, weights=np.square(self.weights[at], dtype=float), minlength=blocks * n)
+        return place, heavy, light, np.sqrt(squares).reshape(blocks, n).astype(np.float32)
 
     def cosines(self, rows: np.ndarray, slots: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
         """Cosine of ``n`` normalised texts with every example; of examples too far to be among the nearest only a part of it."""
@@ -127,25 +162,36 @@ class Index:
         ends = np.searchsorted(rows, np.arange(n + 1)).tolist()
         # text by text, so that the sums stay in the processor's cache
         for text, (i, j) in enumerate(zip(ends, ends[1:])):
-            sizes = size[i:j]
-            at = np.arange(sizes.sum())
-            at += np.repeat(start[i:j] - np.cumsum(sizes) + sizes, sizes)
-            out[text] += np.bincount(self.examples[at], weights=np.repeat(weights[i:j], sizes) * self.weights[at], minlength=len(self.toxic))
+            at = spans(start[i:j], size[i:j])
+            out[text] += np.bincount(self.examples[at], weights=np.repeat(weights[i:j], size[i:j]) * self.weights[at], minlength=len(self.toxic))
         k = min(NEIGHBOURS, len(self.toxic))
-        least = np.partition(out, len(self.toxic) - k, axis=1)[:, len(self.toxic) - k]
         bounds = np.linalg.norm(others.reshape(n, -1, BLOCK), axis=2) @ lengths
         for text in range(n):
-            near = np.flatnonzero(out[text] + bounds[text] >= least[text] - SLACK)
-            out[text, near] += light[near] @ others[text, :light.shape[1]]
+            known = out[text]
+            best = np.argpartition(known, len(known) - k)[len(known) - k:]
+            near = np.flatnonzero(known + bounds[text] >= known[best].min() - SLACK)
+            limit = known[near] + bounds[text, near]
+            # the nearest so far in full first: their cosines rule out most others
+            known[best] += light.products(best, others[text])
+            near = near[limit >= known[best].min() - SLACK]
+            near = near[~np.isin(near, best)]
+            known[near] += light.products(near, others[text])
         return out
 
+    def release(self) -> None:
+        """Free the matrices, which the next use builds again, so that an idle worker keeps little memory."""
+        vars(self).pop("common", None)
+        # freed memory goes back to the system at once where the C library offers it
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
     def votes(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Toxic share among each text's nearest examples (ties: smaller number), and the key of the nearest."""
         k = min(NEIGHBOURS, len(self.toxic))
-        least = np.partition(cosines, len(self.toxic) - k, axis=1)[:, len(self.toxic) - k]
         out, first = np.empty(len(cosines)), np.empty(len(cosines), dtype=np.int64)
-        for row, (near, bound) in enumerate(zip(cosines, least)):
-            ids = np.flatnonzero(near >= bound - 1e-5)
+        for row, near in enumerate(cosines):
+            ids = np.flatnonzero(near >= np.partition(near, len(near) - k)[len(near) - k] - 1e-5)
             ids = ids[np.argsort(-np.round(near[ids], 5), kind="stable")[:k]]
             out[row] = (near[ids] @ self.toxic[ids] + self.prior * 0.5) / (near[ids].sum() + 0.5)
             first[row] = ids[0]
@@ -184,15 +230,28 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, folds: int = 5, max_ex
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), "text", "toxic")
 
 
-def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+def numbers(column: pa.Array, kind: type) -> np.ndarray:
     """The numbers that all values of a binary column hold, one after another."""
-    parts = []
-    for chunk in column.chunks:
-        _, offsets, data = chunk.buffers()
-        offsets = np.frombuffer(offsets, dtype=np.int32)[chunk.offset:chunk.offset + len(chunk) + 1]
-        if len(chunk) and data is not None:
-            parts.append(np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]].view(kind))
-    return np.concatenate([np.zeros(0, dtype=kind), *parts])
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]].view(kind) if len(column) and data is not None else np.zeros(0, dtype=kind)
+
+
+def unpacked(batches: list[pa.RecordBatch], number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Term, example and count of every posting; ``batches`` is emptied on the way, so that its memory is free again.
+
+    ``number`` has the example of each row.
+    """
+    held = [pc.binary_length(batch["terms"]).to_numpy(zero_copy_only=False) // 8 for batch in batches]
+    end, row = sum(int(n.sum()) for n in held), len(number)
+    terms, examples, counts = np.empty(end, dtype=np.uint64), np.empty(end, dtype=number.dtype), np.empty(end, dtype=np.float32)
+    while batches:
+        batch, n = batches.pop(), held.pop()
+        start, first = end - int(n.sum()), row - len(n)
+        terms[start:end], counts[start:end] = numbers(batch["terms"], np.uint64), numbers(batch["counts"], np.float32)
+        examples[start:end] = np.repeat(number[first:row], n)
+        end, row = start, first
+    return terms, examples, counts
 
 
 def by_term(terms: np.ndarray, examples: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -233,21 +292,25 @@ def build_index(examples: DataFrame) -> Index:
         vectors, "doc_id long, key long, toxic int, terms binary, counts binary").toArrow()
     toxic = rows["toxic"].to_numpy().astype(float)
     n, bad = len(toxic), toxic.sum()
-    number = np.empty(n, dtype=np.int32)
+    number = np.empty(n, dtype=np.min_scalar_type(n))
     keys = rows["doc_id"].to_numpy()
     number[np.lexsort((keys, -toxic, rows["key"].to_numpy()))] = np.arange(n)
     toxic, keys = toxic[np.argsort(number)], keys[np.argsort(number)]
-    example = np.repeat(number, pc.binary_length(rows["terms"]).to_numpy() // 8)
-    terms, weights = joined(rows["terms"], np.uint64), joined(rows["counts"], np.float32)
+    batches = rows.to_batches()
     del rows
+    terms, example, weights = unpacked(batches, number)
     terms, starts, example, weights = by_term(terms, example, weights)
     held = np.diff(starts)
-    held_bad = np.diff(np.concatenate([[0], np.cumsum(toxic[example] > 0, dtype=np.int32)])[starts])
+    held_bad = np.add.reduceat((toxic > 0)[example], starts[:-1], dtype=np.int64)
     rest = np.maximum(n - held, 1)
     gain = entropy(bad / max(n, 1)) - (held * entropy(held_bad / held) + (n - held) * entropy((bad - held_bad) / rest)) / max(n, 1)
     worth = (np.log((n + 1) / held) * (np.maximum(gain, 0) + 0.01 / max(n, 1))).astype(np.float32)
     weights *= np.repeat(worth, held)
-    weights /= np.sqrt(np.bincount(example, weights=np.square(weights, dtype=float), minlength=n))[example]
+    # in pieces, as wider numbers for all postings at once would take most of the memory
+    pieces = [slice(i, i + PIECE) for i in range(0, len(weights), PIECE)]
+    lengths = np.sqrt(sum((np.bincount(example[i], weights=np.square(weights[i], dtype=float), minlength=n) for i in pieces), np.zeros(n)))
+    for i in pieces:
+        weights[i] /= lengths[example[i]]
     return Index(terms, worth, starts, example, weights, toxic, keys, (bad + 0.5) / (n + 2.0))
 
 
@@ -263,6 +326,7 @@ def score_texts(docs: DataFrame, index: Index, columns: list[str], score: str, e
         for batch in batches:
             scores, nearest = shipped.value.scores(batch["text"])
             yield batch.select(columns).append_column(score, pa.array(scores, pa.float64())).append_column(evidence, nearest)
+        shipped.value.release()
 
     schema = docs.select(*columns, F.lit(0.0).cast("double").alias(score), F.lit(None).cast("long").alias(evidence)).schema
     scored = written(docs.mapInArrow(run, schema).where(keep), "toxicity")

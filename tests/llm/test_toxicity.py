@@ -81,3 +81,16 @@ def test_long_texts_are_compared_many_at_once(monkeypatch):
     scores, nearest = index.scores(pa.array(["garden " * 300] * 300 + ["", None]))
     assert sizes == [150, 150]
     assert np.allclose(scores, 0.5) and nearest.null_count == 2
+
+
+def test_common_terms_take_less_memory_than_a_matrix():
+    rng = np.random.default_rng(2)
+    n, held = 4000, rng.random((1500, 4000)) < 0.06
+    terms, examples = np.nonzero(held)
+    weights = np.where(terms < 20, 1, 0.01).astype(np.float32)
+    index = Index(np.arange(1500, dtype=np.uint64), np.ones(1500), np.searchsorted(terms, np.arange(1501)), examples.astype(np.uint16), weights, np.zeros(n), np.arange(n), 0.5)
+    tracemalloc.start()
+    index.common
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1500 * n * 4
