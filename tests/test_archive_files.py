@@ -53,7 +53,7 @@ def test_only_matching_folders_are_opened(spark, landed, capsys):
     assert {r.source_file for r in one.collect()} == {PATH.format(7, 2025, 2)}
     shown = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # the filters in full, however long
-    one.explain()
+    read_archive_csv(spark, root, location_id=7, year=2025).explain()  # planned anew, as a plan keeps the length it was made with
     spark.conf.set("spark.sql.maxMetadataStringLength", shown)
     filters = next(line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line)
     assert "locationid" in filters.split("PartitionFilters")[1] and "= 2025" in filters.split("PartitionFilters")[1]
