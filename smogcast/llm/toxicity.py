@@ -39,9 +39,9 @@ NEIGHBOURS = 25
 #: Texts compared at once, and the bytes of text that are split into terms for them.
 BATCH, BATCH_BYTES = 256, 768 << 10
 #: Terms in more than this share of the examples are compared by a matrix product.
-COMMON = 1 / 24
+COMMON = 1 / 32
 #: Share of the common terms' squared weights that the matrix product covers.
-BULK = 0.97
+BULK = 0.95
 #: Other common terms whose effect is limited together.
 BLOCK = 32
 #: Slack for rounding when bounds are compared with cosines.
