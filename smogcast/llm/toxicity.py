@@ -93,6 +93,11 @@ def spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return at
 
 
+def joined(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``values[start:end]`` of each pair, one after another; copying whole runs is much faster than looking up their positions."""
+    return np.concatenate([values[:0], *[values[i:j] for i, j in zip(start.tolist(), end.tolist())]])
+
+
 class Postings(NamedTuple):
     """Terms and weights by example."""
 
@@ -102,11 +107,9 @@ class Postings(NamedTuple):
 
     def products(self, examples: np.ndarray, text: np.ndarray) -> np.ndarray:
         """Inner product of each of ``examples`` with ``text``, which has a weight for every term."""
-        size = self.starts[examples + 1] - self.starts[examples]
-        at = spans(self.starts[examples], size)
-        sums = np.concatenate([[0.0], np.cumsum(text[self.terms[at]] * self.weights[at], dtype=float)])
-        ends = np.cumsum(size)
-        return sums[ends] - sums[ends - size]
+        start, end = self.starts[examples], self.starts[examples + 1]
+        owner = np.repeat(np.arange(len(examples)), end - start)
+        return np.bincount(owner, weights=text[joined(self.terms, start, end)] * joined(self.weights, start, end), minlength=len(examples))
 
 
 @dataclass
@@ -158,14 +161,15 @@ class Index:
         out = texts @ heavy
         rare = row < 0
         rows, slots, weights = rows[rare], slots[rare], weights[rare]
-        start, size = self.starts[slots], self.starts[slots + 1] - self.starts[slots]
+        start, end = self.starts[slots], self.starts[slots + 1]
         ends = np.searchsorted(rows, np.arange(n + 1)).tolist()
         # text by text, so that the sums stay in the processor's cache
         for text, (i, j) in enumerate(zip(ends, ends[1:])):
-            at = spans(start[i:j], size[i:j])
-            out[text] += np.bincount(self.examples[at], weights=np.repeat(weights[i:j], size[i:j]) * self.weights[at], minlength=len(self.toxic))
+            products = np.repeat(weights[i:j], end[i:j] - start[i:j]) * joined(self.weights, start[i:j], end[i:j])
+            out[text] += np.bincount(joined(self.examples, start[i:j], end[i:j]), weights=products, minlength=len(self.toxic))
         k = min(NEIGHBOURS, len(self.toxic))
         bounds = np.linalg.norm(others.reshape(n, -1, BLOCK), axis=2) @ lengths
+        partial = np.ones(len(self.toxic), dtype=bool)
         for text in range(n):
             known = out[text]
             best = np.argpartition(known, len(known) - k)[len(known) - k:]
@@ -173,8 +177,9 @@ class Index:
             limit = known[near] + bounds[text, near]
             # the nearest so far in full first: their cosines rule out most others
             known[best] += light.products(best, others[text])
-            near = near[limit >= known[best].min() - SLACK]
-            near = near[~np.isin(near, best)]
+            partial[best] = False
+            near = near[(limit >= known[best].min() - SLACK) & partial[near]]
+            partial[best] = True
             known[near] += light.products(near, others[text])
         return out
 

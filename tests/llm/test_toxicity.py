@@ -94,3 +94,19 @@ def test_common_terms_take_less_memory_than_a_matrix():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 1500 * n * 4
+
+
+def test_rare_terms_are_added_up_in_little_memory():
+    rng = np.random.default_rng(3)
+    n, held = 40_000, 1000
+    examples = np.concatenate([np.sort(rng.choice(n, held, replace=False)) for _ in range(600)]).astype(np.uint16)
+    weights = rng.random(len(examples)).astype(np.float32)
+    index = Index(np.arange(600, dtype=np.uint64), np.ones(600), np.arange(601) * held, examples, weights, np.zeros(n), np.arange(n), 0.5)
+    text = rng.random(600).astype(np.float32)
+    index.common
+    tracemalloc.start()
+    cosines = index.cosines(np.zeros(600, dtype=int), np.arange(600), text, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(cosines[0], np.bincount(examples, weights=np.repeat(text, held) * weights, minlength=n), atol=1e-4)
+    assert peak < 26 * len(examples)
