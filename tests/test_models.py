@@ -194,6 +194,18 @@ def test_egarch_gradient_matches_differences(m):
         assert gradient[i] == pytest.approx((up - down) / 2e-5, rel=1e-4, abs=1e-4)
 
 
+def test_search_computes_gradients_only_where_it_goes():
+    scale, values, gradients = np.array([1.0, 300.0]), [], []
+
+    def parabola(x):
+        values.append(x)
+        return float(scale @ x ** 2), lambda: gradients.append(x) or 2 * scale * x
+
+    x, fx, converged = EG.bfgs(parabola, np.array([0.03, 0.02]))
+    assert converged and np.allclose(x, 0, atol=1e-5)
+    assert len(gradients) < len(values)
+
+
 def test_egarch_search_goes_on_when_it_stops_early(monkeypatch):
     r = np.random.default_rng(6).standard_normal(400) * np.repeat([1.0, 3.0, 1.0, 2.0], 100)
     best, search = EG.fit(r), EG.bfgs
